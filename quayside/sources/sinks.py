@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from quayside.sources import files
 from quayside.sources.workspace import scratch_folder
 
+FORMATS = ("parquet", "json", "csv")
+
 _WRITE_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": False},
@@ -33,8 +35,8 @@ _READ_OPTIONS = {
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a folder of Parquet, headed CSV or JSON Lines files, one per task."""
-    if file_format not in _WRITE_OPTIONS:
-        raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(_WRITE_OPTIONS)}")
+    if file_format not in FORMATS:
+        raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(FORMATS)}")
     rows.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS[file_format])
     return rows.sparkSession.read.load(path, file_format, rows.schema, **_READ_OPTIONS[file_format])
 

@@ -36,12 +36,12 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema = schema
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending; only those below ``before`` if set."""
-        markers = files.find(self._spark, f"{self._path}/batch=*/_SUCCESS")
+        markers = files.find(self._spark, f"{self.path}/batch=*/_SUCCESS")
         numbers = sorted(int(_FINISHED_BATCH.search(marker)[1]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
@@ -59,11 +59,11 @@ class BatchTable:
         schema = _extended(self._schema, "batch", LongType())
         if not batches:
             return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:
-        return f"{self._path}/batch={batch}"
+        return f"{self.path}/batch={batch}"
 
 
 class KeyedTable:

@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
@@ -39,8 +40,9 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
-def frame(spark: SparkSession, name: str, *rows: Mapping[str, object]) -> DataFrame:
-    """An input table of these rows."""
+def frame(spark: SparkSession, name: str, *rows: Mapping[str, object], **shared: object) -> DataFrame:
+    """An input table of these rows, each with the shared values unless it has its own."""
+    rows = [{**shared, **row} for row in rows]
     return spark.createDataFrame(arrow_table(name, rows), schemas.TABLES[name])
 
 
@@ -51,28 +53,37 @@ def deliver(data_dir: Path | str, name: str, rows: Rows) -> None:
     pq.write_table(arrow_table(name, rows), folder / f"{uuid4().hex}.parquet")
 
 
-def write_tables(data_dir: Path, **tables: Rows) -> str:
-    """Make a data folder; the tables not given are empty."""
+def write_tables(data_dir: Path, files: int = 1, **tables: Rows) -> str:
+    """Make a data folder with each table in so many files; the tables not given are empty."""
     for name in schemas.TABLES:
-        deliver(data_dir, name, tables.get(name, []))
+        rows = list(tables.get(name, []))
+        for part in range(files):
+            deliver(data_dir, name, rows[part::files])
     return str(data_dir)
 
 
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    database.execute("SET TimeZone = 'UTC'")
+    # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+    database.execute("SET disabled_optimizers = 'statistics_propagation'")
+    for name, schema in schemas.TABLES.items():
+        path = Path(data_dir) / f"{name}.parquet"
+        columns = [
+            f"if(isnan({field.name}), NULL, {field.name}) AS {field.name}"
+            if field.dataType == schemas.NUMBER
+            else field.name
+            for field in schema
+        ]
+        source = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM '{source}'")
+    return database
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """The result of DuckDB's SQL over a data folder, with NaN read as null."""
-    with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
-        for name, schema in schemas.TABLES.items():
-            path = Path(data_dir) / f"{name}.parquet"
-            columns = [
-                f"nullif({field.name}, 'NaN'::DOUBLE) AS {field.name}"
-                if field.dataType == schemas.NUMBER
-                else field.name
-                for field in schema
-            ]
-            source = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM '{source}'")
-        return database.sql(query).to_arrow_table()
+    return _database(data_dir).sql(query).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:
