@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import record
-from quayside.functions.numeric import magnitude_band, percent
+from quayside.functions.numeric import magnitude_band, percent, rounded
 from quayside.functions.trade import missing_count
 from quayside.operators.grain import distinct_shipments
 from quayside.scaling.joins import lookup_join
@@ -77,7 +77,7 @@ def rank_anomalies(trading: DataFrame, logistics: DataFrame, freight_cost: DataF
         .where(F.col("cell").isNotNull())
         .groupBy("peers", "cell")
         .count()
-        .select("cell", F.round(F.log(commonest / F.col("count")), 4).alias("surprise"))
+        .select("cell", rounded(F.log(commonest / F.col("count")), 4).alias("surprise"))
     )
     keyed = scored = cells.select(*identity, *[F.col(name)["cell"].alias(name) for name in aspects])
     for name in aspects:
@@ -86,7 +86,7 @@ def rank_anomalies(trading: DataFrame, logistics: DataFrame, freight_cost: DataF
     strongest = F.greatest(*[record(part=part, name=F.lit(name)) for name, part in parts.items()])
     explained = scored.select(
         *identity,
-        F.round(sum(parts.values()), 4).alias("anomaly_score"),
+        rounded(sum(parts.values()), 4).alias("anomaly_score"),
         F.when(strongest["part"] > 0, strongest["name"]).alias("main_reason"),
         *[part.alias(f"{name}_surprise") for name, part in parts.items()],
     )

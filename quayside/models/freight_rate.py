@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import month_number
-from quayside.functions.numeric import clamp
+from quayside.functions.numeric import clamp, rounded
 from quayside.models.features import FIRST_TEST_MONTH, level_encoder, levels_of, time_split
 from quayside.operators.grain import distinct_shipments
 from quayside.sources.workspace import staged
@@ -80,4 +80,4 @@ def predict_freight_rates(
     )
     predictions = regression.fit(encoded(train)).transform(encoded(examples))
     rate = clamp(F.expm1("prediction"), 0.0, _LARGEST_AMOUNT)
-    return predictions.select(*result, F.round(rate, 4).alias("predicted_rate"))
+    return predictions.select(*result, rounded(rate, 4).alias("predicted_rate"))

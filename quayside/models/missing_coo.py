@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.numeric import rounded
 from quayside.models.features import FIRST_TEST_MONTH, level_encoder, levels_of, time_split
 from quayside.operators.grain import tracked_shipments
 from quayside.sources.workspace import staged
@@ -60,5 +61,5 @@ def predict_missing_coo(
     )
     alike = train.groupBy(*_INPUTS, F.col("coo_missing").cast("double").alias("label")).count()
     predictions = regression.fit(encoded(alike)).transform(encoded(examples))
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+    probability = rounded(vector_to_array(F.col("probability"))[1], 6)
     return predictions.select(*result, probability.alias("probability"))

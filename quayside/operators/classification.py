@@ -11,11 +11,28 @@ from quayside.functions.dates import parse_date
 from quayside.functions.numeric import exact_sum, percent, rounded
 from quayside.functions.text import non_empty, null_to_empty
 from quayside.operators.grain import distinct_shipments
+from quayside.operators.summaries import Breakdown, assemble, summarise
 from quayside.operators.tariffs import with_hs_code, with_standard_rate
-from quayside.scaling.ranking import figures_by, first_per_key, so_far
+from quayside.scaling.ranking import first_per_key, so_far
 from quayside.scaling.sizing import broadcast_if_small
 
 
+def _uncoded_trade(trading: DataFrame, product_hs: DataFrame) -> DataFrame:
+    uncoded = product_hs.where(~F.col("has_hs_code"))
+    return trading.join(broadcast_if_small(uncoded), "product", "left_semi")
+
+
+def _tons_by_product() -> Breakdown:
+    return Breakdown("product", {"quantity_mt": rounded(exact_sum("quantity_mt"), 1)})
+
+
+def governance_summary(trading: DataFrame, product_hs: DataFrame) -> DataFrame:
+    """The coverage figures and the uncoded volumes as one nested row."""
+    uncoded = _uncoded_trade(trading, product_hs)
+    volumes = summarise(uncoded, high_volume_products_missing_hs=_tons_by_product())
+    return assemble(hs_kpis(product_hs), volumes)
+
+
 def hs_kpis(product_hs: DataFrame) -> DataFrame:
     """One row: coverage, missing and expired codes, counted by material and not by volume."""
     return product_hs.agg(
@@ -27,9 +44,7 @@ def hs_kpis(product_hs: DataFrame) -> DataFrame:
 
 def volume_missing_hs(trading: DataFrame, product_hs: DataFrame) -> DataFrame:
     """Traded tons of every product name that the master lists without a code, however few."""
-    uncoded = broadcast_if_small(product_hs.where(~F.col("has_hs_code")))
-    tons = figures_by(trading, "product", quantity_mt=rounded(exact_sum("quantity_mt"), 1))
-    return tons.join(uncoded, "product", "left_semi").orderBy("product")
+    return _tons_by_product().of(_uncoded_trade(trading, product_hs))
 
 
 def hs_detail(product_hs: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ Each file's first line names its fields. That header is worked out once per file
 file's other lines, so lines are parsed wherever they lie and no file has to fit into one task.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import holds
 from quayside.functions.dates import utc_date
 from quayside.functions.delimited import is_decimal_number, quotes_close, split_fields, unquote
 from quayside.functions.numeric import total
@@ -18,7 +18,7 @@ from quayside.scaling.joins import lookup_join
 from quayside.scaling.ranking import first_per_key
 from quayside.scaling.sizing import measured
 from quayside.sources import schemas
-from quayside.sources.csv_extracts import typed_field
+from quayside.sources.csv_extracts import is_missing_marker, typed_field
 
 FILE_KEY = ["file_name", "extract_name"]
 PROVENANCE = ["line_id", *FILE_KEY, "landed_at", "line_no"]
@@ -33,12 +33,8 @@ MISSING_VALUE = "missing_value"
 
 def _per_extract(pick: Callable[[StructType], list[str]]) -> Column:
     """An array of column names, picked from the schema of each row's own extract."""
-    by_extract = [
-        F.lit(text)
-        for name, schema in schemas.EXTRACTS.items()
-        for text in (name, ",".join(pick(schema)))
-    ]
-    return F.array_remove(F.split(F.create_map(*by_extract)[F.col("extract_name")], ","), "")
+    by_extract = json.dumps({name: pick(schema) for name, schema in schemas.EXTRACTS.items()})
+    return F.from_json(F.lit(by_extract), "map<string, array<string>>")[F.col("extract_name")]
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -65,71 +61,75 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its number of fields, where each declared column stands, and which are numbers."""
+    """Per file: its number of fields, where its numbers stand, and where columns have moved to."""
     text = F.col("line_text")
     usable = _headers(lines).where((text != "") & quotes_close(text, F.col("fields")))
     numbers = _per_extract(
         lambda schema: [field.name for field in schema if field.dataType == schemas.NUMBER]
     )
 
-    def places(names: Column | str, among: str) -> Column:
-        return F.transform(names, lambda name: F.array_position(among, name).cast("int") - 1)
+    def places(names: Column | str) -> Column:
+        return F.transform(names, lambda name: F.array_position("found", name).cast("int") - 1)
 
     layouts = usable.select(
         *FILE_KEY,
         "line_id",
         F.size("found").alias("width"),
-        places("expected", among="found").alias("field_places"),
-        places(numbers, among="expected").alias("number_places"),
+        F.when(F.col("found") != F.col("expected"), places("expected")).alias("moved_to"),
+        places(numbers).alias("number_places"),
     )
     return first_per_key(layouts, FILE_KEY, ["line_id"]).drop("line_id")
 
 
-def check_lines(lines: DataFrame, extracts: Sequence[str] = tuple(schemas.EXTRACTS)) -> DataFrame:
+def _is_missing(value: Column) -> Column:
+    verbatim = F.col("extract_name").isin(*schemas.VERBATIM_EXTRACTS)
+    return value.isNull() | F.when(verbatim, value == "").otherwise(is_missing_marker(value))
+
+
+def check_lines(
+    lines: DataFrame, extracts: Sequence[str] = tuple(schemas.EXTRACTS), complete_only: bool = False
+) -> DataFrame:
     """Parse and judge the non-empty data lines of these extracts.
 
-    An accepted line has a null ``reason`` and its ``values`` as text, in the order of the declared
-    columns. A rejected line has a reason and keeps its ``line_text``.
+    An accepted line has a null ``reason`` and its ``fields``, still quoted, in the order of the declared
+    columns. A rejected line has a reason and its ``line_text``. With ``complete_only``, a line that
+    lacks any value is rejected too.
     """
     lines = lines.where(F.col("extract_name").isin(*extracts))
-    text, fields = F.col("line_text"), F.col("fields")
+    text, fields = F.col("line_text"), F.col("as_written")
 
-    def is_bad_number(place: Column) -> Column:
-        value = F.get("values", place)
-        verbatim = F.col("extract_name").isin(*schemas.VERBATIM_EXTRACTS)
-        missing = F.when(verbatim, value == "").otherwise(value.isin(*schemas.MISSING_MARKERS))
-        return holds(~missing & ~is_decimal_number(value))
+    def fields_at(places: str) -> Column:
+        return F.transform(places, lambda place: F.get(fields, place))
 
+    declared = F.coalesce(fields_at("moved_to"), fields)
+    numbers = F.transform(fields_at("number_places"), unquote)
     reason = (
         F.when(F.col("width").isNull(), NO_HEADER)
         .when(~quotes_close(text, fields), OPEN_QUOTE)
         .when(F.size(fields) != F.col("width"), FIELD_COUNT)
-        .when(F.exists("number_places", is_bad_number), BAD_NUMBER)
+        .when(F.exists(numbers, lambda n: ~is_decimal_number(n) & ~_is_missing(n)), BAD_NUMBER)
     )
+    if complete_only:
+        reason = reason.when(F.exists(F.transform(declared, unquote), _is_missing), MISSING_VALUE)
     data = lines.where((F.col("line_no") != 1) & (text != ""))
     return (
         lookup_join(data, measured(_layouts(lines)), FILE_KEY, keys_from=lines)
-        .withColumn("fields", split_fields(text))
-        .withColumn("values", F.transform("field_places", lambda at: unquote(F.get(fields, at))))
-        .select(*PROVENANCE, "line_text", "values", reason.alias("reason"))
+        .withColumn("as_written", split_fields(text))
+        .select(*PROVENANCE, text, declared.alias("fields"), reason.alias("reason"))
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), text))
     )
 
 
 def check_rate_revisions(lines: DataFrame) -> DataFrame:
     """:func:`check_lines` for standard rates, which count only with destination, code and rate."""
-    has_gap = F.exists("values", lambda v: v.isNull() | v.isin(*schemas.MISSING_MARKERS))
-    reason = F.coalesce("reason", F.when(has_gap, MISSING_VALUE))
-    return check_lines(lines, ["mfn_rates"]).withColumn("reason", reason)
+    return check_lines(lines, ["mfn_rates"], complete_only=True)
 
 
 def typed_value(extract: str, column: str) -> Column:
     """One declared column of an accepted line of the extract."""
     schema = schemas.EXTRACTS[extract]
-    field = schema[column]
-    markers = schemas.MISSING_MARKERS
-    if extract in schemas.VERBATIM_EXTRACTS:
-        markers = ("",) if field.dataType == schemas.NUMBER else ()
-    return typed_field(F.get("values", schema.names.index(column)), field, markers)
+    text = unquote(F.get("fields", schema.names.index(column)))
+    return typed_field(text, schema[column], verbatim=extract in schemas.VERBATIM_EXTRACTS)
 
 
 def accepted_rows(checked: DataFrame, extract: str) -> DataFrame:
@@ -141,7 +141,7 @@ def accepted_rows(checked: DataFrame, extract: str) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The rejected lines with their text and reason."""
-    return checked.where(F.col("reason").isNotNull()).drop("values")
+    return checked.where(F.col("reason").isNotNull()).drop("fields")
 
 
 def load_report(lines: DataFrame, checked: DataFrame) -> DataFrame:

@@ -7,7 +7,17 @@ from quayside import policy
 from quayside.functions import trade
 from quayside.functions.columns import holds, record
 from quayside.functions.numeric import percent, rounded, total
-from quayside.scaling.ranking import figures_by
+from quayside.operators.summaries import Breakdown, assemble, summarise
+
+
+def _by_stage_gate() -> Breakdown:
+    return Breakdown("stage_gate", {"count": F.count("shipment_id")})
+
+
+def compliance_summary(logistics: DataFrame) -> DataFrame:
+    """The compliance figures and the backlog by stage as one nested row."""
+    backlog = summarise(logistics, orders_by_stage_gate=_by_stage_gate())
+    return assemble(document_kpis(logistics), backlog)
 
 
 def document_kpis(logistics: DataFrame) -> DataFrame:
@@ -43,7 +53,7 @@ def status_mismatch(logistics: DataFrame) -> DataFrame:
 
 def orders_by_stage_gate(logistics: DataFrame) -> DataFrame:
     """Orders per stage gate, in text order."""
-    return figures_by(logistics, "stage_gate", count=F.count("shipment_id")).orderBy("stage_gate")
+    return _by_stage_gate().of(logistics)
 
 
 def document_detail(logistics: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numeric import exact_sum, percent, rounded
 from quayside.functions.trade import duty_at
+from quayside.operators.summaries import Breakdown, Figures, one_row, summarise
 from quayside.scaling.joins import pairing_join
-from quayside.scaling.ranking import figures_by, largest
+
+TOP_K = 8
 
 
 def landed_cost(freight_cost: DataFrame, trading: DataFrame) -> DataFrame:
@@ -21,7 +23,8 @@ def landed_cost(freight_cost: DataFrame, trading: DataFrame) -> DataFrame:
     port = rounded(F.col("port_cost_usd_per_mt") * tons)
     duty = rounded(duty_at("standard_duty_rate_pct"))
     paperwork = F.col("documentation_cost_usd")
-    return pairing_join(freight_cost, cargo, "shipment_id", "inner").withColumns(
+    pairs = pairing_join(freight_cost, cargo, "shipment_id", "inner", keys_from=(freight_cost, trading))
+    return pairs.withColumns(
         {
             "freight_total_usd": freight,
             "port_total_usd": port,
@@ -32,11 +35,8 @@ def landed_cost(freight_cost: DataFrame, trading: DataFrame) -> DataFrame:
     )
 
 
-def cost_totals(landed: DataFrame) -> DataFrame:
-    """Sums and counts per product and destination.
-
-    Every figure of the report follows from these few rows, so the join behind them runs once.
-    """
+def _totals(landed: DataFrame) -> DataFrame:
+    """Sums and counts per product and destination, from which every figure of the report follows."""
     measures = {
         "freight_per_mt": F.col("freight_cost_usd_per_mt"),
         "duty_per_mt": F.try_divide("est_export_duty_usd", "quantity_mt"),
@@ -54,23 +54,40 @@ def _mean(measure: str) -> Column:
     return rounded(F.try_divide(exact_sum(f"{measure}_sum"), F.sum(f"{measure}_count")))
 
 
-def duty_exposure_kpis(totals: DataFrame) -> DataFrame:
-    """One row from :func:`cost_totals`: means over shipments, unweighted, and total landed cost."""
-    return totals.agg(
-        _mean("freight_per_mt").alias("avg_freight_cost_per_mt"),
-        _mean("duty_per_mt").alias("avg_export_duty_per_mt"),
-        _mean("port_per_mt").alias("avg_port_cost_per_mt"),
-        _mean("burden").alias("avg_freight_duty_pct_of_invoice"),
-        rounded(exact_sum("landed_sum")).alias("total_estimated_landed_cost_usd"),
+def _kpis() -> Figures:
+    return {
+        "avg_freight_cost_per_mt": _mean("freight_per_mt"),
+        "avg_export_duty_per_mt": _mean("duty_per_mt"),
+        "avg_port_cost_per_mt": _mean("port_per_mt"),
+        "avg_freight_duty_pct_of_invoice": _mean("burden"),
+        "total_estimated_landed_cost_usd": rounded(exact_sum("landed_sum")),
+    }
+
+
+def _heaviest(label: str, k: int) -> Breakdown:
+    return Breakdown(label, {"freight_duty_pct_of_invoice": _mean("burden")}, ranked=True, k=k)
+
+
+def exposure_summary(landed: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The cost figures and both rankings by burden as one nested row."""
+    return summarise(
+        _totals(landed),
+        _kpis(),
+        top_products_by_burden=_heaviest("product", k),
+        top_lanes_by_burden=_heaviest("discharge_country", k),
     )
 
 
-def top_products_by_burden(totals: DataFrame, k: int = 8) -> DataFrame:
+def duty_exposure_kpis(landed: DataFrame) -> DataFrame:
+    """One row: mean costs over the shipments, unweighted, and the total landed cost."""
+    return one_row(_totals(landed), _kpis())
+
+
+def top_products_by_burden(landed: DataFrame, k: int = TOP_K) -> DataFrame:
     """The products with the highest mean burden."""
-    return largest(figures_by(totals, "product", freight_duty_pct_of_invoice=_mean("burden")), k)
+    return _heaviest("product", k).of(_totals(landed))
 
 
-def top_lanes_by_burden(totals: DataFrame, k: int = 8) -> DataFrame:
+def top_lanes_by_burden(landed: DataFrame, k: int = TOP_K) -> DataFrame:
     """The destinations with the highest mean burden."""
-    lanes = figures_by(totals, "discharge_country", freight_duty_pct_of_invoice=_mean("burden"))
-    return largest(lanes, k)
+    return _heaviest("discharge_country", k).of(_totals(landed))

@@ -4,16 +4,16 @@ These rates come from the freight bills. The official schedules are in
 :mod:`quayside.operators.tariffs`, and the two need not agree.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import policy
-from quayside.functions.numeric import exact_sum, rounded, total
+from quayside.functions.numeric import exact_sum, rounded
 from quayside.functions.text import non_empty
 from quayside.functions.trade import is_missing, preference_saving
 from quayside.operators.duty import landed_cost
+from quayside.operators.summaries import Breakdown, Figures, one_row, summarise
 from quayside.scaling.joins import pairing_join
-from quayside.scaling.ranking import largest
 
 
 def fta_potential(
@@ -21,15 +21,14 @@ def fta_potential(
 ) -> DataFrame:
     """Per billed shipment: eligibility, whether the certificate is missing, and the possible saving.
 
-    A shipment is eligible if its bill names an agreement; ``all_eligible`` counts every shipment, as
-    a reader does that takes the scheme ``None`` for a missing value. The saving is what the
-    preference is worth whether or not it is claimed.
+    A shipment is eligible if its bill names an agreement, or always if ``all_eligible`` is set. The
+    saving is what the preference is worth, whether or not it is claimed.
     """
     certificates = logistics.select("shipment_id", "certificate_of_origin_flag")
     billed = landed_cost(freight_cost, trading)
     has_scheme = non_empty("fta_scheme") & (F.col("fta_scheme") != policy.NO_SCHEME)
     eligible = F.lit(True) if all_eligible else has_scheme
-    return pairing_join(billed, certificates, "shipment_id", keys_from=freight_cost).select(
+    return pairing_join(billed, certificates, "shipment_id", keys_from=(freight_cost, logistics)).select(
         "shipment_id",
         "discharge_country",
         "fta_scheme",
@@ -39,29 +38,42 @@ def fta_potential(
     )
 
 
-def potential_totals(potential: DataFrame) -> DataFrame:
-    """Counts and savings per destination and eligibility, from which the whole report follows."""
-    return potential.groupBy("discharge_country", "fta_eligible").agg(
-        F.count("*").alias("shipments"),
-        F.count_if("coo_missing").alias("missing_coo"),
-        rounded(exact_sum("potential_saving_usd")).alias("potential_saving_usd"),
-    )
+def _saving() -> Column:
+    return rounded(exact_sum("potential_saving_usd"))
 
 
-def fta_kpis(totals: DataFrame) -> DataFrame:
-    """One row from :func:`potential_totals`. A certificate is complete unless reported missing."""
-    eligible = F.col("fta_eligible")
-    missing_share = F.try_divide(F.sum("missing_coo"), F.sum("shipments"))
-    return totals.agg(
-        rounded((1 - missing_share) * 100, 1).alias("coo_completion_pct"),
-        total("missing_coo").alias("shipments_missing_coo"),
-        total(F.when(eligible, F.col("shipments"))).alias("fta_eligible_shipments"),
-        total(F.when(eligible, F.col("missing_coo"))).alias("fta_eligible_missing_coo"),
-        rounded(exact_sum("potential_saving_usd")).alias("total_potential_saving_usd"),
-    )
+def _kpis() -> Figures:
+    missing = F.count_if("coo_missing")
+    return {
+        "coo_completion_pct": rounded((1 - F.try_divide(missing, F.count("*"))) * 100, 1),
+        "shipments_missing_coo": missing,
+        "fta_eligible_shipments": F.count_if("fta_eligible"),
+        "fta_eligible_missing_coo": F.count_if(F.col("fta_eligible") & F.col("coo_missing")),
+        "total_potential_saving_usd": _saving(),
+    }
+
+
+def _by_country() -> Breakdown:
+    figures = {
+        "shipments": F.count("*"),
+        "missing_coo": F.count_if("coo_missing"),
+        "potential_saving_usd": _saving(),
+    }
+    return Breakdown("discharge_country", figures, ranked=True)
+
+
+def opportunity_summary(potential: DataFrame) -> DataFrame:
+    """The totals over all rows and the eligible ones by destination, as one nested row."""
+    eligible_country = F.when(F.col("fta_eligible"), F.col("discharge_country"))
+    labelled = potential.withColumn("discharge_country", eligible_country)
+    return summarise(labelled, _kpis(), by_country_opportunity=_by_country())
+
+
+def fta_kpis(potential: DataFrame) -> DataFrame:
+    """One row of totals. A certificate counts as complete unless it is reported missing."""
+    return one_row(potential, _kpis())
 
 
-def fta_by_country(totals: DataFrame) -> DataFrame:
+def fta_by_country(potential: DataFrame) -> DataFrame:
     """Eligible shipments per destination, largest saving first."""
-    eligible = totals.where(F.col("fta_eligible") & F.col("discharge_country").isNotNull())
-    return largest(eligible.drop("fta_eligible"))
+    return _by_country().of(potential.where("fta_eligible"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.functions import trade
-from quayside.scaling.joins import lookup_join
+from quayside.scaling.joins import distinct_by_key, lookup_join
 
 
 def distinct_shipments(trading: DataFrame) -> DataFrame:
@@ -51,6 +51,6 @@ def tracked_shipments(trading: DataFrame, logistics: DataFrame) -> DataFrame:
 
 def freight_bills(freight_cost: DataFrame, trading: DataFrame) -> DataFrame:
     """Each distinct freight bill with its shipment. Bills for unknown shipments drop out."""
-    bills = freight_cost.distinct().drop("contract_ref")
+    bills = distinct_by_key(freight_cost, "shipment_id", keys_from=freight_cost).drop("contract_ref")
     shipments = distinct_shipments(trading)
     return lookup_join(bills, shipments, ["shipment_id"], "inner", keys_from=freight_cost)

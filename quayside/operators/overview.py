@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from quayside.functions.numeric import exact_sum, rounded
 from quayside.functions.text import non_empty
 from quayside.functions.trade import is_open
-from quayside.scaling.ranking import figures_by, largest
+from quayside.operators.summaries import Breakdown, assemble, summarise
+
+TOP_K = 10
 
 
 def _value() -> Column:
@@ -17,6 +19,27 @@ def _tons() -> Column:
     return rounded(exact_sum("quantity_mt"), 1)
 
 
+def _lists(k: int = TOP_K) -> dict[str, Breakdown]:
+    value, rows = {"invoice_amount_usd": _value()}, {"contract_count": F.count("contract_ref")}
+    return {
+        "by_product": Breakdown("product", value, ranked=True),
+        "by_counterparty": Breakdown("counterparty_name", value, ranked=True, k=k),
+        "by_incoterm": Breakdown("incoterms", rows),
+        "by_port": Breakdown("discharge_port", {"quantity_mt": _tons()}, ranked=True, k=k),
+        "payment_term_mix": Breakdown("payment_term", rows),
+        "monthly_value": Breakdown("shipment_month", value),
+    }
+
+
+def _with_payment_term(trading: DataFrame) -> DataFrame:
+    return trading.withColumnRenamed("payment_terms_id", "payment_term")
+
+
+def overview_summary(trading: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The totals and all six lists as one nested row."""
+    return assemble(trade_kpis(trading), summarise(_with_payment_term(trading), **_lists(k)))
+
+
 def trade_kpis(trading: DataFrame) -> DataFrame:
     """One row of totals. ``open_contracts`` and ``lc_transaction_count`` count trading rows."""
     return trading.agg(
@@ -30,33 +53,29 @@ def trade_kpis(trading: DataFrame) -> DataFrame:
 
 def value_by_product(trading: DataFrame) -> DataFrame:
     """Invoiced value of every product, largest first."""
-    return largest(figures_by(trading, "product", invoice_amount_usd=_value()))
+    return _lists()["by_product"].of(trading)
 
 
-def top_counterparties(trading: DataFrame, k: int = 10) -> DataFrame:
+def top_counterparties(trading: DataFrame, k: int = TOP_K) -> DataFrame:
     """The buyers with the most invoiced value, by name."""
-    return largest(figures_by(trading, "counterparty_name", invoice_amount_usd=_value()), k)
+    return _lists(k)["by_counterparty"].of(trading)
 
 
 def incoterm_mix(trading: DataFrame) -> DataFrame:
     """Trading rows per incoterm."""
-    counts = figures_by(trading, "incoterms", contract_count=F.count("contract_ref"))
-    return counts.orderBy("incoterms")
+    return _lists()["by_incoterm"].of(trading)
 
 
-def top_discharge_ports(trading: DataFrame, k: int = 10) -> DataFrame:
+def top_discharge_ports(trading: DataFrame, k: int = TOP_K) -> DataFrame:
     """The discharge ports with the most tons."""
-    return largest(figures_by(trading, "discharge_port", quantity_mt=_tons()), k)
+    return _lists(k)["by_port"].of(trading)
 
 
 def payment_term_mix(trading: DataFrame) -> DataFrame:
     """Trading rows per payment term."""
-    terms = trading.withColumnRenamed("payment_terms_id", "payment_term")
-    counts = figures_by(terms, "payment_term", contract_count=F.count("contract_ref"))
-    return counts.orderBy("payment_term")
+    return _lists()["payment_term_mix"].of(_with_payment_term(trading))
 
 
 def monthly_value(trading: DataFrame) -> DataFrame:
     """Invoiced value per shipment month as written. Months without trade get no row."""
-    values = figures_by(trading, "shipment_month", invoice_amount_usd=_value())
-    return values.orderBy("shipment_month")
+    return _lists()["monthly_value"].of(trading)

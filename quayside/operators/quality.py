@@ -5,13 +5,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from quayside import policy
-from quayside.functions.columns import any_of, holds, names_where, record
+from quayside.functions.columns import any_of, holds, names_where
 from quayside.functions.dates import is_month, parse_date
 from quayside.functions.numeric import total
 from quayside.functions.text import empty_to_null, id_number, non_empty
 from quayside.scaling.joins import lookup_join
+from quayside.scaling.sizing import measured
 from quayside.sources import schemas
 
 
@@ -40,49 +42,56 @@ def validate_trading(trading: DataFrame) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Counts, exact distinct values and extremes of every text and number column of the tables.
 
-    Each table is scanned once into cells. Equal cells are counted together before the shuffle, and
-    all statistics come from those counts.
+    Every column is read once. Equal values are counted together before the shuffle, and all
+    statistics come from those counts.
     """
-    cells = reduce(DataFrame.union, (_cells(name, table) for name, table in tables.items()))
-    column = ["table_name", "column_name", "is_text"]
-    rows, text = F.col("rows"), F.col("text")
-    is_null = text.isNull() & F.col("number").isNull()
-    is_blank = F.btrim(text, F.lit(" \t")) == ""
+    value = F.col("value")
+    is_blank = F.btrim(value, F.lit(" \t")) == ""
+    statistics = {
+        schemas.TEXT: [
+            total(F.when(is_blank, F.col("rows"))).alias("blank_count"),
+            F.max(F.length(value)).alias("max_length"),
+        ],
+        schemas.NUMBER: [F.min(value).alias("min_value"), F.max(value).alias("max_value")],
+    }
+    texts, numbers = (_profile(tables, kind, extra) for kind, extra in statistics.items())
+    return texts.unionByName(numbers, allowMissingColumns=True)
+
+
+def _profile(tables: Mapping[str, DataFrame], kind: DataType, statistics: list[Column]) -> DataFrame:
+    """Profile all columns of one type. They travel as numbers and get their names back at the end."""
+    table_names, column_names, cells = [], [], []
+    place, value, rows = F.col("place"), F.col("value"), F.col("rows")
+    for name, table in tables.items():
+        columns = [field.name for field in table.schema if field.dataType == kind]
+        if columns:
+            exploded = table.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+            cells.append(exploded.select(place + len(column_names), value, F.lit(1)))
+            table_names += [name] * len(columns)
+            column_names += columns
+    # A weightless cell for each column, so that the columns of an empty table are listed too.
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.range(len(column_names), numPartitions=1).select(
+        F.col("id").cast("int").alias("place"),
+        F.lit(None).cast(kind).alias("value"),
+        F.lit(0).alias("rows"),
+    )
     return (
-        cells.groupBy(*column, "text", "number")
+        reduce(DataFrame.union, cells, listed)
+        .groupBy(place, value)
         .agg(F.sum(rows).alias("rows"))
-        .groupBy(column)
+        .groupBy(
+            F.lit(table_names)[place].alias("table_name"), F.lit(column_names)[place].alias("column_name")
+        )
         .agg(
             total(rows).alias("row_count"),
-            total(F.when(is_null, rows)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.when(F.col("is_text"), total(F.when(is_blank, rows))).alias("blank_count"),
-            F.max(F.length(text)).alias("max_length"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
+            total(F.when(value.isNull(), rows)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            *statistics,
         )
-        .drop("is_text")
     )
 
 
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    """One row per cell, plus a weightless row of nulls so that an empty table is profiled too."""
-    no_row = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
-    rows = table.withColumn("rows", F.lit(1)).unionByName(no_row, allowMissingColumns=True)
-    cells = []
-    for field in table.schema:
-        is_text = field.dataType == schemas.TEXT
-        cells.append(
-            record(
-                column_name=F.lit(field.name),
-                is_text=F.lit(is_text),
-                text=F.col(field.name) if is_text else F.lit(None).cast("string"),
-                number=(F.lit(None) if is_text else F.col(field.name)).cast("double"),
-            )
-        )
-    return rows.select(F.lit(name).alias("table_name"), "rows", F.inline(F.array(*cells)))
-
-
 def key_coverage(trading: DataFrame, partner: DataFrame, key: str) -> DataFrame:
     """One row on how a partner table's keys cover trading and how far they inflate a join.
 
@@ -111,27 +120,24 @@ def repair_shipment_keys(logistics: DataFrame, trading: DataFrame) -> DataFrame:
 
     def sole_shipment(clue: Column, name: str) -> DataFrame:
         return (
-            trading.where(clue.isNotNull())
-            .groupBy(clue.alias(name))
+            trading.groupBy(clue.alias(name))
             .agg(F.min("shipment_id").alias(f"by_{name}"), F.max("shipment_id").alias("last"))
             .where(F.col(f"by_{name}") == F.col("last"))
             .drop("last")
         )
 
-    clues = logistics.select("shipment_id", "sales_order", id_number("shipment_id").alias("number"))
     known = trading.select("shipment_id").distinct()
-    orphans = lookup_join(clues, known, ["shipment_id"], "left_anti")
-    for name, clue in {
-        "number": id_number("shipment_id"),
-        "sales_order": empty_to_null("sales_order"),
-    }.items():
-        orphans = lookup_join(orphans, sole_shipment(clue, name), [name], keys_from=clues)
+    unknown = lookup_join(logistics, known, ["shipment_id"], "left_anti")
+    number = id_number("shipment_id")
+    repaired = orphans = measured(unknown.select("shipment_id", "sales_order", number.alias("number")))
+    for name, clue in {"number": number, "sales_order": empty_to_null("sales_order")}.items():
+        repaired = lookup_join(repaired, sole_shipment(clue, name), [name], keys_from=orphans)
     matched_by = (
         F.when(F.col("by_number").isNotNull(), "number")
         .when(F.col("by_sales_order").isNotNull(), "sales_order")
         .otherwise("unmatched")
     )
-    return orphans.select(
+    return repaired.select(
         "shipment_id",
         "sales_order",
         F.coalesce("by_number", "by_sales_order").alias("matched_shipment_id"),

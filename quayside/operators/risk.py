@@ -14,11 +14,13 @@ from quayside.functions.columns import ColumnOrName, as_column, holds, how_many,
 from quayside.functions.numeric import percent, total
 from quayside.functions.text import non_empty
 from quayside.operators.grain import tracked_shipments
+from quayside.operators.summaries import Breakdown, assemble, summarise
 from quayside.scaling.joins import lookup_join, pairing_join
-from quayside.scaling.ranking import figures_by, largest
 from quayside.scaling.sizing import broadcast_if_small
 from quayside.scaling.timeline import latest_updates
 
+TOP_K = 8
+
 ALERTS = (
     StructType()
     .add("update_id", "long")
@@ -77,8 +79,8 @@ def risk_score(
     """Trading rows with their flags, HS status, utilisation and ``risk_score``. Repeats multiply."""
     utilisation = risk_position.select("contract_ref", "limit_utilisation_pct")
     flags = logistics.select("shipment_id", *policy.DOCUMENT_FLAGS)
-    positioned = pairing_join(trading, utilisation, "contract_ref")
-    documented = pairing_join(positioned, flags, "shipment_id", keys_from=trading)
+    positioned = pairing_join(trading, utilisation, "contract_ref", keys_from=(trading, risk_position))
+    documented = pairing_join(positioned, flags, "shipment_id", keys_from=(trading, logistics))
     return _with_hs_status(documented, product_master).withColumn(
         "risk_score", how_many(_factors(limit_pct).values())
     )
@@ -124,42 +126,65 @@ def risk_detail(banded: DataFrame) -> DataFrame:
     )
 
 
-def rag_distribution(banded: DataFrame) -> DataFrame:
-    """Rows per band, always in three rows."""
-    counts = [
+def _band_counts() -> Column:
+    bands = [
         record(rag=F.lit(band), count=F.count_if(F.col("rag") == band)) for band in policy.RISK_BANDS
     ]
-    return banded.agg(F.array(*counts).alias("bands")).select(F.inline("bands"))
+    return F.array(*bands).alias("rag_distribution")
+
+
+def _red_count() -> Column:
+    return F.count_if(_is_red()).alias("high_risk_shipment_count")
+
+
+def _near_limit_count(risk_position: DataFrame, limit_pct: float) -> DataFrame:
+    return risk_position.agg(F.count_if(trade.near_limit(limit_pct)).alias("near_limit_contracts"))
+
+
+def _most_shipments(label: str, k: int | None = None) -> Breakdown:
+    return Breakdown(label, {"count": F.count("shipment_id")}, ranked=True, k=k)
+
+
+def risk_summary(
+    banded: DataFrame, risk_position: DataFrame, limit_pct: float = policy.NEAR_LIMIT_PCT, k: int = TOP_K
+) -> DataFrame:
+    """The band counts and the buyers, products and ports of the Red shipments, as one nested row."""
+    behind_red = summarise(
+        banded.where(_is_red()),
+        high_risk_counterparties=_most_shipments("counterparty_name", k),
+        high_risk_products=_most_shipments("product"),
+        high_risk_ports=_most_shipments("discharge_port", k),
+    )
+    counts = banded.agg(_band_counts(), _red_count())
+    return assemble(counts, behind_red, _near_limit_count(risk_position, limit_pct))
+
+
+def rag_distribution(banded: DataFrame) -> DataFrame:
+    """Rows per band, always in three rows."""
+    return banded.agg(_band_counts()).select(F.inline("rag_distribution"))
 
 
 def risk_kpis(
     banded: DataFrame, risk_position: DataFrame, limit_pct: float = policy.NEAR_LIMIT_PCT
 ) -> DataFrame:
     """One row: Red shipments, their unrounded share, and the position rows near their limit."""
-    near_limit = risk_position.agg(F.count_if(trade.near_limit(limit_pct)))
-    return banded.agg(
-        F.count_if(_is_red()).alias("high_risk_shipment_count"),
-        percent(F.count_if(_is_red()), F.count("*")).alias("red_pct"),
-    ).withColumn("near_limit_contracts", near_limit.scalar())
-
-
-def _red_by(banded: DataFrame, label: str, k: int | None) -> DataFrame:
-    return largest(figures_by(banded.where(_is_red()), label, count=F.count("shipment_id")), k)
+    red = banded.agg(_red_count(), percent(F.count_if(_is_red()), F.count("*")).alias("red_pct"))
+    return red.withColumn("near_limit_contracts", _near_limit_count(risk_position, limit_pct).scalar())
 
 
-def high_risk_counterparties(banded: DataFrame, k: int = 8) -> DataFrame:
+def high_risk_counterparties(banded: DataFrame, k: int = TOP_K) -> DataFrame:
     """The buyers with the most Red shipments, by name."""
-    return _red_by(banded, "counterparty_name", k)
+    return _most_shipments("counterparty_name", k).of(banded.where(_is_red()))
 
 
 def high_risk_products(banded: DataFrame) -> DataFrame:
     """Red shipments of every product that has any, most first."""
-    return _red_by(banded, "product", None)
+    return _most_shipments("product").of(banded.where(_is_red()))
 
 
-def high_risk_ports(banded: DataFrame, k: int = 8) -> DataFrame:
+def high_risk_ports(banded: DataFrame, k: int = TOP_K) -> DataFrame:
     """The discharge ports with the most Red shipments."""
-    return _red_by(banded, "discharge_port", k)
+    return _most_shipments("discharge_port", k).of(banded.where(_is_red()))
 
 
 def risk_factor_breakdown(banded: DataFrame, limit_pct: float = policy.NEAR_LIMIT_PCT) -> DataFrame:

@@ -7,7 +7,20 @@ from quayside.functions.dates import is_month, month_label, month_number
 from quayside.functions.numeric import exact_sum, ledger_amount, rounded, total
 from quayside.scaling.ranking import so_far
 
-CUBE_DIMENSIONS = ["shipment_month", "product", "discharge_port_country", "incoterms"]
+# The cube's dimensions, each with the bit it sets in ``rolled_up`` when left out.
+CUBE_BITS = {"shipment_month": 8, "product": 4, "discharge_port_country": 2, "incoterms": 1}
+_ALL_ROLLED_UP = sum(CUBE_BITS.values())
+
+# Every subset of the dimensions is the start of one of these six orders.
+_CUBE_ORDERS = (
+    ("shipment_month", "product", "discharge_port_country", "incoterms"),
+    ("product", "discharge_port_country", "incoterms"),
+    ("discharge_port_country", "incoterms", "shipment_month"),
+    ("incoterms", "shipment_month", "product"),
+    ("shipment_month", "discharge_port_country"),
+    ("product", "incoterms"),
+)
+
 FLOW = ["material_code", "country_of_origin", "discharge_port"]
 
 # Distinct-count sketches of 2**13 registers: 8 kB each at most, with a standard error near 1%.
@@ -18,20 +31,42 @@ _SKETCHED = {"contracts": "contract_ref", "counterparties": "counterparty_id"}
 def trade_cube(trading: DataFrame) -> DataFrame:
     """Rows, exact distinct contracts, tons and value for every subset of the four dimensions.
 
-    ``rolled_up`` has a bit for each dimension left out, the first dimension highest. Shipments are
-    merged by contract before the cube multiplies them by sixteen.
+    ``rolled_up`` has a bit for each dimension left out. ``cube`` with a distinct count would shuffle
+    every contract sixteen times. Here each contract is credited to just one cell of each group, which
+    makes the counts additive, so only the cells are multiplied and they do not grow with the trade.
     """
     amounts = ("quantity_mt", "invoice_amount_usd")
-    by_contract = trading.groupBy(*CUBE_DIMENSIONS, "contract_ref").agg(
-        F.count("*").alias("shipments"), *[exact_sum(name).alias(name) for name in amounts]
-    )
-    cube = by_contract.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("shipments").alias("shipments"),
-        F.count_distinct("contract_ref").alias("contracts"),
-        *[rounded(exact_sum(name)).alias(name) for name in amounts],
+    sums = [exact_sum(name).alias(name) for name in amounts]
+    shipments = F.sum("shipments").alias("shipments")
+    contract_cells = trading.groupBy("contract_ref", *CUBE_BITS).agg(F.count("*").alias("shipments"), *sums)
+    credits = F.array(*[F.count_if(f"first_{rolled_up}") for rolled_up in range(_ALL_ROLLED_UP + 1)])
+    kept = [
+        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in CUBE_BITS.items()
+    ]
+    return (
+        _mark_first_cells(contract_cells)
+        .groupBy(*CUBE_BITS)
+        .agg(credits.alias("credits"), shipments, *sums)
+        .select("*", F.posexplode("credits").alias("rolled_up", "contracts"))
+        .groupBy("rolled_up", *kept)
+        .agg(shipments, F.sum("contracts").alias("contracts"), *sums)
+        .withColumns({name: rounded(name) for name in amounts})
     )
-    return cube.select("rolled_up", *CUBE_DIMENSIONS, "shipments", "contracts", *amounts)
+
+
+def _mark_first_cells(contract_cells: DataFrame) -> DataFrame:
+    """Add ``first_<rolled_up>``: whether this is the contract's first cell within such a group."""
+    for order in _CUBE_ORDERS:
+        contract = Window.partitionBy("contract_ref").orderBy(*order)
+        rolled_up, is_first = _ALL_ROLLED_UP, F.row_number().over(contract) == 1
+        marks = {f"first_{rolled_up}": is_first}
+        for name in order:
+            rolled_up -= CUBE_BITS[name]
+            is_first = is_first | ~F.equal_null(F.col(name), F.lag(name).over(contract))
+            marks[f"first_{rolled_up}"] = is_first
+        contract_cells = contract_cells.withColumns(marks)
+    return contract_cells
 
 
 def monthly_product_trend(trading: DataFrame) -> DataFrame:

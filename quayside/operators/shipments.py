@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside import policy
 from quayside.functions.columns import equals, holds
 from quayside.functions.numeric import exact_mean, percent, rounded
-from quayside.scaling.ranking import figures_by
+from quayside.operators.summaries import Breakdown, assemble, summarise
 
 
 def exceeds_tolerance(tolerance_pct: float = policy.QUANTITY_TOLERANCE_PCT) -> Column:
@@ -18,6 +18,21 @@ def _has_lc_and_bl() -> Column:
     return F.col("lc_available") & F.col("bl_available")
 
 
+def _by_load_port() -> Breakdown:
+    return Breakdown("load_port", {"count": F.count("shipment_id")})
+
+
+def monitoring_summary(
+    shipment: DataFrame, logistics: DataFrame, tolerance_pct: float = policy.QUANTITY_TOLERANCE_PCT
+) -> DataFrame:
+    """The monitoring figures and the shipments by load port as one nested row."""
+    return assemble(
+        shipment_kpis(shipment, tolerance_pct),
+        pending_sailing(logistics),
+        summarise(shipment, by_load_port=_by_load_port()),
+    )
+
+
 def shipment_kpis(
     shipment: DataFrame, tolerance_pct: float = policy.QUANTITY_TOLERANCE_PCT
 ) -> DataFrame:
@@ -64,7 +79,7 @@ def pending_sailing(logistics: DataFrame, final_stage: str = policy.FINAL_STAGE)
 
 def shipments_by_load_port(shipment: DataFrame) -> DataFrame:
     """Shipments per load port."""
-    return figures_by(shipment, "load_port", count=F.count("shipment_id")).orderBy("load_port")
+    return _by_load_port().of(shipment)
 
 
 def lc_bl_lag_distribution(shipment: DataFrame) -> DataFrame:

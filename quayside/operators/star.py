@@ -4,6 +4,8 @@ Dimension keys are digests of the natural keys. Facts and dimensions therefore c
 with no join and no sequence, and a key stays the same from one build to the next.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from quayside import policy
 from quayside.functions.dates import parse_date
 from quayside.functions.numeric import exact_sum, rounded
 from quayside.functions.trade import duty_at
-from quayside.operators.grain import distinct_shipments, freight_bills
-from quayside.scaling.joins import lookup_join
+from quayside.operators.grain import distinct_shipments
+from quayside.scaling.joins import distinct_by_key, lookup_join, pairing_join
+from quayside.sources.tables import Tables
 
 NATURAL_KEYS = {
     "product_key": ("material_code",),
@@ -79,14 +82,6 @@ def shipment_fact(trading: DataFrame, freight_cost: DataFrame) -> DataFrame:
     def billed(amount: Column) -> Column:
         return F.when(F.count(amount) > 0, exact_sum(rounded(amount)))
 
-    costs = (
-        freight_bills(freight_cost, trading)
-        .groupBy("shipment_id")
-        .agg(
-            billed(F.col("freight_cost_usd_per_mt") * F.col("quantity_mt")).alias("freight_cost_usd"),
-            billed(duty_at("standard_duty_rate_pct")).alias("duty_cost_usd"),
-        )
-    )
     booked = parse_date("contract_date")
     shipments = _harmonised(trading).select(
         "shipment_id",
@@ -98,7 +93,15 @@ def shipment_fact(trading: DataFrame, freight_cost: DataFrame) -> DataFrame:
         "quantity_mt",
         "invoice_amount_usd",
     )
-    return distinct_shipments(shipments).join(costs, "shipment_id", "left")
+    bills = distinct_by_key(freight_cost, "shipment_id", keys_from=freight_cost).drop("contract_ref")
+    return (
+        pairing_join(distinct_shipments(shipments), bills, "shipment_id", keys_from=(trading, freight_cost))
+        .groupBy(shipments.columns)
+        .agg(
+            billed(F.col("freight_cost_usd_per_mt") * F.col("quantity_mt")).alias("freight_cost_usd"),
+            billed(duty_at("standard_duty_rate_pct")).alias("duty_cost_usd"),
+        )
+    )
 
 
 def document_fact(logistics: DataFrame) -> DataFrame:
@@ -118,13 +121,23 @@ def exposure_fact(risk_position: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def shipments_through_dimensions(
-    fact: DataFrame, product: DataFrame, counterparty: DataFrame, logistics: DataFrame
-) -> DataFrame:
-    """The shipment fact with the attributes of its three dimensions."""
-    joined = fact
-    for key, dimension in zip(NATURAL_KEYS, (product, counterparty, logistics), strict=True):
-        joined = lookup_join(joined, dimension, [key], "inner", keys_from=fact)
+def star_schema(tables: Tables) -> dict[str, DataFrame]:
+    """All six tables by name."""
+    return {
+        "dim_product": product_dimension(tables.trading, tables.product_master),
+        "dim_counterparty": counterparty_dimension(tables.trading),
+        "dim_logistics": logistics_dimension(tables.trading),
+        "fact_shipment": shipment_fact(tables.trading, tables.freight_cost),
+        "fact_document": document_fact(tables.logistics),
+        "fact_exposure": exposure_fact(tables.risk_position),
+    }
+
+
+def shipments_through_dimensions(star: Mapping[str, DataFrame]) -> DataFrame:
+    """The shipment fact of a :func:`star_schema` with the attributes of its three dimensions."""
+    joined = fact = star["fact_shipment"]
+    for name in ("product", "counterparty", "logistics"):
+        joined = lookup_join(joined, star[f"dim_{name}"], [f"{name}_key"], "inner", keys_from=fact)
     return joined.select(
         "shipment_id",
         "contract_ref",

@@ -56,7 +56,7 @@ def tariff_lookup(
 ) -> DataFrame:
     """Trading rows with their rates, certificate and ``is_fta_available``. Repeats multiply."""
     certificates = logistics.select("shipment_id", "certificate_of_origin_flag")
-    documented = pairing_join(trading, certificates, "shipment_id")
+    documented = pairing_join(trading, certificates, "shipment_id", keys_from=(trading, logistics))
     code_known = F.col("hs_code").isNotNull()
     rate_found = F.col("preferential_duty_rate_pct").isNotNull()
     availability = F.when(~code_known, UNKNOWN_CODE).when(rate_found, "Yes").otherwise("No")

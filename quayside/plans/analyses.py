@@ -51,11 +51,9 @@ def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
         case "hs_code_governance":
             return classification.hs_kpis(silver.silver_product_hs(tables.product_master, as_of))
         case "duty_exposure":
-            landed = duty.landed_cost(tables.freight_cost, tables.trading)
-            return duty.duty_exposure_kpis(duty.cost_totals(landed))
+            return duty.duty_exposure_kpis(duty.landed_cost(tables.freight_cost, tables.trading))
         case "fta_opportunity":
-            potential = fta.fta_potential(tables.freight_cost, tables.trading, tables.logistics)
-            return fta.fta_kpis(fta.potential_totals(potential))
+            return fta.fta_kpis(fta.fta_potential(tables.freight_cost, tables.trading, tables.logistics))
         case "trade_risk_score":
             return risk.risk_kpis(banded_shipments(tables), tables.risk_position)
     raise ValueError(f"No report is called {report}")

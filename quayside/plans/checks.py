@@ -1,18 +1,17 @@
 """Checks on the extracts: their quality, their keys, and whether the systems agree."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.operators import classification, documents, quality, reconciliation, tariffs
-from quayside.scaling.concurrency import run_together
 from quayside.sources import schemas
-from quayside.sources.sinks import write_table
+from quayside.sources.sinks import write_tables
 from quayside.sources.tables import open_tables, read_table
-from quayside.sources.workspace import cached, output_folder
+from quayside.sources.workspace import output_folder
 
 # The tables that trading is joined to, and the key of each join.
 JOIN_KEYS = {
@@ -25,17 +24,13 @@ JOIN_KEYS = {
 
 def validate_trading(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split trading into accepted and quarantined shipments, and list the rules each breaks."""
-    folder = output_folder(spark, out_dir, "validated")
+    shipments = quality.validate_trading(read_table(spark, data_dir, "trading"))
     is_clean = F.size("broken_rules") == 0
-    with cached(quality.validate_trading(read_table(spark, data_dir, "trading"))) as shipments:
-        tables = {
-            "accepted": shipments.where(is_clean).drop("broken_rules"),
-            "quarantined": shipments.where(~is_clean),
-        }
-        written = run_together(
-            spark,
-            {name: partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()},
-        )
+    split = {
+        "accepted": shipments.where(is_clean).drop("broken_rules"),
+        "quarantined": shipments.where(~is_clean),
+    }
+    written = write_tables(split, output_folder(spark, out_dir, "validated"))
     rule = F.explode("broken_rules").alias("rule")
     return written["quarantined"].select("shipment_id", rule, "copies")
 

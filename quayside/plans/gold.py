@@ -10,7 +10,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.operators import (
@@ -24,8 +23,8 @@ from quayside.operators import (
     silver,
     tariffs,
 )
+from quayside.operators.summaries import assemble, nested, with_texts
 from quayside.scaling.concurrency import run_together
-from quayside.sources.documents import Listing, assemble, nested, ranked, with_texts
 from quayside.sources.sinks import write_document, write_table
 from quayside.sources.tables import Tables
 from quayside.sources.workspace import cached
@@ -87,40 +86,24 @@ def write_report(summary: DataFrame, gold_dir: str, report: str, **records: Data
 
 def publish_trade_overview(tables: Tables, gold_dir: str) -> Published:
     """Contract value and volume, and their mix."""
-    trading = tables.trading
-    summary = assemble(
-        overview.trade_kpis(trading),
-        by_product=ranked(overview.value_by_product(trading)),
-        by_counterparty=ranked(overview.top_counterparties(trading)),
-        by_incoterm=Listing(overview.incoterm_mix(trading)),
-        by_port=ranked(overview.top_discharge_ports(trading)),
-        payment_term_mix=Listing(overview.payment_term_mix(trading)),
-        monthly_value=Listing(overview.monthly_value(trading)),
-    )
-    return write_report(summary, gold_dir, "trade_overview")
+    return write_report(overview.overview_summary(tables.trading), gold_dir, "trade_overview")
 
 
 def publish_document_compliance(tables: Tables, gold_dir: str) -> Published:
     """Document completion, the backlog by stage, and every order's flags."""
-    logistics = tables.logistics
-    summary = assemble(
-        documents.document_kpis(logistics),
-        orders_by_stage_gate=Listing(documents.orders_by_stage_gate(logistics)),
+    return write_report(
+        documents.compliance_summary(tables.logistics),
+        gold_dir,
+        "customs_document_compliance",
+        detail=documents.document_detail(tables.logistics),
     )
-    detail = documents.document_detail(logistics)
-    return write_report(summary, gold_dir, "customs_document_compliance", detail=detail)
 
 
 def publish_shipment_monitoring(tables: Tables, gold_dir: str) -> Published:
     """BL gaps, quantity variance and LC timing, with every shipment's verdict and lag."""
     shipment = silver.silver_shipment(tables.trading)
-    summary = assemble(
-        shipments.shipment_kpis(shipment),
-        shipments.pending_sailing(tables.logistics),
-        by_load_port=Listing(shipments.shipments_by_load_port(shipment)),
-    )
     return write_report(
-        summary,
+        shipments.monitoring_summary(shipment, tables.logistics),
         gold_dir,
         "shipment_bl_monitoring",
         detail=shipments.shipment_detail(shipment),
@@ -131,23 +114,18 @@ def publish_shipment_monitoring(tables: Tables, gold_dir: str) -> Published:
 def publish_hs_governance(tables: Tables, gold_dir: str, as_of: date = policy.AS_OF) -> Published:
     """HS code coverage, the volume traded without a code, and every material's classification."""
     product_hs = silver.silver_product_hs(tables.product_master, as_of)
-    uncoded_volume = classification.volume_missing_hs(tables.trading, product_hs)
-    summary = assemble(
-        classification.hs_kpis(product_hs), high_volume_products_missing_hs=Listing(uncoded_volume)
+    return write_report(
+        classification.governance_summary(tables.trading, product_hs),
+        gold_dir,
+        "hs_code_governance",
+        detail=classification.hs_detail(product_hs),
     )
-    detail = classification.hs_detail(product_hs)
-    return write_report(summary, gold_dir, "hs_code_governance", detail=detail)
 
 
 def publish_duty_exposure(tables: Tables, gold_dir: str) -> Published:
     """Average costs, total landed cost, and where the burden is heaviest."""
-    with cached(duty.cost_totals(duty.landed_cost(tables.freight_cost, tables.trading))) as totals:
-        summary = assemble(
-            duty.duty_exposure_kpis(totals),
-            top_products_by_burden=ranked(duty.top_products_by_burden(totals)),
-            top_lanes_by_burden=ranked(duty.top_lanes_by_burden(totals)),
-        )
-        return write_report(with_texts(summary, label=DUTY_LABEL), gold_dir, "duty_exposure")
+    summary = duty.exposure_summary(duty.landed_cost(tables.freight_cost, tables.trading))
+    return write_report(with_texts(summary, label=DUTY_LABEL), gold_dir, "duty_exposure")
 
 
 def publish_fta_optimization(tables: Tables, gold_dir: str) -> Published:
@@ -163,11 +141,8 @@ def publish_fta_optimization(tables: Tables, gold_dir: str) -> Published:
 def publish_fta_opportunity(tables: Tables, gold_dir: str, *blocks: DataFrame) -> Published:
     """Certificate completion and what quoted preferences could save, plus any further blocks."""
     potential = fta.fta_potential(tables.freight_cost, tables.trading, tables.logistics)
-    with cached(fta.potential_totals(potential)) as totals:
-        summary = assemble(
-            fta.fta_kpis(totals), *blocks, by_country_opportunity=ranked(fta.fta_by_country(totals))
-        )
-        return write_report(with_texts(summary, caveat=FTA_CAVEAT), gold_dir, "fta_opportunity")
+    summary = assemble(fta.opportunity_summary(potential), *blocks)
+    return write_report(with_texts(summary, caveat=FTA_CAVEAT), gold_dir, "fta_opportunity")
 
 
 def _publish_whole_fta_report(tables: Tables, gold_dir: str) -> Published:
@@ -179,17 +154,13 @@ def _publish_whole_fta_report(tables: Tables, gold_dir: str) -> Published:
 def publish_trade_risk(tables: Tables, gold_dir: str) -> Published:
     """Band counts, who and what is behind the Red shipments, and every score."""
     with cached(risk.risk_score_detail(banded_shipments(tables))) as banded:
-        score_detail = write_risk_detail(banded, gold_dir)
-        band_order = F.array_position(F.lit(list(policy.RISK_BANDS)), F.col("rag"))
-        summary = assemble(
-            risk.risk_kpis(banded, tables.risk_position).drop("red_pct"),
-            rag_distribution=Listing(risk.rag_distribution(banded), [band_order]),
-            high_risk_counterparties=ranked(risk.high_risk_counterparties(banded)),
-            high_risk_products=ranked(risk.high_risk_products(banded)),
-            high_risk_ports=ranked(risk.high_risk_ports(banded)),
-        )
-        report = write_report(summary, gold_dir, "trade_risk_score", detail=risk.risk_detail(banded))
-    return Published(report.document, {**report.records, "score_detail": score_detail})
+        summary, detail = risk.risk_summary(banded, tables.risk_position), risk.risk_detail(banded)
+        writes = {
+            "report": partial(write_report, summary, gold_dir, "trade_risk_score", detail=detail),
+            "scores": partial(write_risk_detail, banded, gold_dir),
+        }
+        report, scores = run_together(banded.sparkSession, writes).values()
+    return Published(report.document, {**report.records, "score_detail": scores})
 
 
 def publish_reports(tables: Tables, gold_dir: str, as_of: date) -> dict[str, Published]:

@@ -4,14 +4,12 @@ Each job replaces its tables with all deliveries in ``extract_lines``, so loadin
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import deliveries
-from quayside.scaling.concurrency import run_together
 from quayside.sources import schemas
-from quayside.sources.sinks import write_table
+from quayside.sources.sinks import write_tables
 from quayside.sources.tables import read_table
 from quayside.sources.workspace import cached, output_folder
 
@@ -29,10 +27,7 @@ def _load(
         outputs[f"quarantine/{quarantine}"] = deliveries.rejected_lines(checked)
         if with_report:
             outputs["load_report"] = deliveries.load_report(lines, checked)
-        writes = {
-            name: partial(write_table, rows, f"{bronze_dir}/{name}") for name, rows in outputs.items()
-        }
-        return run_together(lines.sparkSession, writes)
+        return write_tables(outputs, bronze_dir)
 
 
 def bronze_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

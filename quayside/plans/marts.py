@@ -1,37 +1,17 @@
 """Tables for analysts and dashboards: the star schema, rollups, estimates and samples."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import freight, rollups, sampling, star
-from quayside.scaling.concurrency import run_together
-from quayside.sources.sinks import write_table
+from quayside.sources.sinks import write_table, write_tables
 from quayside.sources.tables import open_tables, read_table
 from quayside.sources.workspace import output_folder
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write three facts and three dimensions, and return the shipments as seen through them."""
-    tables = open_tables(spark, data_dir)
-    folder = output_folder(spark, out_dir, "star")
-    model = {
-        "dim_product": star.product_dimension(tables.trading, tables.product_master),
-        "dim_counterparty": star.counterparty_dimension(tables.trading),
-        "dim_logistics": star.logistics_dimension(tables.trading),
-        "fact_shipment": star.shipment_fact(tables.trading, tables.freight_cost),
-        "fact_document": star.document_fact(tables.logistics),
-        "fact_exposure": star.exposure_fact(tables.risk_position),
-    }
-    written = run_together(
-        spark, {name: partial(write_table, rows, f"{folder}/{name}") for name, rows in model.items()}
-    )
-    return star.shipments_through_dimensions(
-        written["fact_shipment"],
-        written["dim_product"],
-        written["dim_counterparty"],
-        written["dim_logistics"],
-    )
+    model = star.star_schema(open_tables(spark, data_dir))
+    return star.shipments_through_dimensions(write_tables(model, output_folder(spark, out_dir, "star")))
 
 
 def trade_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

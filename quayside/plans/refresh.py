@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside import policy
 from quayside.plans import gold
-from quayside.plans.silver import row_counts, silver_tables, write_silver
+from quayside.plans.silver import row_counts, write_silver
 from quayside.scaling.concurrency import run_together
 from quayside.sources import schemas
 from quayside.sources.csv_extracts import read_named_extract
@@ -45,7 +45,7 @@ def full_refresh(
     layers = run_together(
         spark,
         {
-            "silver": partial(write_silver, silver_tables(tables, as_of), silver_dir, silver_format),
+            "silver": partial(write_silver, tables, silver_dir, as_of, silver_format),
             "gold": partial(gold.publish_reports, tables, gold_dir, as_of),
         },
     )

@@ -19,6 +19,7 @@ from quayside.operators import (
     silver,
     tariffs,
 )
+from quayside.plans.details import fta_potential
 from quayside.plans.gold import banded_shipments, tariffed_shipments
 from quayside.sources.tables import open_tables, read_table
 
@@ -27,16 +28,9 @@ def _shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.silver_shipment(read_table(spark, data_dir, "trading"))
 
 
-def _cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
-    return duty.cost_totals(duty.landed_cost(tables.freight_cost, tables.trading))
-
-
-def _potential_totals(spark: SparkSession, data_dir: str, all_eligible: bool) -> DataFrame:
-    tables = open_tables(spark, data_dir)
-    return fta.potential_totals(
-        fta.fta_potential(tables.freight_cost, tables.trading, tables.logistics, all_eligible)
-    )
+    return duty.landed_cost(tables.freight_cost, tables.trading)
 
 
 def trade_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,27 +145,27 @@ def volume_missing_hs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duty_exposure_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the freight, duty and port cost, and total the landed cost."""
-    return duty.duty_exposure_kpis(_cost_totals(spark, data_dir))
+    return duty.duty_exposure_kpis(_landed(spark, data_dir))
 
 
 def top_products_by_burden(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """List the products on which freight and duty weigh most."""
-    return duty.top_products_by_burden(_cost_totals(spark, data_dir), k)
+    return duty.top_products_by_burden(_landed(spark, data_dir), k)
 
 
 def top_lanes_by_burden(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """List the destinations on which freight and duty weigh most."""
-    return duty.top_lanes_by_burden(_cost_totals(spark, data_dir), k)
+    return duty.top_lanes_by_burden(_landed(spark, data_dir), k)
 
 
 def fta_kpis(spark: SparkSession, data_dir: str, all_eligible: bool = False) -> DataFrame:
     """Total the missing certificates and the worth of quoted preferences."""
-    return fta.fta_kpis(_potential_totals(spark, data_dir, all_eligible))
+    return fta.fta_kpis(fta_potential(spark, data_dir, all_eligible))
 
 
 def fta_by_country(spark: SparkSession, data_dir: str, all_eligible: bool = False) -> DataFrame:
     """Rank destinations by the worth of their quoted preferences."""
-    return fta.fta_by_country(_potential_totals(spark, data_dir, all_eligible))
+    return fta.fta_by_country(fta_potential(spark, data_dir, all_eligible))
 
 
 def tariff_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,15 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.operators import silver
-from quayside.scaling.concurrency import run_together
 from quayside.sources import schemas
-from quayside.sources.sinks import write_table
+from quayside.sources.sinks import write_table, write_tables
 from quayside.sources.tables import Tables, open_tables, read_table
 from quayside.sources.workspace import output_folder
 
@@ -34,15 +33,9 @@ def silver_tables(tables: Tables, as_of: date) -> dict[str, DataFrame]:
     }
 
 
-def write_silver(
-    tables: Mapping[str, DataFrame], silver_dir: str, file_format: str
-) -> dict[str, DataFrame]:
-    """Write named tables side by side and return them as read back."""
-    writes = {
-        name: partial(write_table, rows, f"{silver_dir}/{name}", file_format)
-        for name, rows in tables.items()
-    }
-    return run_together(next(iter(tables.values())).sparkSession, writes)
+def write_silver(tables: Tables, silver_dir: str, as_of: date, file_format: str) -> dict[str, DataFrame]:
+    """Write all ten silver tables and return them as read back."""
+    return write_tables(silver_tables(tables, as_of), silver_dir, file_format)
 
 
 def row_counts(layer: str, outputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,9 +59,8 @@ def silver_layer(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Write all ten silver tables and count the rows of each."""
-    tables = silver_tables(open_tables(spark, data_dir), as_of)
     silver_dir = output_folder(spark, out_dir, "silver")
-    return row_counts("silver", write_silver(tables, silver_dir, file_format))
+    return row_counts("silver", write_silver(open_tables(spark, data_dir), silver_dir, as_of, file_format))
 
 
 def silver_contract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -40,18 +40,23 @@ def pairing_join(
     key: str,
     how: Literal["inner", "left"] = "left",
     *,
-    keys_from: DataFrame | None = None,
+    keys_from: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Join two extracts in which a key may repeat on either side, so that repeats multiply.
 
-    ``keys_from`` stands in for ``left`` as in :func:`lookup_join`.
+    ``keys_from`` names the stored tables in which to look for each side's hot keys. ``right`` must
+    still hold every key of its table.
     """
     if is_small(right):
         return left.join(F.broadcast(right), key, how)
-    right = right.where(F.col(key).isNotNull())
-    hot_left = hot_keys(left if keys_from is None else keys_from, key)
-    hot_right = [value for value in hot_keys(right, key) if value not in hot_left]
-    return _salted_join(left, right, [key], how, hot_left, hot_right)
+    hot_left, hot_right = (hot_keys(side, key) for side in keys_from or (left, right))
+    hot_right = [value for value in hot_right if value is not None and value not in hot_left]
+    return _salted_join(left, right.where(F.col(key).isNotNull()), [key], how, hot_left, hot_right)
+
+
+def distinct_by_key(rows: DataFrame, key: str, *, keys_from: DataFrame) -> DataFrame:
+    """The distinct rows, partitioned by ``key`` unless a key is hot, to save the next step its shuffle."""
+    return (rows if hot_keys(keys_from, key) else rows.repartition(key)).distinct()
 
 
 def is_among(key: str, values: Sequence) -> Column:

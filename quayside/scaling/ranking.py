@@ -19,12 +19,6 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def figures_by(rows: DataFrame, label: str, **figures: Column) -> DataFrame:
-    """Aggregate named figures for each non-null value of a column."""
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return rows.where(F.col(label).isNotNull()).groupBy(label).agg(*named)
-
-
 def largest(groups: DataFrame, k: int | None = None) -> DataFrame:
     """Order groups by their last column, descending, ties to the smaller label; keep ``k`` if set."""
     ordered = groups.orderBy(F.desc_nulls_last(groups.columns[-1]), groups.columns[0])

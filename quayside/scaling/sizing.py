@@ -1,5 +1,8 @@
 """How large a frame is and which of its keys are crowded. The answers shape plans, never results."""
 
+from threading import Lock
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ _PROBED_ROWS_PER_HOT_KEY = 100
 # A key outside the largest 200 holds under half a percent of the rows and is joined unsalted.
 _MOST_HOT_KEYS = 200
 
+_probed: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+_probing = Lock()
+
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -49,10 +55,19 @@ def measured(summary: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of a column, null included, that stand on too many rows for one task.
 
-    Small tables have none. Larger ones are probed with a sample of that one column.
+    Small tables have none. Larger ones are probed with a sample of that one column, once per frame
+    however many joins ask.
     """
     if is_small(rows):
         return []
+    with _probing:
+        known = _probed.setdefault(rows, {})
+        if key not in known:
+            known[key] = _probe(rows, key)
+        return known[key]
+
+
+def _probe(rows: DataFrame, key: str) -> list:
     hot_rows = _setting(rows, HOT_KEY_ROWS)
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()

@@ -4,30 +4,34 @@ These readers are for complete, well-formed extracts and stop at anything else.
 hold broken lines go through :mod:`quayside.operators.deliveries`, which sets such lines aside.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from quayside.functions.text import empty_to_null
 from quayside.sources import schemas
 from quayside.sources.tables import without_nan
 
 
-def typed_field(text: Column, field: StructField, missing_markers: Sequence[str]) -> Column:
-    """Turn the text of a CSV field into its declared column, with the markers as null."""
-    if missing_markers:
-        text = F.when(~text.isin(*missing_markers), text)
+def is_missing_marker(text: Column) -> Column:
+    """Whether the text of a field stands for "no value"."""
+    return text.isin(*schemas.MISSING_MARKERS)
+
+
+def typed_field(text: Column, field: StructField, verbatim: bool) -> Column:
+    """Turn the text of a CSV field into its declared column.
+
+    Missing-value markers become null. In a ``verbatim`` extract only an empty number does.
+    """
+    if not verbatim:
+        text = F.when(~is_missing_marker(text), text)
+    elif field.dataType != schemas.TEXT:
+        text = empty_to_null(text)
     return text.cast(field.dataType).alias(field.name)
 
 
 def read_extract(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    missing_markers: Sequence[str] = schemas.MISSING_MARKERS,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, path: str, schema: StructType, *, verbatim: bool = False, multiline: bool = False
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, into the declared columns.
 
@@ -41,19 +45,14 @@ def read_extract(
     absent = [name for name in schema.names if name not in fields.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    typed = [typed_field(F.col(field.name), field, missing_markers) for field in schema]
-    return without_nan(fields.select(typed))
+    return without_nan(fields.select([typed_field(F.col(field.name), field, verbatim) for field in schema]))
 
 
 def read_flag_extract(
-    spark: SparkSession,
-    path: str,
-    schema: StructType = schemas.LOGISTICS,
-    *,
-    multiline: bool = False,
+    spark: SparkSession, path: str, schema: StructType = schemas.LOGISTICS, *, multiline: bool = False
 ) -> DataFrame:
     """Read an extract of document flags, in which ``N/A`` and empty text are values."""
-    return read_extract(spark, path, schema, missing_markers=(), multiline=multiline).fillna("")
+    return read_extract(spark, path, schema, verbatim=True, multiline=multiline).fillna("")
 
 
 def read_named_extract(

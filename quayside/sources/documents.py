@@ -1,13 +1,4 @@
-"""Report documents: one nested row of figures and short lists, and its flat form.
-
-Only summaries go into a document. Their lists are top-k rankings or run over catalogues (products,
-ports, countries, months), so they do not grow with the shipments. Records per shipment are written
-beside the document, which names their folder.
-"""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+"""Flatten nested report documents into rows, for tables, exports and comparisons."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,45 +10,6 @@ from quayside.functions.columns import record
 _SECTION_PREFIXES = {"by_country_opportunity": "country"}
 
 
-@dataclass(frozen=True)
-class Listing:
-    """A list in a document: rows that start with their label, ordered by ``order``, then label."""
-
-    rows: DataFrame
-    order: Sequence[Column] = ()
-
-
-def ranked(rows: DataFrame) -> Listing:
-    """A list that descends by its last column, nulls at the end."""
-    figure = F.col(rows.columns[-1])
-    return Listing(rows, [figure.isNull(), -figure])
-
-
-def assemble(*figures: DataFrame, **listings: Listing) -> DataFrame:
-    """Combine one-row frames of figures and named lists into one nested row."""
-    parts = [
-        listing.rows.select(F.struct(*listing.order, F.struct("*").alias("record")).alias(name))
-        for name, listing in listings.items()
-    ]
-    stacked = reduce(
-        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), [*figures, *parts]
-    )
-    return stacked.agg(
-        *[F.first(name, ignorenulls=True).alias(name) for row in figures for name in row.columns],
-        *[F.sort_array(F.collect_list(name)).getField("record").alias(name) for name in listings],
-    )
-
-
-def nested(document: DataFrame, name: str) -> DataFrame:
-    """A document as a single field, to be assembled into a larger one."""
-    return document.select(F.struct("*").alias(name))
-
-
-def with_texts(document: DataFrame, **texts: str) -> DataFrame:
-    """Put fixed texts, such as disclaimers and folder names, at the head of a document."""
-    return document.select(*[F.lit(text).alias(name) for name, text in texts.items()], "*")
-
-
 def entries(document: DataFrame) -> DataFrame:
     """Flatten a document to ``section, label, value, ordinal``.
 

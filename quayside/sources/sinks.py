@@ -1,7 +1,11 @@
 """Writers. Each replaces its output whole and returns the output as read back."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from quayside.scaling.concurrency import run_together
 from quayside.sources import files
 from quayside.sources.workspace import scratch_folder
 
@@ -41,6 +45,16 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     return rows.sparkSession.read.load(path, file_format, rows.schema, **_READ_OPTIONS[file_format])
 
 
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Write named tables into a folder, all at the same time."""
+    writes = {
+        name: partial(write_table, rows, f"{folder}/{name}", file_format) for name, rows in tables.items()
+    }
+    return run_together(next(iter(tables.values())).sparkSession, writes)
+
+
 def write_document(document: DataFrame, path: str) -> DataFrame:
     """Write a one-row frame as a single JSON file of exactly this name.
 

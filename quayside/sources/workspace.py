@@ -50,6 +50,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the several outputs written inside the block."""
     rows.persist()
     try:
+        # Filled now, because outputs written side by side would each start to compute it.
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.operators import positions
-from quayside.scaling.joins import lookup_join
+from quayside.scaling.joins import distinct_by_key, lookup_join
 from quayside.scaling.timeline import position
 from quayside.sources.stores import BatchTable, KeyedTable
 from quayside.sources.workspace import output_folder, staged
@@ -47,7 +47,7 @@ def stream_limit_breaches(
 
             valuations = reached(history, position())
             outdated = reached(stored, positions.spell_start())
-        once = valuations.select(feed.columns).distinct()
+        once = distinct_by_key(valuations.select(feed.columns), "contract_ref", keys_from=history)
         spells.upsert(batch, positions.limit_spells(once, limit_pct, keys_from=history), outdated)
 
     run_batches(feed, revise, folder, pace)

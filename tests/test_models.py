@@ -173,8 +173,8 @@ def test_planted_anomalies_rank_at_the_top_for_the_right_reason(spark):
     )
     bills = [{"shipment_id": n, "freight_cost_usd_per_mt": 500.0 if n == "freight" else 50.0} for n in ids]
     papers = [{"shipment_id": name, "k2_flag": "N" if name == "documents" else "Y"} for name in ids]
-    ranked = rank_anomalies(trading, frame(spark, "logistics", *papers), frame(spark, "freight_cost", *bills))
-    ranking = indexed(ranked, "anomaly_rank")
+    logistics, freight_cost = frame(spark, "logistics", *papers), frame(spark, "freight_cost", *bills)
+    ranking = indexed(rank_anomalies(trading, logistics, freight_cost), "anomaly_rank")
     assert list(ranking.shipment_id[:6]) == list(ranking.main_reason[:6]) == sorted(oddities)
     assert (ranking.anomaly_score[6:] == 0).all() and ranking.main_reason[6:].isna().all()
 

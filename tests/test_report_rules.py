@@ -118,9 +118,8 @@ def test_landed_cost_and_its_unweighted_means(spark):
         "big": (5000.0, 500.0, 10_000.0, 115_700.0, 15.0),
         "small": (50.0, 5.0, 10.0, 365.0, 60.0),
     }
-    totals = duty.cost_totals(landed)
-    assert tuples(duty.duty_exposure_kpis(totals)) == [(50.0, 55.0, 5.0, 37.5, 116_065.0)]
-    assert tuples(duty.top_products_by_burden(totals)) == [("Wax", 37.5)]
+    assert tuples(duty.duty_exposure_kpis(landed)) == [(50.0, 55.0, 5.0, 37.5, 116_065.0)]
+    assert tuples(duty.top_products_by_burden(landed)) == [("Wax", 37.5)]
 
 
 def test_quoted_preferences_need_a_scheme_and_count_an_unneeded_certificate_as_complete(spark):
@@ -137,7 +136,7 @@ def test_quoted_preferences_need_a_scheme_and_count_an_unneeded_certificate_as_c
 
     def kpis(**options):
         potential = fta.fta_potential(cost, trading, logistics, **options)
-        return tuples(fta.fta_kpis(fta.potential_totals(potential)))
+        return tuples(fta.fta_kpis(potential))
 
     assert kpis() == [(75.0, 1, 2, 1, 12.0)]
     assert kpis(all_eligible=True) == [(75.0, 1, 4, 1, 24.0)]

@@ -5,11 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.operators.summaries import Breakdown, summarise
 from quayside.sources import files, schemas, workspace
 from quayside.sources.csv_extracts import read_extract, read_flag_extract
-from quayside.sources.documents import Listing, assemble, entries, ranked
+from quayside.sources.documents import entries
 from quayside.sources.sinks import FORMATS, write_document, write_table
 from quayside.sources.stores import BatchTable, KeyedTable
 from quayside.sources.tables import open_tables, read_table
@@ -59,17 +61,22 @@ def test_every_format_gives_awkward_rows_back_unchanged(spark, awkward_dir, tmp_
 
 def test_a_document_is_one_ordered_json_file(spark, tmp_path):
     values = pairs(spark, {"b": 1, 'é "q" ': None, "a": 1, "c": 5})
-    document = assemble(
-        spark.sql("SELECT CAST(NULL AS DOUBLE) AS unknown"),
-        by_value=ranked(values),
-        by_label=Listing(values),
-        nothing=Listing(values.where("false")),
+    labelled = values.withColumns({"label": F.col("key"), "top": F.col("key"), "none": F.lit(None)})
+    figure = {"value": F.max("value")}
+    document = summarise(
+        labelled,
+        {"unknown": F.try_divide(F.count("*"), F.lit(0))},
+        by_value=Breakdown("key", figure, ranked=True),
+        by_label=Breakdown("label", figure),
+        best=Breakdown("top", figure, ranked=True, k=2),
+        nothing=Breakdown("none", figure),
     )
     written = write_document(document, str(tmp_path / "report.json"))
     loaded = json.loads((tmp_path / "report.json").read_text())
     assert (loaded["unknown"], loaded["nothing"]) == (None, [])
     assert [item["key"] for item in loaded["by_value"]] == ["c", "a", "b", 'é "q" ']
-    assert [item["key"] for item in loaded["by_label"]] == ["a", "b", "c", 'é "q" ']
+    assert [item["label"] for item in loaded["by_label"]] == ["a", "b", "c", 'é "q" ']
+    assert loaded["best"] == [{"top": "c", "value": 5}, {"top": "a", "value": 1}]
     assert tuples(entries(written))[:2] == [("kpi", "unknown", None, None), ("by_value", "c", 5.0, 1)]
 
 
