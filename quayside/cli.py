@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 from types import ModuleType
@@ -15,6 +15,7 @@ from quayside.plans import (
     details,
     incremental,
     ingest,
+    layout,
     marts,
     predictions,
     refresh,
@@ -44,6 +45,7 @@ _JOB_MODULES = (
     positions,
     predictions,
     sections,
+    layout,
 )
 
 _OPTION_TYPES = {date: date.fromisoformat, int: int, float: float, str: str}
@@ -64,6 +66,10 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
 JOBS = {name: job for module in _JOB_MODULES for name, job in _jobs_in(module).items()}
 
 
+def _pairs(text: str) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in text.split(","))
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer each plain keyword parameter of the job as an option of the same name."""
     parameters = inspect.signature(job).parameters
@@ -80,6 +86,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif type(default) in _OPTION_TYPES:
             parse = _OPTION_TYPES[type(default)]
             command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+        elif isinstance(default, Mapping):
+            command.add_argument(flag, type=_pairs, default=default, metavar="KEY=VALUE,...")
         elif isinstance(default, Pace):
             command.add_argument("--interval", help='keep polling, for example every "1 minute"')
             command.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")

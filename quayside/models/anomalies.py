@@ -14,7 +14,7 @@ from quayside.functions.numeric import magnitude_band, percent, rounded
 from quayside.functions.trade import missing_count
 from quayside.operators.grain import distinct_shipments
 from quayside.scaling.joins import lookup_join
-from quayside.scaling.ranking import with_running_totals
+from quayside.scaling.ranking import with_rank
 from quayside.scaling.sizing import measured
 from quayside.sources.workspace import staged
 
@@ -90,6 +90,5 @@ def rank_anomalies(trading: DataFrame, logistics: DataFrame, freight_cost: DataF
         F.when(strongest["part"] > 0, strongest["name"]).alias("main_reason"),
         *[part.alias(f"{name}_surprise") for name, part in parts.items()],
     )
-    order = [F.desc("anomaly_score"), "shipment_id"]
-    ranked = with_running_totals(measured(explained), order, {"anomaly_rank": F.lit(1)})
+    ranked = with_rank(explained, [F.desc("anomaly_score"), "shipment_id"], "anomaly_rank")
     return ranked.select("anomaly_rank", *explained.columns)

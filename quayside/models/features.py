@@ -1,12 +1,15 @@
-"""What the shipment models share: a split in time and a bounded encoding of categories."""
+"""What the shipment models share: a split in time, and linear models over categories."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.scaling.ranking import largest
+from quayside.sources.workspace import staged
 
 # Shipments planned from this month on are held out from training.
 FIRST_TEST_MONTH = "2026-04"
@@ -21,16 +24,36 @@ def time_split(label: str, first_test_month: str, unlabelled: str) -> Column:
     )
 
 
-def levels_of(columns: Sequence[str]) -> Column:
-    """An array with one ``column=value`` text per column. Null is a level of its own."""
-    return F.array(*[F.concat_ws("=", F.lit(name), name) for name in columns])
+@dataclass(frozen=True)
+class CategoryModel:
+    """A linear model with an effect for each common value, or level, of its input columns.
 
-
-def level_encoder(train: DataFrame, most_levels: int, output: str) -> CountVectorizerModel:
-    """One-hot encode the column ``levels``, with a feature for each of its commonest values.
-
-    The cap bounds the model, not the data: a rarer or unseen level simply has no effect of its own.
+    ``most_levels`` bounds the model and not the data: a rarer or unseen level has no effect of its
+    own. ``prior`` is the strength, in shipments, with which every effect is pulled towards zero.
     """
-    counts = train.select(F.explode("levels").alias("level")).groupBy("level").count()
-    vocabulary = [row.level for row in largest(counts, most_levels).collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol=output)
+
+    inputs: Sequence[str]
+    most_levels: int
+    prior: float
+
+    def fit_and_apply(self, estimator: Estimator, cells: DataFrame, rows: DataFrame) -> DataFrame | None:
+        """Fit to ``cells`` and add the model's output to ``rows``; None if there are no cells.
+
+        A cell stands for ``count`` training shipments that look alike, and has their ``label``.
+        """
+        # Sorted, so that the same cells are added up in the same order.
+        cells = self._with_levels(staged(cells.sortWithinPartitions(cells.columns)))
+        size = cells.agg(F.sum("count")).first()[0]
+        if not size:
+            return None
+        usage = cells.select(F.explode("levels").alias("level"), "count").groupBy("level").sum("count")
+        vocabulary = [row.level for row in largest(usage, self.most_levels).collect()]
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
+        estimator.setParams(weightCol="count", standardization=False, regParam=self.prior / size)
+        model = estimator.fit(encoder.transform(cells))
+        return model.transform(encoder.transform(self._with_levels(rows)))
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        """Add one ``column=value`` text per input. Null is a level of its own."""
+        levels = [F.concat_ws("=", F.lit(name), name) for name in self.inputs]
+        return rows.withColumn("levels", F.array(*levels))

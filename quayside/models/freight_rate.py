@@ -1,41 +1,24 @@
 """Estimate freight rates for shipments that have no bill."""
 
-import math
-
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import month_number
-from quayside.functions.numeric import clamp, rounded
-from quayside.models.features import FIRST_TEST_MONTH, level_encoder, levels_of, time_split
+from quayside.functions.numeric import clamp, exact_mean, magnitude_band, rounded
+from quayside.models.features import FIRST_TEST_MONTH, CategoryModel, time_split
 from quayside.operators.grain import distinct_shipments
 from quayside.sources.workspace import staged
 
-_ROUTE = ("load_port", "discharge_port", "discharge_port_country", "mode_of_transport")
-
-# Few enough features for the normal equations, which take one pass over the data.
-_MOST_LEVELS = 2000
-
-# A level is pulled towards "no effect" about as strongly as this many shipments would pull it.
-_PRIOR_SHIPMENTS = 0.2
-
-# Tons and rates beyond this are data errors, and infinite ones would break the fit.
-_LARGEST_AMOUNT = 1e9
+# Few enough levels for the normal equations, which take one pass over the data.
+_MODEL = CategoryModel(
+    inputs=("load_port", "discharge_port", "discharge_port_country", "mode_of_transport", "size", "season"),
+    most_levels=2000,
+    prior=0.2,
+)
 
-
-def _measures() -> dict[str, Column]:
-    """Cargo size, for economies of scale, and the time of year."""
-    tons = F.col("quantity_mt")
-    season = month_number("shipment_month") * (2 * math.pi / 12)
-    measures = {
-        "log_tons": F.log1p(clamp(F.abs(tons), 0.0, _LARGEST_AMOUNT)),
-        "tons_known": (tons != 0).cast("double"),
-        "season_sin": F.sin(season),
-        "season_cos": F.cos(season),
-    }
-    return {name: F.coalesce(value, F.lit(0.0)) for name, value in measures.items()}
+# Rates beyond this are data errors, and an infinite one would break the fit.
+_HIGHEST_RATE = 1e9
 
 
 def predict_freight_rates(
@@ -46,38 +29,24 @@ def predict_freight_rates(
     The model is a ridge regression of the logarithm of the rate on route, cargo size and season, so
     effects multiply and a few inflated bills move it little. It sees ``train`` rows only.
     """
-    billed = freight_cost.groupBy("shipment_id").agg(
-        F.max("freight_cost_usd_per_mt").alias("actual_rate")
-    )
-    measures = _measures()
+    billed = freight_cost.groupBy("shipment_id").agg(F.max("freight_cost_usd_per_mt").alias("actual_rate"))
+    result = ["shipment_id", "split", "actual_rate"]
     examples = staged(
         distinct_shipments(trading)
         .join(billed, "shipment_id", "left")
-        .select(
-            "shipment_id",
-            time_split("actual_rate", first_test_month, "unbilled").alias("split"),
-            "actual_rate",
-            *_ROUTE,
-            *[value.alias(name) for name, value in measures.items()],
-        )
-    ).withColumn("levels", levels_of(_ROUTE))
-    result = ["shipment_id", "split", "actual_rate"]
-    train = examples.where(F.col("split") == "train").withColumn(
-        "label", F.log1p(clamp("actual_rate", 0.0, _LARGEST_AMOUNT))
+        .withColumn("split", time_split("actual_rate", first_test_month, "unbilled"))
+        .withColumn("size", magnitude_band(F.abs("quantity_mt"), 2))
+        .withColumn("season", month_number("shipment_month") % 12)
+        .select(*result, *_MODEL.inputs)
     )
-    size = train.count()
-    if size == 0:
-        return examples.select(*result, F.lit(0.0).alias("predicted_rate"))
-
-    encoder = level_encoder(train, _MOST_LEVELS, "route")
-    assembler = VectorAssembler(inputCols=["route", *measures], outputCol="features")
-
-    def encoded(rows: DataFrame) -> DataFrame:
-        return assembler.transform(encoder.transform(rows))
-
-    regression = LinearRegression(
-        solver="normal", standardization=False, regParam=_PRIOR_SHIPMENTS / size
+    log_rate = F.log1p(clamp("actual_rate", 0.0, _HIGHEST_RATE))
+    cells = (
+        examples.where(F.col("split") == "train")
+        .groupBy(*_MODEL.inputs)
+        .agg(exact_mean(log_rate).alias("label"), F.count("*").alias("count"))
     )
-    predictions = regression.fit(encoded(train)).transform(encoded(examples))
-    rate = clamp(F.expm1("prediction"), 0.0, _LARGEST_AMOUNT)
+    predictions = _MODEL.fit_and_apply(LinearRegression(solver="normal"), cells, examples)
+    if predictions is None:
+        return examples.select(*result, F.lit(0.0).alias("predicted_rate"))
+    rate = clamp(F.expm1("prediction"), 0.0, _HIGHEST_RATE)
     return predictions.select(*result, rounded(rate, 4).alias("predicted_rate"))

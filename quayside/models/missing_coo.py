@@ -5,26 +5,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numeric import rounded
-from quayside.models.features import FIRST_TEST_MONTH, level_encoder, levels_of, time_split
+from quayside.models.features import FIRST_TEST_MONTH, CategoryModel, time_split
 from quayside.operators.grain import tracked_shipments
 from quayside.sources.workspace import staged
 
-# All of these are known when the contract is booked.
-_INPUTS = (
-    "counterparty_id",
-    "broker",
-    "country_of_origin",
-    "load_port",
-    "discharge_port_country",
-    "payment_terms_id",
+# All inputs are known when the contract is booked. The prior keeps small buyers near the average.
+_MODEL = CategoryModel(
+    inputs=(
+        "counterparty_id",
+        "broker",
+        "country_of_origin",
+        "load_port",
+        "discharge_port_country",
+        "payment_terms_id",
+    ),
+    most_levels=5000,
+    prior=4.0,
 )
 
-_MOST_LEVELS = 5000
-
-# The precision of a normal prior on every coefficient. It keeps small buyers close to the average.
-_PRIOR_PRECISION = 4.0
-
 
 def predict_missing_coo(
     trading: DataFrame, logistics: DataFrame, first_test_month: str = FIRST_TEST_MONTH
@@ -32,7 +30,7 @@ def predict_missing_coo(
     """Every shipment's known outcome, if any, beside its estimated probability of a missing COO.
 
     The model is a logistic regression on buyer, broker, route and payment term. It sees ``train``
-    rows only, merged into one weighted row for all shipments that look alike.
+    rows only.
     """
     outcome = F.when(F.col("coo_missing"), True).when(F.col("coo_on_file"), False)
     result = ["shipment_id", "split", "coo_missing"]
@@ -40,26 +38,12 @@ def predict_missing_coo(
         tracked_shipments(trading, logistics)
         .withColumn("coo_missing", outcome)
         .withColumn("split", time_split("coo_missing", first_test_month, "unlabelled"))
-        .select(*result, *_INPUTS)
+        .select(*result, *_MODEL.inputs)
     )
-    train = examples.where(F.col("split") == "train")
-    size = train.count()
-    if size == 0:
+    label = F.col("coo_missing").cast("double").alias("label")
+    cells = examples.where(F.col("split") == "train").groupBy(*_MODEL.inputs, label).count()
+    predictions = _MODEL.fit_and_apply(LogisticRegression(family="binomial", tol=1e-5), cells, examples)
+    if predictions is None:
         return examples.select(*result, F.lit(0.5).alias("probability"))
-
-    encoder = level_encoder(train.withColumn("levels", levels_of(_INPUTS)), _MOST_LEVELS, "features")
-
-    def encoded(rows: DataFrame) -> DataFrame:
-        return encoder.transform(rows.withColumn("levels", levels_of(_INPUTS)))
-
-    regression = LogisticRegression(
-        family="binomial",
-        weightCol="count",
-        standardization=False,
-        regParam=_PRIOR_PRECISION / size,
-        tol=1e-5,
-    )
-    alike = train.groupBy(*_INPUTS, F.col("coo_missing").cast("double").alias("label")).count()
-    predictions = regression.fit(encoded(alike)).transform(encoded(examples))
-    probability = rounded(vector_to_array(F.col("probability"))[1], 6)
+    probability = vector_to_array(F.col("probability"))[1]
     return predictions.select(*result, probability.alias("probability"))

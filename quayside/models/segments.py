@@ -1,5 +1,7 @@
 """Group buyers by size, payment security and document discipline."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,9 @@ from quayside.operators.grain import tracked_shipments
 from quayside.scaling.concurrency import run_together
 from quayside.sources.workspace import staged
 
+# Iteration ends once no centre moves by more than this many standard deviations.
+_SETTLED_SHIFT = 0.02
+
 
 def segment_buyers(
     trading: DataFrame, logistics: DataFrame, segments: int = 4, starts: int = 3
@@ -48,11 +53,15 @@ def segment_buyers(
 def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansModel:
     """The start that uses the most segments and, among those, fits most tightly."""
 
-    def start(seed: int):
-        return lambda: KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(points)
+    def used(model: KMeansModel) -> int:
+        return sum(size > 0 for size in model.summary.clusterSizes)
 
-    models = run_together(points.sparkSession, {str(seed): start(seed) for seed in range(starts)})
-    return min(
-        models.values(),
-        key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost),
-    )
+    def best(seeding_passes: int) -> KMeansModel:
+        settings = {"k": segments, "initSteps": seeding_passes, "maxIter": 50, "tol": _SETTLED_SHIFT}
+        fits = {str(seed): partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts)}
+        models = run_together(points.sparkSession, fits).values()
+        return min(models, key=lambda model: (-used(model), model.summary.trainingCost))
+
+    model = best(seeding_passes=2)
+    # Quick seeding can miss a kind of buyer where there are hardly more kinds than segments.
+    return model if used(model) == segments else best(seeding_passes=3 * segments)

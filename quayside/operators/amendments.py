@@ -38,8 +38,13 @@ def as_updates(trading: DataFrame) -> DataFrame:
     )
 
 
-def deciding_updates(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each shipment's latest update in a batch, unless a stored version is as new or newer.
+def latest_of_each_week(updates: DataFrame) -> DataFrame:
+    """Each shipment's latest update among those that arrived in one UTC ``week``."""
+    return latest_updates(updates.withColumn("week", utc_week("received_at")), "week", "shipment_id")
+
+
+def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates for whose shipment no version as new or newer is stored.
 
     Deletions are among them. They have to be stored too, or a late update would revive the shipment.
     """
@@ -49,7 +54,7 @@ def deciding_updates(batch: DataFrame, stored: DataFrame) -> DataFrame:
     outdated = (F.col("shipment_id") == F.col("stored_id")) & (
         position() <= F.col("stored_position")
     )
-    return latest_updates(batch, "shipment_id").join(amended, outdated, "left_anti")
+    return updates.join(amended, outdated, "left_anti")
 
 
 def status_history(trading: DataFrame, trading_updates: DataFrame) -> DataFrame:

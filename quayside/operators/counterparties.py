@@ -1,25 +1,18 @@
-"""Views by buyer: risk, exposure, shared identities and the network of brokers."""
+"""Views by buyer: risk, exposure and shared identities."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.functions.numeric import exact_sum, ledger_amount, percent, rounded, total
 from quayside.functions.text import empty_to_null
 from quayside.functions.trade import near_limit
-from quayside.operators.grain import distinct_shipments, tracked_shipments
+from quayside.operators.grain import distinct_shipments
 from quayside.operators.risk import band_of
 from quayside.scaling.components import connected_components
 from quayside.scaling.joins import lookup_join
-from quayside.scaling.ranking import with_running_totals
-from quayside.scaling.sizing import is_small
-from quayside.sources.workspace import cached, staged
-
-# Sweeps of the network between two checks of convergence.
-_SWEEPS_PER_CHECK = 4
-
-# Risks are not refined beyond this absolute error, however small they are.
-_NEGLIGIBLE_RISK = 1e-15
+from quayside.scaling.ranking import with_rank
+from quayside.sources.workspace import staged
 
 
 def counterparty_scorecard(scores: DataFrame) -> DataFrame:
@@ -64,11 +57,8 @@ def exposure_concentration(
             *[rounded(exact_sum(amount)).alias(amount) for amount in amounts],
         )
     )
-    ranked = with_running_totals(
-        buyers,
-        [F.desc("open_position_usd"), "counterparty_id"],
-        {"exposure_rank": F.lit(1), "held": ledger_amount("open_position_usd")},
-    )
+    order = [F.desc("open_position_usd"), "counterparty_id"]
+    ranked = with_rank(buyers, order, "exposure_rank", held=ledger_amount("open_position_usd"))
     share = percent(F.col("held").cast("double"), F.col("held_of_all").cast("double"))
     return ranked.select(*buyers.columns, "exposure_rank", share.alias("cumulative_share_pct"))
 
@@ -103,74 +93,3 @@ def identity_groups(trading: DataFrame) -> DataFrame:
     return lookup_join(members, groups, ["group_id"], "inner", keys_from=roots).select(
         "counterparty_id", "group_id", "group_size", "group_shipments"
     )
-
-
-def propagate_document_risk(
-    trading: DataFrame, logistics: DataFrame, own_weight: float = 0.5, tolerance: float = 1e-4
-) -> DataFrame:
-    """Blend each buyer's share of deficient shipments with the risk of its brokers.
-
-    A buyer's ``network_risk`` is ``own_weight`` of its ``own_rate`` and for the rest the mean risk of
-    its shipments' brokers. A broker's risk is the mean ``network_risk`` of its shipments' buyers. The
-    equations are iterated until the relative error is provably below ``tolerance``.
-    """
-    if not 0 < own_weight <= 1:
-        raise ValueError("own_weight must lie above 0 and at most at 1")
-    brokered = trading.dropna(subset=["counterparty_id", "broker"])
-    # A buyer has one link per broker, however many shipments it has.
-    buyer = Window.partitionBy("counterparty_id")
-    links = (
-        tracked_shipments(brokered, logistics)
-        .groupBy("counterparty_id", "broker")
-        .agg(F.count("*").alias("weight"), F.count_if("deficient").alias("deficient"))
-        .withColumn("shipments", F.sum("weight").over(buyer))
-        .withColumn("own_rate", F.sum("deficient").over(buyer) / F.col("shipments"))
-    )
-    weight = F.col("weight")
-
-    def blended(weighted_broker_risk):
-        return own_weight * F.col("own_rate") + (1 - own_weight) * (
-            weighted_broker_risk / F.col("shipments")
-        )
-
-    with cached(links):
-        start = F.sum(weight * F.col("own_rate")) / F.sum(weight)
-        brokers = staged(links.groupBy("broker").agg(start.alias("risk")))
-        hint = F.broadcast if is_small(brokers) else lambda rows: rows
-
-        def with_broker_risk(brokers: DataFrame) -> DataFrame:
-            return links.join(hint(brokers.select("broker", "risk")), "broker")
-
-        def sweep(brokers: DataFrame) -> DataFrame:
-            buyer_risk = blended(F.sum(weight * F.col("risk")).over(buyer))
-            residual = F.sum(weight * F.col("buyer_risk")) / F.sum(weight) - F.max("risk")
-            # Stepping this much further than the plain update gives the fastest convergence.
-            step = 2 / (1 + own_weight) * residual
-            return (
-                with_broker_risk(brokers)
-                .withColumn("buyer_risk", buyer_risk)
-                .groupBy("broker")
-                .agg((F.max("risk") + step).alias("risk"), F.abs(residual).alias("residual"))
-            )
-
-        settled = False
-        while not settled:
-            for _ in range(_SWEEPS_PER_CHECK):
-                brokers = sweep(brokers)
-            brokers = staged(brokers)
-            settled = _is_settled(brokers, own_weight, tolerance)
-        risk = blended(F.sum(weight * F.col("risk")))
-        return staged(
-            with_broker_risk(brokers)
-            .groupBy("counterparty_id", "shipments", "own_rate")
-            .agg(F.greatest(F.lit(0.0), F.least(F.lit(1.0), risk)).alias("network_risk"))
-        )
-
-
-def _is_settled(brokers: DataFrame, own_weight: float, tolerance: float) -> bool:
-    """No broker's error exceeds the largest residual divided by ``own_weight``."""
-    risk = F.abs("risk")
-    residual, smallest = brokers.agg(F.max("residual"), F.min(F.when(risk > 0, risk))).first()
-    if smallest is None:
-        return True
-    return residual / own_weight <= max(tolerance * smallest, _NEGLIGIBLE_RISK)

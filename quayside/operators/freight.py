@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numeric import total
+from quayside.functions.numeric import exact_sum, rounded, total
 from quayside.operators.grain import freight_bills
 from quayside.scaling.joins import lookup_join
 from quayside.scaling.ranking import median_by
@@ -41,6 +41,25 @@ def forwarder_benchmark(freight_cost: DataFrame, trading: DataFrame) -> DataFram
     )
 
 
+def double_billed_shipments(freight_cost: DataFrame, trading: DataFrame) -> DataFrame:
+    """The shipments with several different bills, and what is at stake if only the highest is due.
+
+    A bill is freight, port and documentation cost; a part that cannot be worked out counts as zero.
+    """
+    per_ton = F.zeroifnull("freight_cost_usd_per_mt") + F.zeroifnull("port_cost_usd_per_mt")
+    amount = rounded(per_ton * F.zeroifnull("quantity_mt") + F.zeroifnull("documentation_cost_usd"))
+    return (
+        freight_bills(freight_cost, trading)
+        .groupBy("shipment_id", "contract_ref")
+        .agg(
+            F.count("*").alias("bills"),
+            rounded(exact_sum(amount)).alias("billed_usd"),
+            rounded(exact_sum(amount) - F.max(amount)).alias("at_stake_usd"),
+        )
+        .where(F.col("bills") > 1)
+    )
+
+
 def freight_quantiles(
     freight_cost: DataFrame,
     percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99),

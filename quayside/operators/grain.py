@@ -52,5 +52,4 @@ def tracked_shipments(trading: DataFrame, logistics: DataFrame) -> DataFrame:
 def freight_bills(freight_cost: DataFrame, trading: DataFrame) -> DataFrame:
     """Each distinct freight bill with its shipment. Bills for unknown shipments drop out."""
     bills = distinct_by_key(freight_cost, "shipment_id", keys_from=freight_cost).drop("contract_ref")
-    shipments = distinct_shipments(trading)
-    return lookup_join(bills, shipments, ["shipment_id"], "inner", keys_from=freight_cost)
+    return lookup_join(bills, trading, ["shipment_id"], "inner", keys_from=freight_cost, has_copies=True)

@@ -126,8 +126,7 @@ def repair_shipment_keys(logistics: DataFrame, trading: DataFrame) -> DataFrame:
             .drop("last")
         )
 
-    known = trading.select("shipment_id").distinct()
-    unknown = lookup_join(logistics, known, ["shipment_id"], "left_anti")
+    unknown = lookup_join(logistics, trading, ["shipment_id"], "left_anti", has_copies=True)
     number = id_number("shipment_id")
     repaired = orphans = measured(unknown.select("shipment_id", "sales_order", number.alias("number")))
     for name, clue in {"number": number, "sales_order": empty_to_null("sales_order")}.items():

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.functions import trade
-from quayside.functions.columns import equals, holds
+from quayside.functions.columns import equals, holds, record
 from quayside.functions.dates import parse_date
-from quayside.functions.numeric import percent, rounded, total
+from quayside.functions.numeric import exact_sum, percent, rounded, total
 from quayside.functions.text import is_blank, non_empty
 from quayside.operators.grain import distinct_shipments, freight_bills
 from quayside.operators.tariffs import with_hs_code, with_standard_rate
@@ -36,6 +36,55 @@ def limit_utilisation(
     )
 
 
+def position_gaps(risk_position: DataFrame, trading: DataFrame) -> DataFrame:
+    """The contracts on which trading and the risk platform disagree about being open.
+
+    An open contract with ``no_position`` can never earn the limit point of the risk score. A position
+    on a ``closed_contract`` or an ``unknown_contract`` overstates the exposure.
+    """
+    contracts = (
+        trading.where(trade.is_open())
+        .select("shipment_id", "contract_ref", "invoice_amount_usd")
+        .distinct()
+        .unionByName(trading.select("contract_ref"), allowMissingColumns=True)
+        .groupBy("contract_ref")
+        .agg(
+            F.count("shipment_id").alias("open_shipments"),
+            rounded(exact_sum("invoice_amount_usd")).alias("open_value_usd"),
+        )
+    )
+    positions = risk_position.groupBy("contract_ref").agg(
+        F.max("open_position_usd").alias("open_position_usd"), F.lit(True).alias("held")
+    )
+    issue = (
+        F.when(F.col("open_shipments").isNull(), "unknown_contract")
+        .when(F.col("held") & (F.col("open_shipments") == 0), "closed_contract")
+        .when(F.col("held").isNull() & (F.col("open_shipments") > 0), "no_position")
+    )
+    return (
+        contracts.join(positions, "contract_ref", "full")
+        .select("contract_ref", issue.alias("issue"), *contracts.columns[1:], "open_position_usd")
+        .where(F.col("issue").isNotNull())
+    )
+
+
+def conflicting_logistics(logistics: DataFrame) -> DataFrame:
+    """One row per shipment and field on which its logistics rows disagree, with two of the values.
+
+    Such rows multiply in the reports and give a shipment several risk scores. Nulls disagree with
+    nothing.
+    """
+    fields = ("stage_gate", "lct_status", "sap_status", *policy.DOCUMENT_FLAGS)
+    ranges = [record(field=F.lit(name), lowest=F.min(name), highest=F.max(name)) for name in fields]
+    differing = F.filter(F.array(*ranges), lambda values: values["lowest"] != values["highest"])
+    return (
+        logistics.where(non_empty("shipment_id"))
+        .groupBy("shipment_id")
+        .agg(F.count("*").alias("logistics_rows"), F.when(F.count("*") > 1, differing).alias("conflicts"))
+        .select("shipment_id", "logistics_rows", F.inline("conflicts"))
+    )
+
+
 def reconcile_systems(trading: DataFrame, logistics: DataFrame) -> DataFrame:
     """Check each trading row against its logistics rows; the checks are null if it has none.
 

@@ -203,15 +203,12 @@ def risk_factor_breakdown(banded: DataFrame, limit_pct: float = policy.NEAR_LIMI
     return banded.agg(F.array(*factors).alias("factors")).select(F.inline("factors"))
 
 
-def contracts_near_limit(
-    risk_position: DataFrame, limit_pct: float = policy.NEAR_LIMIT_PCT
+def with_high_utilisation(
+    trading: DataFrame, risk_position: DataFrame, limit_pct: float = policy.NEAR_LIMIT_PCT
 ) -> DataFrame:
-    """One row per contract at or above ``limit_pct``, with its utilisation."""
-    return (
-        risk_position.where(trade.near_limit(limit_pct))
-        .groupBy("contract_ref")
-        .agg(F.max("limit_utilisation_pct").alias("limit_utilisation_pct"))
-    )
+    """Add the contract's utilisation if it is ``limit_pct`` or more, else null. Rows stay as many."""
+    high = risk_position.where(trade.near_limit(limit_pct)).select("contract_ref", "limit_utilisation_pct")
+    return lookup_join(trading, high, ["contract_ref"], has_copies=True)
 
 
 def with_standing_points(
@@ -221,8 +218,7 @@ def with_standing_points(
     limit_pct: float = policy.NEAR_LIMIT_PCT,
 ) -> DataFrame:
     """Add ``standing_points``, the part of the score that no document changes. Rows stay as many."""
-    strained = contracts_near_limit(risk_position, limit_pct)
-    inputs = _with_hs_status(lookup_join(trading, strained, ["contract_ref"]), product_master)
+    inputs = _with_hs_status(with_high_utilisation(trading, risk_position, limit_pct), product_master)
     points = how_many(_standing_factors(limit_pct).values())
     return inputs.select(*trading.columns, points.alias("standing_points"))
 
@@ -244,16 +240,18 @@ def opening_scores(standing: DataFrame, logistics: DataFrame) -> DataFrame:
     )
 
 
-def red_alerts(updates: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The logistics updates that leave their shipment Red, in the form of ``ALERTS``.
+def flawed_updates(logistics_updates: DataFrame) -> DataFrame:
+    """The updates that earn ``document_points``, without which no shipment is Red."""
+    points = trade.missing_count(policy.SCORED_DOCUMENTS).alias("document_points")
+    scored = logistics_updates.select("update_id", "shipment_id", "changed_at", points)
+    return scored.where(F.col("document_points") > 0)
+
 
-    ``shipments`` has one row per shipment with its ``standing_points``. Those alone never reach Red,
-    so updates with no missing document are dropped before the join.
+def red_alerts(flawed: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The :func:`flawed_updates` that leave their shipment Red, in the form of ``ALERTS``.
+
+    ``shipments`` has one row per shipment with its ``standing_points``.
     """
-    points = trade.missing_count(policy.SCORED_DOCUMENTS).alias("document_points")
-    flawed = updates.select("update_id", "shipment_id", "changed_at", points).where(
-        F.col("document_points") > 0
-    )
     return (
         lookup_join(flawed, shipments, ["shipment_id"], "inner")
         .withColumn("risk_score", F.col("standing_points") + F.col("document_points"))

@@ -88,6 +88,16 @@ def lc_bl_lag_distribution(shipment: DataFrame) -> DataFrame:
     return timed.select("shipment_id", "lc_bl_lag_days")
 
 
+def lc_bl_lag_histogram(shipment: DataFrame, bin_days: int = 5) -> DataFrame:
+    """Count the lags in bins. One starts at zero, so no bin mixes timely and backdated LCs."""
+    start = (F.floor(F.col("lc_bl_lag_days") / bin_days) * bin_days).cast("int")
+    return (
+        lc_bl_lag_distribution(shipment)
+        .groupBy(start.alias("from_days"), (start + bin_days - 1).alias("to_days"))
+        .agg(F.count("*").alias("shipments"))
+    )
+
+
 def shipment_detail(shipment: DataFrame) -> DataFrame:
     """Every shipment for display: dates as ISO text and LC timing as a verdict."""
     verdict = (

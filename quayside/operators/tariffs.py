@@ -136,6 +136,27 @@ def fta_scheme_utilisation(rated: DataFrame, logistics: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_preferences(rated: DataFrame, logistics: DataFrame) -> DataFrame:
+    """The preferential rates in use that exceed the standard rate or have none to compare with.
+
+    ``rated`` comes from :func:`with_scheduled_rates`. ``overpaid_usd`` is what the claims cost beyond
+    the standard duty. Cancelled shipments are left out.
+    """
+    standard, preferential = F.col("standard_duty_rate_pct"), F.col("preferential_duty_rate_pct")
+    issue = F.when(standard.isNull(), "no_standard_rate").when(preferential > standard, "above_standard")
+    doubtful = rated.where(~trade.is_cancelled() & preferential.isNotNull() & issue.isNotNull())
+    overpaid = F.when(F.col("coo_on_file"), -rounded(trade.preference_saving()))
+    return (
+        tracked_shipments(doubtful, logistics)
+        .groupBy(*FTA_KEY, "fta_scheme", issue.alias("issue"), standard, preferential)
+        .agg(
+            F.count("*").alias("shipments"),
+            F.count_if("coo_on_file").alias("claimed"),
+            rounded(exact_sum(overpaid)).alias("overpaid_usd"),
+        )
+    )
+
+
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The deciding standard rate per destination and code: last landed, then by file, then by line."""
     newest_first = [F.desc("landed_at"), F.desc("file_name"), F.desc("line_no"), F.desc("line_id")]

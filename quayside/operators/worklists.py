@@ -12,11 +12,10 @@ from quayside.functions.dates import parse_date
 from quayside.functions.numeric import rounded, total
 from quayside.functions.text import non_empty
 from quayside.operators.grain import distinct_shipments, tracked_shipments
-from quayside.operators.risk import contracts_near_limit
+from quayside.operators.risk import with_high_utilisation
 from quayside.operators.shipments import exceeds_tolerance
 from quayside.operators.silver import shipment_checks
 from quayside.operators.tariffs import with_hs_code
-from quayside.scaling.joins import lookup_join
 from quayside.scaling.ranking import top_per_key
 from quayside.scaling.sizing import broadcast_if_small
 
@@ -31,7 +30,7 @@ def exception_worklist(
 ) -> DataFrame:
     """One row per shipment and open exception, from all four systems."""
     live = shipment_checks(trading.where(~trade.is_cancelled()))
-    positioned = lookup_join(live, contracts_near_limit(risk_position, limit_pct), ["contract_ref"])
+    positioned = with_high_utilisation(live, risk_position, limit_pct)
     commercial = {
         "missing_bl": ~F.col("bl_available"),
         "quantity_variance": exceeds_tolerance(tolerance_pct),

@@ -15,6 +15,7 @@ from quayside.operators import (
     duty,
     freight,
     fta,
+    network,
     risk,
     scorecards,
     shipments,
@@ -24,7 +25,7 @@ from quayside.operators import (
     worklists,
 )
 from quayside.operators.scorecards import Headline
-from quayside.plans.gold import banded_shipments
+from quayside.plans import joined
 from quayside.scaling.sizing import measured
 from quayside.sources.tables import Tables, open_tables, read_table
 
@@ -51,20 +52,14 @@ def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
         case "hs_code_governance":
             return classification.hs_kpis(silver.silver_product_hs(tables.product_master, as_of))
         case "duty_exposure":
-            return duty.duty_exposure_kpis(duty.landed_cost(tables.freight_cost, tables.trading))
+            return duty.duty_exposure_kpis(joined.landed_shipments(tables))
         case "fta_opportunity":
-            return fta.fta_kpis(fta.fta_potential(tables.freight_cost, tables.trading, tables.logistics))
+            return fta.fta_kpis(joined.quoted_preferences(tables))
         case "trade_risk_score":
-            return risk.risk_kpis(banded_shipments(tables), tables.risk_position)
+            return risk.risk_kpis(joined.banded_shipments(tables), tables.risk_position)
     raise ValueError(f"No report is called {report}")
 
 
-def _rated_shipments(tables: Tables) -> DataFrame:
-    return tariffs.with_scheduled_rates(
-        tables.trading, tables.product_master, tables.mfn_rates, tables.fta_rates
-    )
-
-
 def kpi_scorecard(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +90,7 @@ def exception_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def coo_recovery_worklist(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """List per destination the shipments on which a certificate of origin is worth most."""
     tables = open_tables(spark, data_dir)
-    return worklists.coo_recovery_worklist(_rated_shipments(tables), tables.logistics, k)
+    return worklists.coo_recovery_worklist(joined.rated_shipments(tables), tables.logistics, k)
 
 
 def hs_reclassification_worklist(
@@ -109,7 +104,7 @@ def hs_reclassification_worklist(
 def counterparty_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every buyer by its volume and the risk scores of its shipments."""
     tables = open_tables(spark, data_dir)
-    standing = risk.with_standing_points(tables.trading, tables.product_master, tables.risk_position)
+    standing = joined.standing_risks(tables)
     return counterparties.counterparty_scorecard(risk.shipment_scores(standing, tables.logistics))
 
 
@@ -126,12 +121,12 @@ def counterparty_identity_groups(spark: SparkSession, data_dir: str) -> DataFram
 def counterparty_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every buyer's document risk together with that of its brokers' other clients."""
     tables = open_tables(spark, data_dir)
-    return counterparties.propagate_document_risk(tables.trading, tables.logistics)
+    return network.propagate_document_risk(tables.trading, tables.logistics)
 
 
 def risk_factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which risk factors make shipments Red, and what fixing each would clear."""
-    return risk.risk_factor_breakdown(banded_shipments(open_tables(spark, data_dir)))
+    return risk.risk_factor_breakdown(joined.banded_shipments(open_tables(spark, data_dir)))
 
 
 def missing_document_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +137,7 @@ def missing_document_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def fta_scheme_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by agreement and month how often a preference is claimed and what that is worth."""
     tables = open_tables(spark, data_dir)
-    return tariffs.fta_scheme_utilisation(_rated_shipments(tables), tables.logistics)
+    return tariffs.fta_scheme_utilisation(joined.rated_shipments(tables), tables.logistics)
 
 
 def tariff_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

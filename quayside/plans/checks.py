@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import policy
-from quayside.operators import classification, documents, quality, reconciliation, tariffs
+from quayside.operators import classification, documents, freight, quality, reconciliation, tariffs
+from quayside.plans.joined import rated_shipments
 from quayside.sources import schemas
 from quayside.sources.sinks import write_tables
 from quayside.sources.tables import open_tables, read_table
@@ -114,3 +115,26 @@ def lc_reuse_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the shipments priced far from their material's median, which would misstate duty."""
     return reconciliation.price_outliers(read_table(spark, data_dir, "trading"))
+
+
+def double_billing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the shipments that forwarders have billed more than once, with the money at stake."""
+    tables = open_tables(spark, data_dir)
+    return freight.double_billed_shipments(tables.freight_cost, tables.trading)
+
+
+def position_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List open contracts without a risk position, and positions without an open contract."""
+    tables = open_tables(spark, data_dir)
+    return reconciliation.position_gaps(tables.risk_position, tables.trading)
+
+
+def logistics_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stages, statuses and flags on which a shipment's logistics rows disagree."""
+    return reconciliation.conflicting_logistics(read_table(spark, data_dir, "logistics"))
+
+
+def doubtful_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the preferential rates in use that are worse than the standard rate or lack one."""
+    tables = open_tables(spark, data_dir)
+    return tariffs.doubtful_preferences(rated_shipments(tables), tables.logistics)

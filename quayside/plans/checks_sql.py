@@ -226,3 +226,54 @@ FROM (
 )
 WHERE peers >= 5 AND (price_ratio < 0.6 OR price_ratio > 1.4)
 """
+
+_BILL = sql.rounded(
+    """(coalesce(freight_cost_usd_per_mt, 0) + coalesce(port_cost_usd_per_mt, 0))
+    * coalesce(quantity_mt, 0) + coalesce(documentation_cost_usd, 0)"""
+)
+
+DOUBLE_BILLING_CHECK = f"""
+SELECT shipment_id, t.contract_ref, count(*) AS bills,
+       {sql.rounded(sql.exact_sum(_BILL))} AS billed_usd,
+       {sql.rounded(f"billed_usd - max({_BILL})")} AS at_stake_usd
+FROM (SELECT DISTINCT * FROM freight_cost) JOIN {sql.SHIPMENTS} t USING (shipment_id)
+GROUP BY shipment_id, t.contract_ref
+HAVING bills > 1
+"""
+
+POSITION_COVERAGE_CHECK = f"""
+WITH open_shipments AS (SELECT * FROM {sql.SHIPMENTS} WHERE status = 'Open')
+SELECT contract_ref, 'no_position' AS issue, count(*) AS open_shipments,
+       {sql.rounded(sql.exact_sum("invoice_amount_usd"))} AS open_value_usd,
+       CAST(NULL AS DOUBLE) AS open_position_usd
+FROM open_shipments ANTI JOIN risk_position USING (contract_ref)
+GROUP BY contract_ref
+UNION
+SELECT contract_ref, 'closed_contract', 0, 0, open_position_usd
+FROM risk_position SEMI JOIN trading USING (contract_ref) ANTI JOIN open_shipments USING (contract_ref)
+UNION
+SELECT contract_ref, 'unknown_contract', NULL, NULL, open_position_usd
+FROM risk_position ANTI JOIN trading USING (contract_ref)
+"""
+
+LOGISTICS_CONFLICTS = f"""
+SELECT shipment_id, logistics_rows, field, min(value) AS lowest, max(value) AS highest
+FROM (SELECT *, count(*) OVER (PARTITION BY shipment_id) AS logistics_rows FROM logistics)
+UNPIVOT (value FOR field IN (stage_gate, lct_status, sap_status, {sql.FLAGS}))
+WHERE shipment_id <> ''
+GROUP BY shipment_id, logistics_rows, field
+HAVING count(DISTINCT value) > 1
+"""
+
+_CLAIMS = sql.any_logistics_row("certificate_of_origin_flag = 'Y'")
+
+DOUBTFUL_PREFERENCES = f"""
+SELECT country_of_origin, destination_country, hs_code, fta_scheme,
+       if(standard_duty_rate_pct IS NULL, 'no_standard_rate', 'above_standard') AS issue,
+       standard_duty_rate_pct, preferential_duty_rate_pct, count(*) AS shipments,
+       count(*) FILTER (claims) AS claimed,
+       {sql.rounded(sql.exact_sum(f"if(claims, -{sql.rounded(sql.SAVING)}, 0)"))} AS overpaid_usd
+FROM (SELECT *, {_CLAIMS} AS claims FROM {sql.rated(sql.SHIPMENTS)} t WHERE {sql.LIVE})
+WHERE preferential_duty_rate_pct > coalesce(standard_duty_rate_pct, '-Infinity'::DOUBLE)
+GROUP BY ALL
+"""

@@ -24,6 +24,7 @@ from quayside.operators import (
     tariffs,
 )
 from quayside.operators.summaries import assemble, nested, with_texts
+from quayside.plans import joined
 from quayside.scaling.concurrency import run_together
 from quayside.sources.sinks import write_document, write_table
 from quayside.sources.tables import Tables
@@ -45,20 +46,6 @@ class Published:
     records: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def banded_shipments(tables: Tables) -> DataFrame:
-    """Trading rows with their risk score and band."""
-    return risk.risk_band(
-        risk.risk_score(tables.trading, tables.logistics, tables.product_master, tables.risk_position)
-    )
-
-
-def tariffed_shipments(tables: Tables) -> DataFrame:
-    """Trading rows with their scheduled rates and certificate."""
-    return tariffs.tariff_lookup(
-        tables.trading, tables.product_master, tables.logistics, tables.mfn_rates, tables.fta_rates
-    )
-
-
 def _records_folder(report: str, name: str) -> str:
     return f"records/{report}/{name}"
 
@@ -124,14 +111,14 @@ def publish_hs_governance(tables: Tables, gold_dir: str, as_of: date = policy.AS
 
 def publish_duty_exposure(tables: Tables, gold_dir: str) -> Published:
     """Average costs, total landed cost, and where the burden is heaviest."""
-    summary = duty.exposure_summary(duty.landed_cost(tables.freight_cost, tables.trading))
+    summary = duty.exposure_summary(joined.landed_shipments(tables))
     return write_report(with_texts(summary, label=DUTY_LABEL), gold_dir, "duty_exposure")
 
 
 def publish_fta_optimization(tables: Tables, gold_dir: str) -> Published:
     """The FTA report's block on preferences left unclaimed, with every shipment's duty."""
     name = "hs_fta_optimization"
-    with cached(tariffs.fta_optimization_detail(tariffed_shipments(tables))) as detail:
+    with cached(tariffs.fta_optimization_detail(joined.tariffed_shipments(tables))) as detail:
         records = {"detail": write_records(detail, gold_dir, name)}
         figures = tariffs.fta_optimization_kpis(detail)
         block = with_texts(figures, note=FTA_NOTE, detail=_records_folder(name, "detail"))
@@ -140,7 +127,7 @@ def publish_fta_optimization(tables: Tables, gold_dir: str) -> Published:
 
 def publish_fta_opportunity(tables: Tables, gold_dir: str, *blocks: DataFrame) -> Published:
     """Certificate completion and what quoted preferences could save, plus any further blocks."""
-    potential = fta.fta_potential(tables.freight_cost, tables.trading, tables.logistics)
+    potential = joined.quoted_preferences(tables)
     summary = assemble(fta.opportunity_summary(potential), *blocks)
     return write_report(with_texts(summary, caveat=FTA_CAVEAT), gold_dir, "fta_opportunity")
 
@@ -153,7 +140,7 @@ def _publish_whole_fta_report(tables: Tables, gold_dir: str) -> Published:
 
 def publish_trade_risk(tables: Tables, gold_dir: str) -> Published:
     """Band counts, who and what is behind the Red shipments, and every score."""
-    with cached(risk.risk_score_detail(banded_shipments(tables))) as banded:
+    with cached(risk.risk_score_detail(joined.banded_shipments(tables))) as banded:
         summary, detail = risk.risk_summary(banded, tables.risk_position), risk.risk_detail(banded)
         writes = {
             "report": partial(write_report, summary, gold_dir, "trade_risk_score", detail=detail),

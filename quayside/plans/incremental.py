@@ -1,48 +1,49 @@
 """Keep stored tables current. Run a job again on the same ``out_dir`` and it carries on from there."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_week
 from quayside.functions.numeric import rounded
 from quayside.operators import amendments, deliveries, risk, tariffs
-from quayside.operators.grain import distinct_shipments
+from quayside.plans.joined import standing_risks
 from quayside.scaling.ranking import first_per_key
 from quayside.sources import schemas
 from quayside.sources.sinks import write_table
 from quayside.sources.stores import OPENING_BATCH, BatchTable, KeyedTable
 from quayside.sources.tables import open_tables
-from quayside.sources.workspace import cached, output_folder
+from quayside.sources.workspace import cached, output_folder, staged
 
 
-def _received_by(batch: int) -> Column:
-    return F.col("received_at") <= F.timestamp_micros(F.lit(batch))
+def _received_after(batch: int) -> Column:
+    return F.col("received_at") > F.timestamp_micros(F.lit(batch))
 
 
-def _weekly_batches(updates: DataFrame, after_batch: int) -> list[int]:
-    """The batches still to apply, one per UTC week of arrival, oldest first.
+def _weekly_batches(arrivals: DataFrame) -> list[tuple[date, int]]:
+    """Each UTC week in which updates arrived, oldest first, with the number of its batch.
 
     A batch is numbered by its last arrival in microseconds, so the newest stored batch is also the
     high-water mark. What arrives later in a week that was applied early forms a further batch.
     """
-    weeks = updates.where(~_received_by(after_batch)).groupBy(utc_week("received_at"))
-    ends = weeks.agg(F.unix_micros(F.max("received_at")).alias("batch"))
-    return sorted(row.batch for row in ends.collect())
+    weeks = arrivals.groupBy(utc_week("received_at")).agg(F.unix_micros(F.max("received_at")))
+    return sorted(map(tuple, weeks.collect()))
 
 
 def trading_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new, amended and deleted shipments into the stored trading table, week by week."""
     tables = open_tables(spark, data_dir)
-    snapshot = amendments.as_updates(distinct_shipments(tables.trading))
+    snapshot = amendments.as_updates(tables.trading.distinct())
     path = output_folder(spark, out_dir, "stored/trading")
     table = KeyedTable(spark, path, snapshot.schema, ["shipment_id"])
     table.start_with(snapshot)
 
-    updates, applied = tables.trading_updates, table.last_batch()
-    for batch in _weekly_batches(updates, applied):
-        arrivals = updates.where(~_received_by(applied) & _received_by(batch))
-        table.upsert(batch, amendments.deciding_updates(arrivals, table.versions()))
-        applied = batch
+    arrivals = tables.trading_updates.where(_received_after(table.last_batch()))
+    weekly = staged(amendments.latest_of_each_week(arrivals), partition_by="week")
+    for week, batch in _weekly_batches(arrivals):
+        updates = weekly.where(F.col("week") == week)
+        table.upsert(batch, amendments.newer_than_stored(updates, table.versions()))
     return table.read().where(~F.col("is_deleted")).select(*schemas.TRADING.names, "update_id")
 
 
@@ -57,17 +58,16 @@ def incremental_monthly_value(
         totals.write(OPENING_BATCH, amendments.opening_totals(tables.trading))
 
     applied = totals.batches()[-1]
-    due = _weekly_batches(tables.trading_updates, applied)
-    restatements = amendments.weekly_restatements(
-        tables.trading, tables.trading_updates, is_new=~_received_by(applied)
-    )
-    with cached(restatements):
-        for batch in due:
-            changes = restatements.where(F.col("week") == _week_of(F.lit(batch)))
-            totals.write(batch, amendments.restate_totals(totals.read([applied]), changes))
-            applied = batch
+    updates, is_new = tables.trading_updates, _received_after(applied)
+    restatements = amendments.weekly_restatements(tables.trading, updates, is_new)
+    restatements = staged(restatements, partition_by="week")
+    for week, batch in _weekly_batches(updates.where(is_new)):
+        changes = restatements.where(F.col("week") == week)
+        totals.write(batch, amendments.restate_totals(totals.read([applied]), changes))
+        applied = batch
 
-    weekly = totals.read(totals.batches()[1:]).withColumn("batch_week", _week_of(F.col("batch")))
+    batch_week = utc_week(F.timestamp_micros("batch"))
+    weekly = totals.read().where(F.col("batch") != OPENING_BATCH).withColumn("batch_week", batch_week)
     return (
         first_per_key(weekly, ["batch_week", "shipment_month"], [F.desc("batch")])
         .where(F.col("shipments") > 0)
@@ -80,10 +80,6 @@ def incremental_monthly_value(
     )
 
 
-def _week_of(batch: Column) -> Column:
-    return utc_week(F.timestamp_micros(batch))
-
-
 def shipment_status_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -109,8 +105,7 @@ def tariff_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 def risk_band_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rescore the shipments whose documents changed and count the moves between risk bands."""
     tables = open_tables(spark, data_dir)
-    standing = risk.with_standing_points(tables.trading, tables.product_master, tables.risk_position)
-    opening = risk.opening_scores(standing, tables.logistics)
+    opening = risk.opening_scores(standing_risks(tables), tables.logistics)
     path = output_folder(spark, out_dir, "stored/risk_scores")
     scores = KeyedTable(spark, path, opening.schema, ["shipment_id"])
     scores.start_with(opening)

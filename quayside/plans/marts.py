@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import freight, rollups, sampling, star
+from quayside.operators import freight, rollups, sampling, shipments, silver, star
 from quayside.sources.sinks import write_table, write_tables
 from quayside.sources.tables import open_tables, read_table
 from quayside.sources.workspace import output_folder
@@ -25,6 +25,12 @@ def monthly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.monthly_product_trend(read_table(spark, data_dir, "trading"))
 
 
+def lc_bl_lag_histogram(spark: SparkSession, data_dir: str, bin_days: int = 5) -> DataFrame:
+    """Count shipments by the days from bill of lading to letter of credit, ready for a chart."""
+    shipment = silver.silver_shipment(read_table(spark, data_dir, "trading"))
+    return shipments.lc_bl_lag_histogram(shipment, bin_days)
+
+
 def approx_distinct_traders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

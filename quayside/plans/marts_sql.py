@@ -1,6 +1,7 @@
 """The star schema and the exact rollups in DuckDB's SQL."""
 
 from quayside.plans import sql_fragments as sql
+from quayside.plans.details_sql import LC_BL_LAG_DISTRIBUTION
 
 
 def _key(*parts: str) -> str:
@@ -74,3 +75,11 @@ WHERE material_code IS NOT NULL AND country_of_origin IS NOT NULL AND discharge_
 GROUP BY material_code, country_of_origin, discharge_port
 QUALIFY count(*) >= 1e-3 * sum(count(*)) OVER ()
 """
+
+LC_BL_LAG_HISTOGRAM = f"""
+SELECT from_days, from_days + 4 AS to_days, count(*) AS shipments
+FROM (
+    SELECT lc_bl_lag_days - (lc_bl_lag_days % 5 + 5) % 5 AS from_days FROM ({LC_BL_LAG_DISTRIBUTION})
+)
+GROUP BY from_days
+"""

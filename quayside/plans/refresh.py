@@ -1,7 +1,9 @@
 """The whole refresh, from CSV extracts to the dashboard bundle."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +17,16 @@ from quayside.sources.documents import bundle_entries
 from quayside.sources.tables import Tables
 from quayside.sources.workspace import staged
 
+FILE_NAMES = MappingProxyType({name: f"{name}.csv" for name in schemas.EXTRACTS})
 
-def _load_extracts(spark: SparkSession, data_dir: str, multiline: bool) -> Tables:
+
+def _load_extracts(spark: SparkSession, paths: Mapping[str, str], multiline: bool) -> Tables:
     """Parse each extract once into Parquet, before anything published is touched."""
 
     def load(name: str) -> DataFrame:
-        return staged(read_named_extract(spark, f"{data_dir}/{name}.csv", name, multiline=multiline))
+        return staged(read_named_extract(spark, paths[name], name, multiline=multiline))
 
-    loaded = run_together(spark, {name: partial(load, name) for name in schemas.EXTRACTS})
+    loaded = run_together(spark, {name: partial(load, name) for name in paths})
     return Tables(loaded.__getitem__)
 
 
@@ -33,14 +37,19 @@ def full_refresh(
     as_of: date = policy.AS_OF,
     silver_format: str = "csv",
     multiline: bool = False,
+    file_names: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
     """Rebuild the silver tables, the reports and the dashboard bundle from seven CSV extracts.
 
-    ``data_dir`` holds a file or folder ``<extract>.csv`` for each extract. Every output is replaced
-    whole, so after a stop it is enough to run again. The bundle is written last, once all it refers
-    to is in place. Returns each output's number of rows, detail records or reports as read back.
+    ``data_dir`` holds a file or folder ``<extract>.csv`` for each extract that ``file_names`` does not
+    name otherwise. Every output is replaced whole, so after a stop it is enough to run again. The
+    bundle is written last, once all it refers to is in place. Returns each output's number of rows,
+    detail records or reports as read back.
     """
-    tables = _load_extracts(spark, data_dir, multiline)
+    if unknown := set(file_names) - set(FILE_NAMES):
+        raise ValueError(f"No extract is called {', '.join(sorted(unknown))}")
+    paths = {name: f"{data_dir}/{file}" for name, file in {**FILE_NAMES, **file_names}.items()}
+    tables = _load_extracts(spark, paths, multiline)
     silver_dir, gold_dir = f"{out_dir}/silver", f"{out_dir}/gold"
     layers = run_together(
         spark,

@@ -20,7 +20,7 @@ from quayside.operators import (
     tariffs,
 )
 from quayside.plans.details import fta_potential
-from quayside.plans.gold import banded_shipments, tariffed_shipments
+from quayside.plans.joined import banded_shipments, landed_shipments, tariffed_shipments
 from quayside.sources.tables import open_tables, read_table
 
 
@@ -29,8 +29,7 @@ def _shipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = open_tables(spark, data_dir)
-    return duty.landed_cost(tables.freight_cost, tables.trading)
+    return landed_shipments(open_tables(spark, data_dir))
 
 
 def trade_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

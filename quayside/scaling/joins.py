@@ -22,16 +22,22 @@ def lookup_join(
     how: JoinType = "left",
     *,
     keys_from: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
-    """Join many facts to a table that has one row per key.
+    """Join many facts to a table that has one row per key, or copies of one if ``has_copies``.
 
     Hot keys are found on the first column of ``on``. If ``facts`` is costly to compute, name the
     stored table its keys come from in ``keys_from``.
     """
-    if is_small(table):
-        return facts.join(F.broadcast(table), list(on), how)
-    hot = hot_keys(facts if keys_from is None else keys_from, on[0])
-    return _salted_join(facts, table, on, how, hot_left=hot, hot_right=[])
+    keys, small = list(on), is_small(table)
+    hot = [] if small else hot_keys(facts if keys_from is None else keys_from, on[0])
+    if hot:
+        facts, table = _salted(facts, on[0], spread=hot), _salted(table, on[0], copied=hot)
+        keys.append("_salt")
+    if has_copies:
+        # After the salting, so that this step and the join share a shuffle.
+        table = table.dropDuplicates(keys)
+    return facts.join(F.broadcast(table) if small else table, keys, how).drop("_salt")
 
 
 def pairing_join(
@@ -51,7 +57,13 @@ def pairing_join(
         return left.join(F.broadcast(right), key, how)
     hot_left, hot_right = (hot_keys(side, key) for side in keys_from or (left, right))
     hot_right = [value for value in hot_right if value is not None and value not in hot_left]
-    return _salted_join(left, right.where(F.col(key).isNotNull()), [key], how, hot_left, hot_right)
+    if not hot_left and not hot_right:
+        return left.join(right, key, how)
+    left = _salted(left, key, spread=hot_left, copied=hot_right)
+    right = _salted(right.dropna(subset=key), key, spread=hot_right, copied=hot_left)
+    joined = left.join(right.withColumn("_found", F.lit(True)), [key, "_salt"], how)
+    # A key that is hot on the right has partners, so a copy that found none under its salt is surplus.
+    return joined.where(F.col("_found") | ~is_among(key, hot_right)).drop("_salt", "_found")
 
 
 def distinct_by_key(rows: DataFrame, key: str, *, keys_from: DataFrame) -> DataFrame:
@@ -65,29 +77,7 @@ def is_among(key: str, values: Sequence) -> Column:
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
 
 
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: JoinType,
-    hot_left: list,
-    hot_right: list,
-) -> DataFrame:
-    if not hot_left and not hot_right:
-        return left.join(right, list(on), how)
-    key = on[0]
-    joined = _salted(left, key, spread=hot_left, copied=hot_right).join(
-        _salted(right, key, spread=hot_right, copied=hot_left).withColumn("_found", F.lit(True)),
-        [*on, "_salt"],
-        how,
-    )
-    if hot_right and how == "left":
-        # These keys do have partners, so a copy that found none under its own salt is surplus.
-        joined = joined.where(F.col("_found") | ~is_among(key, hot_right))
-    return joined.drop("_salt", "_found")
-
-
-def _salted(rows: DataFrame, key: str, spread: list, copied: list) -> DataFrame:
+def _salted(rows: DataFrame, key: str, spread: Sequence = (), copied: Sequence = ()) -> DataFrame:
     """Spread some keys' rows over the salts, copy other keys' rows to all salts, leave the rest.
 
     A row's salt comes from its partition. That separates even exact copies, and a task that is run

@@ -1,13 +1,12 @@
 """Exact ranks, medians and running totals without sorting a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName
 from quayside.functions.numeric import magnitude_band
-from quayside.scaling.sizing import broadcast_if_small
 from quayside.sources.workspace import staged
 
 # Medians are located in bands about a thousandth of their value wide.
@@ -96,27 +95,36 @@ def median_by(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return middle.groupBy(*keys).agg(median.alias("median"), F.max("group_size").alias("group_size"))
 
 
-def with_running_totals(
-    rows: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, Column]
+def with_rank(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, **running_totals: Column
 ) -> DataFrame:
-    """Add running sums along one total order of all rows, and each grand total as ``<name>_of_all``.
+    """Number all rows from 1 along one total order, and add any running sums along it.
 
-    The rows are cut into ranges, which are staged so that they cannot shift. Each range is summed on
-    its own and then raised by the total of the ranges before it. Values must not be null.
+    Each running sum comes with its grand total as ``<its name>_of_all``; values must not be null. The
+    rows are sorted into ranges, which are staged so that they cannot shift. Each range is numbered and
+    summed on its own and then raised by the totals of the ranges before it.
     """
-    ranges = staged(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # The lower 33 bits of this id count the rows within a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    ranges = staged(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": place})
+    )
+    summed = {name: F.lit(1), **running_totals}
     # One row per shuffle partition, whatever the size of the input.
-    subtotals = ranges.groupBy("_range").agg(*[F.sum(v).alias(name) for name, v in totals.items()])
+    subtotals = ranges.groupBy("_range").agg(*[F.sum(value).alias(key) for key, value in summed.items()])
     along = Window.orderBy("_range")
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = subtotals.select(
         "_range",
-        *[(F.sum(name).over(so_far(along)) - F.col(name)).alias(name) for name in totals],
-        *[F.sum(name).over(whole).alias(f"{name}_of_all") for name in totals],
+        *[(F.sum(key).over(so_far(along)) - F.col(key)).alias(key) for key in summed],
+        *[F.sum(key).over(whole).alias(f"{key}_of_all") for key in running_totals],
     )
-    in_range = so_far(Window.partitionBy("_range").orderBy(*order))
+    in_range = so_far(Window.partitionBy("_range").orderBy("_place"))
+    raised = {key: F.col(key) + F.sum(value).over(in_range) for key, value in running_totals.items()}
     return (
-        ranges.join(broadcast_if_small(offsets), "_range")
-        .withColumns({name: F.col(name) + F.sum(v).over(in_range) for name, v in totals.items()})
-        .drop("_range")
+        ranges.join(F.broadcast(offsets), "_range")
+        .withColumns({name: F.col(name) + F.col("_place"), **raised})
+        .drop("_range", "_place")
     )

@@ -4,9 +4,13 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _configuration(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    return hadoop_path.getFileSystem(_configuration(spark)), hadoop_path
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -23,7 +27,7 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
         *_locate(spark, target),
         delete_source,
         overwrite,
-        spark._jsc.hadoopConfiguration(),
+        _configuration(spark),
     )
 
 

@@ -1,4 +1,8 @@
-"""The input tables of a data folder, which holds one ``<table>.parquet`` file or folder each."""
+"""The input tables.
+
+A data folder holds one ``<table>.parquet`` file or folder each. In its place, batch jobs also take
+``catalog:<database>`` and then read that database's tables, which may be bucketed.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -9,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.numeric import nan_to_null
 from quayside.sources import schemas
 
+CATALOG_PREFIX = "catalog:"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -23,7 +29,10 @@ def without_nan(table: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return without_nan(spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name)))
+    schema, source = schemas.TABLES[name], str(data_dir)
+    if source.startswith(CATALOG_PREFIX):
+        return without_nan(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}").to(schema))
+    return without_nan(spark.read.schema(schema).parquet(table_path(source, name)))
 
 
 class Tables:

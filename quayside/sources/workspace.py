@@ -34,14 +34,14 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir or scratch_folder(spark)}/{name}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage, outlives any executor, and gives later joins the true size of the rows.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

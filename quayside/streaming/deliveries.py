@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import deliveries
 from quayside.scaling.concurrency import run_together
@@ -25,7 +26,7 @@ def stream_extract_ingest(
     A delivery must arrive whole: its header is looked for in the same micro-batch as its lines.
     """
     folder = output_folder(spark, out_dir, "live/extract_ingest")
-    feed = read_feed(spark, data_dir, "extract_lines", pace)
+    feed = read_feed(spark, data_dir, "extract_lines", pace).where(F.col("extract_name") == "trading")
     nothing_checked = deliveries.check_lines(no_rows(spark, feed.schema), ["trading"])
     tables = {
         name: BatchTable(spark, f"{folder}/{name}", derive(nothing_checked).schema)

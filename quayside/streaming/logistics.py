@@ -7,6 +7,7 @@ from quayside.functions import trade
 from quayside.functions.dates import MICROS_PER_HOUR
 from quayside.operators import amendments, risk, workflow
 from quayside.operators.grain import distinct_shipments
+from quayside.plans.joined import standing_risks
 from quayside.scaling.joins import lookup_join
 from quayside.scaling.sizing import measured
 from quayside.sources.stores import BatchTable, KeyedTable
@@ -46,8 +47,7 @@ def stream_risk_alerts(
     Trading, products and positions are reduced once per start to each shipment's standing points.
     """
     folder = output_folder(spark, out_dir, "live/risk_alerts")
-    tables = open_tables(spark, data_dir)
-    standing = risk.with_standing_points(tables.trading, tables.product_master, tables.risk_position)
+    standing = standing_risks(open_tables(spark, data_dir))
     shipments = staged(
         distinct_shipments(standing).select(
             "shipment_id", "contract_ref", "counterparty_name", "standing_points"
@@ -60,7 +60,8 @@ def stream_risk_alerts(
         raised = alerts.read(alerts.batches(before=batch)).select("update_id")
         alerts.write(batch, red.join(raised, "update_id", "left_anti"))
 
-    run_batches(read_feed(spark, data_dir, "logistics_updates", pace), raise_alerts, folder, pace)
+    flawed = risk.flawed_updates(read_feed(spark, data_dir, "logistics_updates", pace))
+    run_batches(flawed, raise_alerts, folder, pace)
     return alerts.read().drop("batch")
 
 
@@ -77,7 +78,9 @@ def stream_stalled_shipments(
     mentions and those whose silence it pushes over the limit; a late update can withdraw an alert.
     """
     folder = output_folder(spark, out_dir, "live/stalled_shipments")
-    feed = read_feed(spark, data_dir, "logistics_updates", pace)
+    feed = read_feed(spark, data_dir, "logistics_updates", pace).select(
+        "shipment_id", "changed_at", "update_id", "stage_gate"
+    )
     activity = BatchTable(
         spark, f"{folder}/activity", workflow.activity_periods(feed, silence_hours).schema
     )

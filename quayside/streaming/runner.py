@@ -61,6 +61,7 @@ def run_batches(
     """Hand each micro-batch's number and its new or changed rows to ``apply``.
 
     After a stop the unfinished batch is handed over again, so ``apply`` must replace its earlier work.
+    Nothing inside ``apply`` reaches the scan, so select and filter on the stream itself.
     """
     writer = stream.writeStream.outputMode("update")
     run(writer.foreachBatch(lambda rows, batch: apply(batch, rows)), folder, pace)

@@ -9,7 +9,7 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, which no result may depend on."""
     session = build_session(
         "quayside-tests",
@@ -18,6 +18,7 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

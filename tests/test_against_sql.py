@@ -97,9 +97,10 @@ def test_job_matches_its_sql(settings, results, setting, name):
     assert_same_rows(results[setting, name].result(), expected)
 
 
-def test_only_estimates_samples_models_and_the_refresh_lack_sql():
+def test_the_jobs_without_sql_are_those_with_tests_of_their_own():
     assert set(JOBS) - set(SQL) == {
         "full_refresh",
+        "bucket_tables",
         "approx_distinct_traders",
         "approx_freight_quantiles",
         "audit_sample",

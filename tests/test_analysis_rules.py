@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from quayside.operators import (
     amendments,
     classification,
-    counterparties,
     deliveries,
     documents,
+    network,
     positions,
     quality,
     reconciliation,
@@ -210,7 +210,7 @@ def test_network_risk_reaches_the_end_of_a_chain_and_no_island(spark, own_weight
         {"shipment_id": str(n), "counterparty_id": buyer, "broker": broker}
         for n, (buyer, broker, _, _) in enumerate(links)
     ]
-    risks = counterparties.propagate_document_risk(
+    risks = network.propagate_document_risk(
         frame(spark, "trading", *rows, *rows),
         frame(spark, "logistics", {"shipment_id": "0", "k2_flag": "N"}),
         own_weight,

@@ -12,7 +12,7 @@ from quayside.scaling import sizing
 from quayside.scaling.components import connected_components
 from quayside.scaling.concurrency import run_together
 from quayside.scaling.joins import lookup_join, pairing_join
-from quayside.scaling.ranking import median_by, with_running_totals
+from quayside.scaling.ranking import median_by, with_rank
 from quayside.scaling.timeline import SlicedTimeline, Timeline
 from tests.support import at, by_key, tuples
 
@@ -80,7 +80,7 @@ def test_median_is_exact(either_session):
 
 def test_running_totals_carry_over_ranges_full_of_ties(crowded):
     rows = crowded.range(500).withColumn("x", F.col("id") % 3)
-    totals = with_running_totals(rows, [F.desc("x"), "id"], {"rank": F.lit(1), "sum": F.col("x")})
+    totals = with_rank(rows, [F.desc("x"), "id"], "rank", sum=F.col("x"))
     order = sorted(range(500), key=lambda n: (-(n % 3), n))
     sums = list(accumulate(n % 3 for n in order))
     assert by_key(totals, "id", "rank", "sum", "sum_of_all") == {
