@@ -23,6 +23,9 @@ _MODEL = CategoryModel(
     prior=4.0,
 )
 
+# Further passes mostly shift weight between inputs that say the same, and hardly move a probability.
+_PASSES = 20
+
 
 def predict_missing_coo(
     trading: DataFrame, logistics: DataFrame, first_test_month: str = FIRST_TEST_MONTH
@@ -42,7 +45,8 @@ def predict_missing_coo(
     )
     label = F.col("coo_missing").cast("double").alias("label")
     cells = examples.where(F.col("split") == "train").groupBy(*_MODEL.inputs, label).count()
-    predictions = _MODEL.fit_and_apply(LogisticRegression(family="binomial", tol=1e-5), cells, examples)
+    regression = LogisticRegression(family="binomial", maxIter=_PASSES)
+    predictions = _MODEL.fit_and_apply(regression, cells, examples)
     if predictions is None:
         return examples.select(*result, F.lit(0.5).alias("probability"))
     probability = vector_to_array(F.col("probability"))[1]

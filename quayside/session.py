@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -11,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let small cached aggregates shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A refresh alone generates more classes than the default of 100, and evicted ones start cold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, these timestamps carry statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the feeds, so it belongs on disk rather than on the heap.
@@ -27,6 +30,13 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "quayside", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session; ``settings`` override the recommended ones."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Start or reuse a session.
+
+    ``settings`` come first, then what ``spark-submit`` and the cluster have set, then the recommended
+    ones.
+    """
+    # A configuration sees the submitted settings only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
+    submitted = SparkConf()
+    unset = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not submitted.contains(key)}
+    return SparkSession.builder.appName(app_name).config(map={**unset, **(settings or {})}).getOrCreate()

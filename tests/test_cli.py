@@ -1,7 +1,9 @@
 """The command line."""
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +15,11 @@ def test_help_lists_every_job():
     assert set(JOBS) <= set(build_parser().format_help().split())
 
 
+def test_the_catalogue_lists_every_job_and_no_other():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(JOBS)
+
+
 def test_parameters_become_typed_options():
     arguments = "full_refresh in --out-dir out --as-of 2026-01-31 --multiline".split()
     options = build_parser().parse_args(arguments)
