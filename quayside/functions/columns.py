@@ -1,5 +1,6 @@
 """Small helpers for building column expressions."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 from operator import add, or_
@@ -47,3 +48,8 @@ def names_where(conditions: dict[str, Column]) -> Column:
 def record(**fields: ColumnOrName) -> Column:
     """A struct whose fields are named by the keywords."""
     return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A literal of nested lists and dicts, handed to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

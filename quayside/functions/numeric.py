@@ -31,6 +31,11 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def tally(condition: ColumnOrName | None = None) -> Column:
+    """Aggregate: the rows that meet a condition, or all rows, each counted ``weight`` times."""
+    return total("weight" if condition is None else F.when(as_column(condition), F.col("weight")))
+
+
 def exact_sum(value: ColumnOrName) -> Column:
     """Aggregate: the sum to six decimals, the same under any partitioning; 0 when empty.
 

@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import constant
 from quayside.scaling.ranking import largest
 from quayside.sources.workspace import staged
 
@@ -36,24 +37,39 @@ class CategoryModel:
     most_levels: int
     prior: float
 
-    def fit_and_apply(self, estimator: Estimator, cells: DataFrame, rows: DataFrame) -> DataFrame | None:
-        """Fit to ``cells`` and add the model's output to ``rows``; None if there are no cells.
+    def with_score(self, rows: DataFrame, cells: DataFrame, estimator: Estimator) -> DataFrame:
+        """Fit to ``cells`` and add each row's ``score``: the intercept plus its levels' effects.
 
         A cell stands for ``count`` training shipments that look alike, and has their ``label``.
+        Without cells every score is 0.
         """
+        intercept, effects = self._fit(cells, estimator)
+        # At most ``most_levels`` rows. Looking effects up keeps the scoring in generated code.
+        listed = F.explode(constant(effects, "map<string, double>")).alias("level", "effect")
+        table = staged(rows.sparkSession.range(1, numPartitions=1).select(listed))
+        scored = rows.withColumn("score", F.lit(intercept))
+        for level in self._levels():
+            scored = (
+                scored.withColumn("level", level)
+                .join(F.broadcast(table), "level", "left")
+                .select(*rows.columns, (F.col("score") + F.zeroifnull("effect")).alias("score"))
+            )
+        return scored
+
+    def _fit(self, cells: DataFrame, estimator: Estimator) -> tuple[float, dict[str, float]]:
         # Sorted, so that the same cells are added up in the same order.
-        cells = self._with_levels(staged(cells.sortWithinPartitions(cells.columns)))
+        cells = staged(cells.sortWithinPartitions(cells.columns))
         size = cells.agg(F.sum("count")).first()[0]
         if not size:
-            return None
+            return 0.0, {}
+        cells = cells.withColumn("levels", F.array(*self._levels()))
         usage = cells.select(F.explode("levels").alias("level"), "count").groupBy("level").sum("count")
         vocabulary = [row.level for row in largest(usage, self.most_levels).collect()]
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
         estimator.setParams(weightCol="count", standardization=False, regParam=self.prior / size)
         model = estimator.fit(encoder.transform(cells))
-        return model.transform(encoder.transform(self._with_levels(rows)))
+        return model.intercept, dict(zip(vocabulary, model.coefficients.toArray().tolist(), strict=True))
 
-    def _with_levels(self, rows: DataFrame) -> DataFrame:
-        """Add one ``column=value`` text per input. Null is a level of its own."""
-        levels = [F.concat_ws("=", F.lit(name), name) for name in self.inputs]
-        return rows.withColumn("levels", F.array(*levels))
+    def _levels(self) -> list[Column]:
+        """One ``column=value`` text per input. Null is a level of its own."""
+        return [F.concat_ws("=", F.lit(name), name) for name in self.inputs]

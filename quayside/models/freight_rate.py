@@ -45,8 +45,6 @@ def predict_freight_rates(
         .groupBy(*_MODEL.inputs)
         .agg(exact_mean(log_rate).alias("label"), F.count("*").alias("count"))
     )
-    predictions = _MODEL.fit_and_apply(LinearRegression(solver="normal"), cells, examples)
-    if predictions is None:
-        return examples.select(*result, F.lit(0.0).alias("predicted_rate"))
-    rate = clamp(F.expm1("prediction"), 0.0, _HIGHEST_RATE)
-    return predictions.select(*result, rounded(rate, 4).alias("predicted_rate"))
+    scored = _MODEL.with_score(examples, cells, LinearRegression(solver="normal"))
+    rate = clamp(F.expm1("score"), 0.0, _HIGHEST_RATE)
+    return scored.select(*result, rounded(rate, 4).alias("predicted_rate"))

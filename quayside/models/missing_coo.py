@@ -1,7 +1,6 @@
 """Predict at booking which shipments will lack their certificate of origin."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +44,5 @@ def predict_missing_coo(
     )
     label = F.col("coo_missing").cast("double").alias("label")
     cells = examples.where(F.col("split") == "train").groupBy(*_MODEL.inputs, label).count()
-    regression = LogisticRegression(family="binomial", maxIter=_PASSES)
-    predictions = _MODEL.fit_and_apply(regression, cells, examples)
-    if predictions is None:
-        return examples.select(*result, F.lit(0.5).alias("probability"))
-    probability = vector_to_array(F.col("probability"))[1]
-    return predictions.select(*result, probability.alias("probability"))
+    scored = _MODEL.with_score(examples, cells, LogisticRegression(family="binomial", maxIter=_PASSES))
+    return scored.select(*result, (1 / (1 + F.exp(-F.col("score")))).alias("probability"))

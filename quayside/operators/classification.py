@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import policy
@@ -49,11 +49,13 @@ def volume_missing_hs(trading: DataFrame, product_hs: DataFrame) -> DataFrame:
 
 def hs_detail(product_hs: DataFrame) -> DataFrame:
     """Every column as display text: null is empty and booleans read True or False."""
-    texts = {}
-    for name, kind in product_hs.dtypes:
-        text = F.col(name).cast("string")
-        texts[name] = null_to_empty(F.initcap(text) if kind == "boolean" else text)
-    return product_hs.withColumns(texts)
+
+    def as_text(column: Column, kind: str) -> Column:
+        return F.when(column, "True").when(~column, "False") if kind == "boolean" else column.cast("string")
+
+    return product_hs.withColumns(
+        {name: null_to_empty(as_text(F.col(name), kind)) for name, kind in product_hs.dtypes}
+    )
 
 
 def validity_windows(product_master: DataFrame, product_history: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ Each file's first line names its fields. That header is worked out once per file
 file's other lines, so lines are parsed wherever they lie and no file has to fit into one task.
 """
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.columns import constant
 from quayside.functions.dates import utc_date
 from quayside.functions.delimited import is_decimal_number, quotes_close, split_fields, unquote
 from quayside.functions.numeric import total
@@ -33,8 +33,8 @@ MISSING_VALUE = "missing_value"
 
 def _per_extract(pick: Callable[[StructType], list[str]]) -> Column:
     """An array of column names, picked from the schema of each row's own extract."""
-    by_extract = json.dumps({name: pick(schema) for name, schema in schemas.EXTRACTS.items()})
-    return F.from_json(F.lit(by_extract), "map<string, array<string>>")[F.col("extract_name")]
+    by_extract = {name: pick(schema) for name, schema in schemas.EXTRACTS.items()}
+    return constant(by_extract, "map<string, array<string>>")[F.col("extract_name")]
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -3,27 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numeric import exact_sum, percent, rounded
+from quayside.functions.numeric import exact_sum, percent, rounded, tally
 from quayside.functions.trade import duty_at
 from quayside.operators.summaries import Breakdown, Figures, one_row, summarise
-from quayside.scaling.joins import pairing_join
+from quayside.scaling.joins import pairing_join, weighted_join, with_weight
 
 TOP_K = 8
 
 
-def landed_cost(freight_cost: DataFrame, trading: DataFrame) -> DataFrame:
+def landed_cost(freight_cost: DataFrame, trading: DataFrame, *, weighted: bool = False) -> DataFrame:
     """Pair cost rows with their trading rows and price them. Rows without a partner drop out.
 
     Freight, port cost and duty are rounded to cents before they enter the landed cost and the
-    burden, which is freight plus duty in percent of the invoice.
+    burden, which is freight plus duty in percent of the invoice. Where only totals are wanted, set
+    ``weighted`` to get equal pairs as one row with a ``weight``.
     """
+    join = weighted_join if weighted else pairing_join
     cargo = trading.select("shipment_id", "product", "quantity_mt", "invoice_amount_usd")
     tons, invoice = F.col("quantity_mt"), F.col("invoice_amount_usd")
     freight = rounded(F.col("freight_cost_usd_per_mt") * tons)
     port = rounded(F.col("port_cost_usd_per_mt") * tons)
     duty = rounded(duty_at("standard_duty_rate_pct"))
     paperwork = F.col("documentation_cost_usd")
-    pairs = pairing_join(freight_cost, cargo, "shipment_id", "inner", keys_from=(freight_cost, trading))
+    pairs = join(freight_cost, cargo, "shipment_id", "inner", keys_from=(freight_cost, trading))
     return pairs.withColumns(
         {
             "freight_total_usd": freight,
@@ -44,9 +46,9 @@ def _totals(landed: DataFrame) -> DataFrame:
         "burden": F.col("freight_duty_pct_of_invoice"),
         "landed": F.col("landed_cost_usd"),
     }
-    return landed.groupBy("product", "discharge_country").agg(
-        *[exact_sum(value).alias(f"{name}_sum") for name, value in measures.items()],
-        *[F.count(value).alias(f"{name}_count") for name, value in measures.items()],
+    return with_weight(landed).groupBy("product", "discharge_country").agg(
+        *[exact_sum(value * F.col("weight")).alias(f"{name}_sum") for name, value in measures.items()],
+        *[tally(value.isNotNull()).alias(f"{name}_count") for name, value in measures.items()],
     )
 
 

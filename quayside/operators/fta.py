@@ -8,55 +8,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import policy
-from quayside.functions.numeric import exact_sum, rounded
+from quayside.functions.numeric import exact_sum, rounded, tally
 from quayside.functions.text import non_empty
 from quayside.functions.trade import is_missing, preference_saving
-from quayside.operators.duty import landed_cost
 from quayside.operators.summaries import Breakdown, Figures, one_row, summarise
-from quayside.scaling.joins import pairing_join
+from quayside.scaling.joins import pairing_join, weighted_join, with_weight
 
 
 def fta_potential(
-    freight_cost: DataFrame, trading: DataFrame, logistics: DataFrame, all_eligible: bool = False
+    freight_cost: DataFrame,
+    trading: DataFrame,
+    logistics: DataFrame,
+    all_eligible: bool = False,
+    *,
+    weighted: bool = False,
 ) -> DataFrame:
     """Per billed shipment: eligibility, whether the certificate is missing, and the possible saving.
 
     A shipment is eligible if its bill names an agreement, or always if ``all_eligible`` is set. The
-    saving is what the preference is worth, whether or not it is claimed.
+    saving is what the preference is worth, whether or not it is claimed. Where only totals are wanted,
+    set ``weighted`` to get equal rows as one with a ``weight``.
     """
+    join = weighted_join if weighted else pairing_join
+    invoices = trading.select("shipment_id", "invoice_amount_usd")
     certificates = logistics.select("shipment_id", "certificate_of_origin_flag")
-    billed = landed_cost(freight_cost, trading)
+    billed = join(freight_cost, invoices, "shipment_id", "inner", keys_from=(freight_cost, trading))
     has_scheme = non_empty("fta_scheme") & (F.col("fta_scheme") != policy.NO_SCHEME)
     eligible = F.lit(True) if all_eligible else has_scheme
-    return pairing_join(billed, certificates, "shipment_id", keys_from=(freight_cost, logistics)).select(
+    return join(billed, certificates, "shipment_id", keys_from=(freight_cost, logistics)).select(
         "shipment_id",
         "discharge_country",
         "fta_scheme",
         eligible.alias("fta_eligible"),
         is_missing("certificate_of_origin").alias("coo_missing"),
         F.when(eligible, rounded(preference_saving())).otherwise(0.0).alias("potential_saving_usd"),
+        *(["weight"] if weighted else []),
     )
 
 
 def _saving() -> Column:
-    return rounded(exact_sum("potential_saving_usd"))
+    return rounded(exact_sum(F.col("potential_saving_usd") * F.col("weight")))
 
 
 def _kpis() -> Figures:
-    missing = F.count_if("coo_missing")
+    missing = tally("coo_missing")
     return {
-        "coo_completion_pct": rounded((1 - F.try_divide(missing, F.count("*"))) * 100, 1),
+        "coo_completion_pct": rounded((1 - F.try_divide(missing, tally())) * 100, 1),
         "shipments_missing_coo": missing,
-        "fta_eligible_shipments": F.count_if("fta_eligible"),
-        "fta_eligible_missing_coo": F.count_if(F.col("fta_eligible") & F.col("coo_missing")),
+        "fta_eligible_shipments": tally("fta_eligible"),
+        "fta_eligible_missing_coo": tally(F.col("fta_eligible") & F.col("coo_missing")),
         "total_potential_saving_usd": _saving(),
     }
 
 
 def _by_country() -> Breakdown:
     figures = {
-        "shipments": F.count("*"),
-        "missing_coo": F.count_if("coo_missing"),
+        "shipments": tally(),
+        "missing_coo": tally("coo_missing"),
         "potential_saving_usd": _saving(),
     }
     return Breakdown("discharge_country", figures, ranked=True)
@@ -65,15 +73,15 @@ def _by_country() -> Breakdown:
 def opportunity_summary(potential: DataFrame) -> DataFrame:
     """The totals over all rows and the eligible ones by destination, as one nested row."""
     eligible_country = F.when(F.col("fta_eligible"), F.col("discharge_country"))
-    labelled = potential.withColumn("discharge_country", eligible_country)
+    labelled = with_weight(potential).withColumn("discharge_country", eligible_country)
     return summarise(labelled, _kpis(), by_country_opportunity=_by_country())
 
 
 def fta_kpis(potential: DataFrame) -> DataFrame:
     """One row of totals. A certificate counts as complete unless it is reported missing."""
-    return one_row(potential, _kpis())
+    return one_row(with_weight(potential), _kpis())
 
 
 def fta_by_country(potential: DataFrame) -> DataFrame:
     """Eligible shipments per destination, largest saving first."""
-    return _by_country().of(potential.where("fta_eligible"))
+    return _by_country().of(with_weight(potential).where("fta_eligible"))

@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 from quayside import policy
 from quayside.functions import trade
 from quayside.functions.columns import ColumnOrName, as_column, holds, how_many, record
-from quayside.functions.numeric import percent, total
+from quayside.functions.numeric import percent, tally, total
 from quayside.functions.text import non_empty
 from quayside.operators.grain import tracked_shipments
 from quayside.operators.summaries import Breakdown, assemble, summarise
-from quayside.scaling.joins import lookup_join, pairing_join
+from quayside.scaling.joins import lookup_join, pairing_join, weighted_join, with_weight
 from quayside.scaling.sizing import broadcast_if_small
 from quayside.scaling.timeline import latest_updates
 
@@ -69,18 +69,30 @@ def _is_red() -> Column:
     return F.col("rag") == "Red"
 
 
+def _red_rows(banded: DataFrame) -> DataFrame:
+    return with_weight(banded).where(_is_red())
+
+
 def risk_score(
     trading: DataFrame,
     logistics: DataFrame,
     product_master: DataFrame,
     risk_position: DataFrame,
     limit_pct: float = policy.NEAR_LIMIT_PCT,
+    *,
+    weighted: bool = False,
 ) -> DataFrame:
-    """Trading rows with their flags, HS status, utilisation and ``risk_score``. Repeats multiply."""
+    """Trading rows with their flags, HS status, utilisation and ``risk_score``. Repeats multiply.
+
+    Where only totals are wanted, set ``weighted``: just the flags that score are kept, and equal rows
+    come as one with a ``weight``.
+    """
+    join = weighted_join if weighted else pairing_join
+    documents = policy.SCORED_DOCUMENTS if weighted else policy.DOCUMENTS
     utilisation = risk_position.select("contract_ref", "limit_utilisation_pct")
-    flags = logistics.select("shipment_id", *policy.DOCUMENT_FLAGS)
-    positioned = pairing_join(trading, utilisation, "contract_ref", keys_from=(trading, risk_position))
-    documented = pairing_join(positioned, flags, "shipment_id", keys_from=(trading, logistics))
+    flags = logistics.select("shipment_id", *[f"{document}_flag" for document in documents])
+    positioned = join(trading, utilisation, "contract_ref", keys_from=(trading, risk_position))
+    documented = join(positioned, flags, "shipment_id", keys_from=(trading, logistics))
     return _with_hs_status(documented, product_master).withColumn(
         "risk_score", how_many(_factors(limit_pct).values())
     )
@@ -128,13 +140,13 @@ def risk_detail(banded: DataFrame) -> DataFrame:
 
 def _band_counts() -> Column:
     bands = [
-        record(rag=F.lit(band), count=F.count_if(F.col("rag") == band)) for band in policy.RISK_BANDS
+        record(rag=F.lit(band), count=tally(F.col("rag") == band)) for band in policy.RISK_BANDS
     ]
     return F.array(*bands).alias("rag_distribution")
 
 
 def _red_count() -> Column:
-    return F.count_if(_is_red()).alias("high_risk_shipment_count")
+    return tally(_is_red()).alias("high_risk_shipment_count")
 
 
 def _near_limit_count(risk_position: DataFrame, limit_pct: float) -> DataFrame:
@@ -142,7 +154,7 @@ def _near_limit_count(risk_position: DataFrame, limit_pct: float) -> DataFrame:
 
 
 def _most_shipments(label: str, k: int | None = None) -> Breakdown:
-    return Breakdown(label, {"count": F.count("shipment_id")}, ranked=True, k=k)
+    return Breakdown(label, {"count": tally()}, ranked=True, k=k)
 
 
 def risk_summary(
@@ -150,57 +162,58 @@ def risk_summary(
 ) -> DataFrame:
     """The band counts and the buyers, products and ports of the Red shipments, as one nested row."""
     behind_red = summarise(
-        banded.where(_is_red()),
+        _red_rows(banded),
         high_risk_counterparties=_most_shipments("counterparty_name", k),
         high_risk_products=_most_shipments("product"),
         high_risk_ports=_most_shipments("discharge_port", k),
     )
-    counts = banded.agg(_band_counts(), _red_count())
+    counts = with_weight(banded).agg(_band_counts(), _red_count())
     return assemble(counts, behind_red, _near_limit_count(risk_position, limit_pct))
 
 
 def rag_distribution(banded: DataFrame) -> DataFrame:
     """Rows per band, always in three rows."""
-    return banded.agg(_band_counts()).select(F.inline("rag_distribution"))
+    return with_weight(banded).agg(_band_counts()).select(F.inline("rag_distribution"))
 
 
 def risk_kpis(
     banded: DataFrame, risk_position: DataFrame, limit_pct: float = policy.NEAR_LIMIT_PCT
 ) -> DataFrame:
     """One row: Red shipments, their unrounded share, and the position rows near their limit."""
-    red = banded.agg(_red_count(), percent(F.count_if(_is_red()), F.count("*")).alias("red_pct"))
+    red = with_weight(banded).agg(_red_count(), percent(tally(_is_red()), tally()).alias("red_pct"))
     return red.withColumn("near_limit_contracts", _near_limit_count(risk_position, limit_pct).scalar())
 
 
 def high_risk_counterparties(banded: DataFrame, k: int = TOP_K) -> DataFrame:
     """The buyers with the most Red shipments, by name."""
-    return _most_shipments("counterparty_name", k).of(banded.where(_is_red()))
+    return _most_shipments("counterparty_name", k).of(_red_rows(banded))
 
 
 def high_risk_products(banded: DataFrame) -> DataFrame:
     """Red shipments of every product that has any, most first."""
-    return _most_shipments("product").of(banded.where(_is_red()))
+    return _most_shipments("product").of(_red_rows(banded))
 
 
 def high_risk_ports(banded: DataFrame, k: int = TOP_K) -> DataFrame:
     """The discharge ports with the most Red shipments."""
-    return _most_shipments("discharge_port", k).of(banded.where(_is_red()))
+    return _most_shipments("discharge_port", k).of(_red_rows(banded))
 
 
 def risk_factor_breakdown(banded: DataFrame, limit_pct: float = policy.NEAR_LIMIT_PCT) -> DataFrame:
     """Per factor: the rows it scores on, the Red ones, and those that fixing it alone would clear."""
     only_just_red = F.col("risk_score") == policy.AMBER_MAX_SCORE + 1
+    value = F.col("invoice_amount_usd") * F.col("weight")
     factors = [
         record(
             factor=F.lit(name),
-            shipments=F.count_if(applies),
-            red_shipments=F.count_if(applies & _is_red()),
-            cleared_if_fixed=F.count_if(applies & only_just_red),
-            red_value_usd=total(F.when(applies & _is_red(), F.col("invoice_amount_usd"))),
+            shipments=tally(applies),
+            red_shipments=tally(applies & _is_red()),
+            cleared_if_fixed=tally(applies & only_just_red),
+            red_value_usd=total(F.when(applies & _is_red(), value)),
         )
         for name, applies in _factors(limit_pct).items()
     ]
-    return banded.agg(F.array(*factors).alias("factors")).select(F.inline("factors"))
+    return with_weight(banded).agg(F.array(*factors).alias("factors")).select(F.inline("factors"))
 
 
 def with_high_utilisation(

@@ -4,7 +4,7 @@ A shipment's code is the master's current one; validity dates play no role here.
 as claimed only while a certificate of origin is on file.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import policy
@@ -104,15 +104,20 @@ def fta_optimization_detail(tariffed: DataFrame) -> DataFrame:
     )
 
 
-def fta_optimization_kpis(detail: DataFrame) -> DataFrame:
-    """One row of totals over :func:`fta_optimization_detail`."""
+def fta_optimization_figures() -> list[Column]:
+    """The aggregates that total :func:`fta_optimization_detail`."""
     saving, availability = F.col("saving_opportunity_usd"), F.col("is_fta_available")
-    return detail.agg(
+    return [
         rounded(exact_sum(saving)).alias("total_saving_opportunity_usd"),
         F.count_if(saving > 0).alias("shipments_with_missed_saving"),
         F.count_if(availability == "Yes").alias("shipments_fta_available"),
         F.count_if(availability == UNKNOWN_CODE).alias("shipments_unknown_hs"),
-    )
+    ]
+
+
+def fta_optimization_kpis(detail: DataFrame) -> DataFrame:
+    """One row of totals over :func:`fta_optimization_detail`."""
+    return detail.agg(*fta_optimization_figures())
 
 
 def fta_scheme_utilisation(rated: DataFrame, logistics: DataFrame) -> DataFrame:

@@ -52,11 +52,11 @@ def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
         case "hs_code_governance":
             return classification.hs_kpis(silver.silver_product_hs(tables.product_master, as_of))
         case "duty_exposure":
-            return duty.duty_exposure_kpis(joined.landed_shipments(tables))
+            return duty.duty_exposure_kpis(joined.landed_shipments(tables, weighted=True))
         case "fta_opportunity":
-            return fta.fta_kpis(joined.quoted_preferences(tables))
+            return fta.fta_kpis(joined.quoted_preferences(tables, weighted=True))
         case "trade_risk_score":
-            return risk.risk_kpis(joined.banded_shipments(tables), tables.risk_position)
+            return risk.risk_kpis(joined.banded_shipments(tables, weighted=True), tables.risk_position)
     raise ValueError(f"No report is called {report}")
 
 
@@ -126,7 +126,7 @@ def counterparty_risk_propagation(spark: SparkSession, data_dir: str) -> DataFra
 
 def risk_factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which risk factors make shipments Red, and what fixing each would clear."""
-    return risk.risk_factor_breakdown(joined.banded_shipments(open_tables(spark, data_dir)))
+    return risk.risk_factor_breakdown(joined.banded_shipments(open_tables(spark, data_dir), weighted=True))
 
 
 def missing_document_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

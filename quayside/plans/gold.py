@@ -111,23 +111,24 @@ def publish_hs_governance(tables: Tables, gold_dir: str, as_of: date = policy.AS
 
 def publish_duty_exposure(tables: Tables, gold_dir: str) -> Published:
     """Average costs, total landed cost, and where the burden is heaviest."""
-    summary = duty.exposure_summary(joined.landed_shipments(tables))
+    summary = duty.exposure_summary(joined.landed_shipments(tables, weighted=True))
     return write_report(with_texts(summary, label=DUTY_LABEL), gold_dir, "duty_exposure")
 
 
 def publish_fta_optimization(tables: Tables, gold_dir: str) -> Published:
     """The FTA report's block on preferences left unclaimed, with every shipment's duty."""
     name = "hs_fta_optimization"
-    with cached(tariffs.fta_optimization_detail(joined.tariffed_shipments(tables))) as detail:
-        records = {"detail": write_records(detail, gold_dir, name)}
-        figures = tariffs.fta_optimization_kpis(detail)
-        block = with_texts(figures, note=FTA_NOTE, detail=_records_folder(name, "detail"))
-        return Published(write_document(nested(block, name), f"{gold_dir}/{name}.json"), records)
+    detail = tariffs.fta_optimization_detail(joined.tariffed_shipments(tables))
+    records = write_records(detail, gold_dir, name)
+    # Totalled from the written records, which costs less than caching or repeating the joins.
+    totals = tariffs.fta_optimization_kpis(records)
+    block = with_texts(totals, note=FTA_NOTE, detail=_records_folder(name, "detail"))
+    return Published(write_document(nested(block, name), f"{gold_dir}/{name}.json"), {"detail": records})
 
 
 def publish_fta_opportunity(tables: Tables, gold_dir: str, *blocks: DataFrame) -> Published:
     """Certificate completion and what quoted preferences could save, plus any further blocks."""
-    potential = joined.quoted_preferences(tables)
+    potential = joined.quoted_preferences(tables, weighted=True)
     summary = assemble(fta.opportunity_summary(potential), *blocks)
     return write_report(with_texts(summary, caveat=FTA_CAVEAT), gold_dir, "fta_opportunity")
 

@@ -1,4 +1,7 @@
-"""The joins of the input tables that several jobs start from."""
+"""The joins of the input tables that several jobs start from.
+
+Jobs that need only totals ask for ``weighted`` rows, so that repeated keys are counted and not paired.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,14 +9,16 @@ from quayside.operators import duty, fta, risk, tariffs
 from quayside.sources.tables import Tables
 
 
-def landed_shipments(tables: Tables) -> DataFrame:
+def landed_shipments(tables: Tables, *, weighted: bool = False) -> DataFrame:
     """Cost rows with their trading rows and landed cost."""
-    return duty.landed_cost(tables.freight_cost, tables.trading)
+    return duty.landed_cost(tables.freight_cost, tables.trading, weighted=weighted)
 
 
-def quoted_preferences(tables: Tables, all_eligible: bool = False) -> DataFrame:
+def quoted_preferences(tables: Tables, all_eligible: bool = False, *, weighted: bool = False) -> DataFrame:
     """Billed shipments with what their quoted preference is worth."""
-    return fta.fta_potential(tables.freight_cost, tables.trading, tables.logistics, all_eligible)
+    return fta.fta_potential(
+        tables.freight_cost, tables.trading, tables.logistics, all_eligible, weighted=weighted
+    )
 
 
 def rated_shipments(tables: Tables) -> DataFrame:
@@ -30,9 +35,11 @@ def tariffed_shipments(tables: Tables) -> DataFrame:
     )
 
 
-def banded_shipments(tables: Tables) -> DataFrame:
+def banded_shipments(tables: Tables, *, weighted: bool = False) -> DataFrame:
     """Trading rows with their risk score and band."""
-    scored = risk.risk_score(tables.trading, tables.logistics, tables.product_master, tables.risk_position)
+    scored = risk.risk_score(
+        tables.trading, tables.logistics, tables.product_master, tables.risk_position, weighted=weighted
+    )
     return risk.risk_band(scored)
 
 

@@ -19,8 +19,7 @@ from quayside.operators import (
     silver,
     tariffs,
 )
-from quayside.plans.details import fta_potential
-from quayside.plans.joined import banded_shipments, landed_shipments, tariffed_shipments
+from quayside.plans import joined
 from quayside.sources.tables import open_tables, read_table
 
 
@@ -29,7 +28,19 @@ def _shipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_shipments(open_tables(spark, data_dir))
+    return joined.landed_shipments(open_tables(spark, data_dir), weighted=True)
+
+
+def _potential(spark: SparkSession, data_dir: str, all_eligible: bool) -> DataFrame:
+    return joined.quoted_preferences(open_tables(spark, data_dir), all_eligible, weighted=True)
+
+
+def _tariffed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joined.tariffed_shipments(open_tables(spark, data_dir))
+
+
+def _banded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joined.banded_shipments(open_tables(spark, data_dir), weighted=True)
 
 
 def trade_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,17 +170,17 @@ def top_lanes_by_burden(spark: SparkSession, data_dir: str, k: int = 8) -> DataF
 
 def fta_kpis(spark: SparkSession, data_dir: str, all_eligible: bool = False) -> DataFrame:
     """Total the missing certificates and the worth of quoted preferences."""
-    return fta.fta_kpis(fta_potential(spark, data_dir, all_eligible))
+    return fta.fta_kpis(_potential(spark, data_dir, all_eligible))
 
 
 def fta_by_country(spark: SparkSession, data_dir: str, all_eligible: bool = False) -> DataFrame:
     """Rank destinations by the worth of their quoted preferences."""
-    return fta.fta_by_country(fta_potential(spark, data_dir, all_eligible))
+    return fta.fta_by_country(_potential(spark, data_dir, all_eligible))
 
 
 def tariff_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each shipment's HS code, scheduled rates and certificate of origin."""
-    return tariffed_shipments(open_tables(spark, data_dir)).select(
+    return _tariffed(spark, data_dir).select(
         "shipment_id",
         *tariffs.FTA_KEY,
         "hs_code_known",
@@ -183,48 +194,48 @@ def tariff_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duty_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the duty each shipment pays under the schedules."""
-    priced = tariffs.duty_paid(tariffed_shipments(open_tables(spark, data_dir)))
+    priced = tariffs.duty_paid(_tariffed(spark, data_dir))
     return priced.select("shipment_id", "is_fta_available", "coo_present", "duty_paid_usd")
 
 
 def missed_saving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the duty each shipment could have saved with a certificate of origin."""
-    priced = tariffs.missed_saving(tariffed_shipments(open_tables(spark, data_dir)))
+    priced = tariffs.missed_saving(_tariffed(spark, data_dir))
     return priced.select("shipment_id", "is_fta_available", "coo_present", "saving_opportunity_usd")
 
 
 def fta_optimization_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the duty lost on unclaimed preferences."""
-    detail = tariffs.fta_optimization_detail(tariffed_shipments(open_tables(spark, data_dir)))
+    detail = tariffs.fta_optimization_detail(_tariffed(spark, data_dir))
     return tariffs.fta_optimization_kpis(detail)
 
 
 def rag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the Green, Amber and Red shipments."""
-    return risk.rag_distribution(banded_shipments(open_tables(spark, data_dir)))
+    return risk.rag_distribution(_banded(spark, data_dir))
 
 
 def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the Red shipments and the positions near their limit."""
     tables = open_tables(spark, data_dir)
-    return risk.risk_kpis(banded_shipments(tables), tables.risk_position)
+    return risk.risk_kpis(joined.banded_shipments(tables, weighted=True), tables.risk_position)
 
 
 def high_risk_counterparties(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """List the buyers with the most Red shipments."""
-    return risk.high_risk_counterparties(banded_shipments(open_tables(spark, data_dir)), k)
+    return risk.high_risk_counterparties(_banded(spark, data_dir), k)
 
 
 def high_risk_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by their Red shipments."""
-    return risk.high_risk_products(banded_shipments(open_tables(spark, data_dir)))
+    return risk.high_risk_products(_banded(spark, data_dir))
 
 
 def high_risk_ports(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """List the discharge ports with the most Red shipments."""
-    return risk.high_risk_ports(banded_shipments(open_tables(spark, data_dir)), k)
+    return risk.high_risk_ports(_banded(spark, data_dir), k)
 
 
 def risk_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each shipment's risk score and band."""
-    return risk.risk_detail(banded_shipments(open_tables(spark, data_dir)))
+    return risk.risk_detail(joined.banded_shipments(open_tables(spark, data_dir)))

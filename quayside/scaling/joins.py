@@ -24,10 +24,11 @@ def lookup_join(
     keys_from: DataFrame | None = None,
     has_copies: bool = False,
 ) -> DataFrame:
-    """Join many facts to a table that has one row per key, or copies of one if ``has_copies``.
+    """Join many facts to a table that has few rows per key.
 
-    Hot keys are found on the first column of ``on``. If ``facts`` is costly to compute, name the
-    stored table its keys come from in ``keys_from``.
+    With ``has_copies``, the rows of a key are copies and count as one. Hot keys are found on the
+    first column of ``on``. If ``facts`` is costly to compute, name the stored table its keys come from
+    in ``keys_from``.
     """
     keys, small = list(on), is_small(table)
     hot = [] if small else hot_keys(facts if keys_from is None else keys_from, on[0])
@@ -66,9 +67,38 @@ def pairing_join(
     return joined.where(F.col("_found") | ~is_among(key, hot_right)).drop("_salt", "_found")
 
 
+def weighted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "left",
+    *,
+    keys_from: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """:func:`pairing_join` for totals, without building the pairs.
+
+    Equal rows of ``right`` are merged first, and ``weight`` says how many pairs a joined row stands for.
+    The work stays linear even if one key repeats massively on both sides.
+    """
+    left_source, right_source = keys_from or (left, right)
+    merged = _by_key(right, key, right_source).groupBy(right.columns).agg(F.count("*").alias("_copies"))
+    joined = lookup_join(with_weight(left), merged, [key], how, keys_from=left_source)
+    return joined.withColumn("weight", F.col("weight") * F.coalesce("_copies", F.lit(1))).drop("_copies")
+
+
+def with_weight(rows: DataFrame) -> DataFrame:
+    """The rows with a ``weight`` of 1, unless a :func:`weighted_join` has given them one."""
+    return rows if "weight" in rows.columns else rows.withColumn("weight", F.lit(1).cast("long"))
+
+
 def distinct_by_key(rows: DataFrame, key: str, *, keys_from: DataFrame) -> DataFrame:
-    """The distinct rows, partitioned by ``key`` unless a key is hot, to save the next step its shuffle."""
-    return (rows if hot_keys(keys_from, key) else rows.repartition(key)).distinct()
+    """The distinct rows, if possible already partitioned for a join or window on ``key``."""
+    return _by_key(rows, key, keys_from).distinct()
+
+
+def _by_key(rows: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
+    """Partition by key, so that a grouping and the step after it share a shuffle, unless a key is hot."""
+    return rows if hot_keys(keys_from, key) else rows.repartition(key)
 
 
 def is_among(key: str, values: Sequence) -> Column:

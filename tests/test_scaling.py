@@ -8,13 +8,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.plans import sections
 from quayside.scaling import sizing
 from quayside.scaling.components import connected_components
 from quayside.scaling.concurrency import run_together
-from quayside.scaling.joins import lookup_join, pairing_join
+from quayside.scaling.joins import lookup_join, pairing_join, weighted_join
 from quayside.scaling.ranking import median_by, with_rank
 from quayside.scaling.timeline import SlicedTimeline, Timeline
-from tests.support import at, by_key, tuples
+from tests.support import at, by_key, tuples, write_tables
 
 
 def keyed(spark, name, keys):
@@ -37,11 +38,28 @@ def test_size_is_that_of_the_files_whatever_is_selected(spark, tmp_path):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_pairing_equals_the_plain_join(crowded, how):
+def test_salted_and_weighted_pairing_equal_the_plain_join(crowded, how):
     left = keyed(crowded, "a", ["left"] * 9 + ["both"] * 5 + ["right", "alone"] * 2 + [None, "lost"] * 4)
     right = keyed(crowded, "b", ["right"] * 9 + ["both"] * 5 + ["left"] * 2 + [None, "orphan"] * 4)
-    salted = pairing_join(left, right, "key", how)
-    assert Counter(tuples(salted)) == Counter(tuples(left.join(right, "key", how)))
+    right = right.withColumn("b", F.col("b") % 3)
+    plain = Counter(tuples(left.join(right, "key", how)))
+    assert Counter(tuples(pairing_join(left, right, "key", how))) == plain
+    weighted = tuples(weighted_join(left, right, "key", how), "key", "a", "b", "weight")
+    assert {row[:3]: row[3] for row in weighted} == plain
+
+
+def test_totals_over_a_trillion_pairs_of_copies_do_not_build_them(spark, tmp_path):
+    copies = 10_000
+    keys = {"shipment_id": "S", "contract_ref": "C"}
+    data_dir = write_tables(
+        tmp_path,
+        trading=[keys] * copies,
+        logistics=[keys | {"certificate_of_origin_flag": "N"}] * copies,
+        freight_cost=[keys] * copies,
+        risk_position=[{"contract_ref": "C", "limit_utilisation_pct": 90.0}] * copies,
+    )
+    assert by_key(sections.rag_distribution(spark, data_dir), "rag", "count")["Amber"] == copies**3
+    assert sections.fta_kpis(spark, data_dir).first().shipments_missing_coo == copies**3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
