@@ -9,6 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from quayside.operators.scorecards import Headline
 from quayside.plans import (
     analyses,
     checks,
@@ -70,6 +71,11 @@ def _pairs(text: str) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in text.split(","))
 
 
+def _headline(text: str) -> Headline:
+    report, kpi, target, watch_limit = text.split(":")
+    return Headline(report, kpi, float(target), float(watch_limit))
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer each plain keyword parameter of the job as an option of the same name."""
     parameters = inspect.signature(job).parameters
@@ -88,6 +94,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
         elif isinstance(default, Mapping):
             command.add_argument(flag, type=_pairs, default=default, metavar="KEY=VALUE,...")
+        elif name == "headlines":
+            command.add_argument(
+                flag, type=_headline, nargs="+", default=default, metavar="REPORT:KPI:TARGET:WATCH_LIMIT"
+            )
         elif isinstance(default, Pace):
             command.add_argument("--interval", help='keep polling, for example every "1 minute"')
             command.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")

@@ -18,7 +18,7 @@ from quayside.sources.workspace import staged
 def counterparty_scorecard(scores: DataFrame) -> DataFrame:
     """Volume and risk per buyer id, under the name most of its shipments carry.
 
-    ``scores`` comes from :func:`quayside.operators.risk.shipment_scores`.
+    ``scores`` comes from :func:`quayside.operators.rescoring.shipment_scores`.
     """
     name, band = F.col("counterparty_name"), band_of("risk_score")
     by_name = (

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numeric import clamp
 from quayside.operators.grain import tracked_shipments
-from quayside.scaling.sizing import is_small
+from quayside.scaling.sizing import is_small, stored_bytes
 from quayside.sources.workspace import cached, staged
 
 # Sweeps of the network between two checks of convergence, each of which also cuts the lineage.
 _SWEEPS_PER_CHECK = 5
 
+# Every sweep runs a task per partition of the links, so their number follows the links' size.
+_STORED_BYTES_PER_TASK = 2 * 1024 * 1024
+
 # Risks are not refined beyond this absolute error, however small they are.
 _NEGLIGIBLE_RISK = 1e-13
 
@@ -45,11 +48,14 @@ def propagate_document_risk(
 
 def _links(trading: DataFrame, logistics: DataFrame) -> DataFrame:
     """One row per buyer and broker, weighted by their shipments and partitioned by buyer."""
-    buyer = Window.partitionBy("counterparty_id")
-    return (
+    links = staged(
         tracked_shipments(trading.dropna(subset=["counterparty_id", "broker"]), logistics)
         .groupBy("counterparty_id", "broker")
         .agg(F.count("*").alias("weight"), F.count_if("deficient").alias("deficient"))
+    )
+    buyer = Window.partitionBy("counterparty_id")
+    return (
+        links.repartition(1 + stored_bytes(links) // _STORED_BYTES_PER_TASK, "counterparty_id")
         .withColumn("shipments", F.sum("weight").over(buyer))
         .withColumn("own_rate", F.sum("deficient").over(buyer) / F.col("shipments"))
     )

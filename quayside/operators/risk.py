@@ -6,31 +6,18 @@ no point from it, so missing data lowers the score; the exception worklist shows
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside import policy
 from quayside.functions import trade
 from quayside.functions.columns import ColumnOrName, as_column, holds, how_many, record
 from quayside.functions.numeric import percent, tally, total
 from quayside.functions.text import non_empty
-from quayside.operators.grain import tracked_shipments
 from quayside.operators.summaries import Breakdown, assemble, summarise
 from quayside.scaling.joins import lookup_join, pairing_join, weighted_join, with_weight
 from quayside.scaling.sizing import broadcast_if_small
-from quayside.scaling.timeline import latest_updates
 
 TOP_K = 8
 
-ALERTS = (
-    StructType()
-    .add("update_id", "long")
-    .add("shipment_id", "string")
-    .add("changed_at", "timestamp")
-    .add("contract_ref", "string")
-    .add("counterparty_name", "string")
-    .add("risk_score", "integer")
-)
-
 
 def _standing_factors(limit_pct: float) -> dict[str, Column]:
     """The factors that do not depend on documents."""
@@ -234,70 +221,3 @@ def with_standing_points(
     inputs = _with_hs_status(with_high_utilisation(trading, risk_position, limit_pct), product_master)
     points = how_many(_standing_factors(limit_pct).values())
     return inputs.select(*trading.columns, points.alias("standing_points"))
-
-
-def shipment_scores(standing: DataFrame, logistics: DataFrame) -> DataFrame:
-    """One row per shipment of :func:`with_standing_points`, with its highest ``risk_score``."""
-    score = F.col("standing_points") + F.col("document_points")
-    return tracked_shipments(standing, logistics).withColumn("risk_score", score)
-
-
-def opening_scores(standing: DataFrame, logistics: DataFrame) -> DataFrame:
-    """The stored form of :func:`shipment_scores`: all that is needed to score a shipment again."""
-    return shipment_scores(standing, logistics).select(
-        "shipment_id",
-        "standing_points",
-        F.col("risk_score").alias("opening_score"),
-        "risk_score",
-        F.lit(None).cast("long").alias("update_id"),
-    )
-
-
-def flawed_updates(logistics_updates: DataFrame) -> DataFrame:
-    """The updates that earn ``document_points``, without which no shipment is Red."""
-    points = trade.missing_count(policy.SCORED_DOCUMENTS).alias("document_points")
-    scored = logistics_updates.select("update_id", "shipment_id", "changed_at", points)
-    return scored.where(F.col("document_points") > 0)
-
-
-def red_alerts(flawed: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The :func:`flawed_updates` that leave their shipment Red, in the form of ``ALERTS``.
-
-    ``shipments`` has one row per shipment with its ``standing_points``.
-    """
-    return (
-        lookup_join(flawed, shipments, ["shipment_id"], "inner")
-        .withColumn("risk_score", F.col("standing_points") + F.col("document_points"))
-        .where(F.col("risk_score") > policy.AMBER_MAX_SCORE)
-        .select(ALERTS.names)
-    )
-
-
-def rescore(scores: DataFrame, logistics_updates: DataFrame) -> DataFrame:
-    """New scores for the shipments whose documents changed, each from its latest update."""
-    points = trade.missing_count(policy.SCORED_DOCUMENTS).alias("document_points")
-    updates = logistics_updates.select("shipment_id", "changed_at", "update_id", points)
-    return (
-        scores.drop("update_id")
-        .join(latest_updates(updates, "shipment_id"), "shipment_id")
-        .withColumn("risk_score", F.col("standing_points") + F.col("document_points"))
-    )
-
-
-def band_migration(scores: DataFrame) -> DataFrame:
-    """Shipments per pair of opening and current band, always in nine rows."""
-    moves = scores.groupBy(
-        band_of("opening_score").alias("before"), band_of("risk_score").alias("after")
-    ).agg(F.count("*").alias("shipments"), F.count("update_id").alias("updated"))
-
-    def pair(before: str, after: str) -> Column:
-        is_pair = (F.col("before") == before) & (F.col("after") == after)
-        return record(
-            rag_before=F.lit(before),
-            rag_after=F.lit(after),
-            shipments=total(F.when(is_pair, F.col("shipments"))),
-            updated_shipments=total(F.when(is_pair, F.col("updated"))),
-        )
-
-    pairs = [pair(before, after) for before in policy.RISK_BANDS for after in policy.RISK_BANDS]
-    return moves.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))

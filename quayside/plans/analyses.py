@@ -16,6 +16,8 @@ from quayside.operators import (
     freight,
     fta,
     network,
+    overview,
+    rescoring,
     risk,
     scorecards,
     shipments,
@@ -42,6 +44,8 @@ HEADLINES = (
 def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
     """A report's figures as one row. Spark computes only those that a headline selects."""
     match report:
+        case "trade_overview":
+            return overview.trade_kpis(tables.trading)
         case "customs_document_compliance":
             completion = F.col("doc_completion_pct")
             return documents.document_kpis(tables.logistics).withColumns(
@@ -55,6 +59,9 @@ def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
             return duty.duty_exposure_kpis(joined.landed_shipments(tables, weighted=True))
         case "fta_opportunity":
             return fta.fta_kpis(joined.quoted_preferences(tables, weighted=True))
+        case "hs_fta_optimization":
+            detail = tariffs.fta_optimization_detail(joined.tariffed_shipments(tables))
+            return tariffs.fta_optimization_kpis(detail)
         case "trade_risk_score":
             return risk.risk_kpis(joined.banded_shipments(tables, weighted=True), tables.risk_position)
     raise ValueError(f"No report is called {report}")
@@ -105,7 +112,7 @@ def counterparty_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every buyer by its volume and the risk scores of its shipments."""
     tables = open_tables(spark, data_dir)
     standing = joined.standing_risks(tables)
-    return counterparties.counterparty_scorecard(risk.shipment_scores(standing, tables.logistics))
+    return counterparties.counterparty_scorecard(rescoring.shipment_scores(standing, tables.logistics))
 
 
 def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

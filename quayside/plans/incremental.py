@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_week
 from quayside.functions.numeric import rounded
-from quayside.operators import amendments, deliveries, risk, tariffs
+from quayside.operators import amendments, deliveries, rescoring, tariffs
 from quayside.plans.joined import standing_risks
 from quayside.scaling.ranking import first_per_key
 from quayside.sources import schemas
@@ -98,16 +98,16 @@ def tariff_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     with cached(deliveries.check_rate_revisions(tables.extract_lines)) as checked:
         write_table(deliveries.rejected_lines(checked), f"{folder}/mfn_rates_quarantine")
         revisions = tariffs.latest_revisions(deliveries.accepted_rows(checked, "mfn_rates"))
-        master.upsert(master.last_batch() + 1, revisions)
+        master.upsert(master.last_batch() + 1, revisions.subtract(master.read()))
     return tariffs.rate_changes(tables.mfn_rates, master.read())
 
 
 def risk_band_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rescore the shipments whose documents changed and count the moves between risk bands."""
     tables = open_tables(spark, data_dir)
-    opening = risk.opening_scores(standing_risks(tables), tables.logistics)
+    opening = rescoring.opening_scores(standing_risks(tables), tables.logistics)
     path = output_folder(spark, out_dir, "stored/risk_scores")
     scores = KeyedTable(spark, path, opening.schema, ["shipment_id"])
     scores.start_with(opening)
-    scores.upsert(scores.last_batch() + 1, risk.rescore(scores.read(), tables.logistics_updates))
-    return risk.band_migration(scores.read())
+    scores.upsert(scores.last_batch() + 1, rescoring.rescore(scores.read(), tables.logistics_updates))
+    return rescoring.band_migration(scores.read())

@@ -19,7 +19,7 @@ _SLICE_HOURS = 0.25
 
 
 def position() -> Column:
-    """A value that orders a key's updates."""
+    """A value that orders a key's updates. Nulls, which stand for the snapshot, come first."""
     return F.struct("changed_at", "update_id")
 
 

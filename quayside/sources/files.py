@@ -38,3 +38,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of :func:`make_temporary_folder` early. Any other path is left alone."""
+    file_system, folder = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(folder):
+        file_system.delete(folder, True)

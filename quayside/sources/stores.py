@@ -25,6 +25,10 @@ def _extended(schema: StructType, name: str, kind: DataType) -> StructType:
     return StructType([*schema.fields, StructField(name, kind)])
 
 
+def _present_rows(changes: DataFrame) -> DataFrame:
+    return changes.where("_present").drop("_present", "batch")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame of this schema, which the optimizer removes from any plan."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -82,7 +86,6 @@ class KeyedTable:
         compact_every: int = 32,
     ) -> None:
         self._key = list(key)
-        self._columns = schema.names
         self._compact_every = compact_every
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._changes = BatchTable(
@@ -111,7 +114,7 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
         snapshot, batches = self._parts(before)
-        base = self._snapshots.read(snapshot).select(self._columns)
+        base = self._snapshots.read(snapshot).drop("batch")
         if not batches:
             return base
         changes = newest = self._changes.read(batches)
@@ -119,13 +122,13 @@ class KeyedTable:
             newest = first_per_key(changes, self._key, [F.desc("batch")])
         same_key = [base[name].eqNullSafe(changes[name]) for name in self._key]
         untouched = base.join(changes, same_key, "left_anti")
-        return untouched.unionByName(newest.where("_present").select(self._columns))
+        return untouched.unionByName(_present_rows(newest))
 
     def versions(self) -> DataFrame:
         """The current rows and the superseded ones not yet compacted away; a plain scan."""
         snapshot, batches = self._parts(before=None)
-        changes = self._changes.read(batches).where("_present")
-        return self._snapshots.read(snapshot).select(self._columns).union(changes.select(self._columns))
+        changes = _present_rows(self._changes.read(batches))
+        return self._snapshots.read(snapshot).drop("batch").unionByName(changes)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches of changes that follow it."""

@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources import files
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -26,9 +29,23 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, removed when the application ends."""
     path = f"{shared_folder(spark)}/quayside-{uuid4().hex}"
     files.make_temporary_folder(spark, path)
+    _short_lived.get([]).append(path)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends."""
+    folders: list[str] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            files.remove_temporary_folder(spark, folder)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """Where a job writes ``name``: inside the folder the caller gave, or else a scratch folder."""
     return f"{out_dir or scratch_folder(spark)}/{name}"

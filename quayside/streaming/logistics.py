@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import trade
 from quayside.functions.dates import MICROS_PER_HOUR
-from quayside.operators import amendments, risk, workflow
+from quayside.operators import amendments, rescoring, workflow
 from quayside.operators.grain import distinct_shipments
 from quayside.plans.joined import standing_risks
 from quayside.scaling.joins import lookup_join
@@ -13,7 +13,14 @@ from quayside.scaling.sizing import measured
 from quayside.sources.stores import BatchTable, KeyedTable
 from quayside.sources.tables import open_tables
 from quayside.sources.workspace import output_folder, staged
-from quayside.streaming.runner import CATCH_UP, Pace, each_update_once, read_feed, run, run_batches
+from quayside.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    each_update_once,
+    read_feed,
+    run_appending,
+    run_batches,
+)
 
 
 def stream_document_state(
@@ -53,14 +60,14 @@ def stream_risk_alerts(
             "shipment_id", "contract_ref", "counterparty_name", "standing_points"
         )
     )
-    alerts = BatchTable(spark, f"{folder}/table", risk.ALERTS)
+    alerts = BatchTable(spark, f"{folder}/table", rescoring.ALERTS)
 
     def raise_alerts(batch: int, updates: DataFrame) -> None:
-        red = risk.red_alerts(updates, shipments).distinct()
+        red = rescoring.red_alerts(updates, shipments).distinct()
         raised = alerts.read(alerts.batches(before=batch)).select("update_id")
         alerts.write(batch, red.join(raised, "update_id", "left_anti"))
 
-    flawed = risk.flawed_updates(read_feed(spark, data_dir, "logistics_updates", pace))
+    flawed = rescoring.flawed_updates(read_feed(spark, data_dir, "logistics_updates", pace))
     run_batches(flawed, raise_alerts, folder, pace)
     return alerts.read().drop("batch")
 
@@ -116,5 +123,4 @@ def stream_amended_after_release(
     pairs = amendments.amended_after_release(
         each_update_once(changes, pace), each_update_once(releases, pace)
     )
-    run(pairs.writeStream.format("parquet").option("path", f"{folder}/table"), folder, pace)
-    return spark.read.schema(pairs.schema).parquet(f"{folder}/table")
+    return run_appending(pairs, folder, pace)

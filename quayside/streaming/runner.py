@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.sources import schemas
 from quayside.sources.tables import table_path, without_nan
+from quayside.sources.workspace import short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_starting = Lock()
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """Stream a table's Parquet files with its declared schema."""
@@ -45,16 +49,40 @@ def each_update_once(updates: DataFrame, pace: Pace) -> DataFrame:
     return recent.dropDuplicates(["update_id", "changed_at"])
 
 
-def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query, on a single machine with no more state partitions than it has cores.
+
+    Every partition commits its state in every batch, and adaptive execution cannot merge them.
+    """
+    if not spark.sparkContext.master.startswith("local["):
+        return writer.start()
+    setting = "spark.sql.shuffle.partitions"
+    with _starting:
+        configured = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, configured)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a query from its checkpoint in ``folder`` until it has caught up or is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    query = _start(spark, writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def run_appending(stream: DataFrame, folder: str, pace: Pace) -> DataFrame:
+    """Append a stream's rows exactly once to the Parquet table in ``folder``, and return that table."""
+    spark, path = stream.sparkSession, f"{folder}/table"
+    _run(spark, stream.writeStream.format("parquet").option("path", path), folder, pace)
+    return spark.read.schema(stream.schema).parquet(path)
+
+
 def run_batches(
     stream: DataFrame, apply: Callable[[int, DataFrame], None], folder: str, pace: Pace
 ) -> None:
@@ -63,5 +91,10 @@ def run_batches(
     After a stop the unfinished batch is handed over again, so ``apply`` must replace its earlier work.
     Nothing inside ``apply`` reaches the scan, so select and filter on the stream itself.
     """
-    writer = stream.writeStream.outputMode("update")
-    run(writer.foreachBatch(lambda rows, batch: apply(batch, rows)), folder, pace)
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(rows.sparkSession):
+            apply(batch, rows)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+    _run(stream.sparkSession, writer, folder, pace)

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         "quayside-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from quayside.cli import JOBS, build_parser, main
-from tests.support import sample_dir
+from tests.support import by_key, sample_dir
 
 
 def test_help_lists_every_job():
@@ -43,6 +43,15 @@ def test_a_job_without_outputs_of_its_own_saves_its_result(spark, tmp_path):
     assert spark.read.json(f"{tmp_path}/results/top_counterparties").count() == 3
 
 
+def test_the_scorecard_takes_other_headlines(spark, tmp_path):
+    headlines = ["trade_overview:total_contracts:2:1", "hs_fta_optimization:shipments_unknown_hs:0:1"]
+    main(["kpi_scorecard", sample_dir("sf0.001"), "--out-dir", str(tmp_path), "--headlines", *headlines])
+    assert by_key(spark.read.parquet(f"{tmp_path}/results/kpi_scorecard"), "kpi", "status") == {
+        "total_contracts": "On Target",
+        "shipments_unknown_hs": "At Risk",
+    }
+
+
 def test_a_stream_takes_its_pace_from_the_options(spark, awkward_dir, tmp_path):
     main(["stream_document_state", awkward_dir, "--out-dir", str(tmp_path), "--files-per-batch", "2"])
     assert len(list(tmp_path.glob("live/document_state/table/changes/batch=*"))) == 2

@@ -122,6 +122,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
+def test_an_existing_folder_is_never_removed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_temporary_folder(spark, str(tmp_path))
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_short_lived_scratch_takes_only_its_own_folders(spark):
+    earlier = workspace.scratch_folder(spark)
+    with workspace.short_lived_scratch(spark):
+        inside = workspace.scratch_folder(spark)
+        assert files.find(spark, inside)
+    assert files.find(spark, earlier) and not files.find(spark, inside)
