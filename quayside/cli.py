@@ -79,12 +79,12 @@ def _headline(text: str) -> Headline:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer each plain keyword parameter of the job as an option of the same name."""
     parameters = inspect.signature(job).parameters
-    needs_out_dir = "out_dir" in parameters and parameters["out_dir"].default is not None
     command.add_argument("data_dir", help="folder of input tables")
-    command.add_argument(
-        "--out-dir", required=needs_out_dir, help="folder for the job's outputs and its result"
-    )
-    command.add_argument("--result-format", choices=FORMATS, default="parquet")
+    if "out_dir" in parameters:
+        command.add_argument("--out-dir", required=True, help="folder for the job's outputs")
+    else:
+        command.add_argument("--out-dir", help="save the result under OUT_DIR/results")
+        command.add_argument("--result-format", choices=FORMATS, default="parquet")
     for name, parameter in parameters.items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if isinstance(default, bool):

@@ -126,9 +126,7 @@ def risk_detail(banded: DataFrame) -> DataFrame:
 
 
 def _band_counts() -> Column:
-    bands = [
-        record(rag=F.lit(band), count=tally(F.col("rag") == band)) for band in policy.RISK_BANDS
-    ]
+    bands = [record(rag=F.lit(band), count=tally(F.col("rag") == band)) for band in policy.RISK_BANDS]
     return F.array(*bands).alias("rag_distribution")
 
 

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.scaling.sizing import hot_keys, is_small
+from quayside.scaling.sizing import hot_keys, will_be_broadcast
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -30,7 +30,7 @@ def lookup_join(
     first column of ``on``. If ``facts`` is costly to compute, name the stored table its keys come from
     in ``keys_from``.
     """
-    keys, small = list(on), is_small(table)
+    keys, small = list(on), will_be_broadcast(table)
     hot = [] if small else hot_keys(facts if keys_from is None else keys_from, on[0])
     if hot:
         facts, table = _salted(facts, on[0], spread=hot), _salted(table, on[0], copied=hot)
@@ -54,7 +54,7 @@ def pairing_join(
     ``keys_from`` names the stored tables in which to look for each side's hot keys. ``right`` must
     still hold every key of its table.
     """
-    if is_small(right):
+    if will_be_broadcast(right):
         return left.join(F.broadcast(right), key, how)
     hot_left, hot_right = (hot_keys(side, key) for side in keys_from or (left, right))
     hot_right = [value for value in hot_right if value is not None and value not in hot_left]
@@ -81,7 +81,9 @@ def weighted_join(
     The work stays linear even if one key repeats massively on both sides.
     """
     left_source, right_source = keys_from or (left, right)
-    merged = _by_key(right, key, right_source).groupBy(right.columns).agg(F.count("*").alias("_copies"))
+    if not will_be_broadcast(right):
+        right = _by_key(right, key, right_source)
+    merged = right.groupBy(right.columns).agg(F.count("*").alias("_copies"))
     joined = lookup_join(with_weight(left), merged, [key], how, keys_from=left_source)
     return joined.withColumn("weight", F.col("weight") * F.coalesce("_copies", F.lit(1))).drop("_copies")
 

@@ -42,6 +42,14 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= _setting(rows, SMALL_TABLE_BYTES)
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether a join side is small, or under the session's own threshold by Spark's estimate."""
+    if is_small(rows):
+        return True
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is small; otherwise leave the join to a shuffle."""
     return F.broadcast(rows) if is_small(rows) else rows

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from quayside.functions.columns import constant
 from quayside.functions.text import empty_to_null
 from quayside.sources import schemas
 from quayside.sources.tables import without_nan
@@ -15,7 +16,7 @@ from quayside.sources.tables import without_nan
 
 def is_missing_marker(text: Column) -> Column:
     """Whether the text of a field stands for "no value"."""
-    return text.isin(*schemas.MISSING_MARKERS)
+    return F.array_contains(constant(schemas.MISSING_MARKERS, "array<string>"), text)
 
 
 def typed_field(text: Column, field: StructField, verbatim: bool) -> Column:

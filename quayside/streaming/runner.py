@@ -34,7 +34,8 @@ _starting = Lock()
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """Stream a table's Parquet files with its declared schema."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    # By default Spark would skip a file that lands with a modification time more than a week old.
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a glob, the path may name a single file as well as a folder.

@@ -46,11 +46,13 @@ def frame(spark: SparkSession, name: str, *rows: Mapping[str, object], **shared:
     return spark.createDataFrame(arrow_table(name, rows), schemas.TABLES[name])
 
 
-def deliver(data_dir: Path | str, name: str, rows: Rows) -> None:
-    """Add one file of rows to a table of a data folder."""
-    folder = Path(data_dir) / f"{name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid4().hex}.parquet")
+def deliver(data_dir: Path | str, name: str, rows: Rows) -> Path:
+    """Add one file of rows to a table of a data folder. It appears only once it is complete."""
+    path = Path(data_dir) / f"{name}.parquet" / f"{uuid4().hex}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.stem}")
+    pq.write_table(arrow_table(name, rows), hidden)
+    return hidden.rename(path)
 
 
 def write_tables(data_dir: Path, files: int = 1, **tables: Rows) -> str:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from quayside.operators import (
     amendments,
     classification,
+    counterparties,
     deliveries,
     documents,
+    freight,
     network,
     positions,
     quality,
@@ -19,6 +21,7 @@ from quayside.operators import (
     scorecards,
     star,
     workflow,
+    worklists,
 )
 from quayside.operators.scorecards import Headline
 from quayside.plans import analyses
@@ -136,6 +139,81 @@ def test_product_trend_fills_quiet_months_and_restarts_the_year(spark):
     assert rows["2025-11"] == (1, 1.5, 0.0, 1.5, 3.0)
 
 
+def test_the_code_of_a_day_comes_from_the_window_that_starts_last(spark):
+    def window(code, first, last=None):
+        days = {"hs_valid_from": first, "hs_valid_to": last}
+        return {"material_code": "M", "commodity_code_hs": code, **days}
+
+    master = frame(spark, "product_master", window("now", "2026-1-1"))
+    history = [window("old", "2024-1-1"), window("brief", "2025-1-1", "2025-1-31"), window("a", "2026-1-1")]
+    days = ("2023-12-31", "2025-01-31", "2025-02-01", "2026-01-01")
+    coded = classification.hs_code_at_shipment(
+        frame(spark, "trading", *[{"shipment_id": d, "contract_date": d} for d in days], material_code="M"),
+        master,
+        classification.validity_windows(master, frame(spark, "product_history", *history)),
+        frame(spark, "mfn_rates"),
+    )
+    assert by_key(coded, "shipment_id", "hs_code_then", "reclassified") == dict(
+        zip(days, [(None, False), ("brief", True), ("old", True), ("now", False)])
+    )
+
+
+def test_the_cube_counts_a_contract_once_in_every_group_it_touches(spark):
+    rows = [("A", "Wax", "FOB"), ("A", "Wax", "CIF"), ("A", None, "FOB"), ("B", "Wax", "FOB")]
+    columns = ("contract_ref", "product", "incoterms")
+    trading = frame(spark, "trading", *[dict(zip(columns, row)) for row in rows])
+    cells = tuples(rollups.trade_cube(trading), "rolled_up", *columns[1:], "shipments", "contracts")
+    cube = {cell[:3]: cell[3:] for cell in cells}
+    assert cube[15, None, None] == (4, 2)
+    assert cube[11, "Wax", None] == cube[14, None, "FOB"] == (3, 2)
+    assert cube[11, None, None] == (1, 1)
+
+
+def test_a_second_bill_is_at_stake_but_a_repeated_row_is_not(spark):
+    bills = [("twice", 50.0), ("twice", 60.0), ("repeated", 50.0), ("repeated", 50.0)]
+    cost = [{"shipment_id": name, "freight_cost_usd_per_mt": rate} for name, rate in bills]
+    doubles = freight.double_billed_shipments(
+        frame(spark, "freight_cost", *cost, documentation_cost_usd=100.0),
+        frame(spark, "trading", *[{"shipment_id": name} for name, _ in bills], quantity_mt=10.0),
+    )
+    assert tuples(doubles) == [("twice", None, 2, 1300.0, 600.0)]
+
+
+def test_positions_and_open_contracts_should_match(spark):
+    statuses = {"held": "Open", "bare": "Open", "done": "Fulfilled"}
+    rows = [{"shipment_id": name, "contract_ref": name, "status": s} for name, s in statuses.items()]
+    gaps = reconciliation.position_gaps(
+        frame(spark, "risk_position", *[{"contract_ref": name} for name in ("held", "done", "stray")]),
+        frame(spark, "trading", *rows, *rows, invoice_amount_usd=5.0),
+    )
+    assert by_key(gaps, "contract_ref", "issue", "open_value_usd") == {
+        "bare": ("no_position", 5.0),
+        "done": ("closed_contract", 0.0),
+        "stray": ("unknown_contract", None),
+    }
+
+
+def test_the_worklist_shows_the_gaps_that_the_risk_score_overlooks(spark):
+    rows = [{"shipment_id": "live"}, {"shipment_id": "gone", "status": "Cancelled"}]
+    others = [frame(spark, name) for name in ("logistics", "product_master", "risk_position")]
+    exceptions = worklists.exception_worklist(frame(spark, "trading", *rows, *rows), *others)
+    assert sorted(tuples(exceptions, "shipment_id", "exception")) == [
+        ("live", "missing_bl"),
+        ("live", "no_hs_code"),
+        ("live", "no_logistics"),
+    ]
+
+
+def test_buyers_are_linked_by_name_without_case_but_with_accents(spark):
+    aliases = zip("3221445", ["Åsh", " åSH ", "Elm", "ELM", "Ash", "", " "])
+    rows = [
+        {"shipment_id": str(n), "counterparty_id": buyer, "counterparty_name": name}
+        for n, (buyer, name) in enumerate(aliases)
+    ]
+    groups = counterparties.identity_groups(frame(spark, "trading", *rows, *rows))
+    assert sorted(tuples(groups)) == [*[(n, "1", 3, 4) for n in "123"], ("4", "4", 1, 2), ("5", "5", 1, 1)]
+
+
 def test_dimension_keys_tell_apart_what_plain_joining_would_confuse(spark):
     parts = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("-", None), (None, None), ("1:a", None)]
     trading = frame(spark, "trading", *[{"counterparty_id": a, "counterparty_name": b} for a, b in parts])

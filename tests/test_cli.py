@@ -26,9 +26,10 @@ def test_parameters_become_typed_options():
     assert (options.as_of, options.multiline, options.silver_format) == (date(2026, 1, 31), True, "csv")
 
 
-def test_the_refresh_needs_an_output_folder():
+@pytest.mark.parametrize("job", ["full_refresh", "trade_risk_report"])
+def test_jobs_that_write_need_an_output_folder(job):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["full_refresh", "in"])
+        build_parser().parse_args([job, "in"])
 
 
 def test_a_report_is_published_as_of_the_given_day(spark, tmp_path):

@@ -37,6 +37,23 @@ def test_extracts_are_read_by_column_name_with_codes_as_text(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_extracts_saved_by_a_spreadsheet_are_read(spark, tmp_path, multiline):
+    path = tmp_path / "rates.csv"
+    path.write_bytes("destination_country,standard_duty_rate_pct,hs_code\r\nÖ,1,07\r\n".encode("utf-8-sig"))
+    rates = read_extract(spark, str(path), schemas.MFN_RATES, multiline=multiline)
+    assert tuples(rates) == [("Ö", "07", 1.0)]
+
+
+# The lines are made up, and broken on purpose.
+@pytest.mark.parametrize("line", ["A,07", "A,07,7.5%"])
+def test_a_broken_extract_stops_the_reader(spark, tmp_path, line):
+    path = tmp_path / "rates.csv"
+    path.write_text(f"destination_country,hs_code,standard_duty_rate_pct\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|CAST_INVALID_INPUT"):
+        read_extract(spark, str(path), schemas.MFN_RATES).collect()
+
+
 def test_flag_extracts_keep_markers_and_empty_text(spark, tmp_path):
     path = tmp_path / "flags.csv"
     path.write_text("flag,score\nN/A,\n,1.5\n")

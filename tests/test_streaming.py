@@ -1,6 +1,9 @@
 """Streams end with the same tables however their feeds are cut, ordered, repeated or interrupted."""
 
+import os
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -111,3 +114,38 @@ def test_a_late_valuation_splits_or_extends_a_spell(spark, tmp_path):
     assert after({1: 90.0, 2: 10.0, 10: 90.0, 20: 90.0, 30: 90.0}) == {1: 1, 10: 3}
     assert after({25: 10.0, 20: 90.0}) == {1: 1, 10: 2, 30: 1}
     assert after({5: 90.0}) == {1: 1, 5: 3, 30: 1}
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    for update_id in (1, 2):
+        update = {"update_id": update_id, "shipment_id": str(update_id), "changed_at": at(0)}
+        path = deliver(tmp_path, "logistics_updates", [update])
+        if update_id == 2:
+            os.utime(path, (1e9, 1e9))
+        states = logistics.stream_document_state(spark, str(tmp_path), str(tmp_path / "out"))
+    assert states.count() == 2
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+
+    def arrive(update_id):
+        update = {"update_id": update_id, "shipment_id": "S", "changed_at": at(update_id)}
+        deliver(tmp_path, "logistics_updates", [update])
+
+    arrive(1)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        job = pool.submit(logistics.stream_document_state, session, str(tmp_path), f"{tmp_path}/out", pace)
+        while not session.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            arrive(2)
+            # The first wait can end on a poll that began just before the file landed.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result(), "update_id") == [(2,)]
