@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.scaling.sizing import hot_keys, will_be_broadcast
+from quayside.scaling.sizing import hot_key_parts, hot_keys, will_be_broadcast
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -115,7 +115,7 @@ def _salted(rows: DataFrame, key: str, spread: Sequence = (), copied: Sequence =
     A row's salt comes from its partition. That separates even exact copies, and a task that is run
     again after an executor is lost salts its rows the same way.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = hot_key_parts(rows)
     own_salt = F.when(is_among(key, spread), F.spark_partition_id() % salts).otherwise(0)
     rows = rows.withColumn("_salt", own_salt)
     if not copied:

@@ -60,6 +60,11 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else staged(summary)
 
 
+def hot_key_parts(rows: DataFrame) -> int:
+    """Into how many parts hot keys are cut: enough to fall evenly on the shuffle partitions."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of a column, null included, that stand on too many rows for one task.
 

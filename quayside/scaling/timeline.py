@@ -1,7 +1,7 @@
 """Windows over each key's updates in the order of ``changed_at``, then ``update_id``.
 
-An ordinary key is one window partition. A hot key is cut into slices of time that are processed
-apart; only the rows at the edges of its slices meet in one task, to connect them.
+An ordinary key is one window partition. A hot key's updates are cut into consecutive slices of even
+size that are processed apart; only the rows at the edges of the slices meet, to connect them.
 """
 
 from collections.abc import Callable
@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import ColumnOrName
-from quayside.functions.dates import period_number
 from quayside.scaling.joins import is_among
 from quayside.scaling.ranking import first_per_key, so_far
-from quayside.scaling.sizing import hot_keys
-
-_SLICE_HOURS = 0.25
+from quayside.scaling.sizing import hot_key_parts, hot_keys
+from quayside.sources.workspace import staged
 
 
 def position() -> Column:
@@ -56,14 +54,14 @@ class Timeline:
 
 
 class SlicedTimeline(Timeline):
-    """The same steps for keys with more updates than one task should sort."""
+    """The same steps over rows that :func:`sliced` has given a ``_slice``."""
 
     def with_count(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
         in_slice = self._window("_slice")
         count, is_last = F.col(name), F.col("_last")
         last_rows = self._window(F.when(~is_last, F.col("_slice")))
         return (
-            self._sliced(rows)
+            self._with_edges(rows)
             .withColumn(name, F.count_if(condition).over(so_far(in_slice)))
             .withColumn("_before", F.when(is_last, F.sum(count).over(so_far(last_rows)) - count))
             .withColumn(name, count + F.max("_before").over(Window.partitionBy(self._key, "_slice")))
@@ -77,15 +75,15 @@ class SlicedTimeline(Timeline):
         leaves_slice = F.col("_last" if step > 0 else "_first")
         across = F.lead(value, step).over(edge_rows)
         return (
-            self._sliced(rows)
+            self._with_edges(rows)
             .withColumn(name, F.lead(value, step).over(self._window("_slice")))
             .withColumn(name, F.when(leaves_slice, across).otherwise(F.col(name)))
             .select(*rows.columns, name)
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
+    def _with_edges(self, rows: DataFrame) -> DataFrame:
         in_slice = self._window("_slice")
-        return rows.withColumn("_slice", period_number("changed_at", _SLICE_HOURS)).withColumns(
+        return rows.withColumns(
             {
                 "_first": F.lag(F.lit(False), 1, True).over(in_slice),
                 "_last": F.lead(F.lit(False), 1, True).over(in_slice),
@@ -93,6 +91,12 @@ class SlicedTimeline(Timeline):
         )
 
 
+def sliced(rows: DataFrame, key: str) -> DataFrame:
+    """Number consecutive runs of updates in ``_slice``. They are staged so that they cannot shift."""
+    ranges = rows.repartitionByRange(hot_key_parts(rows), key, "changed_at", "update_id")
+    return staged(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def along_timelines(
     rows: DataFrame,
     key: str,
@@ -110,4 +114,5 @@ def along_timelines(
         return walk(rows, Timeline(key))
     is_hot = is_among(key, hot)
     ordinary = walk(rows.where(~is_hot), Timeline(key))
-    return ordinary.unionByName(walk(rows.where(is_hot).distinct(), SlicedTimeline(key)))
+    crowded = walk(sliced(rows.where(is_hot).distinct(), key), SlicedTimeline(key))
+    return ordinary.unionByName(crowded.drop("_slice"))

@@ -14,7 +14,7 @@ from quayside.scaling.components import connected_components
 from quayside.scaling.concurrency import run_together
 from quayside.scaling.joins import lookup_join, pairing_join, weighted_join
 from quayside.scaling.ranking import median_by, with_rank
-from quayside.scaling.timeline import SlicedTimeline, Timeline
+from quayside.scaling.timeline import SlicedTimeline, Timeline, sliced
 from tests.support import at, by_key, tuples, write_tables
 
 
@@ -116,12 +116,18 @@ def test_sliced_timeline_equals_the_plain_one(spark):
         [*rows, ("a", None, None, 1)], "key string, changed_at timestamp, update_id long, x int"
     )
 
-    def walked(timeline):
-        steps = timeline.with_next(timeline.with_previous(updates, "before", "x"), "after", "x")
+    def walked(rows, timeline):
+        steps = timeline.with_next(timeline.with_previous(rows, "before", "x"), "after", "x")
         counted = timeline.with_count(steps, "ones", F.col("x") == 1)
         return by_key(counted, "update_id", "before", "after", "ones")
 
-    assert walked(SlicedTimeline("key")) == walked(Timeline("key"))
+    assert walked(sliced(updates, "key"), SlicedTimeline("key")) == walked(updates, Timeline("key"))
+
+
+def test_slices_are_even_although_all_updates_share_key_and_time(spark):
+    shared = {"key": F.lit("k"), "changed_at": F.lit(at(0))}
+    updates = spark.range(3200).toDF("update_id").withColumns(shared)
+    assert max(Counter(tuples(sliced(updates, "key"), "_slice")).values()) <= 200
 
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark):
