@@ -18,7 +18,7 @@ from quayside.scaling.joins import lookup_join
 from quayside.scaling.ranking import first_per_key
 from quayside.scaling.sizing import measured
 from quayside.sources import schemas
-from quayside.sources.csv_extracts import is_missing_marker, typed_field
+from quayside.sources.csv_extracts import marker_to_null, typed_field
 
 FILE_KEY = ["file_name", "extract_name"]
 PROVENANCE = ["line_id", *FILE_KEY, "landed_at", "line_no"]
@@ -61,29 +61,36 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its number of fields, where its numbers stand, and where columns have moved to."""
+    """Per file: its number of fields, where columns have moved to, and which of them are numbers."""
     text = F.col("line_text")
     usable = _headers(lines).where((text != "") & quotes_close(text, F.col("fields")))
     numbers = _per_extract(
         lambda schema: [field.name for field in schema if field.dataType == schemas.NUMBER]
     )
 
-    def places(names: Column | str) -> Column:
-        return F.transform(names, lambda name: F.array_position("found", name).cast("int") - 1)
+    def places(names: Column | str, among: str) -> Column:
+        return F.transform(names, lambda name: F.array_position(among, name).cast("int") - 1)
 
     layouts = usable.select(
         *FILE_KEY,
         "line_id",
         F.size("found").alias("width"),
-        F.when(F.col("found") != F.col("expected"), places("expected")).alias("moved_to"),
-        places(numbers).alias("number_places"),
+        F.when(F.col("found") != F.col("expected"), places("expected", among="found")).alias("moved_to"),
+        places(numbers, among="expected").alias("number_places"),
     )
     return first_per_key(layouts, FILE_KEY, ["line_id"]).drop("line_id")
 
 
-def _is_missing(value: Column) -> Column:
+def _declared_values(line: Column, fields: Column) -> Column:
+    """A line's fields in the order of the declared columns, unquoted and with markers as null.
+
+    This loops over the array. Spelt out column by column, the generated method would be too long for
+    the JVM to compile, and thirty times slower.
+    """
+    ordered = F.coalesce(F.transform("moved_to", lambda place: F.get(fields, place)), fields)
+    texts = F.when(line.contains('"'), F.transform(ordered, unquote)).otherwise(ordered)
     verbatim = F.col("extract_name").isin(*schemas.VERBATIM_EXTRACTS)
-    return value.isNull() | F.when(verbatim, value == "").otherwise(is_missing_marker(value))
+    return F.when(verbatim, texts).otherwise(F.transform(texts, marker_to_null))
 
 
 def check_lines(
@@ -91,31 +98,27 @@ def check_lines(
 ) -> DataFrame:
     """Parse and judge the non-empty data lines of these extracts.
 
-    An accepted line has a null ``reason`` and its ``fields``, still quoted, in the order of the declared
+    An accepted line has a null ``reason`` and its ``values`` as text, in the order of the declared
     columns. A rejected line has a reason and its ``line_text``. With ``complete_only``, a line that
     lacks any value is rejected too.
     """
     lines = lines.where(F.col("extract_name").isin(*extracts))
-    text, fields = F.col("line_text"), F.col("as_written")
-
-    def fields_at(places: str) -> Column:
-        return F.transform(places, lambda place: F.get(fields, place))
-
-    declared = F.coalesce(fields_at("moved_to"), fields)
-    numbers = F.transform(fields_at("number_places"), unquote)
+    text, fields = F.col("line_text"), F.col("fields")
+    numbers = F.transform("number_places", lambda place: F.get("values", place))
     reason = (
         F.when(F.col("width").isNull(), NO_HEADER)
         .when(~quotes_close(text, fields), OPEN_QUOTE)
         .when(F.size(fields) != F.col("width"), FIELD_COUNT)
-        .when(F.exists(numbers, lambda n: ~is_decimal_number(n) & ~_is_missing(n)), BAD_NUMBER)
+        .when(F.exists(numbers, lambda number: (number != "") & ~is_decimal_number(number)), BAD_NUMBER)
     )
     if complete_only:
-        reason = reason.when(F.exists(F.transform(declared, unquote), _is_missing), MISSING_VALUE)
+        reason = reason.when(F.exists("values", F.isnull), MISSING_VALUE)
     data = lines.where((F.col("line_no") != 1) & (text != ""))
     return (
         lookup_join(data, measured(_layouts(lines)), FILE_KEY, keys_from=lines)
-        .withColumn("as_written", split_fields(text))
-        .select(*PROVENANCE, text, declared.alias("fields"), reason.alias("reason"))
+        .withColumn("fields", split_fields(text))
+        .withColumn("values", _declared_values(text, fields))
+        .select(*PROVENANCE, text, "values", reason.alias("reason"))
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), text))
     )
 
@@ -128,8 +131,7 @@ def check_rate_revisions(lines: DataFrame) -> DataFrame:
 def typed_value(extract: str, column: str) -> Column:
     """One declared column of an accepted line of the extract."""
     schema = schemas.EXTRACTS[extract]
-    text = unquote(F.get("fields", schema.names.index(column)))
-    return typed_field(text, schema[column], verbatim=extract in schemas.VERBATIM_EXTRACTS)
+    return typed_field(F.get("values", schema.names.index(column)), schema[column])
 
 
 def accepted_rows(checked: DataFrame, extract: str) -> DataFrame:
@@ -141,7 +143,7 @@ def accepted_rows(checked: DataFrame, extract: str) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The rejected lines with their text and reason."""
-    return checked.where(F.col("reason").isNotNull()).drop("fields")
+    return checked.where(F.col("reason").isNotNull()).drop("values")
 
 
 def load_report(lines: DataFrame, checked: DataFrame) -> DataFrame:

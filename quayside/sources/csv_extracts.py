@@ -4,31 +4,31 @@ These readers are for complete, well-formed extracts and stop at anything else.
 hold broken lines go through :mod:`quayside.operators.deliveries`, which sets such lines aside.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quayside.functions.columns import constant
 from quayside.functions.text import empty_to_null
 from quayside.sources import schemas
 from quayside.sources.tables import without_nan
 
 
-def is_missing_marker(text: Column) -> Column:
-    """Whether the text of a field stands for "no value"."""
-    return F.array_contains(constant(schemas.MISSING_MARKERS, "array<string>"), text)
+@cache
+def _markers() -> list[Column]:
+    return [F.lit(marker) for marker in schemas.MISSING_MARKERS]
 
 
-def typed_field(text: Column, field: StructField, verbatim: bool) -> Column:
-    """Turn the text of a CSV field into its declared column.
+def marker_to_null(text: Column) -> Column:
+    """Null in place of a text that stands for "no value"."""
+    return F.when(~text.isin(_markers()), text)
 
-    Missing-value markers become null. In a ``verbatim`` extract only an empty number does.
-    """
-    if not verbatim:
-        text = F.when(~is_missing_marker(text), text)
-    elif field.dataType != schemas.TEXT:
-        text = empty_to_null(text)
-    return text.cast(field.dataType).alias(field.name)
+
+def typed_field(text: Column, field: StructField) -> Column:
+    """Turn the text of a CSV field into its declared column. An empty number is null."""
+    value = text if field.dataType == schemas.TEXT else empty_to_null(text).cast(field.dataType)
+    return value.alias(field.name)
 
 
 def read_extract(
@@ -46,7 +46,9 @@ def read_extract(
     absent = [name for name in schema.names if name not in fields.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    return without_nan(fields.select([typed_field(F.col(field.name), field, verbatim) for field in schema]))
+    if not verbatim:
+        fields = fields.withColumns({name: marker_to_null(F.col(name)) for name in schema.names})
+    return without_nan(fields.select([typed_field(F.col(field.name), field) for field in schema]))
 
 
 def read_flag_extract(

@@ -8,8 +8,13 @@ import re
 import pytest
 
 from quayside.cli import JOBS
+from quayside.operators import deliveries
 from quayside.plans import analyses, analyses_sql, checks, checks_sql, layout, predictions, sections
 from quayside.scaling.sizing import SMALL_TABLE_BYTES
+from quayside.sources import schemas
+from quayside.sources.csv_extracts import read_extract
+from quayside.sources.tables import read_table
+from quayside.sources.workspace import cached
 from tests.support import assert_matches_sql, sample_dir
 
 READ_ONLY_JOBS = [
@@ -86,3 +91,14 @@ def test_bucketed_tables_are_joined_without_a_shuffle(large, tmp_path):
     ]:
         assert "shipment_id" not in shuffle_keys(plan_of(job, large, "catalog:bucketed"))
         assert_matches_sql(job(large, "catalog:bucketed"), sample_dir("sf0.01"), query)
+
+
+def test_the_widest_projections_stay_short_enough_for_the_jvm_to_compile(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    (tmp_path / "trading.csv").write_text(",".join(schemas.TRADING.names))
+    checked = deliveries.check_lines(read_table(session, sample_dir("sf0.001"), "extract_lines"))
+    with cached(checked), contextlib.redirect_stdout(io.StringIO()) as code:
+        deliveries.accepted_rows(checked, "trading").explain("codegen")
+        read_extract(session, str(tmp_path / "trading.csv"), schemas.TRADING).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8000
