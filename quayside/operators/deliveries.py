@@ -96,7 +96,7 @@ def _declared_values(line: Column, fields: Column) -> Column:
 def check_lines(
     lines: DataFrame, extracts: Sequence[str] = tuple(schemas.EXTRACTS), complete_only: bool = False
 ) -> DataFrame:
-    """Parse and judge the non-empty data lines of these extracts.
+    """Parse and check the non-empty data lines of these extracts.
 
     An accepted line has a null ``reason`` and its ``values`` as text, in the order of the declared
     columns. A rejected line has a reason and its ``line_text``. With ``complete_only``, a line that

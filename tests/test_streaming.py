@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside.plans.ingest_sql import parsed_lines
 from quayside.sources.stores import BatchTable
 from quayside.streaming import deliveries, logistics, positions, results_sql
 from quayside.streaming.runner import Pace
@@ -64,6 +65,17 @@ def test_a_stream_resumes_after_a_stop_between_write_and_commit(spark, tmp_path,
     assert_matches_sql(job(spark, arrivals.data_dir, out_dir), arrivals.data_dir, query)
 
 
+def test_every_streamed_line_is_stored_once_as_a_row_or_in_quarantine(spark, tmp_path):
+    arrivals = Arrivals(tmp_path / "data")
+    for _ in range(2):
+        arrivals.next()
+        deliveries.stream_extract_ingest(spark, arrivals.data_dir, str(tmp_path))
+    for table, verdict in {"trading": "loaded", "quarantine": "NOT loaded"}.items():
+        stored = spark.read.parquet(f"{tmp_path}/live/extract_ingest/{table}").select("line_id")
+        lines = f"SELECT line_id FROM {parsed_lines('trading')} WHERE {verdict}"
+        assert_matches_sql(stored, arrivals.data_dir, lines)
+
+
 def test_releases_and_amendments_find_each_other_across_runs(spark, tmp_path):
     arrivals = Arrivals(tmp_path / "data")
     for _ in range(3):
