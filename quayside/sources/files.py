@@ -19,6 +19,29 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file. An existing one is refused."""
+    file_system, hadoop_path = _locate(spark, path)
+    overwrite = False
+    stream = file_system.create(hadoop_path, overwrite)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, writing over an earlier file of the target's name."""
     delete_source, overwrite = False, True

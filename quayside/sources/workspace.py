@@ -1,6 +1,6 @@
 """Room for intermediate results, in the shared folder named by ``spark.checkpoint.dir``."""
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -10,26 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources import files
 
+LOCAL_FOLDER_VARIABLE = "QUAYSIDE_LOCAL_SCRATCH"
+
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without the setting."""
+    """The folder that all executors can reach.
+
+    Only a session on one machine may go without the setting. It then takes the folder that the
+    environment names, or else its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared one, removed when the application ends."""
+def scratch_folder(spark: SparkSession, *, lasting: bool = False) -> str:
+    """A new folder inside the shared one, removed when the application ends.
+
+    A ``lasting`` one also outlives a :func:`short_lived_scratch` block.
+    """
     path = f"{shared_folder(spark)}/quayside-{uuid4().hex}"
     files.make_temporary_folder(spark, path)
-    _short_lived.get([]).append(path)
+    if not lasting:
+        _short_lived.get([]).append(path)
     return path
 
 
