@@ -101,7 +101,6 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif isinstance(default, Pace):
             command.add_argument("--interval", help='keep polling, for example every "1 minute"')
             command.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")
-            command.add_argument("--max-delay", help='longest delay of an update, such as "30 days"')
 
 
 def build_parser() -> argparse.ArgumentParser:

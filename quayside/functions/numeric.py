@@ -1,14 +1,16 @@
 """Rounding and totals for money, tons and rates."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from quayside.functions.columns import ColumnOrName, as_column
+from quayside.functions.columns import ColumnOrName, as_column, record
 
 LEDGER_TYPE = DecimalType(38, 6)
 
-_MILLIONTHS = 1e6
+_LEDGER_LIMIT = 1e22
 
 
 def rounded(value: ColumnOrName, digits: int = 2) -> Column:
@@ -36,17 +38,45 @@ def tally(condition: ColumnOrName | None = None) -> Column:
     return total("weight" if condition is None else F.when(as_column(condition), F.col("weight")))
 
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum to six decimals, the same under any partitioning; 0 when empty.
+def ledger_amount(value: ColumnOrName) -> Column:
+    """A double as a decimal of six places, for sums and balances that must not drift.
 
-    A plain sum of doubles moves by cents with the order of addition. Whole units and millionths
-    are whole numbers, which doubles add without error up to 2**53, and summing the two is more than
-    twice as fast as summing decimals.
+    Spark's cast goes through the number's text. Ordinary amounts take a faster way, as whole millionths.
     """
     value = as_column(value)
-    whole = F.rint(value)
-    millionths = F.nanvl(F.rint((value - whole) * _MILLIONTHS), F.lit(0.0))
-    return (total(whole) * _MILLIONTHS + total(millionths)) / _MILLIONTHS
+    millionths = F.rint(value * 1e6).cast("long").cast(DecimalType(18, 0))
+    ordinary = (millionths * F.lit(Decimal("0.000001"))).cast(LEDGER_TYPE)
+    return F.when(F.abs(value) < 1e9, ordinary).otherwise(value.cast(LEDGER_TYPE))
+
+
+def subtotal(value: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
+    """Aggregate: a decimal sum, each value ``weight`` times, that can be added to others without error.
+
+    Values too large for any ledger, such as an infinite one, are carried beside it as a double.
+    """
+    value, weight = as_column(value), F.lit(1) if weight is None else as_column(weight)
+    fits = F.abs(value) < _LEDGER_LIMIT
+    amount = F.when(weight == 1, ledger_amount(value)).otherwise(ledger_amount(value) * weight)
+    return record(exact=total(F.when(fits, amount)), excess=total(F.when(~fits, value * weight)))
+
+
+def sum_of_subtotals(subtotals: ColumnOrName) -> Column:
+    """Aggregate: the :func:`subtotal` of several."""
+    subtotals = as_column(subtotals)
+    return record(exact=total(subtotals["exact"]), excess=total(subtotals["excess"]))
+
+
+def amount_of(finished: Column) -> Column:
+    """A :func:`subtotal` as a double."""
+    return finished["exact"].cast("double") + finished["excess"]
+
+
+def exact_sum(value: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
+    """Aggregate: the sum in decimals, as a double; 0 when empty.
+
+    A plain sum of doubles moves with the order of addition. This one is the same under any partitioning.
+    """
+    return amount_of(subtotal(value, weight))
 
 
 def exact_mean(value: ColumnOrName) -> Column:
@@ -54,11 +84,6 @@ def exact_mean(value: ColumnOrName) -> Column:
     return F.try_divide(exact_sum(value), F.count(value))
 
 
-def ledger_amount(value: ColumnOrName) -> Column:
-    """An amount as a decimal, for running balances that must not drift."""
-    return as_column(value).cast(LEDGER_TYPE)
-
-
 def nan_to_null(value: ColumnOrName) -> Column:
     """Null in place of NaN, which Spark would otherwise rank above every threshold."""
     return F.nanvl(value, F.lit(None).cast("double"))

@@ -4,17 +4,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import constant
-from quayside.scaling.ranking import largest
 from quayside.sources.workspace import staged
 
 # Shipments planned from this month on are held out from training.
 FIRST_TEST_MONTH = "2026-04"
 
+# Spark's estimators need a most number of passes. This one leaves the end to their tolerance.
+UNTIL_SETTLED = 2**31 - 1
+
+# So that about one level in this many shares its effect with another.
+_SLOTS_PER_LEVEL = 128
+
 
 def time_split(label: str, first_test_month: str, unlabelled: str) -> Column:
     """``train`` before the month, ``test`` from it on or without one, or the name for no label."""
@@ -27,14 +32,13 @@ def time_split(label: str, first_test_month: str, unlabelled: str) -> Column:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """A linear model with an effect for each common value, or level, of its input columns.
+    """A linear model with an effect for every value, or level, of inputs that are catalogues.
 
-    ``most_levels`` bounds the model and not the data: a rarer or unseen level has no effect of its
-    own. ``prior`` is the strength, in shipments, with which every effect is pulled towards zero.
+    Levels are hashed into a space that is sized to them, so no vocabulary is collected and none is left
+    out. ``prior`` is the strength, in shipments, with which every effect is pulled towards zero.
     """
 
     inputs: Sequence[str]
-    most_levels: int
     prior: float
 
     def with_score(self, rows: DataFrame, cells: DataFrame, estimator: Estimator) -> DataFrame:
@@ -43,32 +47,20 @@ class CategoryModel:
         A cell stands for ``count`` training shipments that look alike, and has their ``label``.
         Without cells every score is 0.
         """
-        intercept, effects = self._fit(cells, estimator)
-        # At most ``most_levels`` rows. Looking effects up keeps the scoring in generated code.
-        listed = F.explode(constant(effects, "map<string, double>")).alias("level", "effect")
-        table = staged(rows.sparkSession.range(1, numPartitions=1).select(listed))
-        scored = rows.withColumn("score", F.lit(intercept))
-        for level in self._levels():
-            scored = (
-                scored.withColumn("level", level)
-                .join(F.broadcast(table), "level", "left")
-                .select(*rows.columns, (F.col("score") + F.zeroifnull("effect")).alias("score"))
-            )
-        return scored
-
-    def _fit(self, cells: DataFrame, estimator: Estimator) -> tuple[float, dict[str, float]]:
         # Sorted, so that the same cells are added up in the same order.
         cells = staged(cells.sortWithinPartitions(cells.columns))
-        size = cells.agg(F.sum("count")).first()[0]
+        size, *levels = cells.agg(F.sum("count"), *map(F.approx_count_distinct, self.inputs)).first()
         if not size:
-            return 0.0, {}
-        cells = cells.withColumn("levels", F.array(*self._levels()))
-        usage = cells.select(F.explode("levels").alias("level"), "count").groupBy("level").sum("count")
-        vocabulary = [row.level for row in largest(usage, self.most_levels).collect()]
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
-        estimator.setParams(weightCol="count", standardization=False, regParam=self.prior / size)
-        model = estimator.fit(encoder.transform(cells))
-        return model.intercept, dict(zip(vocabulary, model.coefficients.toArray().tolist(), strict=True))
+            return rows.withColumn("score", F.lit(0.0))
+        slots = _SLOTS_PER_LEVEL * (sum(levels) + len(levels))
+        hasher = HashingTF(numFeatures=slots, inputCol="levels", outputCol="features")
+        estimator.setParams(weightCol="count", standardization=False, regParam=self.prior / size, maxIter=UNTIL_SETTLED)
+        model = estimator.fit(hasher.transform(cells.withColumn("levels", F.array(*self._levels()))))
+        # SQL's hash is the hasher's, and looking effects up keeps the scoring in generated code.
+        effects = constant(model.coefficients.toArray().tolist(), "array<double>")
+        table = rows.sparkSession.range(1, numPartitions=1).select(effects).scalar()
+        own_effects = (table[F.pmod(F.hash(level), F.lit(slots))] for level in self._levels())
+        return rows.withColumn("score", sum(own_effects, F.lit(model.intercept)))
 
     def _levels(self) -> list[Column]:
         """One ``column=value`` text per input. Null is a level of its own."""

@@ -1,5 +1,8 @@
 """Estimate freight rates for shipments that have no bill."""
 
+import math
+import sys
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +13,11 @@ from quayside.models.features import FIRST_TEST_MONTH, CategoryModel, time_split
 from quayside.operators.grain import distinct_shipments
 from quayside.sources.workspace import staged
 
-# Few enough levels for the normal equations, which take one pass over the data.
 _MODEL = CategoryModel(
     inputs=("load_port", "discharge_port", "discharge_port_country", "mode_of_transport", "size", "season"),
-    most_levels=2000,
     prior=0.2,
 )
 
-# Rates beyond this are data errors, and an infinite one would break the fit.
-_HIGHEST_RATE = 1e9
-
 
 def predict_freight_rates(
     trading: DataFrame, freight_cost: DataFrame, first_test_month: str = FIRST_TEST_MONTH
@@ -39,12 +37,12 @@ def predict_freight_rates(
         .withColumn("season", month_number("shipment_month") % 12)
         .select(*result, *_MODEL.inputs)
     )
-    log_rate = F.log1p(clamp("actual_rate", 0.0, _HIGHEST_RATE))
+    log_rate = F.signum("actual_rate") * F.log1p(F.abs("actual_rate"))
     cells = (
-        examples.where(F.col("split") == "train")
+        examples.where((F.col("split") == "train") & (F.abs(log_rate) < math.inf))
         .groupBy(*_MODEL.inputs)
         .agg(exact_mean(log_rate).alias("label"), F.count("*").alias("count"))
     )
-    scored = _MODEL.with_score(examples, cells, LinearRegression(solver="normal"))
-    rate = clamp(F.expm1("score"), 0.0, _HIGHEST_RATE)
-    return scored.select(*result, rounded(rate, 4).alias("predicted_rate"))
+    scored = _MODEL.with_score(examples, cells, LinearRegression(solver="l-bfgs"))
+    rate = clamp(rounded(F.expm1("score"), 4), 0.0, sys.float_info.max)
+    return scored.select(*result, rate.alias("predicted_rate"))

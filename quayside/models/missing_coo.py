@@ -1,38 +1,29 @@
 """Predict at booking which shipments will lack their certificate of origin."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.numeric import exact_sum
 from quayside.models.features import FIRST_TEST_MONTH, CategoryModel, time_split
 from quayside.operators.grain import tracked_shipments
+from quayside.scaling.joins import lookup_join
+from quayside.scaling.sizing import measured
 from quayside.sources.workspace import staged
 
-# All inputs are known when the contract is booked. The prior keeps small buyers near the average.
+# All inputs are known when the contract is booked. The prior keeps rare levels and buyers near the average.
 _MODEL = CategoryModel(
-    inputs=(
-        "counterparty_id",
-        "broker",
-        "country_of_origin",
-        "load_port",
-        "discharge_port_country",
-        "payment_terms_id",
-    ),
-    most_levels=5000,
-    prior=4.0,
+    inputs=("broker", "country_of_origin", "load_port", "discharge_port_country", "payment_terms_id"), prior=4.0
 )
 
-# Further passes mostly shift weight between inputs that say the same, and hardly move a probability.
-_PASSES = 20
-
 
 def predict_missing_coo(
     trading: DataFrame, logistics: DataFrame, first_test_month: str = FIRST_TEST_MONTH
 ) -> DataFrame:
     """Every shipment's known outcome, if any, beside its estimated probability of a missing COO.
 
-    The model is a logistic regression on buyer, broker, route and payment term. It sees ``train``
-    rows only.
+    The model is a logistic regression on broker, route and payment term, plus an effect for each buyer.
+    Buyers grow with the trade, so their effects stay in a table. It sees ``train`` rows only.
     """
     outcome = F.when(F.col("coo_missing"), True).when(F.col("coo_on_file"), False)
     result = ["shipment_id", "split", "coo_missing"]
@@ -40,9 +31,25 @@ def predict_missing_coo(
         tracked_shipments(trading, logistics)
         .withColumn("coo_missing", outcome)
         .withColumn("split", time_split("coo_missing", first_test_month, "unlabelled"))
-        .select(*result, *_MODEL.inputs)
+        .select(*result, "counterparty_id", *_MODEL.inputs)
     )
     label = F.col("coo_missing").cast("double").alias("label")
     cells = examples.where(F.col("split") == "train").groupBy(*_MODEL.inputs, label).count()
-    scored = _MODEL.with_score(examples, cells, LogisticRegression(family="binomial", maxIter=_PASSES))
-    return scored.select(*result, (1 / (1 + F.exp(-F.col("score")))).alias("probability"))
+    scored = _MODEL.with_score(examples, cells, LogisticRegression(family="binomial"))
+    with_buyer = lookup_join(scored, measured(_buyer_effects(scored)), ["counterparty_id"], keys_from=examples)
+    return with_buyer.select(*result, _chance(F.col("score") + F.zeroifnull("buyer_effect")).alias("probability"))
+
+
+def _chance(score: Column) -> Column:
+    return 1 / (1 + F.exp(-score))
+
+
+def _buyer_effects(scored: DataFrame) -> DataFrame:
+    """One penalised Newton step per buyer, on what the other inputs leave unexplained."""
+    expected = _chance(F.col("score"))
+    surprise, information = F.col("coo_missing").cast("double") - expected, expected * (1 - expected)
+    return (
+        scored.where(F.col("split") == "train")
+        .groupBy("counterparty_id")
+        .agg((exact_sum(surprise) / (exact_sum(information) + _MODEL.prior)).alias("buyer_effect"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.trade import requires_lc
+from quayside.models.features import UNTIL_SETTLED
 from quayside.operators.grain import tracked_shipments
 from quayside.scaling.concurrency import run_together
 from quayside.sources.workspace import staged
@@ -57,7 +58,7 @@ def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansMod
         return sum(size > 0 for size in model.summary.clusterSizes)
 
     def best(seeding_passes: int) -> KMeansModel:
-        settings = {"k": segments, "initSteps": seeding_passes, "maxIter": 50, "tol": _SETTLED_SHIFT}
+        settings = {"k": segments, "initSteps": seeding_passes, "maxIter": UNTIL_SETTLED, "tol": _SETTLED_SHIFT}
         fits = {str(seed): partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts)}
         models = run_together(points.sparkSession, fits).values()
         return min(models, key=lambda model: (-used(model), model.summary.trainingCost))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.columns import record
 from quayside.functions.dates import period_number, utc_week
 from quayside.functions.numeric import LEDGER_TYPE, ledger_amount, total
-from quayside.scaling.joins import lookup_join
+from quayside.scaling.joins import lookup_join, pairing_join
 from quayside.scaling.sizing import measured
 from quayside.scaling.timeline import Timeline, along_timelines, latest_updates, position
 
@@ -95,7 +95,7 @@ def opening_totals(trading: DataFrame) -> DataFrame:
             F.count("*").alias("shipments"),
             total(ledger_amount("invoice_amount_usd")).alias("invoice_amount_usd"),
             F.lit(0).cast("long").alias("shipments_change"),
-            ledger_amount(F.lit(0)).alias("amount_change_usd"),
+            F.lit(0).cast(LEDGER_TYPE).alias("amount_change_usd"),
         )
     )
 
@@ -145,9 +145,9 @@ def restate_totals(totals: DataFrame, restatements: DataFrame) -> DataFrame:
     shipments_change, amount_change = total("shipments_change"), total("amount_change_usd")
     return rows.groupBy("shipment_month").agg(
         (total("shipments") + shipments_change).alias("shipments"),
-        ledger_amount(total("invoice_amount_usd") + amount_change).alias("invoice_amount_usd"),
+        (total("invoice_amount_usd") + amount_change).cast(LEDGER_TYPE).alias("invoice_amount_usd"),
         shipments_change.alias("shipments_change"),
-        ledger_amount(amount_change).alias("amount_change_usd"),
+        amount_change.cast(LEDGER_TYPE).alias("amount_change_usd"),
     )
 
 
@@ -156,32 +156,30 @@ def amended_after_release(
 ) -> DataFrame:
     """Pair each customs release with the shipment's trading updates in the hours after it.
 
-    Works on batches and streams of distinct updates. The join key includes the period of the release,
-    so a busy shipment is spread over many tasks and only updates close in time are compared.
+    The updates must be distinct. They meet by shipment and period of the release, so only those close in
+    time are compared, and a busy meeting is salted.
     """
     period = period_number("changed_at", within_hours)
+
+    def meeting(release_period: Column) -> Column:
+        return F.concat(release_period.cast("string"), F.lit(":"), "shipment_id")
+
     amended = trading_updates.select(
         F.col("update_id").alias("trading_update_id"),
         "shipment_id",
         F.col("changed_at").alias("amended_at"),
         "is_deleted",
         "invoice_amount_usd",
-        F.explode(F.array(period, period - 1)).alias("release_period"),
+        F.explode(F.array(meeting(period), meeting(period - 1))).alias("meeting"),
     )
     released = releases.select(
         F.col("update_id").alias("logistics_update_id"),
-        F.col("shipment_id").alias("released_id"),
         F.col("changed_at").alias("released_at"),
-        period.alias("period"),
+        meeting(period).alias("meeting"),
     )
     deadline = F.col("released_at") + F.expr(f"INTERVAL {int(within_hours)} HOURS")
-    follows = [
-        F.col("shipment_id") == F.col("released_id"),
-        F.col("release_period") == F.col("period"),
-        F.col("amended_at") >= F.col("released_at"),
-        F.col("amended_at") <= deadline,
-    ]
-    return amended.join(released, follows).select(
+    pairs = pairing_join(amended, released, "meeting", "inner")
+    return pairs.where(F.col("amended_at").between(F.col("released_at"), deadline)).select(
         "trading_update_id",
         "logistics_update_id",
         "shipment_id",

@@ -13,13 +13,14 @@ from quayside.functions.text import non_empty, null_to_empty
 from quayside.operators.grain import distinct_shipments
 from quayside.operators.summaries import Breakdown, assemble, summarise
 from quayside.operators.tariffs import with_hs_code, with_standard_rate
+from quayside.scaling.joins import lookup_join
 from quayside.scaling.ranking import first_per_key, so_far
 from quayside.scaling.sizing import broadcast_if_small
 
 
 def _uncoded_trade(trading: DataFrame, product_hs: DataFrame) -> DataFrame:
     uncoded = product_hs.where(~F.col("has_hs_code"))
-    return trading.join(broadcast_if_small(uncoded), "product", "left_semi")
+    return lookup_join(trading, uncoded, ["product"], "left_semi")
 
 
 def _tons_by_product() -> Breakdown:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numeric import exact_sum, percent, rounded, tally
+from quayside.functions.numeric import amount_of, percent, rounded, subtotal, sum_of_subtotals, tally
 from quayside.functions.trade import duty_at
 from quayside.operators.summaries import Breakdown, Figures, one_row, summarise
 from quayside.scaling.joins import pairing_join, weighted_join, with_weight
@@ -20,12 +20,16 @@ def landed_cost(freight_cost: DataFrame, trading: DataFrame, *, weighted: bool =
     """
     join = weighted_join if weighted else pairing_join
     cargo = trading.select("shipment_id", "product", "quantity_mt", "invoice_amount_usd")
+    return with_costs(join(freight_cost, cargo, "shipment_id", "inner", keys_from=(freight_cost, trading)))
+
+
+def with_costs(pairs: DataFrame) -> DataFrame:
+    """Price rows that hold both a bill and its cargo, as :func:`landed_cost` does."""
     tons, invoice = F.col("quantity_mt"), F.col("invoice_amount_usd")
     freight = rounded(F.col("freight_cost_usd_per_mt") * tons)
     port = rounded(F.col("port_cost_usd_per_mt") * tons)
     duty = rounded(duty_at("standard_duty_rate_pct"))
     paperwork = F.col("documentation_cost_usd")
-    pairs = join(freight_cost, cargo, "shipment_id", "inner", keys_from=(freight_cost, trading))
     return pairs.withColumns(
         {
             "freight_total_usd": freight,
@@ -47,13 +51,17 @@ def _totals(landed: DataFrame) -> DataFrame:
         "landed": F.col("landed_cost_usd"),
     }
     return with_weight(landed).groupBy("product", "discharge_country").agg(
-        *[exact_sum(value * F.col("weight")).alias(f"{name}_sum") for name, value in measures.items()],
+        *[subtotal(value, "weight").alias(f"{name}_sum") for name, value in measures.items()],
         *[tally(value.isNotNull()).alias(f"{name}_count") for name, value in measures.items()],
     )
 
 
+def _sum(measure: str) -> Column:
+    return amount_of(sum_of_subtotals(f"{measure}_sum"))
+
+
 def _mean(measure: str) -> Column:
-    return rounded(F.try_divide(exact_sum(f"{measure}_sum"), F.sum(f"{measure}_count")))
+    return rounded(F.try_divide(_sum(measure), F.sum(f"{measure}_count")))
 
 
 def _kpis() -> Figures:
@@ -62,7 +70,7 @@ def _kpis() -> Figures:
         "avg_export_duty_per_mt": _mean("duty_per_mt"),
         "avg_port_cost_per_mt": _mean("port_per_mt"),
         "avg_freight_duty_pct_of_invoice": _mean("burden"),
-        "total_estimated_landed_cost_usd": rounded(exact_sum("landed_sum")),
+        "total_estimated_landed_cost_usd": rounded(_sum("landed")),
     }
 
 

@@ -47,7 +47,7 @@ def fta_potential(
 
 
 def _saving() -> Column:
-    return rounded(exact_sum(F.col("potential_saving_usd") * F.col("weight")))
+    return rounded(exact_sum("potential_saving_usd", "weight"))
 
 
 def _kpis() -> Figures:

@@ -16,9 +16,6 @@ _SWEEPS_PER_CHECK = 5
 # Every sweep runs a task per partition of the links, so their number follows the links' size.
 _STORED_BYTES_PER_TASK = 2 * 1024 * 1024
 
-# Risks are not refined beyond this absolute error, however small they are.
-_NEGLIGIBLE_RISK = 1e-13
-
 
 def propagate_document_risk(
     trading: DataFrame, logistics: DataFrame, own_weight: float = 0.5, tolerance: float = 1e-4
@@ -27,21 +24,23 @@ def propagate_document_risk(
 
     A buyer's ``network_risk`` is ``own_weight`` of its ``own_rate`` and for the rest the mean risk of
     its shipments' brokers. A broker's risk is the mean ``network_risk`` of its shipments' buyers. The
-    equations are iterated until the relative error is provably below ``tolerance``.
+    equations are iterated until risk reaches no further broker and the relative error is provably below
+    ``tolerance``, however small a risk is.
     """
     if not 0 < own_weight <= 1:
         raise ValueError("own_weight must lie above 0 and at most at 1")
     with cached(_links(trading, logistics)) as links:
-        brokers = staged(links.groupBy("broker").agg(_weighted_mean("own_rate").alias("risk")))
+        brokers = staged(links.groupBy("broker").agg(_weighted_mean("own_rate").alias("risk"), F.lit(1.0).alias("change")))
         network = _Network(links, own_weight, few_brokers=is_small(brokers))
         # A sweep leaves at most this share of any broker's error.
         shrink = 1 - own_weight
-        error, smallest_risk = 1.0, 0.0
-        while error > max(tolerance * smallest_risk, _NEGLIGIBLE_RISK):
+        error, smallest_risk, reached, spreading = 1.0, 0.0, _progress(brokers)[2], True
+        while spreading or error > tolerance * smallest_risk:
             for _ in range(_SWEEPS_PER_CHECK):
                 brokers = network.sweep(brokers)
             brokers = staged(brokers)
-            last_change, smallest_risk = _progress(brokers)
+            last_change, smallest_risk, now_reached = _progress(brokers)
+            reached, spreading = now_reached, now_reached > reached
             error = min(error * shrink**_SWEEPS_PER_CHECK, last_change * shrink / own_weight)
         return staged(network.buyer_risks(brokers))
 
@@ -65,10 +64,10 @@ def _weighted_mean(value: str) -> Column:
     return F.sum(F.col("weight") * F.col(value)) / F.sum("weight")
 
 
-def _progress(brokers: DataFrame) -> tuple[float, float]:
-    """The largest change in the last sweep, and the smallest risk that is not zero."""
-    risk = F.abs("risk")
-    return tuple(brokers.agg(F.max("change"), F.min(F.when(risk > 0, risk))).fillna(0.0).first())
+def _progress(brokers: DataFrame) -> tuple[float, float, int]:
+    """The largest change in the last sweep, the smallest risk that is not zero, and how many are not."""
+    risk = F.when(F.col("risk") > 0, F.col("risk"))
+    return tuple(brokers.agg(F.max("change"), F.min(risk), F.count(risk)).fillna(0.0).first())
 
 
 @dataclass(frozen=True)

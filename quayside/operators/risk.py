@@ -14,7 +14,7 @@ from quayside.functions.numeric import percent, tally, total
 from quayside.functions.text import non_empty
 from quayside.operators.summaries import Breakdown, assemble, summarise
 from quayside.scaling.joins import lookup_join, pairing_join, weighted_join, with_weight
-from quayside.scaling.sizing import broadcast_if_small
+from quayside.scaling.sizing import measured
 
 TOP_K = 8
 
@@ -23,7 +23,7 @@ def _standing_factors(limit_pct: float) -> dict[str, Column]:
     """The factors that do not depend on documents."""
     return {
         "hs_code": holds(~F.col("has_hs_code")),
-        "lc": trade.lacks_required_lc(),
+        "lc": F.col("lacks_lc"),
         "limit": trade.near_limit(limit_pct),
     }
 
@@ -33,12 +33,15 @@ def _factors(limit_pct: float) -> dict[str, Column]:
     return documents | _standing_factors(limit_pct)
 
 
-def _with_hs_status(shipments: DataFrame, product_master: DataFrame) -> DataFrame:
-    """Add ``has_hs_code`` by product name; of several materials the lowest code speaks for it."""
+def _with_own_inputs(trading: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Add ``lacks_lc`` and ``has_hs_code``, before any shuffle has to carry the texts behind them.
+
+    The code goes by product name; of several materials the lowest code speaks for it.
+    """
     status = product_master.groupBy("product").agg(
         F.min_by(non_empty("commodity_code_hs"), "material_code").alias("has_hs_code")
     )
-    return shipments.join(broadcast_if_small(status), "product", "left")
+    return lookup_join(trading, status, ["product"]).withColumn("lacks_lc", trade.lacks_required_lc())
 
 
 def band_of(
@@ -74,15 +77,36 @@ def risk_score(
     Where only totals are wanted, set ``weighted``: just the flags that score are kept, and equal rows
     come as one with a ``weight``.
     """
-    join = weighted_join if weighted else pairing_join
-    documents = policy.SCORED_DOCUMENTS if weighted else policy.DOCUMENTS
-    utilisation = risk_position.select("contract_ref", "limit_utilisation_pct")
-    flags = logistics.select("shipment_id", *[f"{document}_flag" for document in documents])
-    positioned = join(trading, utilisation, "contract_ref", keys_from=(trading, risk_position))
-    documented = join(positioned, flags, "shipment_id", keys_from=(trading, logistics))
-    return _with_hs_status(documented, product_master).withColumn(
-        "risk_score", how_many(_factors(limit_pct).values())
+    if weighted:
+        flags = logistics.select("shipment_id", *[f"{document}_flag" for document in policy.SCORED_DOCUMENTS])
+        standing = weighted_standing(trading, product_master, risk_position, limit_pct)
+        documented = weighted_join(standing, flags, "shipment_id", keys_from=(trading, logistics))
+    else:
+        flags = logistics.select("shipment_id", *policy.DOCUMENT_FLAGS)
+        utilisation = risk_position.select("contract_ref", "limit_utilisation_pct")
+        own = _with_own_inputs(trading, product_master)
+        positioned = pairing_join(own, utilisation, "contract_ref", keys_from=(trading, risk_position))
+        documented = pairing_join(positioned, flags, "shipment_id", keys_from=(trading, logistics))
+    return documented.withColumn("risk_score", how_many(_factors(limit_pct).values()))
+
+
+def weighted_standing(
+    trading: DataFrame,
+    product_master: DataFrame,
+    risk_position: DataFrame,
+    limit_pct: float = policy.NEAR_LIMIT_PCT,
+) -> DataFrame:
+    """Trading rows with their ``standing_points``, and as ``weight`` the copies of their position.
+
+    Only a position that is near its limit or repeated changes either, so the others are not joined.
+    """
+    positions = risk_position.groupBy("contract_ref").agg(
+        F.max("limit_utilisation_pct").alias("limit_utilisation_pct"), F.count("*").alias("weight")
     )
+    notable = measured(positions.where(trade.near_limit(limit_pct) | (F.col("weight") > 1)))
+    positioned = lookup_join(_with_own_inputs(trading, product_master), notable, ["contract_ref"], keys_from=trading)
+    points = how_many(_standing_factors(limit_pct).values())
+    return positioned.withColumns({"weight": F.coalesce("weight", F.lit(1)), "standing_points": points})
 
 
 def risk_band(
@@ -216,6 +240,6 @@ def with_standing_points(
     limit_pct: float = policy.NEAR_LIMIT_PCT,
 ) -> DataFrame:
     """Add ``standing_points``, the part of the score that no document changes. Rows stay as many."""
-    inputs = _with_hs_status(with_high_utilisation(trading, risk_position, limit_pct), product_master)
+    inputs = with_high_utilisation(_with_own_inputs(trading, product_master), risk_position, limit_pct)
     points = how_many(_standing_factors(limit_pct).values())
     return inputs.select(*trading.columns, points.alias("standing_points"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import is_month, month_label, month_number
-from quayside.functions.numeric import exact_sum, ledger_amount, rounded, total
+from quayside.functions.numeric import amount_of, exact_sum, ledger_amount, rounded, subtotal, sum_of_subtotals, total
+from quayside.scaling.joins import is_among
 from quayside.scaling.ranking import so_far
+from quayside.scaling.sizing import hot_keys
 
 # The cube's dimensions, each with the bit it sets in ``rolled_up`` when left out.
 CUBE_BITS = {"shipment_month": 8, "product": 4, "discharge_port_country": 2, "incoterms": 1}
@@ -34,24 +36,38 @@ def trade_cube(trading: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each dimension left out. ``cube`` with a distinct count would shuffle
     every contract sixteen times. Here each contract is credited to just one cell of each group, which
     makes the counts additive, so only the cells are multiplied and they do not grow with the trade.
+    Crediting sorts a contract's cells in one task, so hot contracts are grouped the plain way instead.
     """
     amounts = ("quantity_mt", "invoice_amount_usd")
-    sums = [exact_sum(name).alias(name) for name in amounts]
-    shipments = F.sum("shipments").alias("shipments")
-    contract_cells = trading.groupBy("contract_ref", *CUBE_BITS).agg(F.count("*").alias("shipments"), *sums)
+    sums = [F.sum("shipments").alias("shipments"), *[sum_of_subtotals(name).alias(name) for name in amounts]]
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_BITS.items()}
+
+    def contract_cells(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy("contract_ref", *CUBE_BITS)
+        return cells.agg(F.count("*").alias("shipments"), *[subtotal(name).alias(name) for name in amounts])
+
+    hot = hot_keys(trading, "contract_ref")
     credits = F.array(*[F.count_if(f"first_{rolled_up}") for rolled_up in range(_ALL_ROLLED_UP + 1)])
-    kept = [
-        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
-        for name, bit in CUBE_BITS.items()
-    ]
-    return (
-        _mark_first_cells(contract_cells)
+    groups = (
+        _mark_first_cells(contract_cells(trading.where(~is_among("contract_ref", hot))))
         .groupBy(*CUBE_BITS)
-        .agg(credits.alias("credits"), shipments, *sums)
-        .select("*", F.posexplode("credits").alias("rolled_up", "contracts"))
-        .groupBy("rolled_up", *kept)
-        .agg(shipments, F.sum("contracts").alias("contracts"), *sums)
-        .withColumns({name: rounded(name) for name in amounts})
+        .agg(credits.alias("credits"), *sums)
+        .select(*CUBE_BITS, "shipments", *amounts, F.posexplode("credits").alias("rolled_up", "contracts"))
+        .withColumns(kept)
+    )
+    if hot:
+        of_hot_contracts = (
+            contract_cells(trading.where(is_among("contract_ref", hot)))
+            .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(_ALL_ROLLED_UP))))
+            .withColumns(kept)
+            .groupBy("contract_ref", "rolled_up", *CUBE_BITS)
+            .agg(F.lit(1).alias("contracts"), *sums)
+        )
+        groups = groups.unionByName(of_hot_contracts.drop("contract_ref"))
+    return (
+        groups.groupBy("rolled_up", *CUBE_BITS)
+        .agg(sums[0], F.sum("contracts").alias("contracts"), *sums[1:])
+        .withColumns({name: rounded(amount_of(F.col(name))) for name in amounts})
     )
 
 

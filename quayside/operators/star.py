@@ -13,8 +13,8 @@ from quayside import policy
 from quayside.functions.dates import parse_date
 from quayside.functions.numeric import exact_sum, rounded
 from quayside.functions.trade import duty_at
-from quayside.operators.grain import distinct_shipments, freight_bills
-from quayside.scaling.joins import lookup_join
+from quayside.operators.grain import distinct_shipments
+from quayside.scaling.joins import distinct_by_key, lookup_join, pairing_join
 from quayside.sources.tables import Tables
 
 NATURAL_KEYS = {
@@ -95,12 +95,12 @@ def shipment_fact(trading: DataFrame, freight_cost: DataFrame) -> DataFrame:
     )
     freight = billed(F.col("freight_cost_usd_per_mt") * F.col("quantity_mt"))
     duty = billed(duty_at("standard_duty_rate_pct"))
-    costs = (
-        freight_bills(freight_cost, trading)
-        .groupBy("shipment_id")
+    bills = distinct_by_key(freight_cost, "shipment_id", keys_from=freight_cost).drop("contract_ref")
+    return (
+        pairing_join(distinct_shipments(shipments), bills, "shipment_id", keys_from=(None, freight_cost))
+        .groupBy(shipments.columns)
         .agg(freight.alias("freight_cost_usd"), duty.alias("duty_cost_usd"))
     )
-    return distinct_shipments(shipments).join(costs, "shipment_id", "left")
 
 
 def document_fact(logistics: DataFrame) -> DataFrame:

@@ -9,33 +9,31 @@ from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.functions import trade
-from quayside.functions.numeric import exact_sum, percent, rounded, total
+from quayside.functions.numeric import exact_sum, percent, rounded, tally, total
 from quayside.functions.text import empty_to_null, non_empty, null_to_empty
 from quayside.operators.grain import distinct_shipments, tracked_shipments
-from quayside.scaling.joins import pairing_join
+from quayside.scaling.joins import lookup_join, pairing_join, weighted_join, with_weight
 from quayside.scaling.ranking import first_per_key
 from quayside.scaling.sizing import broadcast_if_small
+from quayside.sources.workspace import staged
 
 MFN_KEY = ["destination_country", "hs_code"]
 FTA_KEY = ["country_of_origin", *MFN_KEY]
 
 UNKNOWN_CODE = "Unknown (No HS Code)"
 
-# The coverage grid is built in this many blocks of codes.
-_GRID_BLOCKS = 16
-
 
 def with_hs_code(shipments: DataFrame, product_master: DataFrame) -> DataFrame:
     """Add the material's ``hs_code``; null if the material is unlisted or its code is empty."""
     codes = product_master.select(
         "material_code", empty_to_null("commodity_code_hs").alias("hs_code")
     )
-    return shipments.join(broadcast_if_small(codes), "material_code", "left")
+    return lookup_join(shipments, codes, ["material_code"])
 
 
 def with_standard_rate(shipments: DataFrame, mfn_rates: DataFrame) -> DataFrame:
     """Add the standard rate for ``destination_country`` and ``hs_code``, null if there is none."""
-    return shipments.join(broadcast_if_small(mfn_rates), MFN_KEY, "left")
+    return lookup_join(shipments, mfn_rates, MFN_KEY)
 
 
 def with_scheduled_rates(
@@ -44,7 +42,7 @@ def with_scheduled_rates(
     """Add destination, code, both rates and the agreement to every trading row."""
     destined = trading.withColumn("destination_country", F.col("discharge_port_country"))
     rated = with_standard_rate(with_hs_code(destined, product_master), mfn_rates)
-    return rated.join(broadcast_if_small(fta_rates), FTA_KEY, "left")
+    return lookup_join(rated, fta_rates, FTA_KEY, keys_from=trading)
 
 
 def tariff_lookup(
@@ -53,10 +51,16 @@ def tariff_lookup(
     logistics: DataFrame,
     mfn_rates: DataFrame,
     fta_rates: DataFrame,
+    *,
+    weighted: bool = False,
 ) -> DataFrame:
-    """Trading rows with their rates, certificate and ``is_fta_available``. Repeats multiply."""
+    """Trading rows with their rates, certificate and ``is_fta_available``. Repeats multiply.
+
+    Where only totals are wanted, set ``weighted`` to get equal rows as one with a ``weight``.
+    """
+    join = weighted_join if weighted else pairing_join
     certificates = logistics.select("shipment_id", "certificate_of_origin_flag")
-    documented = pairing_join(trading, certificates, "shipment_id", keys_from=(trading, logistics))
+    documented = join(trading, certificates, "shipment_id", keys_from=(trading, logistics))
     code_known = F.col("hs_code").isNotNull()
     rate_found = F.col("preferential_duty_rate_pct").isNotNull()
     availability = F.when(~code_known, UNKNOWN_CODE).when(rate_found, "Yes").otherwise("No")
@@ -104,20 +108,15 @@ def fta_optimization_detail(tariffed: DataFrame) -> DataFrame:
     )
 
 
-def fta_optimization_figures() -> list[Column]:
-    """The aggregates that total :func:`fta_optimization_detail`."""
+def fta_optimization_kpis(tariffed: DataFrame) -> DataFrame:
+    """One row of totals over :func:`tariff_lookup`, weighted or not."""
     saving, availability = F.col("saving_opportunity_usd"), F.col("is_fta_available")
-    return [
-        rounded(exact_sum(saving)).alias("total_saving_opportunity_usd"),
-        F.count_if(saving > 0).alias("shipments_with_missed_saving"),
-        F.count_if(availability == "Yes").alias("shipments_fta_available"),
-        F.count_if(availability == UNKNOWN_CODE).alias("shipments_unknown_hs"),
-    ]
-
-
-def fta_optimization_kpis(detail: DataFrame) -> DataFrame:
-    """One row of totals over :func:`fta_optimization_detail`."""
-    return detail.agg(*fta_optimization_figures())
+    return with_weight(missed_saving(tariffed)).agg(
+        rounded(exact_sum(saving, "weight")).alias("total_saving_opportunity_usd"),
+        tally(saving > 0).alias("shipments_with_missed_saving"),
+        tally(availability == "Yes").alias("shipments_fta_available"),
+        tally(availability == UNKNOWN_CODE).alias("shipments_unknown_hs"),
+    )
 
 
 def fta_scheme_utilisation(rated: DataFrame, logistics: DataFrame) -> DataFrame:
@@ -222,11 +221,14 @@ def tariff_coverage(
     fta_rates: DataFrame,
     origin: str = policy.HOME_ORIGIN,
 ) -> DataFrame:
-    """For every destination and code: the agreement, which rates exist, and the shipments at stake."""
+    """For every destination and code: the agreement, which rates exist, and the shipments at stake.
+
+    Destinations and codes are catalogues, so their grid does not grow with the shipments.
+    """
     destined = trading.select(
         "shipment_id", "material_code", F.col("discharge_port_country").alias("destination_country")
     ).where(non_empty("destination_country"))
-    traffic = (
+    traffic = staged(
         with_hs_code(distinct_shipments(destined), product_master)
         .groupBy(MFN_KEY)
         .agg(F.count("*").alias("shipments"))
@@ -235,8 +237,8 @@ def tariff_coverage(
     schemes = preferences.groupBy("destination_country").agg(
         F.min(empty_to_null("fta_scheme")).alias("fta_scheme")
     )
-    codes = product_master.select(F.col("commodity_code_hs").alias("hs_code"))
-    grid = _grid(destined.select("destination_country"), codes.where(non_empty("hs_code")))
+    codes = product_master.select(F.col("commodity_code_hs").alias("hs_code")).where(non_empty("hs_code"))
+    grid = traffic.select("destination_country").distinct().crossJoin(broadcast_if_small(codes.distinct()))
     return (
         with_standard_rate(grid, mfn_rates)
         .join(broadcast_if_small(preferences.drop("fta_scheme")), MFN_KEY, "left")
@@ -250,19 +252,3 @@ def tariff_coverage(
             F.coalesce("shipments", F.lit(0)).alias("shipments"),
         )
     )
-
-
-def _grid(destinations: DataFrame, codes: DataFrame) -> DataFrame:
-    """Every destination with every code.
-
-    Both are catalogues, so the grid does not grow with the shipments. It is joined block by block,
-    which makes no assumption about the size of either.
-    """
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(_GRID_BLOCKS - 1)))
-    own_block = F.pmod(F.hash("hs_code"), F.lit(_GRID_BLOCKS))
-    return (
-        destinations.distinct()
-        .withColumn("block", every_block)
-        .join(codes.distinct().withColumn("block", own_block), "block")
-        .drop("block")
-    )

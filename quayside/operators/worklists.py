@@ -16,8 +16,8 @@ from quayside.operators.risk import with_high_utilisation
 from quayside.operators.shipments import exceeds_tolerance
 from quayside.operators.silver import shipment_checks
 from quayside.operators.tariffs import with_hs_code
+from quayside.scaling.joins import lookup_join
 from quayside.scaling.ranking import top_per_key
-from quayside.scaling.sizing import broadcast_if_small
 
 
 def exception_worklist(
@@ -93,7 +93,7 @@ def hs_reclassification_worklist(
     )
 
     def classified(rows: DataFrame) -> DataFrame:
-        listed = rows.join(broadcast_if_small(master), "material_code", "left")
+        listed = lookup_join(rows, master, ["material_code"])
         return listed.withColumn("issue", issue).where(F.col("issue").isNotNull())
 
     # The first lookup keeps sound materials out of the shuffle, the second brings the names back.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from quayside.operators import (
     worklists,
 )
 from quayside.operators.scorecards import Headline
+from quayside.operators.summaries import assemble
 from quayside.plans import joined
 from quayside.scaling.sizing import measured
 from quayside.sources.tables import Tables, open_tables, read_table
@@ -40,6 +42,27 @@ HEADLINES = (
     Headline("trade_risk_score", "red_pct", target=2, watch_limit=5),
 )
 
+PAGE_TILES = (
+    *HEADLINES,
+    *[
+        Headline("customs_document_compliance", f"{document}_completion_pct", target=95, watch_limit=75)
+        for document in ("certificate_of_origin", "bill_of_lading", "customs_release", "customs_official_receipt")
+    ],
+    Headline("customs_document_compliance", "missing_document_count", target=50, watch_limit=200),
+    Headline("customs_document_compliance", "sap_complete_lct_open_count", target=0, watch_limit=20),
+    Headline("shipment_bl_monitoring", "qty_variance_exception_count", target=10, watch_limit=40),
+    Headline("shipment_bl_monitoring", "pending_vessel_sailed", target=40, watch_limit=120),
+    Headline("shipment_bl_monitoring", "lc_backdated_pct", target=2, watch_limit=10),
+    Headline("hs_code_governance", "products_missing_hs", target=0, watch_limit=2),
+    Headline("hs_code_governance", "products_hs_expired", target=0, watch_limit=2),
+    Headline("duty_exposure", "avg_freight_cost_per_mt", target=60, watch_limit=90),
+    Headline("duty_exposure", "avg_export_duty_per_mt", target=60, watch_limit=120),
+    Headline("fta_opportunity", "fta_eligible_missing_coo", target=0, watch_limit=20),
+    Headline("hs_fta_optimization", "shipments_with_missed_saving", target=0, watch_limit=20),
+    Headline("hs_fta_optimization", "shipments_unknown_hs", target=0, watch_limit=20),
+    Headline("trade_risk_score", "near_limit_contracts", target=5, watch_limit=20),
+)
+
 
 def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
     """A report's figures as one row. Spark computes only those that a headline selects."""
@@ -52,7 +75,8 @@ def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
                 {f"{name}_completion_pct": completion[name] for name in policy.DOCUMENTS}
             )
         case "shipment_bl_monitoring":
-            return shipments.shipment_kpis(silver.silver_shipment(tables.trading))
+            figures = shipments.shipment_kpis(silver.silver_shipment(tables.trading))
+            return assemble(figures, shipments.pending_sailing(tables.logistics))
         case "hs_code_governance":
             return classification.hs_kpis(silver.silver_product_hs(tables.product_master, as_of))
         case "duty_exposure":
@@ -60,8 +84,7 @@ def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
         case "fta_opportunity":
             return fta.fta_kpis(joined.quoted_preferences(tables, weighted=True))
         case "hs_fta_optimization":
-            detail = tariffs.fta_optimization_detail(joined.tariffed_shipments(tables))
-            return tariffs.fta_optimization_kpis(detail)
+            return tariffs.fta_optimization_kpis(joined.tariffed_shipments(tables, weighted=True))
         case "trade_risk_score":
             return risk.risk_kpis(joined.banded_shipments(tables, weighted=True), tables.risk_position)
     raise ValueError(f"No report is called {report}")
@@ -75,9 +98,28 @@ def kpi_scorecard(
 ) -> DataFrame:
     """Rate a headline figure of each report as On Target, Watch or At Risk."""
     tables = open_tables(spark, data_dir)
-    reports = {headline.report for headline in headlines}
-    figures = {report: _report_figures(tables, report, as_of) for report in reports}
-    return scorecards.kpi_scorecard(figures, headlines)
+    shared = cache(partial(scorecards.shipment_headlines, tables))
+    of_report = cache(partial(_report_figures, tables, as_of=as_of))
+
+    def figures_of(headline: Headline) -> DataFrame:
+        is_shared = (headline.report, headline.kpi) in scorecards.SHIPMENT_HEADLINES
+        return shared() if is_shared else of_report(headline.report)
+
+    return scorecards.kpi_scorecard(figures_of, headlines)
+
+
+def page_scorecards(
+    spark: SparkSession,
+    data_dir: str,
+    headlines: Sequence[Headline] = PAGE_TILES,
+    as_of: date = policy.AS_OF,
+) -> DataFrame:
+    """Rate every tile at the head of each report's page as On Target, Watch or At Risk.
+
+    The default limits on counts and amounts suit a few hundred shipments; a larger book needs its own.
+    """
+    of_report = cache(partial(_report_figures, open_tables(spark, data_dir), as_of=as_of))
+    return scorecards.kpi_scorecard(lambda headline: of_report(headline.report), headlines)
 
 
 def monthly_compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

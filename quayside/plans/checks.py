@@ -114,7 +114,7 @@ def lc_reuse_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the shipments priced far from their material's median, which would misstate duty."""
-    return reconciliation.price_outliers(read_table(spark, data_dir, "trading"))
+    return reconciliation.price_outliers(read_table(spark, data_dir, "trading", F.col("price_usd_per_mt") > 0))
 
 
 def double_billing_check(spark: SparkSession, data_dir: str) -> DataFrame:

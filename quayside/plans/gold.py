@@ -4,12 +4,14 @@ A report is one JSON file, ``<name>.json``. Its records per shipment are folders
 it, named in the document, so that they are written in parallel at any size.
 """
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from quayside import policy
 from quayside.operators import (
@@ -26,9 +28,9 @@ from quayside.operators import (
 from quayside.operators.summaries import assemble, nested, with_texts
 from quayside.plans import joined
 from quayside.scaling.concurrency import run_together
-from quayside.sources.sinks import write_document, write_table
+from quayside.sources.sinks import merge_documents, write_document, write_table
 from quayside.sources.tables import Tables
-from quayside.sources.workspace import cached
+from quayside.sources.workspace import staged
 
 DUTY_LABEL = "Duty figures are estimates from forwarders' quoted rates, not amounts paid to customs."
 FTA_CAVEAT = "The tariff and preferential rates need validation by a customs expert before use."
@@ -115,39 +117,60 @@ def publish_duty_exposure(tables: Tables, gold_dir: str) -> Published:
     return write_report(with_texts(summary, label=DUTY_LABEL), gold_dir, "duty_exposure")
 
 
-def publish_fta_optimization(tables: Tables, gold_dir: str) -> Published:
-    """The FTA report's block on preferences left unclaimed, with every shipment's duty."""
+def _write_fta_optimization(tables: Tables, gold_dir: str) -> Published:
     name = "hs_fta_optimization"
     detail = tariffs.fta_optimization_detail(joined.tariffed_shipments(tables))
-    records = write_records(detail, gold_dir, name)
-    # Totalled from the written records, which costs less than caching or repeating the joins.
-    totals = tariffs.fta_optimization_kpis(records)
+    totals = tariffs.fta_optimization_kpis(joined.tariffed_shipments(tables, weighted=True))
     block = with_texts(totals, note=FTA_NOTE, detail=_records_folder(name, "detail"))
-    return Published(write_document(nested(block, name), f"{gold_dir}/{name}.json"), {"detail": records})
+    writes = {
+        "block": partial(write_document, nested(block, name), _fta_part(gold_dir, "scheduled")),
+        "records": partial(write_records, detail, gold_dir, name),
+    }
+    document, records = run_together(detail.sparkSession, writes).values()
+    return Published(document, {"detail": records})
+
+
+def _write_fta_opportunity(tables: Tables, gold_dir: str) -> Published:
+    summary = fta.opportunity_summary(joined.quoted_preferences(tables, weighted=True))
+    return Published(write_document(with_texts(summary, caveat=FTA_CAVEAT), _fta_part(gold_dir, "quoted")))
+
+
+def _fta_part(gold_dir: str, rates: str) -> str:
+    return f"{gold_dir}/parts/fta_opportunity/{rates}_rates.json"
 
 
-def publish_fta_opportunity(tables: Tables, gold_dir: str, *blocks: DataFrame) -> Published:
-    """Certificate completion and what quoted preferences could save, plus any further blocks."""
-    potential = joined.quoted_preferences(tables, weighted=True)
-    summary = assemble(fta.opportunity_summary(potential), *blocks)
-    return write_report(with_texts(summary, caveat=FTA_CAVEAT), gold_dir, "fta_opportunity")
+def _publish_fta(tables: Tables, gold_dir: str, *writers: Callable[[Tables, str], Published]) -> Published:
+    """Renew these parts of the FTA report, and put the report together from all parts that are stored."""
+    spark, path = tables.trading.sparkSession, f"{gold_dir}/fta_opportunity.json"
+    renewed = run_together(spark, {write.__name__: partial(write, tables, gold_dir) for write in writers}).values()
+    merge_documents(spark, [_fta_part(gold_dir, rates) for rates in ("quoted", "scheduled")], path)
+    layout = StructType([figure for part in renewed for figure in part.document.schema])
+    return Published(spark.read.json(path, layout), ChainMap(*[part.records for part in renewed]))
+
+
+def publish_fta_optimization(tables: Tables, gold_dir: str) -> Published:
+    """The FTA report's block on preferences left unclaimed, with every shipment's duty."""
+    return _publish_fta(tables, gold_dir, _write_fta_optimization)
+
+
+def publish_fta_opportunity(tables: Tables, gold_dir: str) -> Published:
+    """The FTA report's figures on certificates and on what quoted preferences could save."""
+    return _publish_fta(tables, gold_dir, _write_fta_opportunity)
 
 
 def _publish_whole_fta_report(tables: Tables, gold_dir: str) -> Published:
-    optimization = publish_fta_optimization(tables, gold_dir)
-    report = publish_fta_opportunity(tables, gold_dir, optimization.document)
-    return Published(report.document, optimization.records)
+    return _publish_fta(tables, gold_dir, _write_fta_opportunity, _write_fta_optimization)
 
 
 def publish_trade_risk(tables: Tables, gold_dir: str) -> Published:
     """Band counts, who and what is behind the Red shipments, and every score."""
-    with cached(risk.risk_score_detail(joined.banded_shipments(tables))) as banded:
-        summary, detail = risk.risk_summary(banded, tables.risk_position), risk.risk_detail(banded)
-        writes = {
-            "report": partial(write_report, summary, gold_dir, "trade_risk_score", detail=detail),
-            "scores": partial(write_risk_detail, banded, gold_dir),
-        }
-        report, scores = run_together(banded.sparkSession, writes).values()
+    banded = staged(risk.risk_score_detail(joined.banded_shipments(tables)))
+    summary, detail = risk.risk_summary(banded, tables.risk_position), risk.risk_detail(banded)
+    writes = {
+        "report": partial(write_report, summary, gold_dir, "trade_risk_score", detail=detail),
+        "scores": partial(write_risk_detail, banded, gold_dir),
+    }
+    report, scores = run_together(banded.sparkSession, writes).values()
     return Published(report.document, {**report.records, "score_detail": scores})
 
 

@@ -1,15 +1,16 @@
 """Keep stored tables current. Run a job again on the same ``out_dir`` and it carries on from there."""
 
 from datetime import date
+from itertools import accumulate, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.dates import utc_week
 from quayside.functions.numeric import rounded
 from quayside.operators import amendments, deliveries, rescoring, tariffs
 from quayside.plans.joined import standing_risks
-from quayside.scaling.ranking import first_per_key
 from quayside.sources import schemas
 from quayside.sources.sinks import write_table
 from quayside.sources.stores import OPENING_BATCH, BatchTable, KeyedTable
@@ -17,59 +18,67 @@ from quayside.sources.tables import open_tables
 from quayside.sources.workspace import cached, output_folder, staged
 
 
-def _received_after(batch: int) -> Column:
-    return F.col("received_at") > F.timestamp_micros(F.lit(batch))
+def _received_by_week(updates: DataFrame) -> list[tuple[date, int]]:
+    """Each UTC week in which updates arrived, oldest first, with how many had arrived by its end."""
+    counts = sorted(updates.groupBy(utc_week("received_at")).agg(F.count_distinct("update_id")).collect())
+    return list(zip((week for week, _ in counts), accumulate(count for _, count in counts)))
 
 
-def _weekly_batches(arrivals: DataFrame) -> list[tuple[date, int]]:
-    """Each UTC week in which updates arrived, oldest first, with the number of its batch.
+def trading_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge new, amended and deleted shipments into the stored trading table, week by week.
 
-    A batch is numbered by its last arrival in microseconds, so the newest stored batch is also the
-    high-water mark. What arrives later in a week that was applied early forms a further batch.
+    An update is due if it is newer than its shipment's stored version, whenever it claims to have arrived.
     """
-    weeks = arrivals.groupBy(utc_week("received_at")).agg(F.unix_micros(F.max("received_at")))
-    return sorted(map(tuple, weeks.collect()))
-
-
-def trading_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge new, amended and deleted shipments into the stored trading table, week by week."""
     tables = open_tables(spark, data_dir)
     snapshot = amendments.as_updates(tables.trading.distinct())
     path = output_folder(spark, out_dir, "stored/trading")
     table = KeyedTable(spark, path, snapshot.schema, ["shipment_id"])
     table.start_with(snapshot)
 
-    arrivals = tables.trading_updates.where(_received_after(table.last_batch()))
-    weekly = staged(amendments.latest_of_each_week(arrivals), partition_by="week")
-    for week, batch in _weekly_batches(arrivals):
+    pending = amendments.newer_than_stored(tables.trading_updates, table.versions())
+    weekly = staged(amendments.latest_of_each_week(pending), partition_by="week")
+    for (week,) in sorted(weekly.select("week").distinct().collect()):
         updates = weekly.where(F.col("week") == week)
-        table.upsert(batch, amendments.newer_than_stored(updates, table.versions()))
+        table.upsert(table.last_batch() + 1, amendments.newer_than_stored(updates, table.versions()))
     return table.read().where(~F.col("is_deleted")).select(*schemas.TRADING.names, "update_id")
 
 
 def incremental_monthly_value(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Restate the stored monthly totals with each week's amendments, keeping every week's totals."""
+    """Restate the stored monthly totals with each week's amendments, keeping every week's totals.
+
+    A week's totals are stored with the number of updates behind them. If a week gains an update later,
+    that number no longer holds for it and all weeks after it, and those are restated.
+    """
     tables = open_tables(spark, data_dir)
     path = output_folder(spark, out_dir, "stored/monthly_value")
-    totals = BatchTable(spark, path, amendments.MONTHLY_TOTALS)
+    stamp = StructType().add("batch_week", "date").add("received", "long")
+    totals = BatchTable(spark, path, StructType([*amendments.MONTHLY_TOTALS, *stamp]))
+
+    def store(batch: int, months: DataFrame, week: date | None, received: int) -> None:
+        # A row of nulls carries the stamp even if there is no month.
+        rows = months.unionByName(spark.range(1, numPartitions=1), allowMissingColumns=True)
+        stamped = {"batch_week": F.lit(week).cast("date"), "received": F.lit(received).cast("long")}
+        totals.write(batch, rows.withColumns(stamped))
+
     if not totals.batches():
-        totals.write(OPENING_BATCH, amendments.opening_totals(tables.trading))
-
-    applied = totals.batches()[-1]
-    updates, is_new = tables.trading_updates, _received_after(applied)
-    restatements = amendments.weekly_restatements(tables.trading, updates, is_new)
-    restatements = staged(restatements, partition_by="week")
-    for week, batch in _weekly_batches(updates.where(is_new)):
-        changes = restatements.where(F.col("week") == week)
-        totals.write(batch, amendments.restate_totals(totals.read([applied]), changes))
-        applied = batch
-
-    batch_week = utc_week(F.timestamp_micros("batch"))
-    weekly = totals.read().where(F.col("batch") != OPENING_BATCH).withColumn("batch_week", batch_week)
+        store(OPENING_BATCH, amendments.opening_totals(tables.trading), None, 0)
+    stamps = totals.read().groupBy(stamp.names).agg(F.max("batch")).collect()
+    stored = {(week, received): batch for week, received, batch in stamps}
+    weeks = _received_by_week(tables.trading_updates)
+    valid = [OPENING_BATCH, *(stored[week] for week in takewhile(stored.__contains__, weeks))]
+    if due := weeks[len(valid) - 1 :]:
+        is_new = utc_week("received_at") >= due[0][0]
+        restatements = amendments.weekly_restatements(tables.trading, tables.trading_updates, is_new)
+        restatements = staged(restatements, partition_by="week")
+        for week, received in due:
+            months = amendments.restate_totals(totals.read(valid[-1:]), restatements.where(F.col("week") == week))
+            valid.append(totals.batches()[-1] + 1)
+            store(valid[-1], months, week, received)
+
     return (
-        first_per_key(weekly, ["batch_week", "shipment_month"], [F.desc("batch")])
+        totals.read(valid[1:])
         .where(F.col("shipments") > 0)
         .select(
             "batch_week",

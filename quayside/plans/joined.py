@@ -28,10 +28,10 @@ def rated_shipments(tables: Tables) -> DataFrame:
     )
 
 
-def tariffed_shipments(tables: Tables) -> DataFrame:
+def tariffed_shipments(tables: Tables, *, weighted: bool = False) -> DataFrame:
     """Trading rows with their scheduled rates and certificate."""
     return tariffs.tariff_lookup(
-        tables.trading, tables.product_master, tables.logistics, tables.mfn_rates, tables.fta_rates
+        tables.trading, tables.product_master, tables.logistics, tables.mfn_rates, tables.fta_rates, weighted=weighted
     )
 
 

@@ -20,11 +20,11 @@ from quayside.sources.workspace import staged
 FILE_NAMES = MappingProxyType({name: f"{name}.csv" for name in schemas.EXTRACTS})
 
 
-def _load_extracts(spark: SparkSession, paths: Mapping[str, str], multiline: bool) -> Tables:
+def _load_extracts(spark: SparkSession, paths: Mapping[str, str]) -> Tables:
     """Parse each extract once into Parquet, before anything published is touched."""
 
     def load(name: str) -> DataFrame:
-        return staged(read_named_extract(spark, paths[name], name, multiline=multiline))
+        return staged(read_named_extract(spark, paths[name], name))
 
     loaded = run_together(spark, {name: partial(load, name) for name in paths})
     return Tables(loaded.__getitem__)
@@ -36,7 +36,6 @@ def full_refresh(
     out_dir: str,
     as_of: date = policy.AS_OF,
     silver_format: str = "csv",
-    multiline: bool = False,
     file_names: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
     """Rebuild the silver tables, the reports and the dashboard bundle from seven CSV extracts.
@@ -49,7 +48,7 @@ def full_refresh(
     if unknown := set(file_names) - set(FILE_NAMES):
         raise ValueError(f"No extract is called {', '.join(sorted(unknown))}")
     paths = {name: f"{data_dir}/{file}" for name, file in {**FILE_NAMES, **file_names}.items()}
-    tables = _load_extracts(spark, paths, multiline)
+    tables = _load_extracts(spark, paths)
     silver_dir, gold_dir = f"{out_dir}/silver", f"{out_dir}/gold"
     layers = run_together(
         spark,

@@ -206,8 +206,7 @@ def missed_saving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fta_optimization_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the duty lost on unclaimed preferences."""
-    detail = tariffs.fta_optimization_detail(_tariffed(spark, data_dir))
-    return tariffs.fta_optimization_kpis(detail)
+    return tariffs.fta_optimization_kpis(joined.tariffed_shipments(open_tables(spark, data_dir), weighted=True))
 
 
 def rag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,16 +47,16 @@ def pairing_join(
     key: str,
     how: Literal["inner", "left"] = "left",
     *,
-    keys_from: tuple[DataFrame, DataFrame] | None = None,
+    keys_from: tuple[DataFrame | None, DataFrame] | None = None,
 ) -> DataFrame:
     """Join two extracts in which a key may repeat on either side, so that repeats multiply.
 
-    ``keys_from`` names the stored tables in which to look for each side's hot keys. ``right`` must
-    still hold every key of its table.
+    ``keys_from`` names the stored tables in which to look for each side's hot keys, or None if ``left`` has
+    one row per key. ``right`` must still hold every key of its table.
     """
     if will_be_broadcast(right):
         return left.join(F.broadcast(right), key, how)
-    hot_left, hot_right = (hot_keys(side, key) for side in keys_from or (left, right))
+    hot_left, hot_right = ([] if side is None else hot_keys(side, key) for side in keys_from or (left, right))
     hot_right = [value for value in hot_right if value is not None and value not in hot_left]
     if not hot_left and not hot_right:
         return left.join(right, key, how)
@@ -82,7 +82,7 @@ def weighted_join(
     """
     left_source, right_source = keys_from or (left, right)
     if not will_be_broadcast(right):
-        right = _by_key(right, key, right_source)
+        right = partitioned_by_key(right, key, right_source)
     merged = right.groupBy(right.columns).agg(F.count("*").alias("_copies"))
     joined = lookup_join(with_weight(left), merged, [key], how, keys_from=left_source)
     return joined.withColumn("weight", F.col("weight") * F.coalesce("_copies", F.lit(1))).drop("_copies")
@@ -95,10 +95,10 @@ def with_weight(rows: DataFrame) -> DataFrame:
 
 def distinct_by_key(rows: DataFrame, key: str, *, keys_from: DataFrame) -> DataFrame:
     """The distinct rows, if possible already partitioned for a join or window on ``key``."""
-    return _by_key(rows, key, keys_from).distinct()
+    return partitioned_by_key(rows, key, keys_from).distinct()
 
 
-def _by_key(rows: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
+def partitioned_by_key(rows: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
     """Partition by key, so that a grouping and the step after it share a shuffle, unless a key is hot."""
     return rows if hot_keys(keys_from, key) else rows.repartition(key)
 

@@ -1,26 +1,39 @@
 """How large a frame is and which of its keys are crowded. The answers shape plans, never results."""
 
+from dataclasses import dataclass, field
+from operator import itemgetter
 from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.sources import files
 from quayside.sources.workspace import staged
 
-# Session settings: the most stored bytes that are still broadcast, and the rows that make a key hot.
+# Session settings: the most stored bytes and rows that are still broadcast, and the rows that make a key hot.
 SMALL_TABLE_BYTES = "spark.quayside.smallTableBytes"
+SMALL_TABLE_ROWS = "spark.quayside.smallTableRows"
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
-_DEFAULTS = {SMALL_TABLE_BYTES: 10 * 1024 * 1024, HOT_KEY_ROWS: 200_000}
+_DEFAULTS = {SMALL_TABLE_BYTES: 10 * 1024 * 1024, SMALL_TABLE_ROWS: 500_000, HOT_KEY_ROWS: 200_000}
 
 # The probe sees about this many rows of a key that is only just hot.
 _PROBED_ROWS_PER_HOT_KEY = 100
 
-# A key outside the largest 200 holds under half a percent of the rows and is joined unsalted.
-_MOST_HOT_KEYS = 200
+# A key with less than this share of an average shuffle partition gains nothing from being split.
+_HARMLESS_SHARE = 1 / 16
 
-_probed: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
-_probing = Lock()
+
+@dataclass
+class _Probe:
+    """The hot values of one column of one frame. Only those who ask for these wait for them."""
+
+    lock: Lock = field(default_factory=Lock)
+    hot: list | None = None
+
+
+_probes: WeakKeyDictionary[DataFrame, dict[str, _Probe]] = WeakKeyDictionary()
+_registering = Lock()
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -38,14 +51,20 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the frame is known to be small enough for every executor to hold."""
-    return stored_bytes(rows) <= _setting(rows, SMALL_TABLE_BYTES)
+    """Whether the frame is known to be small enough for every executor to hold.
+
+    Parquet can pack millions of like rows into a few bytes, so its footers are asked for the rows too.
+    """
+    if stored_bytes(rows) > _setting(rows, SMALL_TABLE_BYTES):
+        return False
+    packed = [uri for uri in rows.inputFiles() if uri.endswith(".parquet")]
+    return files.parquet_rows(rows.sparkSession, packed) <= _setting(rows, SMALL_TABLE_ROWS)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether a join side is small, or under the session's own threshold by Spark's estimate."""
-    if is_small(rows):
-        return True
+    if stored_bytes(rows) <= _setting(rows, SMALL_TABLE_BYTES):
+        return is_small(rows)
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
@@ -73,16 +92,20 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """
     if is_small(rows):
         return []
-    with _probing:
-        known = _probed.setdefault(rows, {})
-        if key not in known:
-            known[key] = _probe(rows, key)
-        return known[key]
+    with _registering:
+        probe = _probes.setdefault(rows, {}).setdefault(key, _Probe())
+    with probe.lock:
+        if probe.hot is None:
+            probe.hot = _sample_hot_keys(rows, key)
+        return probe.hot
 
 
-def _probe(rows: DataFrame, key: str) -> list:
+def _sample_hot_keys(rows: DataFrame, key: str) -> list:
+    """All hot keys. Each holds a fixed share of a partition, so they are at most 16 per partition."""
     hot_rows = _setting(rows, HOT_KEY_ROWS)
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction)
-    return [row[key] for row in hot.orderBy(F.desc("count"), key).take(_MOST_HOT_KEYS)]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    harmless = counts.agg(F.sum("count")).scalar() * (_HARMLESS_SHARE / partitions)
+    hot = counts.where(F.col("count") >= F.greatest(F.lit(hot_rows * fraction), harmless))
+    return [value for value, _ in sorted(hot.collect(), key=itemgetter(1), reverse=True)]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from quayside.functions.delimited import quotes_close, split_fields
 from quayside.functions.text import empty_to_null
 from quayside.sources import schemas
 from quayside.sources.tables import without_nan
@@ -31,15 +32,28 @@ def typed_field(text: Column, field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def read_extract(
-    spark: SparkSession, path: str, schema: StructType, *, verbatim: bool = False, multiline: bool = False
-) -> DataFrame:
+def _strictly_typed(field: StructField) -> Column:
+    """:func:`typed_field`, with an error for a bad number whether or not ANSI mode is on."""
+    text = F.col(field.name)
+    if field.dataType == schemas.TEXT:
+        return text
+    refusal = F.raise_error(F.concat(F.lit(f"Not a number in {field.name}: "), text))
+    return F.coalesce(text.try_cast(field.dataType), F.when(text != "", refusal)).alias(field.name)
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    line = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    return not spark.read.text(path).where(~quotes_close(line, split_fields(line))).isEmpty()
+
+
+def read_extract(spark: SparkSession, path: str, schema: StructType, *, verbatim: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, into the declared columns.
 
     Columns are found by name and others are ignored. Text stays as written, so HS codes keep their
-    zeros. Set ``multiline`` if quoted fields hold line breaks; a file is then read by one task, so
-    a large extract should come in many files.
+    zeros. Files are split over many tasks unless a quoted field holds a line break; a large extract
+    with such fields should come in many files.
     """
+    multiline = _has_quoted_line_breaks(spark, path)
     fields = spark.read.csv(
         path, header=True, enforceSchema=False, escape='"', multiLine=multiline, mode="FAILFAST"
     )
@@ -48,19 +62,15 @@ def read_extract(
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     if not verbatim:
         fields = fields.withColumns({name: marker_to_null(F.col(name)) for name in schema.names})
-    return without_nan(fields.select([typed_field(F.col(field.name), field) for field in schema]))
+    return without_nan(fields.select([_strictly_typed(field) for field in schema]))
 
 
-def read_flag_extract(
-    spark: SparkSession, path: str, schema: StructType = schemas.LOGISTICS, *, multiline: bool = False
-) -> DataFrame:
+def read_flag_extract(spark: SparkSession, path: str, schema: StructType = schemas.LOGISTICS) -> DataFrame:
     """Read an extract of document flags, in which ``N/A`` and empty text are values."""
-    return read_extract(spark, path, schema, verbatim=True, multiline=multiline).fillna("")
+    return read_extract(spark, path, schema, verbatim=True).fillna("")
 
 
-def read_named_extract(
-    spark: SparkSession, path: str, name: str, *, multiline: bool = False
-) -> DataFrame:
+def read_named_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one of the seven extracts with its own schema and its own rule for missing values."""
     read = read_flag_extract if name in schemas.VERBATIM_EXTRACTS else read_extract
-    return read(spark, path, schemas.EXTRACTS[name], multiline=multiline)
+    return read(spark, path, schemas.EXTRACTS[name])

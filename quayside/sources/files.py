@@ -1,5 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop file system."""
 
+from collections.abc import Sequence
+from contextlib import closing
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -42,16 +46,32 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, writing over an earlier file of the target's name."""
-    delete_source, overwrite = False, True
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_locate(spark, source),
-        *_locate(spark, target),
-        delete_source,
-        overwrite,
-        _configuration(spark),
+def parquet_rows(spark: SparkSession, uris: Sequence[str]) -> int:
+    """The number of rows in Parquet files, read from their footers."""
+    if not uris:
+        return 0
+    configuration, rows = _configuration(spark), 0
+    as_uri, as_path, reader = (
+        getattr(spark._jvm, name)
+        for name in ("java.net.URI", "org.apache.hadoop.fs.Path", "org.apache.parquet.hadoop.ParquetFileReader")
     )
+    for uri in uris:
+        with closing(reader.open(configuration, as_path(as_uri(uri)))) as file:
+            rows += file.getRecordCount()
+    return rows
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Put a copy of a file in the target's place. Readers see the old file or the new one, never a part."""
+    file_system, final = _locate(spark, target)
+    draft, hadoop = final.suffix(f".{uuid4().hex}.draft"), spark._jvm.org.apache.hadoop.fs
+    delete_source = False
+    hadoop.FileUtil.copy(*_locate(spark, source), file_system, draft, delete_source, _configuration(spark))
+    if not file_system.rename(draft, final):
+        # Some file systems, HDFS among them, rename onto an existing file only when told to.
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), _configuration(spark)).rename(draft, final, overwrite)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -1,9 +1,10 @@
 """Writers. Each replaces its output whole and returns the output as read back."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.scaling.concurrency import run_together
 from quayside.sources import files
@@ -64,5 +65,15 @@ def write_document(document: DataFrame, path: str) -> DataFrame:
     draft = f"{scratch_folder(spark)}/document"
     document.write.json(draft, **_WRITE_OPTIONS["json"])
     (part,) = files.find(spark, f"{draft}/part-*")
-    files.copy_file(spark, part, path)
+    files.replace_file(spark, part, path)
     return spark.read.json(path, document.schema)
+
+
+def merge_documents(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Write one JSON file with the fields of those documents of :func:`write_document` that exist."""
+    documents = spark.read.text([part for part in parts if files.exists(spark, part)])
+    fields = F.sort_array(F.collect_list(F.substring("value", 2, F.length("value") - 2)))
+    draft = f"{scratch_folder(spark)}/document"
+    documents.coalesce(1).agg(F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))).write.text(draft)
+    (merged,) = files.find(spark, f"{draft}/part-*")
+    files.replace_file(spark, merged, path)

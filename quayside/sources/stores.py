@@ -8,7 +8,7 @@ A table has one writer at a time.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
@@ -18,6 +18,9 @@ from quayside.sources import files
 # The number under which a table's starting state is stored; real batches count from 0.
 OPENING_BATCH = -1
 
+# A filter names up to so many keys one by one, and more by their range.
+_LISTED_KEYS = 1000
+
 _FINISHED_BATCH = re.compile(r"batch=(-?\d+)/_SUCCESS$")
 
 
@@ -35,6 +38,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).where(F.lit(False))
 
 
+def skipping_filter(rows: DataFrame, key: str) -> Column:
+    """A condition that all keys of these rows meet, with which a scan of sorted files skips most others."""
+    keys = rows.select(key).dropna()
+    listed = [value for (value,) in keys.distinct().take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return F.col(key).isin(listed)
+    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+
+
 class BatchTable:
     """An append-only table of numbered batches."""
 
@@ -42,12 +54,17 @@ class BatchTable:
         self._spark = spark
         self.path = path
         self._schema = schema
+        self._finished: set[int] | None = None
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, ascending; only those below ``before`` if set."""
-        markers = files.find(self._spark, f"{self.path}/batch=*/_SUCCESS")
-        numbers = sorted(int(_FINISHED_BATCH.search(marker)[1]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        """The numbers of the finished batches, ascending; only those below ``before`` if set.
+
+        The folder is listed once. After that the table's one writer knows what it has added.
+        """
+        if self._finished is None:
+            markers = files.find(self._spark, f"{self.path}/batch=*/_SUCCESS")
+            self._finished = {int(_FINISHED_BATCH.search(marker)[1]) for marker in markers}
+        return sorted(number for number in self._finished if before is None or number < before)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, in place of any earlier attempt at it."""
@@ -56,6 +73,8 @@ class BatchTable:
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet(self._folder(batch), mode="overwrite")
         )
+        if self._finished is not None:
+            self._finished.add(batch)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of these batches, or of all finished ones, with their number in ``batch``."""
@@ -70,6 +89,45 @@ class BatchTable:
         return f"{self.path}/batch={batch}"
 
 
+class SortedLog:
+    """All rows that a stream's batches 0, 1, 2, ... have added, in a few runs that are sorted by key.
+
+    Runs merge as the digits of a counter carry: with a ``fan_in`` of 8, every 8th batch takes in the 7
+    before it, and every 64th the 63. A row is thus rewritten, and a reader opens, only logarithmically
+    many runs, and a filter on the key skips most of each. Merged runs can be expired.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fan_in: int = 8
+    ) -> None:
+        self._runs = BatchTable(spark, path, schema)
+        self._key = list(key)
+        self._fan_in = fan_in
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add a batch, in place of any earlier attempt at it. No batch may be left out."""
+        absorbed = set(self._live_runs(batch)) - set(self._live_runs(batch + 1))
+        if absorbed:
+            earlier = self._runs.read(sorted(absorbed)).drop("batch")
+            rows = earlier.union(rows.select(earlier.columns)).repartitionByRange(*self._key)
+        self._runs.write(batch, rows.sortWithinPartitions(*self._key))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those below ``before``."""
+        before = max(self._runs.batches(), default=-1) + 1 if before is None else before
+        return self._runs.read(self._live_runs(before)).drop("batch")
+
+    def _live_runs(self, n_batches: int) -> list[int]:
+        """The runs that hold the first batches, each named by the last batch in it."""
+        runs, length = [], 1
+        while n_batches:
+            while n_batches % (length * self._fan_in) == 0:
+                length *= self._fan_in
+            runs.append(n_batches - 1)
+            n_batches -= length
+        return runs
+
+
 class KeyedTable:
     """A table with one row per key, kept as a snapshot plus the rows each batch changed.
 

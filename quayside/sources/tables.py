@@ -8,7 +8,7 @@ from collections.abc import Callable
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.functions.numeric import nan_to_null
 from quayside.sources import schemas
@@ -27,12 +27,18 @@ def without_nan(table: DataFrame) -> DataFrame:
     return table.withColumns({name: nan_to_null(name) for name in numbers})
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, stored_filter: Column | None = None) -> DataFrame:
+    """Read one table with its declared schema.
+
+    A later filter on a number cannot reach the files, because NaN has been made null in between.
+    ``stored_filter`` sees the numbers as they are stored, and so can.
+    """
     schema, source = schemas.TABLES[name], str(data_dir)
     if source.startswith(CATALOG_PREFIX):
-        return without_nan(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}").to(schema))
-    return without_nan(spark.read.schema(schema).parquet(table_path(source, name)))
+        rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}").to(schema)
+    else:
+        rows = spark.read.schema(schema).parquet(table_path(source, name))
+    return without_nan(rows if stored_filter is None else rows.where(stored_filter))
 
 
 class Tables:

@@ -7,39 +7,45 @@ from pyspark.sql import functions as F
 
 from quayside.operators import deliveries
 from quayside.scaling.concurrency import run_together
-from quayside.sources.stores import BatchTable, no_rows
-from quayside.sources.workspace import cached, output_folder
+from quayside.scaling.joins import lookup_join
+from quayside.sources.stores import BatchTable, KeyedTable, SortedLog, no_rows, skipping_filter
+from quayside.sources.workspace import cached, output_folder, staged
 from quayside.streaming.runner import CATCH_UP, Pace, read_feed, run_batches
 
-_OUTPUTS = {
-    "trading": partial(deliveries.accepted_rows, extract="trading"),
-    "quarantine": deliveries.rejected_lines,
-    "file_totals": deliveries.file_control_totals,
-}
-
 
 def stream_extract_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append delivered trading lines to a typed table or a quarantine, and keep daily totals.
 
-    A delivery must arrive whole: its header is looked for in the same micro-batch as its lines.
+    A file may be spread over micro-batches in any order. Its header is kept for the lines that follow,
+    and lines that come before it wait in the quarantine.
     """
     folder = output_folder(spark, out_dir, "live/extract_ingest")
     feed = read_feed(spark, data_dir, "extract_lines", pace).where(F.col("extract_name") == "trading")
-    nothing_checked = deliveries.check_lines(no_rows(spark, feed.schema), ["trading"])
-    tables = {
-        name: BatchTable(spark, f"{folder}/{name}", derive(nothing_checked).schema)
-        for name, derive in _OUTPUTS.items()
-    }
+    nothing = deliveries.check_lines(no_rows(spark, feed.schema), ["trading"])
+    headers = SortedLog(spark, f"{folder}/headers", feed.schema, ["file_name"])
+    trading = BatchTable(spark, f"{folder}/trading", deliveries.accepted_rows(nothing, "trading").schema)
+    quarantine = KeyedTable(spark, f"{folder}/quarantine", deliveries.rejected_lines(nothing).schema, ["line_id"])
+    totals = SortedLog(spark, f"{folder}/file_totals", deliveries.file_control_totals(nothing).schema, ["file_name"])
+    waits = F.col("reason").eqNullSafe(deliveries.NO_HEADER)
 
     def load(batch: int, lines: DataFrame) -> None:
+        new_headers, released = lines.where(F.col("line_no") == 1), None
+        if batch:
+            waiting = quarantine.read(before=batch).where(waits)
+            released = lookup_join(waiting, staged(new_headers.select("file_name")), ["file_name"], "left_semi")
+            known_headers = headers.read(before=batch).where(skipping_filter(lines, "file_name"))
+            lines = lines.union(known_headers).union(released.select(lines.columns))
         with cached(deliveries.check_lines(lines, ["trading"])) as checked:
             writes = {
-                name: partial(tables[name].write, batch, derive(checked))
-                for name, derive in _OUTPUTS.items()
+                "headers": partial(headers.append, batch, new_headers),
+                "trading": partial(trading.write, batch, deliveries.accepted_rows(checked, "trading")),
+                "quarantine": partial(quarantine.upsert, batch, deliveries.rejected_lines(checked), released),
+                "totals": partial(totals.append, batch, deliveries.file_control_totals(checked.where(~waits))),
             }
             run_together(spark, writes)
 
     run_batches(feed, load, folder, pace)
-    return deliveries.daily_control_totals(tables["file_totals"].read())
+    still_waiting = nothing.unionByName(quarantine.read().where(waits), allowMissingColumns=True)
+    return deliveries.daily_control_totals(totals.read().union(deliveries.file_control_totals(still_waiting)))

@@ -1,26 +1,42 @@
 """Live tables and alerts from the logistics feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions import trade
-from quayside.functions.dates import MICROS_PER_HOUR
+from quayside.functions.dates import MICROS_PER_HOUR, period_number
 from quayside.operators import amendments, rescoring, workflow
 from quayside.operators.grain import distinct_shipments
 from quayside.plans.joined import standing_risks
 from quayside.scaling.joins import lookup_join
-from quayside.scaling.sizing import measured
-from quayside.sources.stores import BatchTable, KeyedTable
+from quayside.sources.stores import BatchTable, KeyedTable, SortedLog, no_rows, skipping_filter
 from quayside.sources.tables import open_tables
 from quayside.sources.workspace import output_folder, staged
-from quayside.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    each_update_once,
-    read_feed,
-    run_appending,
-    run_batches,
-)
+from quayside.streaming.runner import CATCH_UP, Pace, read_feed, run_batches
+
+
+class _UpdateLog:
+    """The updates seen so far, each once, by the ``period`` of their change.
+
+    A redelivery lies in the period of its original, so a batch reads only the periods that it touches.
+    """
+
+    def __init__(self, like: DataFrame, path: str, period_hours: int = 24) -> None:
+        self._period: Column = period_number("changed_at", period_hours)
+        schema = like.withColumn("period", self._period).schema
+        self.rows = SortedLog(like.sparkSession, path, schema, ["period", "update_id"])
+
+    def admit(self, batch: int, updates: DataFrame) -> DataFrame:
+        """Store the updates that are new, and return them."""
+        updates = updates.withColumn("period", self._period)
+        new = updates.dropDuplicates(["update_id"])
+        if batch:
+            seen = self.rows.read(before=batch).where(skipping_filter(updates, "period"))
+            new = new.join(seen, "update_id", "left_anti").select(updates.columns)
+        new = staged(new)
+        self.rows.append(batch, new)
+        return new
 
 
 def stream_document_state(
@@ -39,10 +55,17 @@ def stream_stage_throughput(
 ) -> DataFrame:
     """Keep the number of workflow updates per day and stage, with late ones counted apart."""
     folder = output_folder(spark, out_dir, "live/stage_throughput")
-    updates = each_update_once(read_feed(spark, data_dir, "logistics_updates", pace), pace)
-    counts = workflow.stage_throughput(updates)
-    table = KeyedTable(spark, f"{folder}/table", counts.schema, ["change_date", "stage_gate"])
-    run_batches(counts, table.upsert, folder, pace)
+    feed = read_feed(spark, data_dir, "logistics_updates", pace)
+    key = ["change_date", "stage_gate"]
+    seen = _UpdateLog(feed.select("update_id", "changed_at"), f"{folder}/seen")
+    table = KeyedTable(spark, f"{folder}/table", workflow.stage_throughput(feed).schema, key)
+
+    def count(batch: int, updates: DataFrame) -> None:
+        added = workflow.stage_throughput(seen.admit(batch, updates))
+        so_far = table.read(before=batch).join(added, "change_date", "left_semi")
+        table.upsert(batch, added.unionByName(so_far).groupBy(key).sum().toDF(*added.columns))
+
+    run_batches(feed, count, folder, pace)
     return table.read()
 
 
@@ -55,21 +78,17 @@ def stream_risk_alerts(
     """
     folder = output_folder(spark, out_dir, "live/risk_alerts")
     standing = standing_risks(open_tables(spark, data_dir))
-    shipments = staged(
-        distinct_shipments(standing).select(
-            "shipment_id", "contract_ref", "counterparty_name", "standing_points"
-        )
-    )
-    alerts = BatchTable(spark, f"{folder}/table", rescoring.ALERTS)
+    points = standing.select("shipment_id", "contract_ref", "counterparty_name", "standing_points")
+    shipments = staged(distinct_shipments(points).orderBy("shipment_id"))
+    alerts = _UpdateLog(no_rows(spark, rescoring.ALERTS), f"{folder}/table")
 
     def raise_alerts(batch: int, updates: DataFrame) -> None:
-        red = rescoring.red_alerts(updates, shipments).distinct()
-        raised = alerts.read(alerts.batches(before=batch)).select("update_id")
-        alerts.write(batch, red.join(raised, "update_id", "left_anti"))
+        mentioned = shipments.where(skipping_filter(updates, "shipment_id"))
+        alerts.admit(batch, rescoring.red_alerts(updates, mentioned))
 
     flawed = rescoring.flawed_updates(read_feed(spark, data_dir, "logistics_updates", pace))
     run_batches(flawed, raise_alerts, folder, pace)
-    return alerts.read().drop("batch")
+    return alerts.rows.read().drop("period")
 
 
 def stream_stalled_shipments(
@@ -88,39 +107,68 @@ def stream_stalled_shipments(
     feed = read_feed(spark, data_dir, "logistics_updates", pace).select(
         "shipment_id", "changed_at", "update_id", "stage_gate"
     )
-    activity = BatchTable(
-        spark, f"{folder}/activity", workflow.activity_periods(feed, silence_hours).schema
-    )
-    layout = workflow.stalled_shipments(activity.read([]), 0, silence_hours).schema
+    layout = workflow.activity_periods(feed, silence_hours).schema
+    activity = SortedLog(spark, f"{folder}/activity", layout, ["shipment_id", "period"])
+    due = (F.unix_micros("last.changed_at") + silence_hours * MICROS_PER_HOUR).alias("due")
+    deadlines = SortedLog(spark, f"{folder}/deadlines", activity.read(0).select("shipment_id", due).schema, ["due"])
+    clock = BatchTable(spark, f"{folder}/clock", StructType().add("micros", "long"))
+    layout = workflow.stalled_shipments(activity.read(0), 0, silence_hours).schema
     alerts = KeyedTable(spark, f"{folder}/table", layout, ["update_id"])
 
     def revise(batch: int, updates: DataFrame) -> None:
-        activity.write(batch, workflow.activity_periods(updates, silence_hours))
-        periods, outdated = activity.read(), None
-        is_new, last_micros = F.col("batch") == batch, F.unix_micros("last.changed_at")
-        now, before = periods.agg(F.max(last_micros), F.max(F.when(~is_new, last_micros))).first()
-        if now is None:
-            return
+        periods, outdated = staged(workflow.activity_periods(updates, silence_hours)), None
+        before = clock.read([batch - 1]).first().micros if batch else None
+        clock.write(batch, periods.agg(F.greatest(F.unix_micros(F.max("last.changed_at")), F.lit(before)).alias("micros")))
+        now = clock.read([batch]).first().micros
+        activity.append(batch, periods)
+        deadlines.append(batch, periods.select("shipment_id", due))
         if before is not None:
-            falls_due = (last_micros + silence_hours * MICROS_PER_HOUR).between(before, now)
-            affected = measured(periods.where(is_new | falls_due).select("shipment_id").distinct())
-            periods = lookup_join(periods, affected, ["shipment_id"], "left_semi")
-            outdated = alerts.read(before=batch).join(affected, "shipment_id", "left_semi")
-        alerts.upsert(batch, workflow.stalled_shipments(periods, now, silence_hours), outdated)
+            falling_due = deadlines.read(before=batch).where(F.col("due").between(before, now))
+            affected = staged(periods.select("shipment_id").union(falling_due.select("shipment_id")).distinct())
+            nearby = activity.read(before=batch).where(skipping_filter(affected, "shipment_id"))
+            earlier = staged(lookup_join(nearby, affected, ["shipment_id"], "left_semi"))
+            periods, outdated = periods.union(earlier), workflow.stalled_shipments(earlier, before, silence_hours)
+        if now is not None:
+            alerts.upsert(batch, workflow.stalled_shipments(periods, now, silence_hours), outdated)
 
     run_batches(feed, revise, folder, pace)
     return alerts.read()
 
 
 def stream_amended_after_release(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    within_hours: int = 72,
 ) -> DataFrame:
-    """Record every trading change made within three days of a reported customs release."""
+    """Record every trading change made within three days of a reported customs release.
+
+    Both feeds are stored by period, and a batch meets only the periods next to its own.
+    """
     folder = output_folder(spark, out_dir, "live/amended_after_release")
-    changes = read_feed(spark, data_dir, "trading_updates", pace)
+    shared = ["update_id", "shipment_id", "changed_at"]
+    changes = read_feed(spark, data_dir, "trading_updates", pace).select(*shared, "is_deleted", "invoice_amount_usd")
     logistics = read_feed(spark, data_dir, "logistics_updates", pace)
-    releases = logistics.where(trade.on_file("customs_release"))
-    pairs = amendments.amended_after_release(
-        each_update_once(changes, pace), each_update_once(releases, pace)
-    )
-    return run_appending(pairs, folder, pace)
+    releases = logistics.where(trade.on_file("customs_release")).select(shared)
+    change_log = _UpdateLog(changes, f"{folder}/changes", within_hours)
+    release_log = _UpdateLog(releases, f"{folder}/releases", within_hours)
+    layout = amendments.amended_after_release(change_log.rows.read(0), release_log.rows.read(0)).schema
+    table = SortedLog(spark, f"{folder}/table", layout, ["trading_update_id", "logistics_update_id"])
+
+    def pair(batch: int, updates: DataFrame) -> None:
+        new_changes = change_log.admit(batch, updates.where(F.col("is_release").isNull()).select(changes.columns))
+        new_releases = release_log.admit(batch, updates.where("is_release").select(shared))
+
+        def earlier(log: _UpdateLog, partners: DataFrame, step: int) -> DataFrame:
+            periods = partners.select(F.explode(F.array("period", F.col("period") + step)).alias("period"))
+            return log.rows.read(before=batch).where(skipping_filter(periods, "period"))
+
+        all_releases = new_releases.union(earlier(release_log, new_changes, -1))
+        of_new_changes = amendments.amended_after_release(new_changes, all_releases, within_hours)
+        of_old_changes = amendments.amended_after_release(earlier(change_log, new_releases, 1), new_releases, within_hours)
+        table.append(batch, of_new_changes.union(of_old_changes))
+
+    both = changes.unionByName(releases.withColumn("is_release", F.lit(True)), allowMissingColumns=True)
+    run_batches(both, pair, folder, pace)
+    return table.read()

@@ -7,7 +7,7 @@ from quayside import policy
 from quayside.operators import positions
 from quayside.scaling.joins import distinct_by_key, lookup_join
 from quayside.scaling.timeline import position
-from quayside.sources.stores import BatchTable, KeyedTable
+from quayside.sources.stores import KeyedTable, SortedLog, skipping_filter
 from quayside.sources.workspace import output_folder, staged
 from quayside.streaming.runner import CATCH_UP, Pace, read_feed, run_batches
 
@@ -22,7 +22,7 @@ def stream_limit_breaches(
     """Keep one row for each spell that a contract spends near or over its limit.
 
     A late valuation can split a spell of any age, so valuations are kept in a narrow table and not in
-    streaming state. A batch rebuilds only the spells that its valuations can reach.
+    streaming state. A batch reads and rebuilds only the spells that its valuations can reach.
     """
     folder = output_folder(spark, out_dir, "live/limit_breaches")
     feed = (
@@ -30,16 +30,20 @@ def stream_limit_breaches(
         .select("contract_ref", "changed_at", "update_id", "limit_utilisation_pct")
         .where(F.col("limit_utilisation_pct").isNotNull())
     )
-    log = BatchTable(spark, f"{folder}/valuations", feed.schema)
-    spells = KeyedTable(spark, f"{folder}/table", positions.SPELLS, ["first_update_id"])
+    log = SortedLog(spark, f"{folder}/valuations", feed.schema, ["contract_ref", "changed_at", "update_id"])
+    spells = KeyedTable(spark, f"{folder}/table", positions.SPELLS, ["contract_ref", "first_update_id"])
 
-    def revise(batch: int, new_valuations: DataFrame) -> None:
-        log.write(batch, new_valuations)
-        history = valuations = log.read()
+    def revise(batch: int, arrivals: DataFrame) -> None:
+        history = valuations = staged(arrivals.distinct())
+        log.append(batch, valuations)
         outdated = None
-        if log.batches(before=batch):
-            stored = spells.read(before=batch)
-            points = staged(positions.revision_points(log.read([batch]), stored))
+        if batch:
+            mentioned = skipping_filter(valuations, "contract_ref")
+            stored = spells.read(before=batch).where(mentioned)
+            points = staged(positions.revision_points(valuations, stored))
+            earliest = F.lit(points.agg(F.unix_micros(F.min("revise_from.changed_at"))).first()[0]).cast("long")
+            recent = F.col("changed_at") >= F.timestamp_micros(earliest)
+            history = log.read(before=batch + 1).where(mentioned & recent)
 
             def reached(rows: DataFrame, place: Column) -> DataFrame:
                 matched = lookup_join(rows, points, ["contract_ref"], "inner", keys_from=history)

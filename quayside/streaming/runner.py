@@ -2,10 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.sources import schemas
 from quayside.sources.tables import table_path, without_nan
@@ -18,19 +16,14 @@ class Pace:
 
     ``interval``, such as "1 minute", keeps the job polling for new files instead of ending.
     ``files_per_batch`` bounds the size of a micro-batch.
-    ``max_delay``, such as "30 days", is a promise that no update or redelivery lags further behind
-    the newest change. It lets Spark drop older state; without it every update counts, however late.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    max_delay: str | None = None
 
 
 CATCH_UP = Pace()
 
-_starting = Lock()
-
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """Stream a table's Parquet files with its declared schema."""
@@ -42,48 +35,6 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Data
     return without_nan(reader.parquet(table_path(data_dir, f"{{{name}}}")))
 
 
-def each_update_once(updates: DataFrame, pace: Pace) -> DataFrame:
-    """Drop redeliveries from a stream of updates."""
-    if pace.max_delay is None:
-        return updates.dropDuplicates(["update_id"])
-    recent = updates.withWatermark("changed_at", pace.max_delay)
-    return recent.dropDuplicates(["update_id", "changed_at"])
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query, on a single machine with no more state partitions than it has cores.
-
-    Every partition commits its state in every batch, and adaptive execution cannot merge them.
-    """
-    if not spark.sparkContext.master.startswith("local["):
-        return writer.start()
-    setting = "spark.sql.shuffle.partitions"
-    with _starting:
-        configured = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(setting, configured)
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
-    """Run a query from its checkpoint in ``folder`` until it has caught up or is stopped."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = _start(spark, writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def run_appending(stream: DataFrame, folder: str, pace: Pace) -> DataFrame:
-    """Append a stream's rows exactly once to the Parquet table in ``folder``, and return that table."""
-    spark, path = stream.sparkSession, f"{folder}/table"
-    _run(spark, stream.writeStream.format("parquet").option("path", path), folder, pace)
-    return spark.read.schema(stream.schema).parquet(path)
-
-
 def run_batches(
     stream: DataFrame, apply: Callable[[int, DataFrame], None], folder: str, pace: Pace
 ) -> None:
@@ -98,4 +49,9 @@ def run_batches(
             apply(batch, rows)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
-    _run(stream.sparkSession, writer, folder, pace)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
