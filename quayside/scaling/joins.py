@@ -30,15 +30,29 @@ def lookup_join(
     first column of ``on``. If ``facts`` is costly to compute, name the stored table its keys come from
     in ``keys_from``.
     """
-    keys, small = list(on), will_be_broadcast(table)
-    hot = [] if small else hot_keys(facts if keys_from is None else keys_from, on[0])
+    if not will_be_broadcast(table):
+        return salted_join(facts, table, on, how, keys_from=keys_from, has_copies=has_copies)
+    return facts.join(F.broadcast(table.dropDuplicates(list(on)) if has_copies else table), list(on), how)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "left",
+    *,
+    keys_from: DataFrame | None = None,
+    has_copies: bool = False,
+) -> DataFrame:
+    """:func:`lookup_join` by a shuffle, for a table that is too large to broadcast or grows with the facts."""
+    keys, hot = list(on), hot_keys(facts if keys_from is None else keys_from, on[0])
     if hot:
         facts, table = _salted(facts, on[0], spread=hot), _salted(table, on[0], copied=hot)
         keys.append("_salt")
     if has_copies:
         # After the salting, so that this step and the join share a shuffle.
         table = table.dropDuplicates(keys)
-    return facts.join(F.broadcast(table) if small else table, keys, how).drop("_salt")
+    return facts.join(table, keys, how).drop("_salt")
 
 
 def pairing_join(
