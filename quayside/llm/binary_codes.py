@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 
@@ -9,13 +10,21 @@ from quayside.llm.arrays import expand, offsets_of
 
 _ROTATION_STEPS = 30
 
+# The scatter of Hamming distances is measured on so many sample vectors, each with its nearest few.
+_MEASURED_VECTORS, _MEASURED_NEIGHBOURS = 256, 20
+
 
 @dataclass(frozen=True)
 class Coder:
-    """The signs of learned rotations, by Gong and Lazebnik's "Iterative Quantization" (2011)."""
+    """The signs of learned rotations, by Gong and Lazebnik's "Iterative Quantization" (2011).
+
+    Two directions differ in about the share of their bits that their angle is of a half turn. ``scatter``
+    is how far the share strays above that, on the arcsine scale, where it hardly depends on the angle.
+    """
 
     centre: np.ndarray
     projection: np.ndarray
+    scatter: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, bits: int, seed: int = 0) -> "Coder":
@@ -25,8 +34,7 @@ class Coder:
         from its own random start.
         """
         random, centre = np.random.default_rng(seed), sample.mean(axis=0)
-        lengths = np.linalg.norm(sample - centre, axis=1, keepdims=True)
-        directions = np.unique((sample - centre) / np.where(lengths > 0, lengths, 1), axis=0)
+        directions = _directions(sample - centre)
         axes = np.linalg.eigh(directions.T @ directions).eigenvectors[:, -bits:]
         points, blocks = directions @ axes, []
         for _ in range(-(-bits // axes.shape[1])):
@@ -35,13 +43,39 @@ class Coder:
                 left, _, right = np.linalg.svd(points.T @ np.where(points @ rotation < 0, -1.0, 1.0))
                 rotation = left @ right
             blocks.append(axes @ rotation)
-        return cls(centre, np.hstack(blocks)[:, :bits])
+        projection = np.hstack(blocks)[:, :bits]
+        return cls(centre, projection, _scatter(_directions(sample[:_MEASURED_VECTORS]), directions, projection))
 
     def substrings(self, vectors: np.ndarray, substring_bits: int) -> np.ndarray:
         """The codes of the vectors' directions as numbers: a row per substring, a column per vector."""
         bits = (vectors @ self.projection > 0).reshape(len(vectors), -1, substring_bits)
         return np.ascontiguousarray((bits @ (1 << np.arange(substring_bits))).T, np.uint16)
 
+    def radii(self, cosines: np.ndarray, confidence: float) -> np.ndarray:
+        """The Hamming radius that holds a direction this close with that chance; -1 if none can be so close."""
+        reach = _stabilised_share(cosines) + NormalDist().inv_cdf(confidence) * self.scatter
+        radii = np.ceil(self.projection.shape[1] * np.sin(np.clip(reach, 0, np.pi / 2)) ** 2)
+        return np.where(cosines > 1, -1, radii).astype(np.int64)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """The different unit vectors among these, so that copies do not pull the rotation their way."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.unique(vectors / np.where(lengths > 0, lengths, 1), axis=0)
+
+
+def _stabilised_share(cosines: np.ndarray) -> np.ndarray:
+    return np.arcsin(np.sqrt(np.arccos(np.clip(cosines, -1, 1)) / np.pi))
+
+
+def _scatter(queries: np.ndarray, points: np.ndarray, projection: np.ndarray) -> float:
+    """As measured on near pairs, but no less than that of independent bits, which a tiny sample could suggest."""
+    cosines = queries @ points.T
+    nearest = np.argsort(-cosines, axis=1)[:, :_MEASURED_NEIGHBOURS]
+    shares = ((queries @ projection > 0)[:, None] != (points @ projection > 0)[nearest]).mean(axis=2)
+    excess = np.arcsin(np.sqrt(shares)) - _stabilised_share(np.take_along_axis(cosines, nearest, axis=1))
+    return max(np.sqrt(2 * np.mean(np.maximum(excess, 0) ** 2)), 0.5 / np.sqrt(projection.shape[1]))
+
 
 class MultiIndex:
     """One table per substring, after Norouzi et al., "Fast Search in Hamming Space" (2012).
@@ -59,26 +93,25 @@ class MultiIndex:
         flips = np.arange(1 << substring_bits)
         self._rings = [flips[np.bitwise_count(flips) == distance] for distance in range(substring_bits + 1)]
 
-    def search(self, codes: np.ndarray, at_least: int) -> np.ndarray:
-        """For each query, which rows lie within the smallest radius that holds ``at_least`` of them."""
+    def search(self, codes: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every pair of a query and a row within its radius, once, as the probes move outwards.
+
+        The caller may lower ``radii`` in place between two steps, and the search then ends earlier.
+        """
         (tables, n_queries), n_rows = codes.shape, self._rows.shape[1]
-        unseen = tables * (len(self._rings) - 1) + 1
-        words, distances = _as_words(codes), np.full(n_queries * n_rows, unseen, np.int16)
-        found, radii = np.zeros((n_queries, unseen), np.int64), np.zeros(n_queries, np.int16)
-        searching, radius = np.arange(n_queries), 0
-        while len(searching):
+        words, unseen, radius = _as_words(codes), np.ones(n_queries * n_rows, bool), 0
+        while len(searching := np.flatnonzero(radii >= radius)):
             ring, table = divmod(radius, tables)
             keys = codes[table, searching, None] ^ self._rings[ring]
             sizes = self._sizes[table].take(keys)
             rows = self._rows[table].take(expand(self._starts[table].take(keys).ravel(), sizes.ravel()))
             cells = np.repeat(searching * n_rows, sizes.sum(axis=1)) + rows
-            cells = cells[distances.take(cells) == unseen]
-            queries, rows = np.divmod(cells, n_rows)
-            distances[cells] = apart = sum(self._differences(words, queries, rows))
-            found += np.bincount(queries * unseen + apart, minlength=found.size).reshape(found.shape)
-            radii[searching], radius = radius, radius + 1
-            searching = searching[found[searching, :radius].sum(axis=1) < min(at_least, n_rows)]
-        return distances.reshape(n_queries, n_rows) <= radii[:, None]
+            cells = cells[unseen.take(cells)]
+            unseen[cells], radius = False, radius + 1
+            queries = cells // n_rows
+            rows = cells - queries * n_rows
+            within = sum(self._differences(words, queries, rows)) <= radii.take(queries)
+            yield queries[within], rows[within]
 
     def _differences(self, words: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
         for asked, indexed in zip(words, self._words):

@@ -1,12 +1,11 @@
 """Nearest neighbours by inner product, through multi-index hashing.
 
-Every vector gets a learned binary code and a place in a shard of bounded size. Blocks of queries visit
-the shards. There, a query's Hamming radius grows until it holds enough codes, all codes within it are
-retrieved, and their original vectors are scored exactly.
+Every vector gets a learned binary code and a place in a shard of bounded size. Blocks of queries visit the
+shards. A query's floor, its k-th best score so far, says how close a better vector must be, and so sets a
+Hamming radius. All codes within it are retrieved, and their original vectors are scored exactly.
 
-Codes see only directions. Moving all vectors by their centre keeps every query's ranking, and within a
-narrow band of lengths the best direction is also the best inner product, so each band is searched on
-its own.
+The shards are visited in waves of growing size, each starting from the floors of the one before. The larger
+the index, the smaller is the radius with which most of it is searched.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,28 +17,40 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.llm.arrays import list_rows
+from quayside.llm.arrays import expand, list_rows, runs
 from quayside.llm.binary_codes import Coder, MultiIndex
 from quayside.llm.corpus import stored
 from quayside.llm.workers import Columns, columns_of, per_group, per_partition
 from quayside.scaling.ranking import top_per_key
+from quayside.sources.stores import no_rows
 
+_WAVE_GROWTH = 8
 _BANDS_PER_DOUBLING = 4
 _QUERIES_AT_ONCE = 128
-_CODED = "vec_id long, vector array<double>, band int, code array<int>"
+_PRODUCTS_AT_ONCE = 1 << 19
+
+# Floors are lowered by this share of the scores' size, so that rounding cannot rule out a tie.
+_ROUNDING_MARGIN = 1e-9
+
+_CODED = "vec_id long, vector array<double>, code array<int>"
 _SCORES = "query_id long, vec_id long, score double"
 
+# Numbers of queries, and beside each the row of a shard to score for it.
+_Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class IndexSettings:
     """The shape of an index.
 
-    A code has ``substrings`` of ``substring_bits``, at most 16 and best near log2 of ``shard_rows``. The
-    rotations are learned from at most ``sample_rows`` vectors; all vectors are indexed.
+    A code has ``substrings`` of ``substring_bits``, at most 16 and best near log2 of ``shard_rows``. Larger
+    shards mean less shuffling and more memory per task. The rotations are learned from at most
+    ``sample_rows`` vectors; all vectors are indexed.
     """
 
-    substrings: int = 12
+    substrings: int = 16
     substring_bits: int = 12
     shard_rows: int = 8192
     sample_rows: int = 4096
@@ -47,7 +58,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored table of ``vec_id``, ``vector``, ``band`` and ``code``, and what made the codes."""
+    """The stored table of ``vec_id``, ``vector`` and ``code``, and what made the codes."""
 
     rows: DataFrame
     coder: Coder
@@ -58,7 +69,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and the ``embedding`` in doubles as ``vector``, for the rows that can take part.
 
     A row cannot if its id or vector is null, or the vector is zero or has a null or non-finite component.
-    A repeated vec_id counts once, with its smallest vector.
+    A repeated vec_id counts once, with its smallest vector. Other columns are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -78,20 +89,20 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     return VectorIndex(stored(per_partition(vectors, encode, _CODED)), coder, settings)
 
 
-def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 20, rerank: int = 24) -> DataFrame:
+def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 20, confidence: float = 0.95) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-    At least ``rerank`` times ``k`` rows of each shard are scored for each query. Ties go to the smaller
-    vec_id, and the row with the query's own id is left out. Queries that are not usable or differ in
-    length from the index have no rows.
+    A true neighbour is retrieved with about the chance ``confidence`` if it is the k-th, and more surely if it
+    is nearer. With ``k`` rows or fewer, all are returned. Ties go to the smaller vec_id, and the row with the
+    query's own id is left out. Queries that are not usable or differ in length from the index have no rows.
     """
-    search = partial(_hamming_candidates, coder=index.coder, settings=index.settings, at_least=rerank * k + 1)
-    return _best_of_all_shards(index, queries, k, search)
+    finder = partial(_Probing, coder=index.coder, bits=index.settings.substring_bits, confidence=confidence)
+    return _best_of_all_shards(index, queries, k, finder)
 
 
 def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
     """As :func:`nearest_neighbours`, by scoring every row: the yardstick for a sample of queries."""
-    return _best_of_all_shards(index, queries, k, _all_candidates)
+    return _best_of_all_shards(index, queries, k, _Scanning)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -100,33 +111,87 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return matched.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-# From a tile's query vectors and its shard to a query's number and ascending rows to score for it.
-_Candidates = Callable[[np.ndarray, pa.Table], Iterator[tuple[int, np.ndarray]]]
+class _Scanning:
+    """Offers every row of a shard."""
 
+    def __init__(self, shard: pa.Table) -> None:
+        self._rows = np.arange(shard.num_rows)
 
-def _best_of_all_shards(index: VectorIndex, queries: DataFrame, k: int, candidates: _Candidates) -> DataFrame:
-    queries = stored(usable_vectors(queries).where(F.size("vector") == len(index.coder.centre)))
-    shards, blocks = (max(1, -(-rows.count() // index.settings.shard_rows)) for rows in (index.rows, queries))
+    def candidates(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[_Pairs]:
+        return ((np.full_like(self._rows, query), self._rows) for query in range(len(queries)))
+
+
+class _Probing:
+    """Offers the rows of a shard whose codes lie within the radius that a query's floor calls for.
+
+    Codes see only directions from the centre. Moving all vectors by their centre keeps every query's ranking,
+    and within a narrow band of lengths a score fixes an angle, so each band has tables and radii of its own.
+    """
+
+    def __init__(self, shard: pa.Table, coder: Coder, bits: int, confidence: float) -> None:
+        self._coder, self._bits, self._confidence = coder, bits, confidence
+        codes = _matrix(shard["code"]).T.astype(np.uint16)
+        self._lengths = np.maximum(np.linalg.norm(_matrix(shard["vector"]) - coder.centre, axis=1), 1e-150)
+        bands = np.rint(_BANDS_PER_DOUBLING * np.log2(self._lengths))
+        longest_first = [np.flatnonzero(bands == band) for band in np.unique(bands)[::-1]]
+        self._bands = [(members, MultiIndex(codes[:, members], bits)) for members in longest_first]
+
+    def candidates(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[_Pairs]:
+        """The caller raises ``floors`` in place as it scores what it is offered."""
+        codes = self._coder.substrings(queries, self._bits)
+        norms, shifts = np.linalg.norm(queries, axis=1), queries @ self._coder.centre
+
+        def radii_within(shortest: float, longest: float) -> np.ndarray:
+            needed = floors - shifts - _ROUNDING_MARGIN * (np.abs(floors) + np.abs(shifts))
+            return self._coder.radii(needed / norms / np.where(needed > 0, longest, shortest), self._confidence)
 
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+        for members, tables in self._bands:
+            lengths = self._lengths[members].min(), self._lengths[members].max()
+            radii = radii_within(*lengths)
+            for asking, rows in tables.search(codes, radii):
+                if len(rows):
+                    yield asking, members[rows]
+                    radii[:] = radii_within(*lengths)
 
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    indexed = index.rows.select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
-    asking = queries.select("*", each_of(shards).alias("shard"), one_of(blocks).alias("block"))
-    # A tile is small but slow, so each gets a task of its own, which adaptive execution would not give it.
-    tasks = min(shards * blocks, 4 * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    tiles = (
-        indexed.unionByName(asking, allowMissingColumns=True)
-        .withColumn("tile", F.col("block").cast("long") * shards + F.col("shard"))
+_Finder = Callable[[pa.Table], _Scanning | _Probing]
+
+
+def _best_of_all_shards(index: VectorIndex, queries: DataFrame, k: int, finder: _Finder) -> DataFrame:
+    queries = stored(usable_vectors(queries).where(F.size("vector") == len(index.coder.centre)))
+    shards, blocks = (max(1, -(-rows.count() // index.settings.shard_rows)) for rows in (index.rows, queries))
+    indexed, asking = index.rows.withColumn("shard", _one_of(shards)), queries.withColumn("block", _one_of(blocks))
+    found, wave = no_rows(queries.sparkSession, StructType.fromDDL(f"{_SCORES}, rank int")), range(1)
+    while wave:
+        floors = found.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+        tiles = _tiles(indexed, asking.join(floors, "vec_id", "left"), wave, range(blocks))
+        scores = per_group(tiles, ["task", "tile"], partial(_search_tile, k=k, finder=finder), _SCORES)
+        contenders = scores.union(found.drop("rank"))
+        found = stored(top_per_key(contenders, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))
+        wave = range(wave.stop, min(_WAVE_GROWTH * wave.stop, shards))
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+
+
+def _tiles(indexed: DataFrame, asking: DataFrame, shards: range, blocks: range) -> DataFrame:
+    """Bring each of these shards together with each block of queries, as a ``tile`` of one ``task``."""
+
+    def each_of(parts: range) -> Column:
+        return F.explode(F.sequence(F.lit(parts[0]).cast("long"), F.lit(parts[-1])))
+
+    # A tile is small but slow, so adaptive execution would put too many of them into one task.
+    tasks = min(len(shards) * len(blocks), 4 * int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (
+        indexed.where(F.col("shard").between(shards[0], shards[-1]))
+        .withColumn("block", each_of(blocks))
+        .unionByName(asking.withColumn("shard", each_of(shards)), allowMissingColumns=True)
+        .withColumn("tile", F.col("shard") * len(blocks) + F.col("block"))
         .withColumn("task", (F.col("tile") % tasks).cast("int"))
         .repartitionById(tasks, "task")
     )
-    scores = per_group(tiles, ["task", "tile"], partial(_search_tile, k=k, candidates=candidates), _SCORES)
-    ranked = top_per_key(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -135,42 +200,40 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _encode(batches: Iterator[pa.RecordBatch], coder: Coder, substring_bits: int) -> Iterator[Columns]:
     for batch in batches:
-        centred = _matrix(batch["vector"]) - coder.centre
-        lengths = np.clip(np.linalg.norm(centred, axis=1), np.finfo(float).tiny, np.finfo(float).max)
-        codes = coder.substrings(centred, substring_bits)
-        yield {
-            **columns_of(batch),
-            "band": np.rint(_BANDS_PER_DOUBLING * np.log2(lengths)).astype(np.int32),
-            "code": list_rows(codes.T.ravel(), np.full(batch.num_rows, len(codes))),
-        }
+        codes = coder.substrings(_matrix(batch["vector"]) - coder.centre, substring_bits)
+        yield {**columns_of(batch), "code": list_rows(codes.T.ravel(), np.full(batch.num_rows, len(codes)))}
 
 
-def _hamming_candidates(
-    queries: np.ndarray, shard: pa.Table, coder: Coder, settings: IndexSettings, at_least: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    asked, codes = coder.substrings(queries, settings.substring_bits), _matrix(shard["code"]).T.astype(np.uint16)
-    bands = shard["band"].to_numpy()
-    for members in (np.flatnonzero(bands == band) for band in np.unique(bands)):
-        tables = MultiIndex(codes[:, members], settings.substring_bits)
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            within = tables.search(asked[:, first : first + _QUERIES_AT_ONCE], at_least)
-            yield from ((query, members[retrieved]) for query, retrieved in enumerate(within, first))
+class _Leaders:
+    """The ``k`` best rows so far of some queries, and the ``floors`` that a further one must reach."""
 
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self.floors, self._k = floors.copy(), k
+        self.queries, self.rows, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
-def _all_candidates(queries: np.ndarray, shard: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    return ((query, np.arange(shard.num_rows)) for query in range(len(queries)))
+    def offer(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        good = scores >= self.floors[queries]
+        queries, rows = np.append(self.queries, queries[good]), np.append(self.rows, rows[good])
+        scores = np.append(self.scores, scores[good])
+        order = np.lexsort((rows, -scores, queries))
+        places = expand(0, runs(queries[order])[1])
+        kept, last = order[places < self._k], order[places == self._k - 1]
+        self.queries, self.rows, self.scores = queries[kept], rows[kept], scores[kept]
+        self.floors[queries[last]] = scores[last]
 
 
-def _search_tile(tile: pa.Table, k: int, candidates: _Candidates) -> Columns:
+def _search_tile(tile: pa.Table, k: int, finder: _Finder) -> Columns:
     block, shard = tile.filter(tile["code"].is_null()), tile.filter(tile["code"].is_valid()).sort_by("vec_id")
     if not block.num_rows or not shard.num_rows:
         return {"query_id": []}
-    query_ids, vec_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, vectors, found = _matrix(block["vector"]), _matrix(shard["vector"]), []
-    for query, rows in candidates(queries, shard):
-        rows = rows[vec_ids[rows] != query_ids[query]]
-        # Unlike a matrix product, this adds up equal vectors in the same order, so that they tie.
-        scores = (vectors[rows] * queries[query]).sum(axis=1)
-        best = np.argsort(-scores, kind="stable")[:k]
-        found.append((np.full(len(best), query_ids[query]), vec_ids[rows[best]], scores[best]))
+    search, vec_ids, vectors, found = finder(shard), shard["vec_id"].to_numpy(), _matrix(shard["vector"]), []
+    for part in block.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        query_ids, queries = part["vec_id"].to_numpy(), _matrix(part["vector"])
+        leaders = _Leaders(part["floor"].fill_null(-np.inf).to_numpy(), k)
+        for asking, rows in search.candidates(queries, leaders.floors):
+            others = np.flatnonzero(query_ids[asking] != vec_ids[rows])
+            for pairs in np.array_split(others, 1 + len(others) * vectors.shape[1] // _PRODUCTS_AT_ONCE):
+                # Unlike a matrix product, this adds up equal vectors in the same order, so that they tie.
+                leaders.offer(asking[pairs], rows[pairs], (queries[asking[pairs]] * vectors[rows[pairs]]).sum(axis=1))
+        found.append((query_ids[leaders.queries], vec_ids[leaders.rows], leaders.scores))
     return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))

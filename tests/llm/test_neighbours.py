@@ -13,13 +13,28 @@ def embeddings(spark, rows):
     return table.selectExpr("*", "'x' AS vector", "'x' AS score", "'x' AS rank", "'x' AS shard")
 
 
-@pytest.mark.parametrize("at_least", [1, 40, 1000])
-def test_probing_retrieves_every_code_within_the_radius(at_least):
+def test_probing_retrieves_every_code_within_the_radius_once():
     random = np.random.default_rng(0)
-    codes, queries = (random.integers(0, 64, (5, count), np.uint16) for count in (600, 30))
-    distances = np.bitwise_count(queries[:, :, None] ^ codes[:, None, :]).sum(axis=0)
-    radii = np.sort(distances)[:, min(at_least, 600) - 1]
-    assert (MultiIndex(codes, 6).search(queries, at_least) == (distances <= radii[:, None])).all()
+    codes, queries = (random.integers(0, 64, (5, count), np.uint16) for count in (600, 32))
+    distances, radii = np.bitwise_count(queries[:, :, None] ^ codes[:, None, :]).sum(axis=0), np.arange(-1, 31)
+    retrieved = np.zeros_like(distances)
+    for pairs in MultiIndex(codes, 6).search(queries, radii):
+        np.add.at(retrieved, pairs, 1)
+    assert (retrieved == (distances <= radii[:, None])).all()
+
+
+@pytest.mark.parametrize("cosine", [0.3, 0.9, 0.999])
+def test_the_radius_holds_close_directions_as_often_as_promised_and_few_others(cosine):
+    random = np.random.default_rng(0)
+    queries, aside = np.linalg.qr(random.normal(size=(2000, 64, 2))).Q.transpose(2, 0, 1)
+    coder = Coder.fit(random.normal(size=(500, 64)), 192)
+
+    def share_within(others):
+        distances = np.bitwise_count(coder.substrings(queries, 12) ^ coder.substrings(others, 12)).sum(axis=0)
+        return (distances <= coder.radii(np.array(cosine), 0.95)).mean()
+
+    assert share_within(cosine * queries + np.sqrt(1 - cosine**2) * aside) >= 0.95
+    assert share_within(aside) <= (0.2 if cosine < 0.5 else 0)
 
 
 def test_the_learned_rotation_quantises_better_than_a_random_one():
