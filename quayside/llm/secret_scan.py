@@ -36,8 +36,9 @@ PLACEHOLDER = "[SECRET]"
 _ASSIGNED_VALUE = re.compile(r"""[^:=]*[:=]\x20*+["']?+.{12}""")
 _SHORTEST_KEY = 16
 _LONG_TOKEN = re.compile(rf"([A-Za-z0-9+/_-]{{{_SHORTEST_KEY},}})={{0,2}}")
-_PLAIN_PART = re.compile(r"[A-Z]?[a-z]*|[A-Z]+|[0-9]+")
-_JOINERS = re.compile(r"[+/_-]")
+
+# A change of character class that no plain word, capitalised word or number has.
+_MIXED = re.compile(r"[a-z][A-Z0-9]|[A-Z][0-9]|[0-9][A-Za-z]|[A-Z]{2}[a-z]")
 
 _DECOYS_PER_CANDIDATE = 4
 _LONGEST_BAND = 12
@@ -58,8 +59,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     assigned value needs 12 characters. A random token that a known form covers is not listed again.
     Positions are code points, and spans are ordered by start, then by kind as listed.
 
-    Null and empty texts have no spans. The doc_id is only carried along. A repeated row is counted
-    each time when the bars are set, and gets the same spans each time.
+    Null and empty texts have no spans, and long ones are read whole. The doc_id is only carried along. A
+    repeated row is counted each time when the bars are set, and gets the same spans each time. Other columns
+    are ignored, and no documents give no rows.
     """
     scan = _scanner(docs, false_discovery_rate)
     return texts_of(docs).select("doc_id", scan(F.col("text"))["spans"].alias("spans"))
@@ -97,16 +99,18 @@ def _scanner(docs: DataFrame, false_discovery_rate: float) -> Callable[[Column],
     return per_text(docs.sparkSession, partial(_scan, bars=calibrate(docs, false_discovery_rate)), _SPANS)
 
 
-def _texts_with(pattern: re.Pattern, texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """The rows that have a match at all, which Arrow finds much faster than Python finds where."""
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern.pattern))
-    return zip(rows.to_pylist(), texts.take(rows).to_pylist())
+def _texts_with(texts: pa.Array, *patterns: re.Pattern) -> Iterator[tuple[int, str]]:
+    """The rows in which all patterns match somewhere, which Arrow finds much faster than Python finds where."""
+    rows = pa.array(range(len(texts)), pa.int64())
+    for pattern in patterns:
+        matching = pc.match_substring_regex(texts, pattern.pattern)
+        rows, texts = rows.filter(matching), texts.filter(matching)
+    return zip(rows.to_pylist(), texts.to_pylist())
 
 
 def _candidates(text: str) -> Iterator[tuple[re.Match, str]]:
     for match in _LONG_TOKEN.finditer(text):
-        plain = all(map(_PLAIN_PART.fullmatch, _JOINERS.split(match[1])))
-        if not plain and (encoding := infer_encoding(match[1])):
+        if _MIXED.search(match[1]) and (encoding := infer_encoding(match[1])):
             yield match, encoding
 
 
@@ -127,7 +131,7 @@ def _ordinary_characters(text: str, encoding: str) -> str:
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = Counter()
     for batch in text_slices(batches, 1 << 20):
-        for _, text in _texts_with(_LONG_TOKEN, batch["text"]):
+        for _, text in _texts_with(batch["text"], _MIXED, _LONG_TOKEN):
             ordinary = cache(partial(_ordinary_characters, text))
             for match, encoding in _candidates(text):
                 length, prose = len(match[1]), ordinary(encoding)
@@ -142,10 +146,10 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _scan(texts: pa.Array, bars: Bars) -> Columns:
     spans = defaultdict(list)
     for kind, pattern in PATTERNS.items():
-        for row, text in _texts_with(pattern, texts):
+        for row, text in _texts_with(texts, pattern):
             matches = pattern.finditer(text)
             spans[row] += [(kind, *m.span()) for m in matches if kind != "assign" or _ASSIGNED_VALUE.match(m[0])]
-    for row, text in _texts_with(_LONG_TOKEN, texts):
+    for row, text in _texts_with(texts, _MIXED, _LONG_TOKEN):
         known = _coverage(text, spans[row])
         spans[row] += [
             (RANDOM, *match.span())
