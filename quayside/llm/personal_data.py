@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import record
 from quayside.llm.corpus import digest_of, stored, texts_of
 from quayside.llm.spans import let, merged_spans, running
-from quayside.scaling.joins import lookup_join
+from quayside.scaling.joins import lookup_join, salted_join
+from quayside.scaling.sizing import is_small
 
 # E-mail addresses, IPv4 addresses, card numbers and international phone numbers. The look-behinds and
 # possessive repeats change no match; they keep the search linear and off the stack on very long runs.
@@ -34,6 +35,10 @@ _TELLTALES = {"email": "@", "phone": "+"}
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
+# A term is common if it makes up one part in this many of the vocabulary's counts, so no more of them can be.
+_MOST_COMMON_TERMS = 1 << 18
+_LONGEST_COMMON_TERM = 32
+
 
 def first_letters(term: Column) -> Column:
     """The default generalisation, as for postcodes: three characters and a star. Short terms have none."""
@@ -64,24 +69,31 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     other matches are dropped. Spans are ordered by start, then by kind as listed. A term inside an
     entity is not listed, and spans that overlap or touch are replaced as one.
 
-    A null text is empty and has no spans. The doc_id is only carried along. A repeated row counts as
-    another document, and gets the same result.
+    A null text is empty and has no spans, and long texts are read whole. The doc_id is only carried along.
+    A repeated row counts as another document, and gets the same result. Other columns are ignored, and no
+    documents give no rows.
     """
     texts = texts_of(docs)
-    keyed = texts.withColumn("digest", digest_of(F.col("text")))
-    places = _places(keyed, unsafe_terms(texts, policy))
+    keyed, vocabulary = texts.withColumn("digest", digest_of(F.col("text"))), _vocabulary(texts)
+    places = _places(keyed, _unsafe_terms(texts, vocabulary, policy), vocabulary)
     text = F.col("text")
     term_spans = F.when(F.col("places").isNull(), F.array()).otherwise(_term_spans(text, F.col("places")))
     found = lookup_join(keyed, places, ["digest"]).select(
         "doc_id", "text", _without_covered_terms(F.concat(entity_spans(text), term_spans)).alias("found")
     )
-    spans = F.transform("found", lambda s: record(**{name: s[name] for name in ("kind", "start", "end", "replacement")}))
+    fields = ("kind", "start", "end", "replacement")
+    spans = F.transform("found", lambda span: record(**{name: span[name] for name in fields}))
     return found.select("doc_id", spans.alias("spans"), _rewritten(text, F.col("found")).alias("text"))
 
 
 def unsafe_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each unsafe ``term``, the largest share of an entity that it ``discloses``, and its ``replacement``."""
-    unsafe = stored(_disclosures(texts_of(docs), policy).where(F.col("discloses") >= policy.share))
+    texts = texts_of(docs)
+    return _unsafe_terms(texts, _vocabulary(texts), policy)
+
+
+def _unsafe_terms(texts: DataFrame, vocabulary: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    unsafe = stored(_disclosures(texts, vocabulary, policy).where(F.col("discloses") >= policy.share))
     terms = unsafe.where(~F.col("general")).select(
         F.col("form").alias("term"), "discloses", policy.generalise(F.col("form")).alias("form")
     )
@@ -168,19 +180,22 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _forms(text: Column, policy: DisclosurePolicy) -> Column:
-    """Two arrays: the different terms of a text, and their different generalisations."""
-    terms = F.array_distinct(F.transform(F.array_distinct(_words(text)), lambda word: F.lower(word)))
-    return let(
-        terms,
-        lambda own: F.array(own, F.array_compact(F.array_distinct(F.transform(own, lambda t: policy.generalise(t))))),
-    )
+def _each_term(text: str) -> Column:
+    """A row for each different word of a text, in lower case."""
+    return F.explode(F.array_distinct(_words(F.lower(text)))).alias("term")
 
 
-def _each_form(rows: DataFrame, text: Column, policy: DisclosurePolicy, *kept: str) -> DataFrame:
-    """A row for each ``form`` of the text, which is ``general`` or a term itself."""
-    levels = rows.select(*kept, F.posexplode(_forms(text, policy)).alias("level", "forms"))
-    return levels.select(*kept, F.explode("forms").alias("form"), (F.col("level") == 1).alias("general"))
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each ``term`` of the corpus with the ``count`` of documents that have it."""
+    return stored(texts.select(_each_term("text")).groupBy("term").count())
+
+
+def _in_both_forms(terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each row with its ``term`` as the ``form``, and again with its ``general`` form if it has one."""
+    forms = F.array(
+        record(form="term", general=F.lit(False)), record(form=policy.generalise(F.col("term")), general=F.lit(True))
+    )
+    return terms.select("*", F.inline(forms)).where(F.col("form").isNotNull())
 
 
 def _mentions(text: Column, reach: int) -> Column:
@@ -200,44 +215,57 @@ def _mentions(text: Column, reach: int) -> Column:
     )
 
 
-def _disclosures(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _passages(texts: DataFrame, reach: int) -> DataFrame:
+    """Each ``entity`` with each ``passage`` that surrounds its mentions, and the ``count`` of such documents."""
+    numbered = texts.select(F.monotonically_increasing_id().alias("document"), "text")
+    mentions = stored(numbered.select("document", F.inline(_mentions(F.col("text"), reach))))
+    passage = F.array_join(F.sort_array(F.collect_set("context")), " ").alias("passage")
+    return stored(mentions.groupBy("entity", "document").agg(passage).groupBy("entity", "passage").count())
+
+
+def _disclosures(texts: DataFrame, vocabulary: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The largest share of any entity's information that a ``form`` discloses, where it has support.
 
-    ``p(c | t)`` weighs the different contexts in which t stands by c against the documents that have
-    t elsewhere. Copies of one passage are one context, so that a page copied a million times does not
-    make its ordinary words look telling.
+    ``p(c | t)`` weighs the different passages in which t stands by c against the documents that have
+    t elsewhere. Copies of a passage count once there, so that a page copied a million times does not
+    make its ordinary words look telling. A general form has the counts of all its terms together.
     """
-    numbered = texts.select(F.monotonically_increasing_id().alias("document"), "text")
-    mentions = stored(numbered.select("document", F.inline(_mentions(F.col("text"), policy.context_bytes))))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
-    hashed = mentions.withColumn("passage", F.xxhash64("context"))
+    key, passages = ["form", "general"], _passages(texts, policy.context_bytes)
+    entities = passages.groupBy("entity").agg(F.sum("count").alias("with_entity"))
+    recurring = salted_join(passages, entities.where(F.col("with_entity") >= policy.min_documents), ["entity"], "inner")
     pairs = stored(
-        _each_form(hashed, F.col("context"), policy, "entity", "document", "passage")
-        .groupBy("form", "general", "entity")
-        .agg(F.count_distinct("document").alias("together"), F.count_distinct("passage").alias("passages"))
+        _in_both_forms(recurring.select("entity", "with_entity", "count", _each_term("passage")), policy)
+        .groupBy(*key, "entity", "with_entity")
+        .agg(F.sum("count").alias("together"), F.count("*").alias("passages"))
         .where(F.col("together") >= policy.min_documents)
     )
-    key = ["form", "general"]
-    in_documents = _each_form(texts, F.col("text"), policy).groupBy(key).agg(F.count("*").alias("with_form"))
-    frequencies = stored(lookup_join(in_documents, stored(pairs.select(key).distinct()), key, "inner", keys_from=pairs))
-    evidence = F.least("together", "passages")
-    given_form = evidence / F.greatest(evidence + F.col("with_form") - F.col("together"), evidence)
-    prior = F.col("with_entity") / (texts.count() + 1)
+    frequencies = _in_both_forms(vocabulary, policy).groupBy(key).agg(F.sum("count").alias("with_form"))
+    elsewhere = F.greatest(F.col("with_form") - F.col("together"), F.lit(0))
+    given_form, prior = F.col("passages") / (F.col("passages") + elsewhere), F.col("with_entity") / (texts.count() + 1)
     return (
-        lookup_join(lookup_join(pairs, frequencies, key, "inner"), stored(entities), ["entity"], "inner", keys_from=pairs)
+        salted_join(pairs, frequencies, key, "inner")
         .groupBy(key)
         .agg(F.max(F.log2(given_form / prior) / -F.log2(prior)).alias("discloses"))
     )
 
 
-def _places(texts: DataFrame, unsafe: DataFrame) -> DataFrame:
+def _places(texts: DataFrame, unsafe: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each ``digest`` with unsafe terms, their ``places``: the number of the word, and its replacement."""
     words = texts.select("digest", F.posexplode(_words(F.col("text"))).alias("word", "spelling"))
     terms = words.select("digest", "word", F.lower("spelling").alias("term"))
+    if not is_small(unsafe):
+        # Few different words make up most of any corpus. Without them, little is left to shuffle.
+        harmless = _common_terms(vocabulary).join(unsafe, "term", "left_anti")
+        terms = terms.join(F.broadcast(harmless), "term", "left_anti")
     found = lookup_join(terms, unsafe.drop("discloses"), ["term"], "inner")
     return stored(found.groupBy("digest").agg(F.collect_set(F.struct("word", "replacement")).alias("places")))
 
 
+def _common_terms(vocabulary: DataFrame) -> DataFrame:
+    is_common = F.col("count") >= vocabulary.agg(F.sum("count")).scalar() / _MOST_COMMON_TERMS
+    return vocabulary.where(is_common & (F.length("term") <= _LONGEST_COMMON_TERM)).select("term")
+
+
 def _term_spans(text: Column, places: Column) -> Column:
     return let(
         _located(text, _WORD),
