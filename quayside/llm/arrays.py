@@ -37,6 +37,18 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of keys that are not negative.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low bits of its
+    key. That leaves only the few keys that agree in all other bits to be put right.
+    """
+    index_bits, unused_bits = len(keys).bit_length(), 64 - int(keys.max(initial=1)).bit_length()
+    leading = keys.astype(np.uint64) << unused_bits >> index_bits << index_bits
+    rough = np.sort(leading | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & (1 << index_bits) - 1
+    return rough[np.argsort(keys[rough], kind="stable")]
+
+
 def merge_spans(
     rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from quayside.sources.tables import table_path
 from quayside.sources.workspace import scratch_folder
 
+# Above these bits, a text_id holds the power of two that the text's bytes stay below.
+SERIAL_BITS = 56
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of a data folder, with whatever columns it has."""
@@ -47,14 +50,13 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     """Store each different ``text`` once, so that a group of copies of any size costs as much as one.
 
     It comes with its ``digest``, ``n_bytes``, the number of rows that hold it (``n_rows``), their
-    smallest doc_id (``first_id``) and a ``text_id`` that is unique in the stored table.
+    smallest doc_id (``first_id``) and a unique ``text_id``, which is smaller for much shorter texts.
     """
     texts = texts_of(docs).groupBy(digest_of(F.col("text")).alias("digest"))
-    merged = texts.agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"), F.first("text").alias("text")
-    )
-    numbered = {"text_id": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")}
-    return stored(merged.withColumns(numbered))
+    merged = texts.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"), F.first("text").alias("text"))
+    n_bytes = F.octet_length("text").cast("long")
+    text_id = F.shiftleft(F.length(F.bin(n_bytes)).cast("long"), SERIAL_BITS) + F.monotonically_increasing_id()
+    return stored(merged.withColumns({"text_id": text_id, "n_bytes": n_bytes}))
 
 
 def total_bytes(texts: DataFrame) -> int:

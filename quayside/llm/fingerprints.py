@@ -1,7 +1,7 @@
 """Count hashed features over a whole corpus and tell each text which of its features others have too.
 
 Nearly all shingles and anchors occur once, and a row for each would be many times the corpus. They
-therefore travel as arrays, at about five bytes each, to buckets of bounded size, and only the shared
+therefore travel to buckets of bounded size as one array per slice of text and bucket, and only the shared
 ones come back as rows. A fingerprint is the leading bits of a hash. Features that collide merely look
 shared, which costs a needless comparison later and never a result.
 """
@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import expand, list_rows, offsets_of, runs, scramble
+from quayside.llm.arrays import expand, list_rows, offsets_of, runs, scramble, stable_order
 from quayside.llm.corpus import stored
 from quayside.llm.workers import Columns, per_group, per_partition, text_portions, text_slices
-from quayside.scaling.joins import lookup_join
+from quayside.scaling.joins import salted_join
 
 _FEATURES_PER_BUCKET = 1 << 19
 _SLICE_BYTES = 8 << 20
@@ -28,7 +28,7 @@ _EXTRACTED_BYTES = 2 << 20
 _WITNESSES = 2
 
 # A holding without a fingerprint carries the text's number of features; one without a count awaits it.
-_HOLDINGS = "text_id long, fingerprint long, count long"
+_HOLDINGS = "text_id long, fingerprint long, count long, home long"
 _PARCELS = f"bucket long, id_steps array<long>, low_bits array<int>, weights array<int>, {_HOLDINGS}"
 
 # From texts to the row number and the unsigned 64-bit hash of every occurrence of a feature, by row.
@@ -53,23 +53,25 @@ class Census:
         """The bucket number and 32 further bits of each hash."""
         return (hashes >> (32 - self.bucket_bits)).astype(np.int64)
 
-    def shared_features(self, texts: DataFrame) -> DataFrame:
+    def shared_features(self, texts: DataFrame, with_home: bool = False) -> DataFrame:
         """Per ``text_id``, its number of different features, ``n_features``, and the ``shared`` ones.
 
-        Each of these has its ``fingerprint`` and its ``count`` in all texts, and the rarest come first.
+        Each of these has its ``count`` in all texts and its ``fingerprint``, and the rarest come first.
+        Its ``home`` is the smallest text_id that has it.
         """
         parcels = per_partition(texts.select("text_id", "text"), self._post, _PARCELS)
-        holdings = stored(per_group(parcels, ["bucket"], _count_bucket, _HOLDINGS))
+        fields = ["count", "fingerprint", "home"] if with_home else ["count", "fingerprint"]
+        holdings = stored(per_group(parcels, ["bucket"], _count_bucket, _HOLDINGS).select("text_id", *fields))
         is_feature, count = F.col("fingerprint").isNotNull(), F.col("count")
-        totals = holdings.where(is_feature & (count > _WITNESSES)).select("fingerprint", "count").distinct()
-        waiting = holdings.where(count.isNull()).drop("count")
+        totals = holdings.where(is_feature & (count > _WITNESSES)).select(fields).distinct()
+        waiting = holdings.where(count.isNull()).select("text_id", "fingerprint")
         return (
             holdings.where(count.isNotNull())
-            .unionByName(lookup_join(waiting, stored(totals), ["fingerprint"], "inner"))
+            .unionByName(salted_join(waiting, totals, ["fingerprint"], "inner"))
             .groupBy("text_id")
             .agg(
                 F.max(F.when(~is_feature, count)).alias("n_features"),
-                F.sort_array(F.collect_list(F.when(is_feature, F.struct(count, "fingerprint")))).alias("shared"),
+                F.sort_array(F.collect_list(F.when(is_feature, F.struct(*fields)))).alias("shared"),
             )
         )
 
@@ -78,7 +80,7 @@ class Census:
         found = [(part.start, *self.extract(texts[part])) for part in text_portions(texts, _EXTRACTED_BYTES)]
         rows = np.concatenate([rows + first for first, rows, _ in found], dtype=np.int32, casting="same_kind")
         hashes = np.concatenate([hashes for _, _, hashes in found])
-        order = np.argsort(hashes, kind="stable")
+        order = stable_order(hashes)
         rows, hashes = rows[order], hashes[order]
         starts, occurrences = runs(hashes, rows)
         return rows[starts], self.fingerprints(hashes[starts]), occurrences
@@ -87,6 +89,7 @@ class Census:
         """Address each slice's features to their buckets, and spread its other holdings evenly."""
         buckets = 1 << self.bucket_bits
         for batch in text_slices(batches, _SLICE_BYTES):
+            batch = batch.sort_by("text_id")
             ids = batch["text_id"].to_numpy()
             rows, fingerprints, occurrences = self._distinct_features(batch["text"])
             spread = scramble(ids.astype(np.uint64)) % buckets
@@ -102,7 +105,7 @@ class Census:
 
 def _parcels(ids: np.ndarray, rows: np.ndarray, fingerprints: np.ndarray, weights: np.ndarray) -> Columns:
     """One row per bucket. Text ids go as steps from one to the next, which compress to almost nothing."""
-    order = np.argsort(fingerprints >> 32 << 32 | rows)
+    order = stable_order((fingerprints >> 32) * len(ids) + rows)
     holders, fingerprints = ids[rows[order]], fingerprints[order]
     starts, lengths = runs(fingerprints >> 32)
     steps = np.diff(holders, prepend=0)
@@ -123,15 +126,17 @@ def _count_bucket(bucket: pa.Table) -> Columns:
     lengths = pc.list_value_length(bucket["id_steps"]).drop_null().to_numpy()
     climbed = offsets_of(steps)
     holders = climbed[1:] - np.repeat(climbed[offsets_of(lengths)[:-1]], lengths)
-    ranked = np.sort(low_bits.astype(np.int64) << 32 | np.arange(len(low_bits)))
-    order, low_bits = ranked & 0xFFFFFFFF, ranked >> 32 & 0xFFFFFFFF
+    order = stable_order(low_bits.view(np.uint32))
+    holders, low_bits = holders[order], low_bits.view(np.uint32)[order].astype(np.int64)
     starts, sizes = runs(low_bits)
-    totals, shared = np.add.reduceat(weights[order], starts, dtype=np.int64), sizes > 1
+    totals, homes = np.add.reduceat(weights[order], starts, dtype=np.int64), np.minimum.reduceat(holders, starts)
+    shared = sizes > 1
     kept = expand(starts[shared], sizes[shared])
     counted = {
-        "text_id": holders[order[kept]],
+        "text_id": holders[kept],
         "fingerprint": bucket["bucket"][0].as_py() << 32 | low_bits[kept],
         "count": np.repeat(totals[shared], sizes[shared]),
+        "home": np.repeat(homes[shared], sizes[shared]),
     }
     passing = bucket.select(list(counted)).filter(bucket["text_id"].is_valid())
     return {name: pa.chunked_array([pa.array(own), *passing[name].chunks]) for name, own in counted.items()}

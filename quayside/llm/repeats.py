@@ -2,40 +2,29 @@
 
 No machine can hold the suffix array of the corpus, so equal windows are first brought together:
 
-1. Each window gets an anchor, the smallest hash of its substrings. Equal windows have equal anchors,
-   and so, mostly, have neighbouring ones: a stretch of them is a fragment.
-2. A census of anchors drops the fragments whose anchor no other text has.
-3. The rest are shuffled by anchor. The windows of a crowded anchor go one by one, by their own hash.
+1. Each window gets an anchor, the smallest hash of its substrings. Equal windows have equal anchors.
+2. A census of anchors drops the windows whose anchor no other text has.
+3. The rest are cut out as fragments and shuffled by a route that depends on the anchor alone.
 4. Each shard of fragments gets a two-stage suffix array. Equal windows are neighbours in it, and
    their common prefixes show which of them an earlier document has.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import record
-from quayside.llm import arrays
+from quayside.llm import arrays, fragments
 from quayside.llm.corpus import digest_of, distinct_texts, stored, texts_of, total_bytes
 from quayside.llm.fingerprints import Census
-from quayside.llm.suffix_arrays import common_prefixes, two_stage_suffix_array
-from quayside.llm.workers import Columns, columns_of, per_partition, portions, text_slices
-from quayside.scaling.joins import lookup_join
+from quayside.llm.workers import Columns, per_partition, text_slices
+from quayside.scaling.joins import salted_join
 
-_LAST_ID = 2**63 - 1
-_HASHED_WINDOWS = 1 << 16
 _SLICE_BYTES = 8 << 20
-_FRAGMENTS_AT_ONCE = 1 << 17
-
-_SPANS = "text_id long, start int, end int"
-_FRAGMENTS = f"route long, fragment binary, owner long, places array<int>, {_SPANS}"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 
 
@@ -49,191 +38,47 @@ def remove_repeats(
     the input and never cross documents. ``shard_bytes`` and ``crowded_anchor`` (in occurrences) bound
     a task's memory and do not change the result.
 
-    A null text is empty, and texts shorter than the window stay whole. Rows with the same doc_id,
-    repeated rows among them, remove nothing from each other. A null doc_id comes after all others.
+    A null text is empty, and texts shorter than the window stay whole. Texts may be of any length. Rows with
+    the same doc_id, repeated rows among them, remove nothing from each other. A null doc_id comes after all
+    others. Other columns are ignored, and no documents give no rows.
     """
     if window < 8:
         raise ValueError("The window must be at least 8 bytes")
     texts = distinct_texts(docs)
-    expected_anchors = 2 * total_bytes(texts) // (window - _anchor_bytes(window) + 2)
-    census = Census.sized(texts, partial(_anchors, window=window), expected_anchors)
-    shared = stored(census.shared_features(texts).where(F.size("shared") > 0).select("text_id", "shared"))
-    owned = texts.withColumn("owner", _precedence("first_id"))
-    suspects = lookup_join(owned.select("text_id", "owner", "text"), shared, ["text_id"], "inner")
-    fragments = (
-        per_partition(suspects, _Cutter(census, window, crowded_anchor), _FRAGMENTS)
+    # Both joins with these columns read one shuffle.
+    originals = texts.select("text_id", "first_id", "text")
+    spans = _repeated_spans(originals, total_bytes(texts), window, shard_bytes, crowded_anchor)
+
+    # A short text stays and a later copy goes whole, so a group of copies is judged without moving its texts.
+    short = F.when(F.octet_length("text") < window, F.col("text").cast("binary")).alias("short")
+    keys = stored(texts_of(docs).select("doc_id", digest_of(F.col("text")).alias("digest"), short))
+    rows = stored(salted_join(keys, texts.drop("text"), ["digest"], "inner").drop("digest"))
+    is_long, everything = F.col("short").isNull(), F.array(record(start=F.lit(0), end=F.col("n_bytes").cast("int")))
+    is_original = is_long & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    settled = rows.where(~is_original).select(
+        "doc_id", "n_bytes", F.when(is_long, everything).otherwise(F.array()), F.coalesce("short", F.lit(b""))
+    )
+    marked = originals.join(spans, "text_id", "left")
+    judged = salted_join(rows.where(is_original).select("text_id"), marked, ["text_id"], "inner")
+    return per_partition(judged.select("first_id", "text", "spans"), _cut_out, _RESULT).union(settled)
+
+
+def _repeated_spans(texts: DataFrame, n_bytes: int, window: int, shard_bytes: int, crowded_anchor: int) -> DataFrame:
+    """The ``spans`` of each ``text_id`` that a text with a smaller ``first_id`` has too. They may overlap."""
+    expected_anchors = 2 * n_bytes // (window - fragments.anchor_bytes(window) + 2)
+    census = Census.sized(texts, partial(fragments.anchors_of, window=window), expected_anchors)
+    shared = census.shared_features(texts, with_home=True).where(F.size("shared") > 0)
+    owner = F.coalesce("first_id", F.lit(fragments.LAST_OWNER)).alias("owner")
+    suspects = texts.join(shared, "text_id").select("text_id", owner, "text", "shared")
+    routed = (
+        per_partition(suspects, fragments.Cutter(census, window, shard_bytes, crowded_anchor), fragments.FRAGMENTS)
         .withColumn("route", F.coalesce("route", F.xxhash64("fragment")))
         .repartition("route")
         .sortWithinPartitions("route")
     )
-    spans = per_partition(fragments, partial(_search_shards, window=window, shard_bytes=shard_bytes), _SPANS)
-    spans_by_text = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    verdicts = (
-        owned.join(spans_by_text, "text_id", "left")
-        .where(F.col("spans").isNotNull() | (F.col("n_rows") > 1) & (F.col("n_bytes") >= window))
-        .select("digest", "owner", "spans")
-    )
-    judged = lookup_join(texts_of(docs).withColumn("digest", digest_of(F.col("text"))), stored(verdicts), ["digest"])
-    everything = F.array(record(start=F.lit(0), end=F.octet_length("text")))
-    doomed = F.when(_precedence("doc_id") > F.col("owner"), everything).otherwise(F.col("spans"))
-    return per_partition(judged.select("doc_id", "text", doomed.alias("spans")), _cut_out, _RESULT)
-
-
-def _precedence(doc_id: str) -> Column:
-    return F.coalesce(doc_id, F.lit(_LAST_ID))
-
-
-def _anchor_bytes(window: int) -> int:
-    """Long enough to be rare by chance, and short enough for many windows to share one anchor."""
-    return max(8, 2 * window // 5 - 1)
-
-
-def _smallest_hashes(data: np.ndarray, window: int) -> np.ndarray:
-    """For each window of the bytes, the smallest hash of an anchor-sized substring."""
-    size = _anchor_bytes(window)
-    words, count = arrays.eight_bytes_at(data).copy(), len(data) - size + 1
-    hashes = np.zeros(count, np.uint64)
-    for offset in (*range(0, size - 8, 8), size - 8):
-        hashes ^= (hashes >> 29) ^ words[offset : offset + count]
-        hashes *= 0x9E3779B97F4A7C15
-    covered, choices = 1, window - size + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
-
-
-def _stretches(
-    data: np.ndarray, offsets: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The row, first byte, number of windows and anchor of each stretch of windows with one anchor."""
-    starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for first in range(0, len(data) - window + 1, _HASHED_WINDOWS):
-        smallest = _smallest_hashes(data[first : first + _HASHED_WINDOWS + window - 1], window)
-        opens = arrays.opens_run(smallest)
-        low, high = np.searchsorted(offsets, [first, first + len(smallest)])
-        opens[offsets[low:high] - first] = True
-        starts.append(np.flatnonzero(opens) + first)
-        anchors.append(smallest[opens])
-    starts, anchors = np.concatenate(starts), np.concatenate(anchors)
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    counts = np.minimum(np.diff(starts, append=len(data)), offsets[rows + 1] - window + 1 - starts)
-    inside = counts > 0
-    return rows[inside], starts[inside], counts[inside], arrays.scramble(anchors[inside])
-
-
-def _anchors(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
-    rows, _, _, anchors = _stretches(*arrays.flat_bytes(texts), window)
-    return rows, anchors
-
-
-@dataclass(frozen=True)
-class _Cutter:
-    """Cuts the fragments around shared anchors out of their texts."""
-
-    census: Census
-    window: int
-    crowded_anchor: int
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            for fragments in self._fragments(batch):
-                earliest, later_copies = _merge_copies(fragments)
-                yield columns_of(earliest)
-                yield {**later_copies, "route": later_copies["text_id"]}
-
-    def _fragments(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        data, offsets = arrays.flat_bytes(batch["text"])
-        rows, starts, counts, anchors = _stretches(data, offsets, self.window)
-        fingerprints, shared = self.census.fingerprints(anchors), batch["shared"].flatten()
-        found = pc.index_in(fingerprints, value_set=shared.field("fingerprint"))
-        occurrences = shared.field("count").take(found).fill_null(0).to_numpy()
-        crowded = occurrences >= self.crowded_anchor
-        widths = np.where(crowded, 1, self.window)
-        pieces = np.where(occurrences > 0, -(-counts // widths), 0)
-        stretches, skipped = arrays.row_numbers(pieces), arrays.expand(0, pieces)
-        spread = sliding_window_view(np.pad(data, (0, 2 * self.window)), 2 * self.window)
-        for first in range(0, len(stretches), _FRAGMENTS_AT_ONCE):
-            of = stretches[first : first + _FRAGMENTS_AT_ONCE]
-            ahead = skipped[first : first + _FRAGMENTS_AT_ONCE] * widths[of]
-            lengths = np.minimum(widths[of], counts[of] - ahead) + self.window - 1
-            content = spread[starts[of] + ahead][np.arange(2 * self.window) < lengths[:, None]]
-            places = (starts[of] + ahead - offsets[rows[of]]).astype(np.int32)
-            yield pa.table(
-                {
-                    "route": pa.array(fingerprints[of], mask=crowded[of]),
-                    "fragment": arrays.binary_rows(content, arrays.offsets_of(lengths)),
-                    "owner": batch["owner"].take(rows[of]),
-                    "places": arrays.list_rows(places, np.ones(len(of), np.int64)),
-                    "text_id": batch["text_id"].take(rows[of]),
-                }
-            )
-
-
-def _merge_copies(fragments: pa.Table) -> tuple[pa.Table, Columns]:
-    """Of equal fragments keep the earliest document's, as one row per text; the others become spans."""
-    content = fragments["fragment"].combine_chunks()
-    codes = content.dictionary_encode().indices.to_numpy()
-    owners, text_ids = fragments["owner"].to_numpy(), fragments["text_id"].to_numpy()
-    earliest = np.full(len(codes), _LAST_ID)
-    np.minimum.at(earliest, codes, owners)
-    later, kept = np.flatnonzero(owners > earliest[codes]), np.flatnonzero(owners == earliest[codes])
-    kept = kept[np.lexsort((text_ids[kept], codes[kept]))]
-    firsts, _ = arrays.runs(codes[kept], text_ids[kept])
-    places = fragments["places"].take(kept).combine_chunks()
-    merged = arrays.list_rows(places.flatten(), np.add.reduceat(places.value_lengths().to_numpy(), firsts))
-    survivors = pa.table({**columns_of(fragments.take(kept[firsts])), "places": merged}, fragments.schema)
-    lengths = pc.binary_length(content).to_numpy()[later]
-    return survivors, _text_spans(fragments, later, np.zeros_like(lengths), lengths)
-
-
-def _text_spans(fragments: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
-    """Carry spans inside fragments over to every place where those fragments stand in their texts."""
-    places = fragments["places"].take(rows).combine_chunks()
-    of, shifts = arrays.row_numbers(places.value_lengths().to_numpy()), places.flatten().to_numpy()
-    text_ids, numbers = np.unique(fragments["text_id"].to_numpy()[rows], return_inverse=True)
-    numbers, starts, ends = arrays.merge_spans(numbers[of], starts[of] + shifts, ends[of] + shifts)
-    return {"text_id": text_ids[numbers], "start": starts, "end": ends}
-
-
-def _search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[Columns]:
-    """Cut a partition, which is sorted by route, into shards of whole routes and search each."""
-    pending = None
-    for batch in batches:
-        is_fragment = batch["fragment"].is_valid()
-        yield columns_of(batch.filter(pc.invert(is_fragment)))
-        arrived = pa.table(batch.filter(is_fragment)).drop_columns(["start", "end"])
-        if not arrived.num_rows:
-            continue
-        pending = arrived if pending is None else pa.concat_tables([pending, arrived])
-        firsts, _ = arrays.runs(pending["route"].to_numpy())
-        sizes = np.add.reduceat(pc.binary_length(pending["fragment"]).to_numpy(), firsts, dtype=np.int64)
-        *full, rest = portions(sizes, shard_bytes)
-        for routes in full:
-            yield _repeated_spans(pending[firsts[routes.start] : firsts[routes.stop]], window)
-        pending = pending[firsts[rest.start] :]
-        if sizes[-1] > shard_bytes:
-            pending, later_copies = _merge_copies(pending)
-            yield later_copies
-    if pending is not None:
-        yield _repeated_spans(pending, window)
-
-
-def _repeated_spans(shard: pa.Table, window: int) -> Columns:
-    """The spans of a shard's windows that a fragment with a smaller owner has too."""
-    data, offsets = arrays.flat_bytes(shard["fragment"].combine_chunks())
-    # UTF-8 has no byte 255, so adding one frees the zero that ends a record.
-    symbols = np.insert(data + 1, offsets[1:], 0)
-    row_at = arrays.row_numbers(np.diff(offsets) + 1)
-    order = two_stage_suffix_array(symbols)
-    firsts = np.flatnonzero(common_prefixes(symbols, order, window) < window)
-    owners = shard["owner"].to_numpy()[row_at[order]]
-    earliest = np.repeat(np.minimum.reduceat(owners, firsts), np.diff(firsts, append=len(order)))
-    repeated = np.sort(order[owners > earliest])
-    firsts, counts = arrays.runs(repeated - np.arange(len(repeated)))
-    rows = row_at[repeated[firsts]]
-    starts = repeated[firsts] - offsets[rows] - rows
-    return _text_spans(shard, rows, starts, starts + counts + window - 1)
+    search = partial(fragments.search_shards, window=window, shard_bytes=shard_bytes)
+    spans = per_partition(routed, search, fragments.SPANS)
+    return spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -249,7 +94,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
         gone = np.bincount(rows, ends - starts, batch.num_rows).astype(np.int64)
         yield {
-            "doc_id": batch["doc_id"],
+            "doc_id": batch["first_id"],
             "n_bytes": np.diff(offsets),
             "removed": arrays.span_rows(rows, starts, ends, batch.num_rows),
             "kept": arrays.binary_rows(data[stays], offsets - arrays.offsets_of(gone)),

@@ -1,12 +1,11 @@
 """Suffix arrays of one shard. A shard is a row of symbols in which a zero ends each record."""
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from quayside.llm.arrays import eight_bytes_at, expand, offsets_of, opens_run, runs
+from quayside.llm.arrays import eight_bytes_at, expand, offsets_of, opens_run, runs, stable_order
 
-# The bytes of a suffix that one pass of the direct sort compares.
-_KEY_BYTES = 44
+# Adjacent suffixes are compared in portions of about this many bytes.
+_COMPARED_BYTES = 1 << 19
 
 
 def symbols_left(symbols: np.ndarray) -> np.ndarray:
@@ -15,8 +14,8 @@ def symbols_left(symbols: np.ndarray) -> np.ndarray:
     return np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(symbols))
 
 
-def two_stage_suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The positions of all non-zero bytes, in the order of their suffixes.
+def two_stage_suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """The positions of all non-zero bytes, in the order of their suffixes' first ``depth`` bytes.
 
     After Itoh and Tanaka, "An Efficient Method for in Memory Construction of Suffix Arrays" (1999).
     Only the suffixes smaller than their successors are compared. They fill the back of their first
@@ -29,7 +28,7 @@ def two_stage_suffix_array(symbols: np.ndarray) -> np.ndarray:
     middles = bounds[:-1] + np.bincount(symbols[larger], minlength=256)
 
     order = np.empty(len(symbols), np.int64)
-    direct = _sort_directly(symbols, np.flatnonzero(smaller & (symbols > 0)))
+    direct = _sort_directly(symbols, np.flatnonzero(smaller & (symbols > 0)), depth)
     order[expand(middles, bounds[1:] - middles)] = np.concatenate([np.flatnonzero(symbols == 0), direct])
 
     free = bounds[:-1].copy()
@@ -50,36 +49,26 @@ def two_stage_suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order[bounds[1] :]
 
 
-def _sort_directly(symbols: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Sort suffixes by their leading bytes, then the ties by the next bytes, until none are left."""
-    windows = sliding_window_view(np.pad(symbols, (0, _KEY_BYTES)), _KEY_BYTES)
-    usable = np.minimum(symbols_left(symbols), _KEY_BYTES).astype(np.uint8)
-    slots, ties, depth = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64), 0
-    while len(slots):
-        at = suffixes[slots] + depth
-        keys = np.empty((len(slots), 4 + _KEY_BYTES), np.uint8)
-        keys[:, :4] = ties.astype(">u4").view(np.uint8).reshape(-1, 4)
-        keys[:, 4:] = windows[at] * (np.arange(_KEY_BYTES, dtype=np.uint8) < usable[at, None])
-        keys = keys.view(f"S{4 + _KEY_BYTES}").ravel()
-        by_key = np.argsort(keys, kind="stable")
-        suffixes[slots] = at[by_key] - depth
-        first = opens_run(keys[by_key])
-        tied = ~(first & np.roll(first, -1)) & (usable[at[by_key]] == _KEY_BYTES)
-        slots, ties, depth = slots[tied], np.cumsum(first)[tied], depth + _KEY_BYTES
-    return suffixes
+def _prefixes(symbols: np.ndarray, length: int) -> np.ndarray:
+    """For each position, so many bytes from there as one string; zeros follow the end."""
+    return np.ndarray(len(symbols), f"S{length}", np.pad(symbols, (0, length)), strides=(1,))
+
+
+def _sort_directly(symbols: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """Sort suffixes by their first eight bytes as a number, which leaves a sort of strings little to do."""
+    suffixes = suffixes[stable_order(eight_bytes_at(symbols)[suffixes].byteswap())]
+    return suffixes[np.argsort(_prefixes(symbols, depth)[suffixes], kind="stable")]
 
 
 def common_prefixes(symbols: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes, up to ``limit``, each suffix of the array shares with the one before it."""
-    words, left = eight_bytes_at(symbols), np.minimum(symbols_left(symbols)[order], limit)
-    most = np.minimum(left, np.roll(left, 1))
-    common, pairs, depth = np.zeros(len(order), np.int64), np.arange(1, len(order)), 0
-    while len(pairs):
-        difference = words[order[pairs] + depth] ^ words[order[pairs - 1] + depth]
-        common[pairs] += np.bitwise_count(~difference & (difference - 1)) // 8
-        depth += 8
-        pairs = pairs[(difference == 0) & (most[pairs] > depth)]
-    return np.minimum(common, most)
+    prefixes, common, step = _prefixes(symbols, limit + 1), np.zeros(len(order), np.int64), 1 + _COMPARED_BYTES // limit
+    for first in range(1, len(order), step):
+        rows = prefixes[order[first - 1 : first + step]].view(np.uint8).reshape(-1, limit + 1)
+        differs = rows[1:] != rows[:-1]
+        differs[:, limit] = True
+        common[first : first + step] = differs.argmax(axis=1)
+    return np.minimum(common, symbols_left(symbols)[order])
 
 
 def doubling_suffix_array(symbols: np.ndarray) -> np.ndarray:

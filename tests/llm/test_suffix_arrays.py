@@ -20,17 +20,18 @@ def suffixes_at(shard, positions):
 @given(SHARDS)
 def test_both_constructions_sort_every_suffix(shard):
     positions = [position for position, byte in enumerate(shard) if byte]
-    for construct in (two_stage_suffix_array, doubling_suffix_array):
-        order = construct(np.frombuffer(shard, np.uint8))
+    symbols = np.frombuffer(shard, np.uint8)
+    for order in (two_stage_suffix_array(symbols, len(shard)), doubling_suffix_array(symbols)):
         assert sorted(order) == positions
         assert suffixes_at(shard, order) == sorted(suffixes_at(shard, positions))
 
 
 @settings(deadline=None)
 @given(SHARDS, st.integers(1, 70))
-def test_common_prefixes_end_at_the_limit_or_the_record(shard, limit):
+def test_order_and_common_prefixes_hold_up_to_the_limit_or_the_end_of_the_record(shard, limit):
     symbols = np.frombuffer(shard, np.uint8)
-    order = two_stage_suffix_array(symbols)
-    suffixes = suffixes_at(shard, order)
-    expected = [min(len(commonprefix(pair)), limit) for pair in zip([b"", *suffixes], suffixes)]
+    order = two_stage_suffix_array(symbols, limit)
+    prefixes = [suffix[:limit] for suffix in suffixes_at(shard, order)]
+    assert prefixes == sorted(prefixes)
+    expected = [len(commonprefix(pair)) for pair in zip([b"", *prefixes], prefixes)]
     assert common_prefixes(symbols, order, limit).tolist() == expected
