@@ -56,12 +56,12 @@ class CategoryModel:
         hasher = HashingTF(numFeatures=slots, inputCol="levels", outputCol="features")
         estimator.setParams(weightCol="count", standardization=False, regParam=self.prior / size, maxIter=UNTIL_SETTLED)
         model = estimator.fit(hasher.transform(cells.withColumn("levels", F.array(*self._levels()))))
-        # SQL's hash is the hasher's, and looking effects up keeps the scoring in generated code.
+        # For numbers, SQL's hash is the hasher's. Looking effects up keeps the scoring in generated code.
         effects = constant(model.coefficients.toArray().tolist(), "array<double>")
         table = rows.sparkSession.range(1, numPartitions=1).select(effects).scalar()
         own_effects = (table[F.pmod(F.hash(level), F.lit(slots))] for level in self._levels())
         return rows.withColumn("score", sum(own_effects, F.lit(model.intercept)))
 
     def _levels(self) -> list[Column]:
-        """One ``column=value`` text per input. Null is a level of its own."""
-        return [F.concat_ws("=", F.lit(name), name) for name in self.inputs]
+        """A number for each input's value. Null is a level of its own."""
+        return [F.xxhash64(F.lit(name), name) for name in self.inputs]
