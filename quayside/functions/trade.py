@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.functions.columns import ColumnOrName, as_column, equals, holds, how_many
-from quayside.functions.text import is_blank
+from quayside.functions.text import is_blank, non_empty
 
 
 def on_file(document: str) -> Column:
@@ -71,6 +71,11 @@ def near_limit(
     return holds(as_column(utilisation) >= limit_pct)
 
 
+def has_scheme() -> Column:
+    """Whether a trade agreement is named."""
+    return non_empty("fta_scheme") & (F.col("fta_scheme") != policy.NO_SCHEME)
+
+
 def duty_at(rate_pct: ColumnOrName) -> Column:
     """The unrounded duty on the invoice at a rate."""
     return F.col("invoice_amount_usd") * as_column(rate_pct) / 100

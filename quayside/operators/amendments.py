@@ -27,9 +27,9 @@ MONTHLY_TOTALS = (
 )
 
 
-def as_updates(trading: DataFrame) -> DataFrame:
+def as_updates(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows in the form of updates that precede all real ones."""
-    return trading.withColumns(
+    return snapshot.withColumns(
         {
             "update_id": F.lit(None).cast("long"),
             "changed_at": F.lit(None).cast("timestamp"),
@@ -43,17 +43,15 @@ def latest_of_each_week(updates: DataFrame) -> DataFrame:
     return latest_updates(updates.withColumn("week", utc_week("received_at")), "week", "shipment_id")
 
 
-def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The updates for whose shipment no version as new or newer is stored.
+def newer_than_stored(updates: DataFrame, stored: DataFrame, key: str = "shipment_id") -> DataFrame:
+    """The updates for whose key no version as new or newer is stored.
 
-    Deletions are among them. They have to be stored too, or a late update would revive the shipment.
+    Deletions are among them. They have to be stored too, or a late update would revive the key.
     """
     amended = stored.where(F.col("update_id").isNotNull()).select(
-        F.col("shipment_id").alias("stored_id"), position().alias("stored_position")
-    )
-    outdated = (F.col("shipment_id") == F.col("stored_id")) & (
-        position() <= F.col("stored_position")
+        F.col(key).alias("stored_key"), position().alias("stored_position")
     )
+    outdated = (F.col(key) == F.col("stored_key")) & (position() <= F.col("stored_position"))
     return updates.join(amended, outdated, "left_anti")
 
 

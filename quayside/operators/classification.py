@@ -11,7 +11,7 @@ from quayside.functions.dates import parse_date
 from quayside.functions.numeric import exact_sum, percent, rounded
 from quayside.functions.text import non_empty, null_to_empty
 from quayside.operators.grain import distinct_shipments
-from quayside.operators.summaries import Breakdown, assemble, summarise
+from quayside.operators.summaries import Breakdown, Figures, assemble, one_row, summarise
 from quayside.operators.tariffs import with_hs_code, with_standard_rate
 from quayside.scaling.joins import lookup_join
 from quayside.scaling.ranking import first_per_key, so_far
@@ -34,13 +34,18 @@ def governance_summary(trading: DataFrame, product_hs: DataFrame) -> DataFrame:
     return assemble(hs_kpis(product_hs), volumes)
 
 
+def coverage_figures() -> Figures:
+    """Coverage, missing and expired codes, counted by material and not by volume."""
+    return {
+        "hs_coverage_pct": rounded(percent(F.count_if("has_hs_code"), F.count("*")), 1),
+        "products_missing_hs": F.count_if(~F.col("has_hs_code")),
+        "products_hs_expired": F.count_if("hs_expired"),
+    }
+
+
 def hs_kpis(product_hs: DataFrame) -> DataFrame:
-    """One row: coverage, missing and expired codes, counted by material and not by volume."""
-    return product_hs.agg(
-        rounded(percent(F.count_if("has_hs_code"), F.count("*")), 1).alias("hs_coverage_pct"),
-        F.count_if(~F.col("has_hs_code")).alias("products_missing_hs"),
-        F.count_if("hs_expired").alias("products_hs_expired"),
-    )
+    """The :func:`coverage_figures` as one row."""
+    return one_row(product_hs, coverage_figures())
 
 
 def volume_missing_hs(trading: DataFrame, product_hs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from quayside import policy
 from quayside.functions import trade
 from quayside.functions.columns import holds, record
 from quayside.functions.numeric import percent, rounded, total
-from quayside.operators.summaries import Breakdown, assemble, summarise
+from quayside.operators.summaries import Breakdown, Figures, assemble, one_row, summarise
 
 
 def _by_stage_gate() -> Breakdown:
@@ -20,19 +20,25 @@ def compliance_summary(logistics: DataFrame) -> DataFrame:
     return assemble(document_kpis(logistics), backlog)
 
 
-def document_kpis(logistics: DataFrame) -> DataFrame:
-    """All compliance figures in one row and one pass; completion is a struct by document."""
+def completion_figures() -> Figures:
+    """For each document, the percent on file among the logistics rows that need it."""
+    return {
+        document: rounded(percent(F.count_if(trade.on_file(document)), F.count_if(trade.is_needed(document))), 1)
+        for document in policy.DOCUMENTS
+    }
 
-    def completion_pct(document: str) -> Column:
-        held, needed = F.count_if(trade.on_file(document)), F.count_if(trade.is_needed(document))
-        return rounded(percent(held, needed), 1)
 
-    completion = record(**{document: completion_pct(document) for document in policy.DOCUMENTS})
-    return logistics.agg(
-        completion.alias("doc_completion_pct"),
-        total(trade.missing_count(policy.DOCUMENTS)).alias("missing_document_count"),
-        F.count_if(trade.delivered_not_closed()).alias("sap_complete_lct_open_count"),
-    )
+def gap_figures() -> Figures:
+    """The documents reported missing, and the orders that are delivered but not closed."""
+    return {
+        "missing_document_count": total(trade.missing_count(policy.DOCUMENTS)),
+        "sap_complete_lct_open_count": F.count_if(trade.delivered_not_closed()),
+    }
+
+
+def document_kpis(logistics: DataFrame) -> DataFrame:
+    """All compliance figures in one row and one pass; completion is a struct by document."""
+    return one_row(logistics, {"doc_completion_pct": record(**completion_figures()), **gap_figures()})
 
 
 def document_completion(logistics: DataFrame) -> DataFrame:

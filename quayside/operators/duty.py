@@ -1,9 +1,13 @@
 """Duty and freight exposure, estimated from the forwarders' own figures."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numeric import amount_of, percent, rounded, subtotal, sum_of_subtotals, tally
+from quayside.functions.columns import record
+from quayside.functions.numeric import amount_of, percent, rounded, subtotal, sum_of_subtotals, total
 from quayside.functions.trade import duty_at
 from quayside.operators.summaries import Breakdown, Figures, one_row, summarise
 from quayside.scaling.joins import pairing_join, weighted_join, with_weight
@@ -11,6 +15,17 @@ from quayside.scaling.joins import pairing_join, weighted_join, with_weight
 TOP_K = 8
 
 
+class _Measure(NamedTuple):
+    """Aggregates: the exact ``sum`` of a cost, and of how many ``values``."""
+
+    sum: Column
+    values: Column
+
+    @property
+    def mean(self) -> Column:
+        return rounded(F.try_divide(amount_of(self.sum), self.values))
+
+
 def landed_cost(freight_cost: DataFrame, trading: DataFrame, *, weighted: bool = False) -> DataFrame:
     """Pair cost rows with their trading rows and price them. Rows without a partner drop out.
 
@@ -41,41 +56,47 @@ def with_costs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _totals(landed: DataFrame) -> DataFrame:
-    """Sums and counts per product and destination, from which every figure of the report follows."""
-    measures = {
+def _measured(weight: Column) -> dict[str, _Measure]:
+    values = {
         "freight_per_mt": F.col("freight_cost_usd_per_mt"),
         "duty_per_mt": F.try_divide("est_export_duty_usd", "quantity_mt"),
         "port_per_mt": F.col("port_cost_usd_per_mt"),
         "burden": F.col("freight_duty_pct_of_invoice"),
         "landed": F.col("landed_cost_usd"),
     }
-    return with_weight(landed).groupBy("product", "discharge_country").agg(
-        *[subtotal(value, "weight").alias(f"{name}_sum") for name, value in measures.items()],
-        *[tally(value.isNotNull()).alias(f"{name}_count") for name, value in measures.items()],
-    )
+    return {
+        name: _Measure(subtotal(value, weight), total(F.when(value.isNotNull(), weight)))
+        for name, value in values.items()
+    }
 
 
-def _sum(measure: str) -> Column:
-    return amount_of(sum_of_subtotals(f"{measure}_sum"))
+def _totals(landed: DataFrame) -> DataFrame:
+    """Sums and counts per product and destination, from which every figure of the report follows."""
+    measures = [record(**measure._asdict()).alias(name) for name, measure in _measured(F.col("weight")).items()]
+    return with_weight(landed).groupBy("product", "discharge_country").agg(*measures)
 
 
-def _mean(measure: str) -> Column:
-    return rounded(F.try_divide(_sum(measure), F.sum(f"{measure}_count")))
+def _rolled_up(name: str) -> _Measure:
+    return _Measure(sum_of_subtotals(f"{name}.sum"), F.sum(f"{name}.values"))
 
 
-def _kpis() -> Figures:
+def _kpis(measure: Callable[[str], _Measure] = _rolled_up) -> Figures:
     return {
-        "avg_freight_cost_per_mt": _mean("freight_per_mt"),
-        "avg_export_duty_per_mt": _mean("duty_per_mt"),
-        "avg_port_cost_per_mt": _mean("port_per_mt"),
-        "avg_freight_duty_pct_of_invoice": _mean("burden"),
-        "total_estimated_landed_cost_usd": rounded(_sum("landed")),
+        "avg_freight_cost_per_mt": measure("freight_per_mt").mean,
+        "avg_export_duty_per_mt": measure("duty_per_mt").mean,
+        "avg_port_cost_per_mt": measure("port_per_mt").mean,
+        "avg_freight_duty_pct_of_invoice": measure("burden").mean,
+        "total_estimated_landed_cost_usd": rounded(amount_of(measure("landed").sum)),
     }
 
 
+def cost_figures(weight: Column) -> Figures:
+    """The mean costs and the total landed cost of rows :func:`with_costs`, each counted ``weight`` times."""
+    return _kpis(_measured(weight).__getitem__)
+
+
 def _heaviest(label: str, k: int) -> Breakdown:
-    return Breakdown(label, {"freight_duty_pct_of_invoice": _mean("burden")}, ranked=True, k=k)
+    return Breakdown(label, {"freight_duty_pct_of_invoice": _rolled_up("burden").mean}, ranked=True, k=k)
 
 
 def exposure_summary(landed: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -7,10 +7,8 @@ These rates come from the freight bills. The official schedules are in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside import policy
-from quayside.functions.numeric import exact_sum, rounded, tally
-from quayside.functions.text import non_empty
-from quayside.functions.trade import is_missing, preference_saving
+from quayside.functions.numeric import exact_sum, rounded, tally, total
+from quayside.functions.trade import has_scheme, is_missing, preference_saving
 from quayside.operators.summaries import Breakdown, Figures, one_row, summarise
 from quayside.scaling.joins import pairing_join, weighted_join, with_weight
 
@@ -33,39 +31,50 @@ def fta_potential(
     invoices = trading.select("shipment_id", "invoice_amount_usd")
     certificates = logistics.select("shipment_id", "certificate_of_origin_flag")
     billed = join(freight_cost, invoices, "shipment_id", "inner", keys_from=(freight_cost, trading))
-    has_scheme = non_empty("fta_scheme") & (F.col("fta_scheme") != policy.NO_SCHEME)
-    eligible = F.lit(True) if all_eligible else has_scheme
-    return join(billed, certificates, "shipment_id", keys_from=(freight_cost, logistics)).select(
+    documented = join(billed, certificates, "shipment_id", keys_from=(freight_cost, logistics))
+    return with_potential(documented, all_eligible).select(
         "shipment_id",
         "discharge_country",
         "fta_scheme",
-        eligible.alias("fta_eligible"),
+        "fta_eligible",
         is_missing("certificate_of_origin").alias("coo_missing"),
-        F.when(eligible, rounded(preference_saving())).otherwise(0.0).alias("potential_saving_usd"),
+        "potential_saving_usd",
         *(["weight"] if weighted else []),
     )
 
 
-def _saving() -> Column:
-    return rounded(exact_sum("potential_saving_usd", "weight"))
+def with_potential(pairs: DataFrame, all_eligible: bool = False) -> DataFrame:
+    """Add ``fta_eligible`` and ``potential_saving_usd`` to rows that hold both a bill and its invoice."""
+    eligible = F.lit(True) if all_eligible else has_scheme()
+    saving = F.when(eligible, rounded(preference_saving())).otherwise(0.0)
+    return pairs.withColumns({"fta_eligible": eligible, "potential_saving_usd": saving})
 
 
-def _kpis() -> Figures:
-    missing = tally("coo_missing")
+def opportunity_figures(weight: Column, without_coo: Column) -> Figures:
+    """The totals of rows :func:`with_potential` that stand for ``weight`` shipments, some ``without_coo``."""
+    eligible = F.col("fta_eligible")
     return {
-        "coo_completion_pct": rounded((1 - F.try_divide(missing, tally())) * 100, 1),
-        "shipments_missing_coo": missing,
-        "fta_eligible_shipments": tally("fta_eligible"),
-        "fta_eligible_missing_coo": tally(F.col("fta_eligible") & F.col("coo_missing")),
-        "total_potential_saving_usd": _saving(),
+        "coo_completion_pct": rounded((1 - F.try_divide(total(without_coo), total(weight))) * 100, 1),
+        "shipments_missing_coo": total(without_coo),
+        "fta_eligible_shipments": total(F.when(eligible, weight)),
+        "fta_eligible_missing_coo": total(F.when(eligible, without_coo)),
+        "total_potential_saving_usd": _saving(weight),
     }
 
 
+def _saving(weight: Column) -> Column:
+    return rounded(exact_sum("potential_saving_usd", weight))
+
+
+def _kpis() -> Figures:
+    return opportunity_figures(F.col("weight"), F.when(F.col("coo_missing"), F.col("weight")))
+
+
 def _by_country() -> Breakdown:
     figures = {
         "shipments": tally(),
         "missing_coo": tally("coo_missing"),
-        "potential_saving_usd": _saving(),
+        "potential_saving_usd": _saving(F.col("weight")),
     }
     return Breakdown("discharge_country", figures, ranked=True)
 

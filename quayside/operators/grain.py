@@ -4,7 +4,7 @@ The published reports count rows as delivered, repeats included. Worklists, scor
 count each shipment once and start from here.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import policy
@@ -20,12 +20,13 @@ def distinct_shipments(trading: DataFrame) -> DataFrame:
     return trading.dropDuplicates(["shipment_id"])
 
 
-def tracked_shipments(trading: DataFrame, logistics: DataFrame) -> DataFrame:
+def tracked_shipments(trading: DataFrame, logistics: DataFrame, **further: Column) -> DataFrame:
     """One row per shipment, with what any of its logistics rows says.
 
     Adds the booleans ``tracked``, ``deficient`` (a mandatory document is missing), ``coo_on_file``,
     ``coo_missing`` and ``delivered_not_closed``, the highest ``document_points`` of the risk score,
-    and the highest ``stage_no``. Only the last is null without a logistics row.
+    and the highest ``stage_no``. Only the last is null without a logistics row. ``further`` conditions
+    on a logistics row become booleans too.
 
     Both sides are reduced to one row per key before they meet, so repeats cannot skew the join and
     it needs no shuffle beyond the two reductions.
@@ -36,6 +37,7 @@ def tracked_shipments(trading: DataFrame, logistics: DataFrame) -> DataFrame:
         "coo_on_file": trade.on_file("certificate_of_origin"),
         "coo_missing": trade.is_missing("certificate_of_origin"),
         "delivered_not_closed": trade.delivered_not_closed(),
+        **further,
     }
     paperwork = logistics.groupBy("shipment_id").agg(
         *[F.bool_or(finding).alias(name) for name, finding in findings.items()],

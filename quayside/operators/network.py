@@ -30,7 +30,8 @@ def propagate_document_risk(
     if not 0 < own_weight <= 1:
         raise ValueError("own_weight must lie above 0 and at most at 1")
     with cached(_links(trading, logistics)) as links:
-        brokers = staged(links.groupBy("broker").agg(_weighted_mean("own_rate").alias("risk"), F.lit(1.0).alias("change")))
+        first_guess = _weighted_mean("own_rate").alias("risk")
+        brokers = staged(links.groupBy("broker").agg(first_guess, F.lit(1.0).alias("change")))
         network = _Network(links, own_weight, few_brokers=is_small(brokers))
         # A sweep leaves at most this share of any broker's error.
         shrink = 1 - own_weight

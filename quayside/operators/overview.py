@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numeric import exact_sum, rounded
 from quayside.functions.text import non_empty
 from quayside.functions.trade import is_open
-from quayside.operators.summaries import Breakdown, assemble, summarise
+from quayside.operators.summaries import Breakdown, Figures, assemble, one_row, summarise
 
 TOP_K = 10
 
@@ -40,15 +40,20 @@ def overview_summary(trading: DataFrame, k: int = TOP_K) -> DataFrame:
     return assemble(trade_kpis(trading), summarise(_with_payment_term(trading), **_lists(k)))
 
 
+def trade_figures() -> Figures:
+    """The totals over trading. ``open_contracts`` and ``lc_transaction_count`` count its rows."""
+    return {
+        "total_contract_value_usd": _value(),
+        "total_quantity_mt": _tons(),
+        "total_contracts": F.count_distinct("contract_ref"),
+        "open_contracts": F.count_if(is_open()),
+        "lc_transaction_count": F.count_if(non_empty("lc_number")),
+    }
+
+
 def trade_kpis(trading: DataFrame) -> DataFrame:
-    """One row of totals. ``open_contracts`` and ``lc_transaction_count`` count trading rows."""
-    return trading.agg(
-        _value().alias("total_contract_value_usd"),
-        _tons().alias("total_quantity_mt"),
-        F.count_distinct("contract_ref").alias("total_contracts"),
-        F.count_if(is_open()).alias("open_contracts"),
-        F.count_if(non_empty("lc_number")).alias("lc_transaction_count"),
-    )
+    """The :func:`trade_figures` as one row."""
+    return one_row(trading, trade_figures())
 
 
 def value_by_product(trading: DataFrame) -> DataFrame:

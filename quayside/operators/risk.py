@@ -4,15 +4,17 @@ A factor scores only on evidence. A shipment without a logistics row, a master r
 no point from it, so missing data lowers the score; the exception worklist shows those gaps.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.functions import trade
-from quayside.functions.columns import ColumnOrName, as_column, holds, how_many, record
+from quayside.functions.columns import ColumnOrName, any_of, as_column, holds, how_many, record
 from quayside.functions.numeric import percent, tally, total
 from quayside.functions.text import non_empty
-from quayside.operators.summaries import Breakdown, assemble, summarise
+from quayside.operators.summaries import Breakdown, Figures, assemble, one_row, summarise
 from quayside.scaling.joins import lookup_join, pairing_join, weighted_join, with_weight
 from quayside.scaling.sizing import measured
 
@@ -95,15 +97,18 @@ def weighted_standing(
     product_master: DataFrame,
     risk_position: DataFrame,
     limit_pct: float = policy.NEAR_LIMIT_PCT,
+    versions: Sequence[str] = (),
 ) -> DataFrame:
     """Trading rows with their ``standing_points``, and as ``weight`` the copies of their position.
 
-    Only a position that is near its limit or repeated changes either, so the others are not joined.
+    Only a position that is near its limit or repeated changes either, so the others are not joined. Where
+    the columns ``versions`` tell several states of a position apart, a trading row comes with each.
     """
-    positions = risk_position.groupBy("contract_ref").agg(
+    positions = risk_position.groupBy("contract_ref", *versions).agg(
         F.max("limit_utilisation_pct").alias("limit_utilisation_pct"), F.count("*").alias("weight")
     )
-    notable = measured(positions.where(trade.near_limit(limit_pct) | (F.col("weight") > 1)))
+    matters = any_of([trade.near_limit(limit_pct), F.col("weight") > 1, *map(F.isnotnull, versions)])
+    notable = measured(positions.where(matters))
     positioned = lookup_join(_with_own_inputs(trading, product_master), notable, ["contract_ref"], keys_from=trading)
     points = how_many(_standing_factors(limit_pct).values())
     return positioned.withColumns({"weight": F.coalesce("weight", F.lit(1)), "standing_points": points})
@@ -158,8 +163,13 @@ def _red_count() -> Column:
     return tally(_is_red()).alias("high_risk_shipment_count")
 
 
+def limit_figures(limit_pct: float = policy.NEAR_LIMIT_PCT) -> Figures:
+    """The position rows that are near their limit."""
+    return {"near_limit_contracts": F.count_if(trade.near_limit(limit_pct))}
+
+
 def _near_limit_count(risk_position: DataFrame, limit_pct: float) -> DataFrame:
-    return risk_position.agg(F.count_if(trade.near_limit(limit_pct)).alias("near_limit_contracts"))
+    return one_row(risk_position, limit_figures(limit_pct))
 
 
 def _most_shipments(label: str, k: int | None = None) -> Breakdown:

@@ -1,33 +1,19 @@
 """Scorecards: headline figures rated against their targets, and compliance month by month."""
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside import policy
-from quayside.functions import trade
-from quayside.functions.columns import record
-from quayside.functions.dates import parse_date
-from quayside.functions.numeric import exact_sum, percent, rounded, total
-from quayside.operators import duty, risk
+from quayside.functions.numeric import percent
 from quayside.operators.grain import tracked_shipments
+from quayside.operators.headlines import Tile, Tiles, figure_sources, tile_entry
 from quayside.operators.silver import shipment_checks
-from quayside.operators.summaries import one_row
-from quayside.scaling.joins import pairing_join, partitioned_by_key
-from quayside.sources import schemas
 from quayside.sources.tables import Tables
 
-SHIPMENT_HEADLINES = {
-    ("shipment_bl_monitoring", "missing_bl_pct"),
-    ("duty_exposure", "avg_freight_duty_pct_of_invoice"),
-    ("fta_opportunity", "coo_completion_pct"),
-    ("trade_risk_score", "red_pct"),
-}
-
 
 @dataclass(frozen=True)
 class Headline:
@@ -38,89 +24,37 @@ class Headline:
     target: float
     watch_limit: float
 
-    def status(self, value: Column) -> Column:
-        """On Target, Watch or At Risk; null for a null value."""
+    def rates(self, tile: Tile) -> bool:
+        """Whether this is the tile's figure. A block of a report can be named in the report's place."""
+        return self.kpi == tile.kpi and self.report in (tile.report, tile.section)
 
-        def meets(limit: float) -> Column:
-            return value >= limit if self.target > self.watch_limit else value <= limit
 
-        return (
-            F.when(meets(self.target), "On Target")
-            .when(meets(self.watch_limit), "Watch")
-            .when(value.isNotNull(), "At Risk")
-        )
+def rate_headlines(tables: Tables, headlines: Sequence[Headline], as_of: date) -> DataFrame:
+    """Each headline's tile, ``kpi``, limits, ``value`` and ``status``, which is null for a null value."""
+    sources = list(figure_sources(tables, as_of, lambda tile: any(headline.rates(tile) for headline in headlines)))
+    for headline in headlines:
+        if not any(headline.rates(tile) for _, tiles in sources for tile in tiles):
+            raise ValueError(f"{headline.report} has no figure {headline.kpi}")
 
-    def rating(self) -> Column:
-        """The scorecard's row, from the column that holds the figure."""
-        value = F.col(self.kpi).cast("double")
-        return record(
-            report=F.lit(self.report),
-            kpi=F.lit(self.kpi),
-            value=value,
-            target=F.lit(float(self.target)),
-            watch_limit=F.lit(float(self.watch_limit)),
-            status=self.status(value),
-        )
+    def with_limits(rows: DataFrame, tiles: Tiles) -> DataFrame:
+        entries = [
+            tile_entry(tile, figure, kpi=tile.kpi, target=float(limits.target), watch_limit=float(limits.watch_limit))
+            for limits in headlines
+            for tile, figure in tiles.items()
+            if limits.rates(tile)
+        ]
+        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
+    return reduce(DataFrame.union, (with_limits(*source) for source in sources)).withColumn("status", _status())
 
-def kpi_scorecard(figures_of: Callable[[Headline], DataFrame], headlines: Sequence[Headline]) -> DataFrame:
-    """Rate each headline. ``figures_of`` gives its one row of figures; a row that several share is read once."""
-    sharing = defaultdict(list)
-    for headline in headlines:
-        figures = figures_of(headline)
-        if headline.kpi not in figures.columns:
-            raise ValueError(f"{headline.report} has no figure {headline.kpi}; it has {', '.join(figures.columns)}")
-        sharing[figures].append(headline.rating())
-    return reduce(DataFrame.union, (figures.select(F.inline(F.array(*rated))) for figures, rated in sharing.items()))
-
-
-def shipment_headlines(tables: Tables) -> DataFrame:
-    """One row with the ``SHIPMENT_HEADLINES``, from one shuffle of each table by shipment.
-
-    The reports count every pairing of repeated rows, each over its own tables. Here a shipment is one row
-    and each of its different bills another, and the number of pairings is their weight.
-    """
-    standing = risk.weighted_standing(tables.trading, tables.product_master, tables.risk_position)
-    trades = standing.groupBy("shipment_id").agg(
-        F.count("*").alias("trades"),
-        F.count_if(parse_date("bl_date").isNull()).alias("without_bl"),
-        F.sum("weight").alias("positions"),
-        *[F.max(name).alias(name) for name in ("standing_points", "quantity_mt", "invoice_amount_usd")],
-    )
-    points = trade.missing_count(policy.SCORED_DOCUMENTS)
-    paperwork = tables.logistics.groupBy("shipment_id").agg(
-        F.array(*[F.count_if(points >= n) for n in range(policy.AMBER_MAX_SCORE + 2)]).alias("with_points"),
-        F.count_if(trade.is_missing("certificate_of_origin")).alias("without_coo"),
-    )
-    documented = trades.join(paperwork, "shipment_id", "left")
-    rows = pairing_join(documented, _bills(tables.freight_cost), "shipment_id", keys_from=(None, tables.freight_cost))
-
-    def per_shipment(count: Column) -> Column:
-        return total(F.when(F.col("bill").isNull(), count))
-
-    billed = F.when(F.col("bill").isNotNull(), F.col("bills") * F.col("trades"))
-    orders, burden = F.coalesce(F.col("with_points")[0], F.lit(1)), F.col("freight_duty_pct_of_invoice")
-    red_orders = F.col("with_points")[policy.AMBER_MAX_SCORE + 1 - F.col("standing_points")]
-    without_coo = F.try_divide(total(billed * F.col("without_coo")), total(billed * orders))
-    mean_burden = F.try_divide(exact_sum(burden, billed), total(F.when(burden.isNotNull(), billed)))
-    figures = {
-        "missing_bl_pct": rounded(percent(per_shipment(F.col("without_bl")), per_shipment(F.col("trades"))), 1),
-        "avg_freight_duty_pct_of_invoice": rounded(mean_burden),
-        "coo_completion_pct": rounded((1 - without_coo) * 100, 1),
-        "red_pct": percent(per_shipment(F.col("positions") * red_orders), per_shipment(F.col("positions") * orders)),
-    }
-    return one_row(duty.with_costs(rows.select("*", "bill.*")), figures)
-
-
-def _bills(freight_cost: DataFrame) -> DataFrame:
-    """Each different ``bill`` with its number of ``bills``, and one row without a bill per billed shipment."""
-    amounts = [field.name for field in freight_cost.schema if field.dataType == schemas.NUMBER]
-    return (
-        partitioned_by_key(freight_cost, "shipment_id", freight_cost)
-        .select("shipment_id", F.explode(F.array(F.struct(*amounts), F.lit(None))).alias("bill"))
-        .groupBy("shipment_id", "bill")
-        .agg(F.count("*").alias("bills"))
-    )
+
+def _status() -> Column:
+    value, higher_is_better = F.col("value"), F.col("target") > F.col("watch_limit")
+
+    def meets(limit: str) -> Column:
+        return F.when(higher_is_better, value >= F.col(limit)).otherwise(value <= F.col(limit))
+
+    return F.when(meets("target"), "On Target").when(meets("watch_limit"), "Watch").when(value.isNotNull(), "At Risk")
 
 
 def monthly_compliance(trading: DataFrame, logistics: DataFrame) -> DataFrame:

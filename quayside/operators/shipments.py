@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside import policy
 from quayside.functions.columns import equals, holds
 from quayside.functions.numeric import exact_mean, percent, rounded
-from quayside.operators.summaries import Breakdown, assemble, summarise
+from quayside.operators.summaries import Breakdown, Figures, assemble, one_row, summarise
 
 
 def exceeds_tolerance(tolerance_pct: float = policy.QUANTITY_TOLERANCE_PCT) -> Column:
@@ -33,23 +33,25 @@ def monitoring_summary(
     )
 
 
-def shipment_kpis(
-    shipment: DataFrame, tolerance_pct: float = policy.QUANTITY_TOLERANCE_PCT
-) -> DataFrame:
-    """All BL, quantity and LC figures in one row and one pass."""
+def shipment_figures(tolerance_pct: float = policy.QUANTITY_TOLERANCE_PCT) -> Figures:
+    """All BL, quantity and LC figures."""
     without_bl = F.count_if(~F.col("bl_available"))
     applicable = F.count_if(_has_lc_and_bl())
     backdated = F.count_if("lc_backdated_vs_bl")
-    backdated_pct = F.coalesce(rounded(percent(backdated, applicable), 1), F.lit(0.0))
-    return shipment.agg(
-        without_bl.alias("missing_bl_date_count"),
-        rounded(percent(without_bl, F.count("*")), 1).alias("missing_bl_pct"),
-        F.count_if(exceeds_tolerance(tolerance_pct)).alias("qty_variance_exception_count"),
-        rounded(exact_mean(F.abs("qty_variance_pct"))).alias("avg_qty_variance_pct"),
-        applicable.alias("lc_bl_applicable_count"),
-        backdated.alias("lc_backdated_count"),
-        backdated_pct.alias("lc_backdated_pct"),
-    )
+    return {
+        "missing_bl_date_count": without_bl,
+        "missing_bl_pct": rounded(percent(without_bl, F.count("*")), 1),
+        "qty_variance_exception_count": F.count_if(exceeds_tolerance(tolerance_pct)),
+        "avg_qty_variance_pct": rounded(exact_mean(F.abs("qty_variance_pct"))),
+        "lc_bl_applicable_count": applicable,
+        "lc_backdated_count": backdated,
+        "lc_backdated_pct": F.coalesce(rounded(percent(backdated, applicable), 1), F.lit(0.0)),
+    }
+
+
+def shipment_kpis(shipment: DataFrame, tolerance_pct: float = policy.QUANTITY_TOLERANCE_PCT) -> DataFrame:
+    """The :func:`shipment_figures` as one row."""
+    return one_row(shipment, shipment_figures(tolerance_pct))
 
 
 def missing_bl_kpis(shipment: DataFrame) -> DataFrame:
@@ -71,10 +73,14 @@ def lc_backdating_kpis(shipment: DataFrame) -> DataFrame:
     return kpis.select("lc_bl_applicable_count", "lc_backdated_count", "lc_backdated_pct")
 
 
+def sailing_figures(final_stage: str = policy.FINAL_STAGE) -> Figures:
+    """The logistics rows that have not reached the final stage."""
+    return {"pending_vessel_sailed": F.count_if(~equals("stage_gate", final_stage))}
+
+
 def pending_sailing(logistics: DataFrame, final_stage: str = policy.FINAL_STAGE) -> DataFrame:
-    """One row: the logistics rows that have not reached the final stage."""
-    pending = F.count_if(~equals("stage_gate", final_stage))
-    return logistics.agg(pending.alias("pending_vessel_sailed"))
+    """The :func:`sailing_figures` as one row."""
+    return one_row(logistics, sailing_figures(final_stage))
 
 
 def shipments_by_load_port(shipment: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.functions import trade
-from quayside.functions.numeric import exact_sum, percent, rounded, tally, total
+from quayside.functions.numeric import exact_sum, percent, rounded, total
 from quayside.functions.text import empty_to_null, non_empty, null_to_empty
 from quayside.operators.grain import distinct_shipments, tracked_shipments
+from quayside.operators.summaries import Figures, one_row
 from quayside.scaling.joins import lookup_join, pairing_join, weighted_join, with_weight
 from quayside.scaling.ranking import first_per_key
 from quayside.scaling.sizing import broadcast_if_small
@@ -108,15 +109,21 @@ def fta_optimization_detail(tariffed: DataFrame) -> DataFrame:
     )
 
 
+def optimization_figures(weight: Column, unclaimed: Column) -> Figures:
+    """The totals of rows with both rates and ``hs_code_known``, each for ``weight`` shipments, some ``unclaimed``."""
+    saving = rounded(trade.preference_saving())
+    return {
+        "total_saving_opportunity_usd": rounded(exact_sum(saving, unclaimed)),
+        "shipments_with_missed_saving": total(F.when(saving > 0, unclaimed)),
+        "shipments_fta_available": total(F.when(F.col("preferential_duty_rate_pct").isNotNull(), weight)),
+        "shipments_unknown_hs": total(F.when(~F.col("hs_code_known"), weight)),
+    }
+
+
 def fta_optimization_kpis(tariffed: DataFrame) -> DataFrame:
     """One row of totals over :func:`tariff_lookup`, weighted or not."""
-    saving, availability = F.col("saving_opportunity_usd"), F.col("is_fta_available")
-    return with_weight(missed_saving(tariffed)).agg(
-        rounded(exact_sum(saving, "weight")).alias("total_saving_opportunity_usd"),
-        tally(saving > 0).alias("shipments_with_missed_saving"),
-        tally(availability == "Yes").alias("shipments_fta_available"),
-        tally(availability == UNKNOWN_CODE).alias("shipments_unknown_hs"),
-    )
+    weight = F.col("weight")
+    return one_row(with_weight(tariffed), optimization_figures(weight, F.when(~F.col("coo_present"), weight)))
 
 
 def fta_scheme_utilisation(rated: DataFrame, logistics: DataFrame) -> DataFrame:
@@ -161,6 +168,45 @@ def doubtful_preferences(rated: DataFrame, logistics: DataFrame) -> DataFrame:
     )
 
 
+def unsupported_claims(
+    rated: DataFrame, freight_cost: DataFrame, logistics: DataFrame, fta_rates: DataFrame
+) -> DataFrame:
+    """The shipments quoted a preference that they cannot back, with the duty that customs could demand.
+
+    ``rated`` comes from :func:`with_scheduled_rates`. The ``reason`` is the first that applies: no agreement
+    between origin and destination, no HS code, a code that the agreement does not cover, or no certificate on
+    file. Of several quotes the lowest counts. Cancelled shipments are left out.
+    """
+    standard, preferential = F.col("standard_duty_rate_pct"), F.col("preferential_duty_rate_pct")
+    quotes = (
+        freight_cost.where(trade.has_scheme() & (preferential < standard))
+        .groupBy("shipment_id")
+        .agg(F.min(preferential).alias("quoted_rate_pct"))
+    )
+    lane = ["country_of_origin", "destination_country"]
+    agreements = fta_rates.select(*lane, F.lit(True).alias("has_agreement")).distinct()
+    reason = (
+        F.when(F.col("has_agreement").isNull(), "origin")
+        .when(F.col("hs_code").isNull(), "no_hs_code")
+        .when(preferential.isNull(), "not_covered")
+        .when(~F.col("coo_on_file"), "no_certificate")
+    )
+    at_risk = rounded((standard - F.col("quoted_rate_pct")) / 100 * F.col("invoice_amount_usd"))
+    return (
+        tracked_shipments(lookup_join(rated.where(~trade.is_cancelled()), agreements, lane), logistics)
+        .join(quotes, "shipment_id")
+        .where(reason.isNotNull())
+        .select(
+            "shipment_id",
+            *FTA_KEY,
+            reason.alias("reason"),
+            "quoted_rate_pct",
+            standard.alias("standard_rate_pct"),
+            at_risk.alias("duty_at_risk_usd"),
+        )
+    )
+
+
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The deciding standard rate per destination and code: last landed, then by file, then by line."""
     newest_first = [F.desc("landed_at"), F.desc("file_name"), F.desc("line_no"), F.desc("line_id")]

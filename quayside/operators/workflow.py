@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.functions import trade
+from quayside.functions.columns import any_of, equals
 from quayside.functions.dates import hours_between, parse_date, period_number, utc_date
 from quayside.functions.numeric import total
 from quayside.operators.grain import tracked_shipments
@@ -40,6 +41,46 @@ def backlog_ageing(trading: DataFrame, logistics: DataFrame, as_of: date = polic
     )
 
 
+def process_trace(rated: DataFrame, logistics: DataFrame) -> DataFrame:
+    """Each uncancelled shipment's next and furthest checkpoint, and those it has skipped on the way.
+
+    ``rated`` comes from :func:`quayside.operators.tariffs.with_scheduled_rates`. A certificate is a checkpoint
+    only where a preference is available. Evidence counts whichever logistics row has it.
+    """
+    evidence = {
+        **{document: trade.on_file(document) for document in policy.MANDATORY_DOCUMENTS},
+        "sailed": equals("stage_gate", policy.FINAL_STAGE),
+        "closed": equals("lct_status", "Complete"),
+    }
+    # Null where a checkpoint does not apply.
+    checkpoints = [
+        ("loaded", F.col("loaded")),
+        ("declared", F.col("k2") & F.col("k2_chit")),
+        ("certified", F.when(F.col("fta_available"), F.col("certificate_of_origin"))),
+        ("released", F.col("customs_release")),
+        ("sailed", F.col("sailed")),
+        ("settled", F.col("customs_official_receipt") & F.col("closed")),
+    ]
+    skipped = [
+        F.when(~passed & any_of(later for _, later in checkpoints[place:]), name)
+        for place, (name, passed) in enumerate(checkpoints[:-1], 1)
+    ]
+    furthest = F.coalesce(*[F.when(passed, name) for name, passed in reversed(checkpoints)], F.lit("contracted"))
+    live = rated.where(~trade.is_cancelled()).select(
+        "shipment_id",
+        parse_date("bl_date").isNotNull().alias("loaded"),
+        F.col("preferential_duty_rate_pct").isNotNull().alias("fta_available"),
+    )
+    return tracked_shipments(live, logistics, **evidence).select(
+        "shipment_id",
+        "tracked",
+        "fta_available",
+        F.coalesce(*[F.when(~passed, name) for name, passed in checkpoints]).alias("next_checkpoint"),
+        furthest.alias("furthest_checkpoint"),
+        F.concat_ws("+", *skipped).alias("skipped"),
+    )
+
+
 def stage_stays(logistics_updates: DataFrame) -> DataFrame:
     """One row per run of a shipment's updates at one stage gate.
 

@@ -2,10 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside import policy
 from quayside.operators import (
@@ -13,25 +11,22 @@ from quayside.operators import (
     counterparties,
     deliveries,
     documents,
-    duty,
     freight,
-    fta,
     network,
-    overview,
     rescoring,
     risk,
     scorecards,
-    shipments,
-    silver,
     tariffs,
+    turnaround,
     workflow,
     worklists,
 )
 from quayside.operators.scorecards import Headline
-from quayside.operators.summaries import assemble
 from quayside.plans import joined
 from quayside.scaling.sizing import measured
-from quayside.sources.tables import Tables, open_tables, read_table
+from quayside.sources.sinks import write_table
+from quayside.sources.tables import open_tables, read_table
+from quayside.sources.workspace import output_folder
 
 HEADLINES = (
     Headline("customs_document_compliance", "k2_completion_pct", target=95, watch_limit=75),
@@ -42,52 +37,48 @@ HEADLINES = (
     Headline("trade_risk_score", "red_pct", target=2, watch_limit=5),
 )
 
+# The target and watch limit of every other tile. Those on counts and amounts suit a few hundred shipments.
+_TILE_LIMITS = {
+    "customs_document_compliance": {
+        **{f"{document}_completion_pct": (95, 75) for document in policy.DOCUMENTS if document != "k2"},
+        "missing_document_count": (50, 200),
+        "sap_complete_lct_open_count": (0, 20),
+    },
+    "shipment_bl_monitoring": {
+        "missing_bl_date_count": (20, 40),
+        "qty_variance_exception_count": (10, 40),
+        "avg_qty_variance_pct": (0.75, 1.5),
+        "pending_vessel_sailed": (40, 120),
+        "lc_bl_applicable_count": (100, 50),
+        "lc_backdated_count": (3, 15),
+        "lc_backdated_pct": (2, 10),
+    },
+    "hs_code_governance": {"products_missing_hs": (0, 2), "products_hs_expired": (0, 2)},
+    "duty_exposure": {
+        "avg_freight_cost_per_mt": (60, 90),
+        "avg_export_duty_per_mt": (60, 120),
+        "avg_port_cost_per_mt": (8, 12),
+        "total_estimated_landed_cost_usd": (2e9, 2.5e9),
+    },
+    "fta_opportunity": {
+        "shipments_missing_coo": (40, 80),
+        "fta_eligible_shipments": (200, 100),
+        "fta_eligible_missing_coo": (0, 20),
+        "total_potential_saving_usd": (2e7, 1e7),
+        "total_saving_opportunity_usd": (0, 1e6),
+        "shipments_with_missed_saving": (0, 20),
+        "shipments_fta_available": (100, 50),
+        "shipments_unknown_hs": (0, 20),
+    },
+    "trade_risk_score": {"high_risk_shipment_count": (8, 20), "near_limit_contracts": (5, 20)},
+}
+
 PAGE_TILES = (
-    *HEADLINES,
-    *[
-        Headline("customs_document_compliance", f"{document}_completion_pct", target=95, watch_limit=75)
-        for document in ("certificate_of_origin", "bill_of_lading", "customs_release", "customs_official_receipt")
-    ],
-    Headline("customs_document_compliance", "missing_document_count", target=50, watch_limit=200),
-    Headline("customs_document_compliance", "sap_complete_lct_open_count", target=0, watch_limit=20),
-    Headline("shipment_bl_monitoring", "qty_variance_exception_count", target=10, watch_limit=40),
-    Headline("shipment_bl_monitoring", "pending_vessel_sailed", target=40, watch_limit=120),
-    Headline("shipment_bl_monitoring", "lc_backdated_pct", target=2, watch_limit=10),
-    Headline("hs_code_governance", "products_missing_hs", target=0, watch_limit=2),
-    Headline("hs_code_governance", "products_hs_expired", target=0, watch_limit=2),
-    Headline("duty_exposure", "avg_freight_cost_per_mt", target=60, watch_limit=90),
-    Headline("duty_exposure", "avg_export_duty_per_mt", target=60, watch_limit=120),
-    Headline("fta_opportunity", "fta_eligible_missing_coo", target=0, watch_limit=20),
-    Headline("hs_fta_optimization", "shipments_with_missed_saving", target=0, watch_limit=20),
-    Headline("hs_fta_optimization", "shipments_unknown_hs", target=0, watch_limit=20),
-    Headline("trade_risk_score", "near_limit_contracts", target=5, watch_limit=20),
+    *[headline for headline in HEADLINES if headline.kpi != "red_pct"],
+    *[Headline(report, kpi, *limits) for report, tiles in _TILE_LIMITS.items() for kpi, limits in tiles.items()],
 )
 
-
-def _report_figures(tables: Tables, report: str, as_of: date) -> DataFrame:
-    """A report's figures as one row. Spark computes only those that a headline selects."""
-    match report:
-        case "trade_overview":
-            return overview.trade_kpis(tables.trading)
-        case "customs_document_compliance":
-            completion = F.col("doc_completion_pct")
-            return documents.document_kpis(tables.logistics).withColumns(
-                {f"{name}_completion_pct": completion[name] for name in policy.DOCUMENTS}
-            )
-        case "shipment_bl_monitoring":
-            figures = shipments.shipment_kpis(silver.silver_shipment(tables.trading))
-            return assemble(figures, shipments.pending_sailing(tables.logistics))
-        case "hs_code_governance":
-            return classification.hs_kpis(silver.silver_product_hs(tables.product_master, as_of))
-        case "duty_exposure":
-            return duty.duty_exposure_kpis(joined.landed_shipments(tables, weighted=True))
-        case "fta_opportunity":
-            return fta.fta_kpis(joined.quoted_preferences(tables, weighted=True))
-        case "hs_fta_optimization":
-            return tariffs.fta_optimization_kpis(joined.tariffed_shipments(tables, weighted=True))
-        case "trade_risk_score":
-            return risk.risk_kpis(joined.banded_shipments(tables, weighted=True), tables.risk_position)
-    raise ValueError(f"No report is called {report}")
+_RATING = ("value", "target", "watch_limit", "status")
 
 
 def kpi_scorecard(
@@ -97,29 +88,24 @@ def kpi_scorecard(
     as_of: date = policy.AS_OF,
 ) -> DataFrame:
     """Rate a headline figure of each report as On Target, Watch or At Risk."""
-    tables = open_tables(spark, data_dir)
-    shared = cache(partial(scorecards.shipment_headlines, tables))
-    of_report = cache(partial(_report_figures, tables, as_of=as_of))
-
-    def figures_of(headline: Headline) -> DataFrame:
-        is_shared = (headline.report, headline.kpi) in scorecards.SHIPMENT_HEADLINES
-        return shared() if is_shared else of_report(headline.report)
-
-    return scorecards.kpi_scorecard(figures_of, headlines)
+    return scorecards.rate_headlines(open_tables(spark, data_dir), headlines, as_of).select("report", "kpi", *_RATING)
 
 
 def page_scorecards(
     spark: SparkSession,
     data_dir: str,
-    headlines: Sequence[Headline] = PAGE_TILES,
+    out_dir: str | None = None,
+    headlines: Sequence[Headline] = (),
     as_of: date = policy.AS_OF,
 ) -> DataFrame:
-    """Rate every tile at the head of each report's page as On Target, Watch or At Risk.
+    """Publish the rated tiles that open each of the six detail pages.
 
-    The default limits on counts and amounts suit a few hundred shipments; a larger book needs its own.
+    ``headlines`` replace the default limits of their tiles. Each page gets a folder of JSON Lines.
     """
-    of_report = cache(partial(_report_figures, open_tables(spark, data_dir), as_of=as_of))
-    return scorecards.kpi_scorecard(lambda headline: of_report(headline.report), headlines)
+    tiles = {tile.kpi: tile for tile in (*PAGE_TILES, *headlines)}
+    rated = scorecards.rate_headlines(open_tables(spark, data_dir), list(tiles.values()), as_of)
+    pages = rated.select("report", "section", "label", *_RATING).repartition("report")
+    return write_table(pages, output_folder(spark, out_dir, "gold/scorecards"), "json", partition_by="report")
 
 
 def monthly_compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +209,17 @@ def stage_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.stage_dwell_times(stays)
 
 
+def customs_process_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each shipment stands in the customs process and which checkpoints it has skipped."""
+    tables = open_tables(spark, data_dir)
+    return workflow.process_trace(joined.rated_shipments(tables), tables.logistics)
+
+
+def document_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long missing documents take to arrive, allowing for those still awaited."""
+    return turnaround.document_turnaround(read_table(spark, data_dir, "logistics_updates"))
+
+
 def forwarder_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each forwarder bills above the median rate of the same route."""
     tables = open_tables(spark, data_dir)

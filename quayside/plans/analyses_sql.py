@@ -277,3 +277,72 @@ FROM (
 )
 GROUP BY load_port, discharge_port, forwarding_agent, usual
 """
+
+
+def _on_file(*documents: str) -> str:
+    return " AND ".join(sql.any_logistics_row(f"{document}_flag = 'Y'") for document in documents)
+
+
+_CHECKPOINTS = {
+    "loaded": f"{sql.BL_DATE} IS NOT NULL",
+    "declared": _on_file("k2", "k2_chit"),
+    "certified": _HAS_COO,
+    "released": _on_file("customs_release"),
+    "sailed": sql.any_logistics_row("stage_gate = 'SG10'"),
+    "settled": _on_file("customs_official_receipt") + " AND " + sql.any_logistics_row("lct_status = 'Complete'"),
+}
+
+_STEPS = sql.stacked(
+    *[
+        f"SELECT shipment_id, tracked, fta_available, {place} AS place, '{name}' AS step, {passed} AS passed FROM t"
+        for place, (name, passed) in enumerate(_CHECKPOINTS.items())
+    ]
+)
+
+CUSTOMS_PROCESS_TRACE = f"""
+WITH t AS (
+    SELECT *, {sql.any_logistics_row()} AS tracked, preferential_duty_rate_pct IS NOT NULL AS fta_available
+    FROM {sql.rated(sql.SHIPMENTS)} t WHERE {sql.LIVE}
+)
+SELECT shipment_id, tracked, fta_available,
+       arg_min(step, place) FILTER (NOT passed) AS next_checkpoint,
+       coalesce(arg_max(step, place) FILTER (passed), 'contracted') AS furthest_checkpoint,
+       coalesce(string_agg(step, '+' ORDER BY place) FILTER (NOT passed AND place < furthest), '') AS skipped
+FROM (
+    SELECT *, max(place) FILTER (passed) OVER (PARTITION BY shipment_id) AS furthest
+    FROM ({_STEPS}) WHERE fta_available OR step <> 'certified'
+)
+GROUP BY shipment_id, tracked, fta_available
+"""
+
+DOCUMENT_TURNAROUND = f"""
+WITH flags AS (
+    SELECT shipment_id, changed_at, update_id, flag, replace(name, '_flag', '') AS document
+    FROM (SELECT DISTINCT * FROM logistics_updates) UNPIVOT (flag FOR name IN ({sql.FLAGS}))
+    WHERE flag IN ('N', 'Y', 'N/A')
+),
+spells AS (
+    SELECT document, coalesce(bool_or(flag = 'Y'), false) AS came,
+           epoch_us(coalesce(max(changed_at) FILTER (flag <> 'N'), (SELECT max(changed_at) FROM logistics_updates)))
+               - epoch_us(min(changed_at)) AS lasted
+    FROM (
+        SELECT *, count(*) FILTER (flag <> 'N') OVER (
+            PARTITION BY shipment_id, document ORDER BY changed_at, update_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS spell
+        FROM flags
+    )
+    GROUP BY shipment_id, document, spell HAVING bool_or(flag = 'N')
+),
+steps AS (
+    SELECT document, lasted, count(*) AS n, count(*) FILTER (came) AS arrivals,
+           sum(count(*)) OVER (PARTITION BY document ORDER BY lasted DESC) AS at_risk
+    FROM spells GROUP BY document, lasted
+)
+SELECT document, within_days, CAST(coalesce(sum(n), 0) AS BIGINT) AS waits,
+       CAST(coalesce(sum(arrivals) FILTER (lasted <= within_days * 86400e6), 0) AS BIGINT) AS arrived,
+       product(1 - if(lasted <= within_days * 86400e6, arrivals, 0) / at_risk) AS still_missing_share
+FROM (SELECT document, unnest([1, 3, 7, 14, 28]) AS within_days FROM (SELECT unnest({list(sql.DOCUMENTS)}) AS document))
+LEFT JOIN steps USING (document)
+GROUP BY document, within_days
+"""

@@ -138,3 +138,9 @@ def doubtful_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the preferential rates in use that are worse than the standard rate or lack one."""
     tables = open_tables(spark, data_dir)
     return tariffs.doubtful_preferences(rated_shipments(tables), tables.logistics)
+
+
+def preference_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the shipments quoted a preference that their origin, code or papers do not support."""
+    tables = open_tables(spark, data_dir)
+    return tariffs.unsupported_claims(rated_shipments(tables), tables.freight_cost, tables.logistics, tables.fta_rates)

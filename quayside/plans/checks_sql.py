@@ -277,3 +277,25 @@ FROM (SELECT *, {_CLAIMS} AS claims FROM {sql.rated(sql.SHIPMENTS)} t WHERE {sql
 WHERE preferential_duty_rate_pct > coalesce(standard_duty_rate_pct, '-Infinity'::DOUBLE)
 GROUP BY ALL
 """
+
+_QUOTED_SHIPMENTS = f"""
+SELECT shipment_id, country_of_origin, destination_country, hs_code,
+       CASE WHEN NOT EXISTS (
+                SELECT 1 FROM fta_rates f
+                WHERE f.country_of_origin = t.country_of_origin AND f.destination_country = t.destination_country
+            ) THEN 'origin'
+            WHEN hs_code IS NULL THEN 'no_hs_code'
+            WHEN preferential_duty_rate_pct IS NULL THEN 'not_covered'
+            WHEN NOT {_CLAIMS} THEN 'no_certificate' END AS reason,
+       quoted_rate_pct, standard_duty_rate_pct AS standard_rate_pct,
+       {sql.rounded("(standard_duty_rate_pct - quoted_rate_pct) / 100 * invoice_amount_usd")} AS duty_at_risk_usd
+FROM {sql.rated(sql.SHIPMENTS)} t
+JOIN (
+    SELECT shipment_id, min(preferential_duty_rate_pct) AS quoted_rate_pct FROM freight_cost
+    WHERE fta_scheme NOT IN ('', 'None') AND preferential_duty_rate_pct < standard_duty_rate_pct
+    GROUP BY shipment_id
+) USING (shipment_id)
+WHERE {sql.LIVE}
+"""
+
+PREFERENCE_CLAIM_AUDIT = f"SELECT * FROM ({_QUOTED_SHIPMENTS}) WHERE reason IS NOT NULL"

@@ -1,29 +1,94 @@
 """Keep stored tables current. Run a job again on the same ``out_dir`` and it carries on from there."""
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial, reduce
 from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.columns import constant
 from quayside.functions.dates import utc_week
 from quayside.functions.numeric import rounded
-from quayside.operators import amendments, deliveries, rescoring, tariffs
+from quayside.operators import amendments, deliveries, headlines, rescoring, tariffs
+from quayside.operators.versions import weekly_versions
+from quayside.plans import gold
 from quayside.plans.joined import standing_risks
+from quayside.scaling.concurrency import run_together
+from quayside.scaling.timeline import latest_updates
 from quayside.sources import schemas
 from quayside.sources.sinks import write_table
 from quayside.sources.stores import OPENING_BATCH, BatchTable, KeyedTable
-from quayside.sources.tables import open_tables
+from quayside.sources.tables import Tables, open_tables
 from quayside.sources.workspace import cached, output_folder, staged
 
+# The extracts that have a feed: its name, and the key by which its updates replace rows.
+_FEEDS = {
+    "trading": ("trading_updates", "shipment_id"),
+    "logistics": ("logistics_updates", "shipment_id"),
+    "risk_position": ("position_updates", "contract_ref"),
+}
 
-def _received_by_week(updates: DataFrame) -> list[tuple[date, int]]:
+_WEEKLY_FIGURES = "batch_week date, report string, section string, label string, value double, received long"
+
+
+def _received_by_week(*feeds: DataFrame) -> list[tuple[date, int]]:
     """Each UTC week in which updates arrived, oldest first, with how many had arrived by its end."""
-    counts = sorted(updates.groupBy(utc_week("received_at")).agg(F.count_distinct("update_id")).collect())
+    week = utc_week("received_at").alias("week")
+    arrivals = (feed.select(week, F.lit(number), "update_id") for number, feed in enumerate(feeds))
+    counts = sorted(reduce(DataFrame.union, arrivals).distinct().groupBy("week").count().collect())
     return list(zip((week for week, _ in counts), accumulate(count for _, count in counts)))
 
 
+def _updates_of(tables: Tables, name: str) -> DataFrame:
+    feed = tables[_FEEDS[name][0]]
+    return feed if "is_deleted" in feed.columns else feed.withColumn("is_deleted", F.lit(False))
+
+
+def _with_fed_extracts(tables: Tables, renew: Callable[[str, DataFrame, DataFrame, str], DataFrame]) -> Tables:
+    """The tables, with each fed extract replaced by what becomes of its name, rows, updates and key."""
+    renewals = {
+        name: partial(renew, name, tables[name], _updates_of(tables, name), key) for name, (_, key) in _FEEDS.items()
+    }
+    renewed = run_together(tables.trading.sparkSession, renewals)
+    return Tables(lambda name: renewed[name] if name in renewed else tables[name])
+
+
+def feed_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring three stored extracts and all reports up to date from the feeds, and keep each week's figures.
+
+    A week's figures are stored with the number of updates behind them. If a week gains an update later,
+    that number no longer holds for it and all weeks after it, and those are restated.
+    """
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, out_dir, "stored/fed")
+    figures = BatchTable(spark, f"{folder}/weekly_figures", StructType.fromDDL(_WEEKLY_FIGURES))
+    received = dict(_received_by_week(*[_updates_of(tables, name) for name in _FEEDS]))
+    stamps = {str(week): count for week, count in received.items()}
+    stamp = constant(stamps, "map<string, long>")[F.col("batch_week").cast("string")]
+
+    def current_figures() -> DataFrame:
+        return figures.read().where(F.col("received") == stamp).drop("received", "batch")
+
+    def merged(name: str, snapshot: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+        opening = amendments.as_updates(snapshot)
+        table = KeyedTable(spark, f"{folder}/{name}", opening.schema, [key])
+        table.start_with(opening)
+        newer = amendments.newer_than_stored(latest_updates(updates, key), table.versions(), key)
+        table.upsert(table.last_batch() + 1, newer)
+        return staged(table.read().where(~F.col("is_deleted")).select(snapshot.columns))
+
+    settled = {week for (week,) in current_figures().select("batch_week").distinct().collect()}
+    if due := sorted(received.keys() - settled):
+        versions = _with_fed_extracts(tables, partial(weekly_versions, first_week=due[0]))
+        figures.write(len(figures.batches()), headlines.weekly_figures(versions, due).withColumn("received", stamp))
+    if received:
+        gold_dir, sunday = output_folder(spark, out_dir, "gold"), max(received) + timedelta(days=6)
+        gold.report_bundle(gold.publish_reports(_with_fed_extracts(tables, merged), gold_dir, sunday), gold_dir, sunday)
+    return current_figures()
+
+
 def trading_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new, amended and deleted shipments into the stored trading table, week by week.
 

@@ -2,6 +2,7 @@
 
 from quayside.plans import sql_fragments as sql
 from quayside.plans.ingest_sql import parsed_lines
+from quayside.plans.reports_sql import HEADLINE_FIGURES
 
 _NEWEST_FIRST = "ORDER BY changed_at DESC NULLS LAST, update_id DESC"
 
@@ -32,6 +33,24 @@ WHERE NOT is_deleted AND shipment_month IS NOT NULL
 GROUP BY batch_week, shipment_month
 """
 
+
+def _after_week(table: str, feed: str, key: str, live: str = "true") -> str:
+    received = f"(SELECT * FROM {feed} WHERE {_WEEK} <= DATE '$week')"
+    return f"""{table} AS (
+        SELECT * FROM main.{table} ANTI JOIN {received} USING ({key})
+        UNION ALL BY NAME
+        SELECT * FROM {received} QUALIFY row_number() OVER (PARTITION BY {key} {_NEWEST_FIRST}) = 1 AND {live}
+    )"""
+
+
+# A template: $week stands for the week's Monday.
+FIGURES_AFTER_WEEK = f"""
+WITH {_after_week("trading", "trading_updates", "shipment_id", "NOT is_deleted")},
+     {_after_week("logistics", "logistics_updates", "shipment_id")},
+     {_after_week("risk_position", "position_updates", "contract_ref")}
+SELECT DATE '$week' AS batch_week, * FROM ({HEADLINE_FIGURES.replace(sql.AS_OF, "(DATE '$week' + 6)")})
+"""
+
 SHIPMENT_STATUS_HISTORY = f"""
 WITH changes AS (
     SELECT * FROM {_TRADING_STATES}

@@ -1,5 +1,7 @@
 """Fit a model to the tables and score every row with it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.models.anomalies import rank_anomalies
@@ -8,6 +10,7 @@ from quayside.models.forecast import forecast_destination_volumes
 from quayside.models.freight_rate import predict_freight_rates
 from quayside.models.hs_suggestion import suggest_hs_codes
 from quayside.models.missing_coo import predict_missing_coo
+from quayside.models.sailing import FIRST_TEST_DAY, forecast_sailings
 from quayside.models.segments import segment_buyers
 from quayside.sources.tables import open_tables, read_table
 
@@ -28,6 +31,13 @@ def missing_coo_model(
     return predict_missing_coo(tables.trading, tables.logistics, first_test_month)
 
 
+def sailing_forecast(
+    spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY, test_days: int = 14
+) -> DataFrame:
+    """Estimate at every workflow update how likely the shipment is to sail within a week."""
+    return forecast_sailings(read_table(spark, data_dir, "logistics_updates"), first_test_day, test_days)
+
+
 def hs_code_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest an HS code for every material from its name and group."""
     return suggest_hs_codes(read_table(spark, data_dir, "product_master"))

@@ -105,3 +105,12 @@ DASHBOARD_BUNDLE = stacked(
         for report, entries in _BUNDLED.items()
     ]
 )
+
+HEADLINE_FIGURES = f"""
+SELECT report, section, label, value FROM ({DASHBOARD_BUNDLE})
+WHERE section IN ('kpi', 'doc_completion_pct', 'hs_fta_optimization', 'rag_distribution')
+"""
+
+PAGE_TILE_VALUES = f"""
+SELECT * FROM ({HEADLINE_FIGURES}) WHERE report <> 'trade_overview' AND section <> 'rag_distribution'
+"""

@@ -5,6 +5,7 @@ size that are processed apart; only the rows at the edges of the slices meet, to
 """
 
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,8 +30,12 @@ def latest_updates(updates: DataFrame, *keys: str) -> DataFrame:
 class Timeline:
     """Window steps along each key's updates."""
 
-    def __init__(self, key: str) -> None:
-        self._key = key
+    def __init__(self, *keys: str) -> None:
+        self._keys = keys
+
+    def apart_by(self, column: str) -> Self:
+        """The same steps along each of the strands that a column divides a key's updates into."""
+        return type(self)(*self._keys, column)
 
     def with_previous(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
         """Add the value of the key's previous row, null on its first."""
@@ -50,7 +55,7 @@ class Timeline:
         return rows.withColumn(name, F.lead(value, step).over(self._window()))
 
     def _window(self, *parts: ColumnOrName) -> WindowSpec:
-        return Window.partitionBy(self._key, *parts).orderBy("changed_at", "update_id")
+        return Window.partitionBy(*self._keys, *parts).orderBy("changed_at", "update_id")
 
 
 class SlicedTimeline(Timeline):
@@ -64,7 +69,7 @@ class SlicedTimeline(Timeline):
             self._with_edges(rows)
             .withColumn(name, F.count_if(condition).over(so_far(in_slice)))
             .withColumn("_before", F.when(is_last, F.sum(count).over(so_far(last_rows)) - count))
-            .withColumn(name, count + F.max("_before").over(Window.partitionBy(self._key, "_slice")))
+            .withColumn(name, count + F.max("_before").over(Window.partitionBy(*self._keys, "_slice")))
             .select(*rows.columns, name)
         )
 

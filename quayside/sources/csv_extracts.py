@@ -4,7 +4,7 @@ These readers are for complete, well-formed extracts and stop at anything else.
 hold broken lines go through :mod:`quayside.operators.deliveries`, which sets such lines aside.
 """
 
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,3 +74,29 @@ def read_named_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one of the seven extracts with its own schema and its own rule for missing values."""
     read = read_flag_extract if name in schemas.VERBATIM_EXTRACTS else read_extract
     return read(spark, path, schemas.EXTRACTS[name])
+
+
+def read_code_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of ``product_master.csv`` and both tariff schedules in one list, with HS codes as text."""
+    common_names = {
+        "product_master": {"commodity_code_hs": "hs_code"},
+        "mfn_rates": {"standard_duty_rate_pct": "rate_pct"},
+        "fta_rates": {"preferential_duty_rate_pct": "rate_pct"},
+    }
+    extracts = (
+        read_named_extract(spark, f"{folder}/{name}.csv", name)
+        .withColumnsRenamed(renames)
+        .withColumn("extract_name", F.lit(name))
+        for name, renames in common_names.items()
+    )
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), extracts).select(
+        "extract_name",
+        "material_code",
+        "product",
+        "product_group",
+        "country_of_origin",
+        "destination_country",
+        "hs_code",
+        "fta_scheme",
+        "rate_pct",
+    )

@@ -13,7 +13,7 @@ def _configuration(spark: SparkSession) -> JavaObject:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(_configuration(spark)), hadoop_path
 
 
@@ -35,21 +35,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file. An existing one is refused."""
     file_system, hadoop_path = _locate(spark, path)
     overwrite = False
-    stream = file_system.create(hadoop_path, overwrite)
-    try:
+    with closing(file_system.create(hadoop_path, overwrite)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def parquet_rows(spark: SparkSession, uris: Sequence[str]) -> int:
     """The number of rows in Parquet files, read from their footers."""
-    if not uris:
-        return 0
     configuration, rows = _configuration(spark), 0
     as_uri, as_path, reader = (
         getattr(spark._jvm, name)

@@ -1,10 +1,11 @@
 """Writers. Each replaces its output whole and returns the output as read back."""
 
+import json
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.scaling.concurrency import run_together
 from quayside.sources import files
@@ -38,12 +39,13 @@ _READ_OPTIONS = {
 }
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write a folder of Parquet, headed CSV or JSON Lines files, one per task."""
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> DataFrame:
+    """Write a folder of Parquet, headed CSV or JSON Lines files, one per task and ``partition_by`` value."""
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; use one of {', '.join(FORMATS)}")
-    rows.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS[file_format])
-    return rows.sparkSession.read.load(path, file_format, rows.schema, **_READ_OPTIONS[file_format])
+    rows.write.save(path, file_format, "overwrite", partition_by, **_WRITE_OPTIONS[file_format])
+    written = rows.sparkSession.read.load(path, file_format, rows.schema, **_READ_OPTIONS[file_format])
+    return written.select(rows.columns) if partition_by else written
 
 
 def write_tables(
@@ -71,9 +73,7 @@ def write_document(document: DataFrame, path: str) -> DataFrame:
 
 def merge_documents(spark: SparkSession, parts: Sequence[str], path: str) -> None:
     """Write one JSON file with the fields of those documents of :func:`write_document` that exist."""
-    documents = spark.read.text([part for part in parts if files.exists(spark, part)])
-    fields = F.sort_array(F.collect_list(F.substring("value", 2, F.length("value") - 2)))
-    draft = f"{scratch_folder(spark)}/document"
-    documents.coalesce(1).agg(F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))).write.text(draft)
-    (merged,) = files.find(spark, f"{draft}/part-*")
-    files.replace_file(spark, merged, path)
+    documents = [json.loads(files.read_bytes(spark, part)) for part in parts if files.exists(spark, part)]
+    draft = f"{scratch_folder(spark)}/document.json"
+    files.write_bytes(spark, draft, f"{json.dumps(reduce(or_, documents), ensure_ascii=False)}\n".encode())
+    files.replace_file(spark, draft, path)
