@@ -62,7 +62,7 @@ def stream_stage_throughput(
 
     def count(batch: int, updates: DataFrame) -> None:
         added = workflow.stage_throughput(seen.admit(batch, updates))
-        so_far = table.read(before=batch).join(added, "change_date", "left_semi")
+        so_far = table.read(before=batch).where(skipping_filter(added, "change_date"))
         table.upsert(batch, added.unionByName(so_far).groupBy(key).sum().toDF(*added.columns))
 
     run_batches(feed, count, folder, pace)
@@ -118,7 +118,8 @@ def stream_stalled_shipments(
     def revise(batch: int, updates: DataFrame) -> None:
         periods, outdated = staged(workflow.activity_periods(updates, silence_hours)), None
         before = clock.read([batch - 1]).first().micros if batch else None
-        clock.write(batch, periods.agg(F.greatest(F.unix_micros(F.max("last.changed_at")), F.lit(before)).alias("micros")))
+        newest = F.greatest(F.unix_micros(F.max("last.changed_at")), F.lit(before))
+        clock.write(batch, periods.agg(newest.alias("micros")))
         now = clock.read([batch]).first().micros
         activity.append(batch, periods)
         deadlines.append(batch, periods.select("shipment_id", due))
@@ -166,7 +167,8 @@ def stream_amended_after_release(
 
         all_releases = new_releases.union(earlier(release_log, new_changes, -1))
         of_new_changes = amendments.amended_after_release(new_changes, all_releases, within_hours)
-        of_old_changes = amendments.amended_after_release(earlier(change_log, new_releases, 1), new_releases, within_hours)
+        old_changes = earlier(change_log, new_releases, 1)
+        of_old_changes = amendments.amended_after_release(old_changes, new_releases, within_hours)
         table.append(batch, of_new_changes.union(of_old_changes))
 
     both = changes.unionByName(releases.withColumn("is_release", F.lit(True)), allowMissingColumns=True)
