@@ -1,11 +1,12 @@
 """How large a frame is and which of its keys are crowded. The answers shape plans, never results."""
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 from operator import itemgetter
 from threading import Lock
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources import files
@@ -55,10 +56,17 @@ def is_small(rows: DataFrame) -> bool:
 
     Parquet can pack millions of like rows into a few bytes, so its footers are asked for the rows too.
     """
-    if stored_bytes(rows) > _setting(rows, SMALL_TABLE_BYTES):
+    n_bytes = stored_bytes(rows)
+    if n_bytes > _setting(rows, SMALL_TABLE_BYTES):
         return False
-    packed = [uri for uri in rows.inputFiles() if uri.endswith(".parquet")]
-    return files.parquet_rows(rows.sparkSession, packed) <= _setting(rows, SMALL_TABLE_ROWS)
+    packed = tuple(uri for uri in rows.inputFiles() if uri.endswith(".parquet"))
+    return _stored_rows(rows.sparkSession, packed, n_bytes) <= _setting(rows, SMALL_TABLE_ROWS)
+
+
+@lru_cache(maxsize=256)
+def _stored_rows(spark: SparkSession, uris: tuple[str, ...], n_bytes: int) -> int:
+    """Many joins ask about the same files. Their size tells a file apart from one that has taken its name."""
+    return files.parquet_rows(spark, uris)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
