@@ -52,7 +52,7 @@ _JOB_MODULES = (
 _OPTION_TYPES = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     """A module's own public functions that start with a session and a data folder."""
     return {
         name: member
@@ -64,7 +64,7 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = {name: job for module in _JOB_MODULES for name, job in _jobs_in(module).items()}
+JOBS = {name: job for module in _JOB_MODULES for name, job in jobs_in(module).items()}
 
 
 def _pairs(text: str) -> dict[str, str]:
@@ -103,29 +103,29 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS, program: str = "quayside") -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="quayside", description="Customs and trade analytics")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of input tables")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "quayside") -> None:
     """Run a job and show the start of its result.
 
     A job that writes nothing of its own saves its result under ``<out-dir>/results``, if that is given.
     """
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, out_dir = options["job"], options["out_dir"]
-    parameters = inspect.signature(JOBS[name]).parameters
+    parameters = inspect.signature(jobs[name]).parameters
     if "pace" in parameters:
         options["pace"] = Pace(**{field.name: options[field.name] for field in fields(Pace)})
-    spark = build_session(f"quayside {name}")
-    result = JOBS[name](spark, **{key: options[key] for key in parameters if key in options})
+    spark = build_session(f"{program} {name}")
+    result = jobs[name](spark, **{key: options[key] for key in parameters if key in options})
     if out_dir and "out_dir" not in parameters:
         result = write_table(result, f"{out_dir}/results/{name}", options["result_format"])
     result.show(truncate=40)
