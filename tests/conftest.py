@@ -1,12 +1,60 @@
-"""Sessions and data folders shared by all tests."""
+"""Sessions and data folders shared by all tests.
+
+One small job leaves most cores idle. The tests that need nothing but these fixtures and a folder of their own
+are therefore started side by side when the run begins, and report when their turn comes.
+"""
+
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from hypothesis import is_hypothesis_test
 
 from quayside.scaling.sizing import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from quayside.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+_SESSIONS = {"spark", "crowded", "large", "either_session"}
+_SHAREABLE = _SESSIONS | {"awkward_dir", "empty_dir", "tmp_path"}
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def _starts_early(item):
+    given = [mark.args[0] for mark in item.iter_markers("parametrize")]
+    values = {name for names in given for name in ([names] if isinstance(names, str) else names)}
+    fixtures = set(inspect.signature(item.function).parameters) - values
+    return bool(fixtures & _SESSIONS) and fixtures <= _SHAREABLE and not is_hypothesis_test(item.function)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_starts_early)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def early_starts(request, tmp_path_factory):
+    def argument(item, name):
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name == "either_session":
+            return request.getfixturevalue(item.callspec.params[name])
+        return request.getfixturevalue(name) if name in _SHAREABLE else item.callspec.params[name]
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    for item in filter(_starts_early, request.session.items):
+        arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
+        item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +63,7 @@ def spark(tmp_path_factory):
         "quayside-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -40,6 +88,16 @@ def crowded(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def large(spark):
+    """A session in which the sample's masters count as small and its growing tables do not."""
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES, "35000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
 @pytest.fixture(params=["spark", "crowded"])
 def either_session(request):
     """Run a test with the plans for small tables and again with those for huge ones."""

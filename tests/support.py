@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.sources import schemas
+from quayside.sources.tables import Tables
 
 Rows = Iterable[Mapping[str, object]]
 
+MFN_COLUMNS, FTA_COLUMNS = " ".join(schemas.MFN_RATES.names), " ".join(schemas.FTA_RATES.names)
+
 # A Monday, from which the tests' feeds count their hours.
 FEED_START = datetime(2026, 8, 10, tzinfo=UTC)
 
@@ -48,6 +51,16 @@ def frame(spark: SparkSession, name: str, *rows: Mapping[str, object], **shared:
     return spark.createDataFrame(arrow_table(name, rows), schemas.TABLES[name])
 
 
+def table(spark: SparkSession, name: str, columns: str, *rows: tuple, **shared: object) -> DataFrame:
+    """As :func:`frame`, from rows that are tuples of the columns named."""
+    return frame(spark, name, *[dict(zip(columns.split(), row, strict=True)) for row in rows], **shared)
+
+
+def tables_of(spark: SparkSession, **given: DataFrame) -> Tables:
+    """These input tables, and empty ones for the rest."""
+    return Tables(lambda name: given[name] if name in given else frame(spark, name))
+
+
 def deliver(data_dir: Path | str, name: str, rows: Rows) -> Path:
     """Add one file of rows to a table of a data folder. It appears only once it is complete."""
     path = Path(data_dir) / f"{name}.parquet" / f"{uuid4().hex}.parquet"
@@ -69,7 +82,7 @@ def write_tables(data_dir: Path, files: int = 1, **tables: Rows) -> str:
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    database.execute("SET TimeZone = 'UTC'")
+    database.execute("SET GLOBAL TimeZone = 'UTC'")
     # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
     database.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name, schema in schemas.TABLES.items():
@@ -87,7 +100,7 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """The result of DuckDB's SQL over a data folder, with NaN read as null."""
-    return _database(data_dir).sql(query).to_arrow_table()
+    return _database(data_dir).cursor().sql(query).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -96,8 +109,8 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [value for value in row if isinstance(value, float)], [value is None for value in row]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
+def _sorted_rows(rows: pa.Table) -> list[tuple]:
+    return sorted(zip(*[column.to_pylist() for column in rows.columns]), key=_sort_key)
 
 
 def _same(left: object, right: object) -> bool:

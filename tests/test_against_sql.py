@@ -3,8 +3,6 @@
 Each is run on the sample tables, on awkward and on empty ones, and with the plans for huge tables.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from quayside.cli import JOBS
@@ -61,45 +59,25 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def settings(spark, crowded, awkward_dir, empty_dir):
-    """The session and data folder of each setting."""
-    return {
+@pytest.mark.parametrize(("setting", "name"), CASES)
+def test_job_matches_its_sql(spark, crowded, awkward_dir, empty_dir, setting, name):
+    session, data_dir = {
         "awkward": (spark, awkward_dir),
         "sample": (spark, sample_dir("sf0.001")),
         "crowded": (crowded, awkward_dir),
         "empty": (spark, empty_dir),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, settings):
-    """Start the selected cases side by side, since one small job leaves most cores idle."""
-    selected = [
-        (item.callspec.params["setting"], item.callspec.params["name"])
-        for item in request.session.items
-        if item.function is test_job_matches_its_sql
-    ]
-
-    def run(setting, name):
-        return JOBS[name](*settings[setting]).toArrow()
-
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize(("setting", "name"), CASES)
-def test_job_matches_its_sql(settings, results, setting, name):
-    _, data_dir = settings[setting]
+    }[setting]
     expected = run_sql(data_dir, SQL[name])
     assert expected.num_rows > 0 or setting != "awkward"
-    assert_same_rows(results[setting, name].result(), expected)
+    assert_same_rows(JOBS[name](session, data_dir).toArrow(), expected)
 
 
 def test_the_jobs_without_sql_are_those_with_tests_of_their_own():
     assert set(JOBS) - set(SQL) == {
         "full_refresh",
+        "feed_refresh",
+        "page_scorecards",
+        "sailing_forecast",
         "bucket_tables",
         "approx_distinct_traders",
         "approx_freight_quantiles",

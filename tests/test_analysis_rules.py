@@ -4,7 +4,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.operators import (
     amendments,
@@ -25,7 +24,7 @@ from quayside.operators import (
 )
 from quayside.operators.scorecards import Headline
 from quayside.plans import analyses
-from tests.support import at, by_key, frame, run_sql, sample_dir, tuples
+from tests.support import at, by_key, frame, run_sql, sample_dir, table, tables_of, tuples
 
 
 def arrow_tuples(rows):
@@ -221,12 +220,17 @@ def test_dimension_keys_tell_apart_what_plain_joining_would_confuse(spark):
 
 
 def test_headlines_are_rated_in_their_own_direction(spark):
-    figures = {"report": spark.range(1).select(F.lit(10.0).alias("kpi"))}
+    master = table(spark, "product_master", "commodity_code_hs", ("1",), *[(None,)] * 9)
+
+    def statuses(kpi, *limits):
+        headlines = [Headline("hs_code_governance", kpi, *pair) for pair in limits]
+        rated = scorecards.rate_headlines(tables_of(spark, product_master=master), headlines, date(2026, 8, 6))
+        return [status for (status,) in tuples(rated, "status")]
+
     limits = [(10, 5), (20, 10), (20, 11), (10, 20), (5, 10), (5, 9)]
-    rated = scorecards.kpi_scorecard(figures, [Headline("report", "kpi", *pair) for pair in limits])
-    assert [status for (status,) in tuples(rated, "status")] == ["On Target", "Watch", "At Risk"] * 2
+    assert statuses("hs_coverage_pct", *limits) == ["On Target", "Watch", "At Risk"] * 2
     with pytest.raises(ValueError, match="has no figure other"):
-        scorecards.kpi_scorecard(figures, [Headline("report", "other", 1, 2)])
+        statuses("other", (1, 2))
 
 
 def test_history_closes_on_deletion_and_reopens_on_return(either_session):
@@ -280,9 +284,9 @@ def solved_network_risk(links, own_weight):
     return dict(zip(buyers, np.linalg.solve(system, own_weight * deficient / weights.sum(1))))
 
 
-@pytest.mark.parametrize("own_weight", [0.5, 0.8])
-def test_network_risk_reaches_the_end_of_a_chain_and_no_island(spark, own_weight):
-    links = [(f"buyer {n}", f"broker {n + step}", 1, n + step == 0) for n in range(5) for step in (0, 1)]
+@pytest.mark.parametrize(("own_weight", "length"), [(0.5, 60), (0.8, 5)])
+def test_network_risk_reaches_the_end_of_a_chain_and_no_island(spark, own_weight, length):
+    links = [(f"buyer {n}", f"broker {n + step}", 1, n + step == 0) for n in range(length) for step in (0, 1)]
     links.append(("island", "own broker", 1, False))
     rows = [
         {"shipment_id": str(n), "counterparty_id": buyer, "broker": broker}

@@ -21,9 +21,9 @@ def test_the_catalogue_lists_every_job_and_no_other():
 
 
 def test_parameters_become_typed_options():
-    arguments = "full_refresh in --out-dir out --as-of 2026-01-31 --multiline".split()
-    options = build_parser().parse_args(arguments)
-    assert (options.as_of, options.multiline, options.silver_format) == (date(2026, 1, 31), True, "csv")
+    options = build_parser().parse_args("full_refresh in --out-dir out --as-of 2026-01-31".split())
+    assert (options.as_of, options.silver_format) == (date(2026, 1, 31), "csv")
+    assert build_parser().parse_args("fta_kpis in --all-eligible".split()).all_eligible is True
 
 
 @pytest.mark.parametrize("job", ["full_refresh", "trade_risk_report"])

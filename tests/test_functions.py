@@ -39,6 +39,15 @@ def test_exact_sum_is_right_to_the_cent_under_any_partitioning(spark):
         assert total == float(Decimal(sum(cents)) / 100)
 
 
+def test_exact_sum_stays_exact_where_doubles_cannot_count_whole_units(spark):
+    rng = random.Random(0)
+    values = [rng.randrange(10**14, 10**15) + 0.5 for _ in range(400)] + [0.07] * 400
+    amounts = spark.createDataFrame([(value,) for value in values], "x double")
+    for partitions in (1, 3, 7):
+        total = amounts.repartition(partitions).agg(numeric.exact_sum("x")).first()[0]
+        assert total == float(sum(map(Decimal, values))) > 2**53
+
+
 def test_aggregates_of_nothing(spark):
     aggregates = (numeric.exact_sum, numeric.total, numeric.exact_mean)
     results = evaluate(spark, "double", [None], lambda x: F.array(*[of(x) for of in aggregates]))

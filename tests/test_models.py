@@ -10,11 +10,12 @@ from quayside.models.forecast import forecast_destination_volumes
 from quayside.models.freight_rate import predict_freight_rates
 from quayside.models.hs_suggestion import suggest_hs_codes
 from quayside.models.missing_coo import predict_missing_coo
+from quayside.models.sailing import forecast_sailings
 from quayside.models.segments import segment_buyers
 from quayside.plans import predictions
 from quayside.sources.tables import open_tables
 from tests.awkward import SHIPMENT_IDS
-from tests.support import by_key, frame, sample_dir, tuples
+from tests.support import at, by_key, frame, sample_dir, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -26,11 +27,11 @@ def indexed(rows, *key) -> pd.DataFrame:
     return rows.toArrow().to_pandas().set_index(list(key), verify_integrity=True).sort_index()
 
 
-def with_held_out(table, trading, column, value):
-    """The table with another value in the rows of shipments that are not trained on."""
+def with_held_out(rows, trading, column, value):
+    """The rows with another value for the shipments that are not trained on."""
     training = trading.where(F.col("shipment_month") < "2026-04")
-    changed = table.join(training, "shipment_id", "left_anti").withColumn(column, F.lit(value))
-    return table.join(training, "shipment_id", "left_semi").unionByName(changed)
+    changed = rows.join(training, "shipment_id", "left_anti").withColumn(column, F.lit(value))
+    return rows.join(training, "shipment_id", "left_semi").unionByName(changed)
 
 
 def test_freight_rates_beat_the_mean_without_seeing_the_test_months(tables):
@@ -57,6 +58,41 @@ def test_missing_certificates_are_told_apart_without_seeing_the_test_months(tabl
     assert again.probability.equals(scored.probability)
 
 
+def test_the_rarest_of_many_buyers_has_an_effect_of_its_own(spark):
+    outcomes = [(f"{buyer}{flag}", str(buyer), flag) for buyer in range(6000) for flag in "YN"]
+    outcomes += [("careless", "careless", "N"), ("careful", "careful", "Y")]
+    buyers = [row[:2] for row in outcomes]
+    trading = table(spark, "trading", "shipment_id counterparty_id", *buyers, shipment_month="2025-01")
+    logistics = table(spark, "logistics", "shipment_id certificate_of_origin_flag", *[row[::2] for row in outcomes])
+    chances = indexed(predict_missing_coo(trading, logistics), "shipment_id").probability
+    assert chances["careful"] + 0.02 < chances["0Y"] < chances["careless"] - 0.02
+
+
+def test_sailings_are_foreseen_better_than_by_their_share_and_without_the_future(tables):
+    forecast = indexed(forecast_sailings(tables.logistics_updates), "update_id")
+    test, share = forecast[forecast.split == "test"], forecast[forecast.split == "train"].sailed_in_week.mean()
+    assert len(test) >= 500 and forecast.probability.between(0, 1).all()
+    assert ((test.probability - test.sailed_in_week) ** 2).mean() <= 0.9 * ((share - test.sailed_in_week) ** 2).mean()
+
+    past = indexed(forecast_sailings(tables.logistics_updates.where(F.col("changed_at") < at(24 * 31))), "update_id")
+    assert past.probability.equals(forecast.probability[past.index])
+
+
+def test_a_sailing_counts_from_the_same_instant_through_the_168th_hour(either_session):
+    hours = {1: 31.9, 2: 32, 3: 200, 4: 200.1, 5: 24 * 24, 6: 24 * 31, 7: 24 * 45}
+    rows = [(0, at(200), "SG10"), (8, at(100), "HOLD"), *[(number, at(hour), "SG3") for number, hour in hours.items()]]
+    updates = table(either_session, "logistics_updates", "update_id changed_at stage_gate", *rows * 2, shipment_id="S")
+    assert by_key(forecast_sailings(updates), "update_id", "split", "sailed_in_week") == {
+        1: ("train", False),
+        2: ("train", True),
+        3: ("train", True),
+        4: ("train", False),
+        5: ("gap", False),
+        6: ("test", False),
+        7: ("open", None),
+    }
+
+
 def test_shipment_models_score_every_awkward_row(spark, awkward_dir):
     rates = indexed(predictions.freight_rate_model(spark, awkward_dir), "shipment_id")
     chances = indexed(predictions.missing_coo_model(spark, awkward_dir), "shipment_id")
@@ -190,6 +226,7 @@ def test_every_shipment_gets_one_anomaly_rank(either_session, awkward_dir):
     [
         predictions.freight_rate_model,
         predictions.missing_coo_model,
+        predictions.sailing_forecast,
         predictions.hs_code_suggestion,
         predictions.counterparty_segments,
         predictions.destination_volume_forecast,

@@ -1,16 +1,13 @@
 """The shape of the physical plans: what is read, broadcast and shuffled."""
 
-import contextlib
 import inspect
-import io
 import re
 
 import pytest
 
 from quayside.cli import JOBS
-from quayside.operators import deliveries
+from quayside.operators import deliveries, rollups
 from quayside.plans import analyses, analyses_sql, checks, checks_sql, layout, predictions, sections
-from quayside.scaling.sizing import SMALL_TABLE_BYTES
 from quayside.sources import schemas
 from quayside.sources.csv_extracts import read_extract
 from quayside.sources.tables import read_table
@@ -24,20 +21,13 @@ READ_ONLY_JOBS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def large(spark):
-    """A session in which the sample's masters count as small and its growing tables do not."""
-    session = spark.newSession()
-    session.conf.set(SMALL_TABLE_BYTES, "35000")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
+def explained(rows, mode="simple"):
+    """What ``explain`` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def plan_of(job, session, data_dir=None):
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        job(session, data_dir or sample_dir("sf0.01")).explain()
-    return plan.getvalue()
+    return explained(job(session, data_dir or sample_dir("sf0.01")))
 
 
 def shuffle_keys(plan):
@@ -47,7 +37,25 @@ def shuffle_keys(plan):
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_job_pairs_all_rows_or_leaves_the_jvm(large, name):
     plan = plan_of(JOBS[name], large)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD", plan)
+    assert not re.search("CartesianProduct|EvalPython|InPandas|InArrow|ExistingRDD", plan)
+    assert "NestedLoopJoin" not in plan or name == "tariff_coverage"
+
+
+def test_the_coverage_grid_pairs_two_catalogues_after_a_single_pass_over_trading(large):
+    plan = plan_of(checks.tariff_coverage, large)
+    assert plan.count("BroadcastNestedLoopJoin") == 1
+    assert "trading.parquet" not in plan
+
+
+def test_the_scorecard_shuffles_each_table_by_shipment_once(large):
+    assert shuffle_keys(plan_of(analyses.kpi_scorecard, large)).count("shipment_id") == 3
+
+
+def test_the_cube_sorts_no_hot_contract_and_spreads_it_by_its_cells(crowded):
+    plan = plan_of(lambda session, data_dir: rollups.trade_cube(read_table(session, data_dir, "trading")), crowded)
+    sorted_part, hot_part = plan.split("FileScan")[:2]
+    assert "Window" in sorted_part and re.search(r"Filter .*NOT \(?contract_ref", sorted_part)
+    assert "Window" not in hot_part and not re.search(r"hashpartitioning\(contract_ref#\d+, \d+\)", hot_part)
 
 
 def test_a_ranking_reads_two_columns_and_sorts_nothing_whole(large):
@@ -71,6 +79,7 @@ def test_deduplication_and_the_join_share_their_shuffles(large):
 
 def test_filters_reach_the_scan(large):
     assert "EqualNullSafe(status,Open)" in plan_of(analyses.tariff_change_impact, large)
+    assert "GreaterThan(price_usd_per_mt,0.0)" in plan_of(checks.price_outliers, large)
 
 
 def test_a_top_list_per_destination_is_cut_before_the_shuffle(large):
@@ -98,7 +107,7 @@ def test_the_widest_projections_stay_short_enough_for_the_jvm_to_compile(spark,
     session.conf.set("spark.sql.adaptive.enabled", "false")
     (tmp_path / "trading.csv").write_text(",".join(schemas.TRADING.names))
     checked = deliveries.check_lines(read_table(session, sample_dir("sf0.001"), "extract_lines"))
-    with cached(checked), contextlib.redirect_stdout(io.StringIO()) as code:
-        deliveries.accepted_rows(checked, "trading").explain("codegen")
-        read_extract(session, str(tmp_path / "trading.csv"), schemas.TRADING).explain("codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8000
+    with cached(checked):
+        code = explained(deliveries.accepted_rows(checked, "trading"), "codegen")
+        code += explained(read_extract(session, str(tmp_path / "trading.csv"), schemas.TRADING), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from quayside.plans import details_sql, gold, reports_sql, silver_sql
+from quayside.plans import details_sql, gold, reports, reports_sql, silver_sql
 from quayside.plans.refresh import full_refresh
 from quayside.sources import schemas
 from tests.awkward import awkward_tables
@@ -43,7 +43,7 @@ def json_rows(folder):
 
 @pytest.fixture(scope="module")
 def extracts(tmp_path_factory):
-    """The awkward tables as CSV files, and as the tables that those files stand for."""
+    """The awkward tables as CSV files, quoted line breaks included, and as the tables that those stand for."""
     folder, tables = tmp_path_factory.mktemp("extracts"), awkward_tables()
     for name, schema in schemas.EXTRACTS.items():
         with (folder / f"{name}.csv").open("w", newline="", encoding="utf-8") as file:
@@ -57,16 +57,18 @@ def extracts(tmp_path_factory):
 @pytest.fixture(scope="module")
 def refreshed(spark, extracts, tmp_path_factory):
     """The output folder and result of a refresh that follows one stopped shortly before its end."""
-    out_dir = tmp_path_factory.mktemp("published")
+    out_dir, publish = tmp_path_factory.mktemp("published"), gold.publish_trade_risk
 
-    def stop(*_):
-        raise InterruptedError
+    def stop(tables, gold_dir):
+        if gold_dir.startswith(str(out_dir)):
+            raise InterruptedError
+        return publish(tables, gold_dir)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(gold, "publish_trade_risk", stop)
-        full_refresh(spark, extracts[0], str(out_dir), date(2020, 1, 1), multiline=True)
+        full_refresh(spark, extracts[0], str(out_dir), date(2020, 1, 1))
     assert not (out_dir / "gold" / "dashboard.json").exists()
-    counts = tuples(full_refresh(spark, extracts[0], str(out_dir), multiline=True))
+    counts = tuples(full_refresh(spark, extracts[0], str(out_dir)))
     return out_dir, {(layer, name): count for layer, name, count in counts}
 
 
@@ -135,8 +137,20 @@ def test_other_programs_can_read_the_csv_outputs(extracts, refreshed):
     outputs = {
         "silver/contract": silver_sql.SILVER_CONTRACT,
         "gold/trade_risk_score_detail": details_sql.RISK_SCORE_DETAIL,
+        **{f"silver/{name}": f"FROM {name}" for name in ("risk_position", "freight_cost", "mfn_rates", "fta_rates")},
     }
     for folder, query in outputs.items():
         as_text = f"SELECT coalesce(CAST(COLUMNS(*) AS VARCHAR), '') FROM ({query})"
         expected = run_sql(extracts[1], as_text).to_pylist()
         assert sorted(csv_rows(refreshed[0] / folder), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["quoted rates first", "scheduled rates first"])
+def test_the_fta_report_keeps_both_its_parts_whichever_job_comes_last(spark, extracts, refreshed, tmp_path, step):
+    for job in (reports.fta_opportunity_report, reports.fta_optimization_report)[::step]:
+        job(spark, extracts[1], str(tmp_path))
+    apart, together = (
+        json.loads((folder / "gold" / "fta_opportunity.json").read_bytes()) for folder in (tmp_path, refreshed[0])
+    )
+    assert apart == together
+    assert {"hs_fta_optimization", "coo_completion_pct"} <= set(apart)

@@ -13,7 +13,7 @@ from quayside.operators import (
     silver,
     tariffs,
 )
-from tests.support import by_key, frame, tuples
+from tests.support import by_key, frame, table, tuples
 
 
 def shipment_table(spark, *rows, **shared):
@@ -156,39 +156,38 @@ def test_duty_and_missed_saving_under_the_schedules(spark):
         "": (10.0, 4.0, "N", ("Unknown (No HS Code)", None, 0.0)),
     }
     place = {"country_of_origin": "Home", "destination_country": "Away"}
-    detail = tariffs.fta_optimization_detail(
-        tariffs.tariff_lookup(
-            frame(
-                spark,
-                "trading",
-                *[{"shipment_id": case, "material_code": case} for case in cases],
-                country_of_origin="Home",
-                discharge_port_country="Away",
-                invoice_amount_usd=100_000.0,
-            ),
-            frame(spark, "product_master", *[{"material_code": c, "commodity_code_hs": c} for c in cases]),
-            frame(
-                spark,
-                "logistics",
-                *[{"shipment_id": c, "certificate_of_origin_flag": v[2]} for c, v in cases.items() if v[2]],
-            ),
-            frame(
-                spark,
-                "mfn_rates",
-                *[{"hs_code": c, "standard_duty_rate_pct": v[0]} for c, v in cases.items()],
-                destination_country="Away",
-            ),
-            frame(
-                spark,
-                "fta_rates",
-                *[{"hs_code": c, "preferential_duty_rate_pct": v[1]} for c, v in cases.items()],
-                **place,
-            ),
-        )
+    tariffed = tariffs.tariff_lookup(
+        frame(
+            spark,
+            "trading",
+            *[{"shipment_id": case, "material_code": case} for case in cases],
+            country_of_origin="Home",
+            discharge_port_country="Away",
+            invoice_amount_usd=100_000.0,
+        ),
+        frame(spark, "product_master", *[{"material_code": c, "commodity_code_hs": c} for c in cases]),
+        frame(
+            spark,
+            "logistics",
+            *[{"shipment_id": c, "certificate_of_origin_flag": v[2]} for c, v in cases.items() if v[2]],
+        ),
+        frame(
+            spark,
+            "mfn_rates",
+            *[{"hs_code": c, "standard_duty_rate_pct": v[0]} for c, v in cases.items()],
+            destination_country="Away",
+        ),
+        frame(
+            spark,
+            "fta_rates",
+            *[{"hs_code": c, "preferential_duty_rate_pct": v[1]} for c, v in cases.items()],
+            **place,
+        ),
     )
+    detail = tariffs.fta_optimization_detail(tariffed)
     results = by_key(detail, "shipment_id", "is_fta_available", "duty_paid_usd", "saving_opportunity_usd")
     assert results == {case: values[3] for case, values in cases.items()}
-    assert tuples(tariffs.fta_optimization_kpis(detail)) == [(16_000.0, 3, 7, 1)]
+    assert tuples(tariffs.fta_optimization_kpis(tariffed)) == [(16_000.0, 3, 7, 1)]
 
 
 def test_risk_points_need_evidence(spark):
@@ -227,3 +226,84 @@ def test_bands_and_their_zero_filled_distribution(spark):
     assert [band for (band,) in tuples(banded, "rag")] == ["Green"] * 2 + ["Amber"] * 2 + ["Red"] * 4
     only_green = risk.rag_distribution(banded.where("risk_score < 2"))
     assert tuples(only_green) == [("Green", 2), ("Amber", 0), ("Red", 0)]
+
+
+def test_silver_keeps_every_trading_row_but_lists_each_buyer_and_broker_once(spark):
+    shared = {"shipment_id": "S", "contract_ref": "C", "counterparty_id": "B", "counterparty_name": "Ash"}
+    terms = {"incoterms": "FOB", "payment_terms_id": "TT", "invoice_amount_usd": 6.0, "price_usd_per_mt": 2.0}
+    trading = table(spark, "trading", "broker lc_number", ("Elm", " "), ("Elm", " "), ("Oak", ""), **shared, **terms)
+    contracts, invoices = silver.silver_contract(trading), silver.silver_invoice(trading)
+    assert tuples(contracts, "contract_ref", "incoterm", "payment_term") == [("C", "FOB", "TT")] * 3
+    assert tuples(invoices)[1:] == [("S", "C", 6.0, 2.0, " ", True), ("S", "C", 6.0, 2.0, "", False)]
+    assert sorted(tuples(silver.silver_counterparty(trading))) == [("B", "Ash", "Elm"), ("B", "Ash", "Oak")]
+
+
+def test_only_a_capital_y_is_on_file(spark):
+    logistics = flags(spark, "loi_flag", "Y", "y", "N/A", None)
+    assert tuples(silver.silver_document(logistics), "loi_flag_bool") == [(True,), (False,), (False,), (False,)]
+    assert tuples(documents.document_detail(logistics), "loi_flag") == [("Y",), ("y",), ("N/A",), (None,)]
+
+
+def test_the_overview_ranks_products_by_value_ports_by_tons_and_lists_the_rest_by_label(spark):
+    trading = table(
+        spark,
+        "trading",
+        "product discharge_port incoterms payment_terms_id shipment_month quantity_mt invoice_amount_usd",
+        ("Wax", "North", "FOB", "TT", "2025-03", 1.0, 30.0),
+        ("Oil", "South", "CIF", "LC", "2025-01", 2.04, 10.0),
+        ("Oil", "South", "FOB", "TT", "2025-01", 2.04, 10.004),
+        (None, None, None, None, None, 9.0, 99.0),
+        contract_ref="C",
+    )
+    assert tuples(overview.value_by_product(trading)) == [("Wax", 30.0), ("Oil", 20.0)]
+    assert tuples(overview.top_discharge_ports(trading, k=1)) == [("South", 4.1)]
+    assert tuples(overview.incoterm_mix(trading)) == [("CIF", 1), ("FOB", 2)]
+    assert tuples(overview.payment_term_mix(trading)) == [("LC", 1), ("TT", 2)]
+    assert tuples(overview.monthly_value(trading)) == [("2025-01", 20.0), ("2025-03", 30.0)]
+
+
+def test_stages_sort_as_text_and_an_unknown_status_is_not_complete(spark):
+    rows = [("SG3", "Delivered", None), ("SG10", "Delivered", "Complete"), ("SG3", "Open", ""), (None, "Delivered", "")]
+    logistics = table(spark, "logistics", "stage_gate sap_status lct_status", *rows, shipment_id="S")
+    assert tuples(documents.orders_by_stage_gate(logistics)) == [("SG10", 1), ("SG3", 2)]
+    assert tuples(documents.status_mismatch(logistics)) == [(2,)]
+    assert tuples(shipments.pending_sailing(logistics)) == [(3,)]
+
+
+def test_missing_bills_of_lading_load_ports_and_bins_of_lags(spark):
+    issued = [{"lc_issue_date": f"2025-03-{day:02}"} for day in (5, 9, 10, 14, 15)]
+    unloaded = {"bl_date": "2025-02-30", "load_port": "East"}
+    shipment = shipment_table(
+        spark, *issued, unloaded, shipment_id="S", bl_date="2025-03-10", lc_number="L", load_port="West"
+    )
+    assert tuples(shipments.missing_bl_kpis(shipment)) == [(1, 16.7)]
+    assert tuples(shipments.shipments_by_load_port(shipment)) == [("East", 1), ("West", 5)]
+    assert sorted(tuples(shipments.lc_bl_lag_histogram(shipment))) == [(-5, -1, 2), (0, 4, 2), (5, 9, 1)]
+
+
+def test_hs_figures_count_materials_and_an_uncoded_one_can_expire(spark):
+    rows = [(" ", "2026-08-05"), ("0771.10", "05/08/2026"), ("", "2020-1-1")]
+    master = table(spark, "product_master", "commodity_code_hs hs_valid_to", *rows, product="Wax")
+    assert tuples(classification.hs_kpis(silver.silver_product_hs(master))) == [(66.7, 1, 2)]
+
+
+def test_the_eighth_lane_is_the_first_of_those_that_tie(spark):
+    rates = [(country, 20.0 if country == "i" else 10.0) for country in "ihgfedcba"]
+    columns = "discharge_country freight_cost_usd_per_mt"
+    cost = table(spark, "freight_cost", columns, *rates, shipment_id="S", standard_duty_rate_pct=1.0)
+    trading = frame(spark, "trading", {"shipment_id": "S", "quantity_mt": 1.0, "invoice_amount_usd": 100.0})
+    lanes = duty.top_lanes_by_burden(duty.landed_cost(cost, trading))
+    assert tuples(lanes) == [("i", 21.0), *[(country, 11.0) for country in "abcdefg"]]
+
+
+def test_the_red_lists_stop_at_eight_except_for_products(spark):
+    rows = [("red", name, name, name) for name in "iihgfedcba"] + [("amber", "z", "z", "z")] * 10
+    trading = table(spark, "trading", "shipment_id counterparty_name product discharge_port", *rows, contract_ref="C")
+    logistics = table(spark, "logistics", "shipment_id k2_flag", ("red", "N"), ("amber", "Y")).fillna("N")
+    positions = table(spark, "risk_position", "contract_ref limit_utilisation_pct", *[("other", 80.0)] * 2, ("C", 79.0))
+    banded = risk.risk_band(risk.risk_score(trading, logistics, frame(spark, "product_master"), positions))
+    ranking = [("i", 2), *[(name, 1) for name in "abcdefgh"]]
+    assert tuples(risk.high_risk_products(banded)) == ranking
+    assert tuples(risk.high_risk_counterparties(banded)) == tuples(risk.high_risk_ports(banded)) == ranking[:8]
+    assert tuples(risk.risk_kpis(banded, positions)) == [(10, 50.0, 2)]
+    assert tuples(risk.risk_detail(banded.where("product = 'a'"))) == [("red", "C", "a", "a", "a", 4, "Red")]

@@ -30,6 +30,20 @@ def test_hot_keys_are_found_only_in_tables_that_are_not_small(spark, crowded, tm
     assert sizing.hot_keys(spark.read.parquet(path), "key") == []
 
 
+def test_hundreds_of_hot_keys_are_all_found(crowded):
+    session = crowded.newSession()
+    session.conf.set(sizing.SMALL_TABLE_BYTES, 0)
+    session.conf.set(sizing.HOT_KEY_ROWS, 3)
+    session.conf.set("spark.sql.shuffle.partitions", 20)
+    assert sorted(sizing.hot_keys(session.range(900).select((F.col("id") % 300).alias("key")), "key")) == [*range(300)]
+
+
+def test_a_tiny_file_of_very_many_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(1_000_000).select(F.lit("same")).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert sizing.stored_bytes(rows) < 100_000 and not sizing.will_be_broadcast(rows)
+
+
 def test_size_is_that_of_the_files_whatever_is_selected(spark, tmp_path):
     spark.range(1000).withColumn("other", F.col("id")).write.parquet(str(tmp_path / "rows"))
     on_disk = sum(part.stat().st_size for part in (tmp_path / "rows").glob("part-*"))
@@ -60,6 +74,7 @@ def test_totals_over_a_trillion_pairs_of_copies_do_not_build_them(spark, tmp_pat
     )
     assert by_key(sections.rag_distribution(spark, data_dir), "rag", "count")["Amber"] == copies**3
     assert sections.fta_kpis(spark, data_dir).first().shipments_missing_coo == copies**3
+    assert sections.fta_optimization_kpis(spark, data_dir).first().shipments_unknown_hs == copies**2
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -13,7 +13,7 @@ from quayside.sources import files, schemas, workspace
 from quayside.sources.csv_extracts import read_extract, read_flag_extract
 from quayside.sources.documents import entries
 from quayside.sources.sinks import FORMATS, write_document, write_table
-from quayside.sources.stores import BatchTable, KeyedTable
+from quayside.sources.stores import BatchTable, KeyedTable, SortedLog
 from quayside.sources.tables import open_tables, read_table
 from tests.support import assert_same_rows, by_key, deliver, tuples
 
@@ -37,21 +37,21 @@ def test_extracts_are_read_by_column_name_with_codes_as_text(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_extracts_saved_by_a_spreadsheet_are_read(spark, tmp_path, multiline):
+@pytest.mark.parametrize("country", ["Ö", "two\nlines"])
+def test_extracts_saved_by_a_spreadsheet_are_read(spark, tmp_path, country):
     path = tmp_path / "rates.csv"
-    path.write_bytes("destination_country,standard_duty_rate_pct,hs_code\r\nÖ,1,07\r\n".encode("utf-8-sig"))
-    rates = read_extract(spark, str(path), schemas.MFN_RATES, multiline=multiline)
-    assert tuples(rates) == [("Ö", "07", 1.0)]
+    path.write_bytes(f'destination_country,standard_duty_rate_pct,hs_code\r\n"{country}",1,07\r\n'.encode("utf-8-sig"))
+    assert tuples(read_extract(spark, str(path), schemas.MFN_RATES)) == [(country, "07", 1.0)]
 
 
 # The lines are made up, and broken on purpose.
 @pytest.mark.parametrize("line", ["A,07", "A,07,7.5%"])
-def test_a_broken_extract_stops_the_reader(spark, tmp_path, line):
-    path = tmp_path / "rates.csv"
+def test_a_broken_extract_stops_the_reader_even_without_ansi_mode(spark, tmp_path, line):
+    session, path = spark.newSession(), tmp_path / "rates.csv"
+    session.conf.set("spark.sql.ansi.enabled", "false")
     path.write_text(f"destination_country,hs_code,standard_duty_rate_pct\n{line}\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD|CAST_INVALID_INPUT"):
-        read_extract(spark, str(path), schemas.MFN_RATES).collect()
+    with pytest.raises(Exception, match="MALFORMED_RECORD|Not a number in standard_duty_rate_pct"):
+        read_extract(session, str(path), schemas.MFN_RATES).collect()
 
 
 def test_flag_extracts_keep_markers_and_empty_text(spark, tmp_path):
@@ -128,6 +128,15 @@ def test_a_keyed_table_follows_upserts_and_removals_through_compaction(spark, tm
     assert by_key(table.read(before=1), "key", "value") == {"a": 1, "b": 0, None: 1}
 
 
+def test_a_log_is_merged_into_few_runs_and_loses_nothing(spark, tmp_path):
+    log = SortedLog(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
+    for batch in (0, 1, 2, 3, 3, 4):
+        log.append(batch, pairs(spark, {str(batch): batch}))
+    reopened = SortedLog(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
+    assert sorted(tuples(reopened.read(), "value")) == [(0,), (1,), (2,), (3,), (4,)]
+    assert {Path(path).parent.name for path in reopened.read().inputFiles()} == {"batch=3", "batch=4"}
+
+
 def test_staged_rows_lie_in_the_sessions_shared_folder(spark):
     (path,) = workspace.staged(spark.range(1, numPartitions=1)).inputFiles()
     assert Path(workspace.shared_folder(spark).removeprefix("file:")).as_posix() in path

@@ -4,12 +4,12 @@ import os
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from quayside import policy
 from quayside.plans.ingest_sql import parsed_lines
-from quayside.sources.stores import BatchTable
 from quayside.streaming import deliveries, logistics, positions, results_sql
 from quayside.streaming.runner import Pace
 from tests.awkward import awkward_tables
@@ -24,6 +24,7 @@ STREAMS = {
     "stalled": (logistics.stream_stalled_shipments, results_sql.STALLED_SHIPMENTS),
     "limit breaches": (positions.stream_limit_breaches, results_sql.LIMIT_BREACHES),
     "ingest": (deliveries.stream_extract_ingest, results_sql.DAILY_CONTROL_TOTALS),
+    "amended": (logistics.stream_amended_after_release, results_sql.AMENDED_AFTER_RELEASE),
 }
 
 
@@ -45,24 +46,17 @@ class Arrivals:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_after_a_stop_between_write_and_commit(spark, tmp_path, monkeypatch, name):
+def test_a_stream_resumes_after_a_stop_between_write_and_commit(spark, tmp_path, name):
     job, query = STREAMS[name]
-    arrivals, out_dir = Arrivals(tmp_path / "data"), str(tmp_path / "out")
-    write = BatchTable.write
-
-    def write_and_stop(table, batch, rows):
-        write(table, batch, rows)
-        if table.path.endswith(("/table", "/table/changes", "/file_totals")):
-            raise InterruptedError
-
-    arrivals.next()
-    job(spark, arrivals.data_dir, out_dir)
-    arrivals.next()
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(BatchTable, "write", write_and_stop)
-        job(spark, arrivals.data_dir, out_dir)
+    arrivals, out_dir = Arrivals(tmp_path / "data"), tmp_path / "out"
+    for _ in range(2):
+        arrivals.next()
+        job(spark, arrivals.data_dir, str(out_dir))
+    (commits,) = out_dir.glob("live/*/checkpoint/commits")
+    for record in ("1", ".1.crc"):
+        (commits / record).unlink()
     arrivals.next()
-    assert_matches_sql(job(spark, arrivals.data_dir, out_dir), arrivals.data_dir, query)
+    assert_matches_sql(job(spark, arrivals.data_dir, str(out_dir)), arrivals.data_dir, query)
 
 
 def test_every_streamed_line_is_stored_once_as_a_row_or_in_quarantine(spark, tmp_path):
@@ -70,34 +64,62 @@ def test_every_streamed_line_is_stored_once_as_a_row_or_in_quarantine(spark, tmp
     for _ in range(2):
         arrivals.next()
         deliveries.stream_extract_ingest(spark, arrivals.data_dir, str(tmp_path))
-    for table, verdict in {"trading": "loaded", "quarantine": "NOT loaded"}.items():
+    for table, verdict in {"trading": "loaded", "quarantine/changes": "NOT loaded"}.items():
         stored = spark.read.parquet(f"{tmp_path}/live/extract_ingest/{table}").select("line_id")
         lines = f"SELECT line_id FROM {parsed_lines('trading')} WHERE {verdict}"
         assert_matches_sql(stored, arrivals.data_dir, lines)
 
 
-def test_releases_and_amendments_find_each_other_across_runs(spark, tmp_path):
-    arrivals = Arrivals(tmp_path / "data")
-    for _ in range(3):
-        arrivals.next()
-        pairs = logistics.stream_amended_after_release(spark, arrivals.data_dir, str(tmp_path / "out"))
-    assert_matches_sql(pairs, arrivals.data_dir, results_sql.AMENDED_AFTER_RELEASE)
-
-
-@pytest.mark.parametrize("name", ["risk alerts", "stalled", "limit breaches"])
-def test_small_batches_with_hot_keys(crowded, awkward_dir, name):
+@pytest.mark.parametrize("name", STREAMS)
+def test_one_file_at_a_time_with_hot_keys_and_deliveries_in_three_parts(crowded, awkward_dir, name):
     job, query = STREAMS[name]
     assert_matches_sql(job(crowded, awkward_dir, pace=Pace(files_per_batch=1)), awkward_dir, query)
 
 
-@pytest.mark.parametrize(
-    ("job", "query"),
-    [STREAMS["throughput"], (logistics.stream_amended_after_release, results_sql.AMENDED_AFTER_RELEASE)],
-    ids=["throughput", "amended"],
-)
-def test_a_kept_promise_of_delay_changes_no_result(spark, awkward_dir, job, query):
-    pace = Pace(files_per_batch=2, max_delay="30 days")
-    assert_matches_sql(job(spark, awkward_dir, pace=pace), awkward_dir, query)
+def test_lines_wait_for_their_header_and_later_ones_find_it(spark, tmp_path):
+    def after(line_no, text):
+        file = {"file_name": "a.csv", "extract_name": "trading", "landed_at": at(0)}
+        deliver(tmp_path, "extract_lines", [file | {"line_id": line_no, "line_no": line_no, "line_text": text}])
+        totals = deliveries.stream_extract_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+        return tuples(totals, "loaded", "rejected", "invoice_amount_usd")
+
+    assert after(2, "S1,10") == [(0, 1, 0.0)]
+    assert after(1, "shipment_id,invoice_amount_usd") == [(1, 0, 10.0)]
+    assert after(3, "S2,5") == [(2, 0, 15.0)]
+
+
+@contextmanager
+def unreadable(paths):
+    """Blank the pages of Parquet files for a while. Their footers stay, so a scan that skips them succeeds."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.with_name(f".{path.name}.crc").unlink()
+        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+@pytest.mark.parametrize("name", ["throughput", "risk alerts", "stalled", "limit breaches", "amended"])
+def test_a_batch_leaves_untouched_history_unread_and_an_update_a_year_late_counts(spark, tmp_path, name):
+    (job, query), year = STREAMS[name], 24 * 365
+    data_dir = write_tables(tmp_path / "data", trading=[{"shipment_id": key} for key in ("old", "recent")])
+
+    def run_after(update_id, key, hour):
+        stamp = {"update_id": update_id, "changed_at": at(hour), "received_at": at(year), "contract_ref": key}
+        flags = dict.fromkeys(policy.DOCUMENT_FLAGS, "N") | {"customs_release_flag": "Y"}
+        deliver(data_dir, "logistics_updates", [stamp | {"shipment_id": key} | flags])
+        deliver(data_dir, "trading_updates", [stamp | {"shipment_id": key}])
+        deliver(data_dir, "position_updates", [stamp | {"limit_utilisation_pct": 90.0}])
+        return job(spark, data_dir, str(tmp_path / "out"))
+
+    run_after(1, "old", 0)
+    history = list((tmp_path / "out").rglob("part-*.parquet"))
+    run_after(2, "recent", year - 1)
+    with unreadable(history):
+        run_after(3, "recent", year)
+    assert_matches_sql(run_after(4, "old", 1), data_dir, query)
 
 
 def test_silence_is_raised_by_other_shipments_and_withdrawn_by_a_late_update(spark, tmp_path):

@@ -52,7 +52,7 @@ def test_the_star_has_unique_dimensions_and_all_three_facts(spark, awkward_dir,
     assert table("fact_document").select("shipment_id").distinct().count() == tracked.num_rows
 
 
-@pytest.mark.parametrize(
+weekly_jobs = pytest.mark.parametrize(
     ("job", "query"),
     [
         (incremental.trading_upsert, incremental_sql.TRADING_UPSERT),
@@ -60,6 +60,21 @@ def test_the_star_has_unique_dimensions_and_all_three_facts(spark, awkward_dir,
     ],
     ids=["trading", "monthly totals"],
 )
+
+
+@weekly_jobs
+def test_updates_that_show_up_with_an_equal_or_earlier_arrival_are_applied(spark, tmp_path, job, query):
+    def new_shipment(number, hour):
+        stamp = {"update_id": number, "changed_at": at(hour), "received_at": at(hour), "is_deleted": False}
+        return {"shipment_id": str(number), "shipment_month": "2026-09", "invoice_amount_usd": 1.0, **stamp}
+
+    data_dir = write_tables(tmp_path / "data", trading_updates=[new_shipment(1, 200)])
+    job(spark, data_dir, str(tmp_path))
+    deliver(data_dir, "trading_updates", [new_shipment(2, 200), new_shipment(3, 199), new_shipment(4, 10)])
+    assert_matches_sql(job(spark, data_dir, str(tmp_path)), data_dir, query)
+
+
+@weekly_jobs
 def test_weekly_jobs_resume_after_a_stop_and_in_mid_week(spark, tmp_path, monkeypatch, job, query):
     tables = awkward_tables()
     wednesday = at(24 * 9)
@@ -69,9 +84,10 @@ def test_weekly_jobs_resume_after_a_stop_and_in_mid_week(spark, tmp_path, monkey
     write, written = BatchTable.write, []
 
     def write_but_stop_once(table, batch, rows):
-        written.append(batch)
-        if len(written) == 5:
-            raise InterruptedError
+        if table.path.startswith(out_dir):
+            written.append(batch)
+            if len(written) == 5:
+                raise InterruptedError
         write(table, batch, rows)
 
     monkeypatch.setattr(BatchTable, "write", write_but_stop_once)
