@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from quayside.llm.corpus import digest_of, stored, texts_of
 from quayside.llm.tokenizer import SLICE_BYTES, Tokenizer
 from quayside.llm.workers import Columns, per_partition, text_slices
-from quayside.scaling.joins import lookup_join
+from quayside.scaling.joins import salted_join
 from quayside.scaling.sizing import is_small
 from quayside.sources import files
 from quayside.sources.stores import no_rows
@@ -64,7 +64,8 @@ def count_tokens(
 
     Normalising always reads null as empty, which has no tokens, and mends invalid UTF-8. ``normalise``
     may go further where the tokenizer cannot tell the difference; what it returns is what is counted.
-    The doc_id is only carried along, so it may be null or repeated.
+    Long texts are counted whole. The doc_id is only carried along, so it may be null or repeated. Other
+    columns are ignored, and no documents give no rows.
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.load(spark, tokenizer_file)
@@ -78,15 +79,15 @@ def count_tokens(
     )
     keys = stored(texts.drop("text"))
     misses = stored(keys.select("digest").distinct().join(cache.read(), "digest", "left_anti"))
-    if not misses.isEmpty():
-        missing_texts = _once_each(texts.select("digest", "text"), misses)
+    if n_misses := misses.count():
+        missing_texts = _once_each(texts.select("digest", "text"), misses, mostly_hits=2 * n_misses < keys.count())
         cache.append(per_partition(missing_texts, partial(_count, tokenizer=tokenizer), _COUNTS))
-    return lookup_join(keys, cache.read(), ["digest"], has_copies=True).select("doc_id", "n_bytes", "n_tokens")
+    return salted_join(keys, cache.read(), ["digest"], has_copies=True).select("doc_id", "n_bytes", "n_tokens")
 
 
-def _once_each(texts: DataFrame, digests: DataFrame) -> DataFrame:
+def _once_each(texts: DataFrame, digests: DataFrame, mostly_hits: bool) -> DataFrame:
     """One text per digest. Few digests filter the scan; many are joined after the copies are merged."""
-    if is_small(digests):
+    if mostly_hits and is_small(digests):
         return texts.join(F.broadcast(digests), "digest", "left_semi").dropDuplicates(["digest"])
     return texts.dropDuplicates(["digest"]).join(digests, "digest")
 
