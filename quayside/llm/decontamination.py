@@ -43,8 +43,10 @@ def find_contamination(
     windows' items as sorted strings, and ``longest_match`` is the longest verbatim run among them.
     A document is ``contaminated`` if it has hits and they are at least ``percent`` of its words.
 
-    Null and empty texts have no words, on either side. The doc_id is only carried along. Rows with the
-    same item_id are listed as one item; an item without an id hits words but is not listed.
+    Null and empty texts have no words, on either side, and long ones are read whole. The doc_id is only
+    carried along, so it may be null or repeated. Rows with the same item_id are listed as one item; an item
+    without an id hits words but is not listed. Other columns are ignored. An empty benchmark hits nothing, and
+    no documents give no rows.
     """
     judged = _judged(texts_of(docs), benchmark, window, percent, block_bytes)
     return judged.select("row.doc_id", *judged.drop("row").columns)

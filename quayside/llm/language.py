@@ -71,7 +71,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     is that share. Each further language must gain ``penalty`` times the log of the number of n-grams.
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if nothing
-    was learned. Ties go to the language that sorts first. The doc_id is only carried along.
+    was learned. Long texts are read whole, and ties go to the language that sorts first. The doc_id is only
+    carried along, so it may be null or repeated. Other columns are ignored, and no documents give no rows.
     """
     predict = _predictor(docs.sparkSession, model, penalty)
     return texts_of(docs).select("doc_id", predict(F.col("text")).alias("found")).select("doc_id", "found.*")

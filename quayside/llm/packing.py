@@ -31,7 +31,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids,
     and those ``ids`` as little-endian 32-bit numbers. A null or empty text is the end id alone. Every
-    row is a document of its own, even if its doc_id is null or repeated.
+    row is a document of its own, even if its doc_id is null or repeated. Other columns are ignored, and no
+    documents give no pieces.
     """
     tokenizer = Tokenizer.load(docs.sparkSession, tokenizer_file)
     cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
