@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the one before it kept and, except for the last, returns them with
-the same columns. Extra columns are handed on, and no documents give no rows.
+the same columns. Texts are read whole however long they are, any column may be null, extra columns are
+handed on, and no documents give no rows. Repeated rows fare alike, except that only one stays of a group.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from quayside.llm.corpus import read_corpus_table, stored
 from quayside.llm.decontamination import remove_contaminated
-from quayside.llm.jobs import language_model_of, packing_plan
+from quayside.llm.jobs import language_model_of, pieces_of
 from quayside.llm.language import keep_identified
 from quayside.llm.near_duplicates import drop_near_duplicates
+from quayside.llm.packing import best_fit_decreasing
 from quayside.llm.secret_scan import redact_secrets
 
 
@@ -45,8 +47,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's ids in sequences of 4096. A null or empty text is its end id alone."""
-    return packing_plan(docs)
+    """Every row's token ``ids``, in pieces that are placed in sequences of 4096.
+
+    A null or empty text is its end id alone, a long one takes several pieces, and a repeated row counts again.
+    """
+    return best_fit_decreasing(pieces_of(docs))
 
 
 STAGES = [

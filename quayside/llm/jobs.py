@@ -75,7 +75,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return packing_plan(read_corpus_table(spark, data_dir), capacity, tokenizer_dir)
+    pieces = pieces_of(read_corpus_table(spark, data_dir), capacity, tokenizer_dir)
+    return best_fit_decreasing(pieces.drop("ids"), capacity)
 
 
 def secret_findings(spark: SparkSession, data_dir: str, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -118,11 +119,10 @@ def language_model_of(docs: DataFrame) -> LanguageModel:
     return train_language_model(docs.where(~_is_held_out()))
 
 
-def packing_plan(docs: DataFrame, capacity: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of these documents, with a checksum in place of their ids."""
+def pieces_of(docs: DataFrame, capacity: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of these documents, ready for packing, each with a checksum of its ``ids``."""
     pieces = cut_pieces(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), WORD_END_ID, capacity)
-    checksummed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return best_fit_decreasing(checksummed, capacity)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def _is_held_out() -> Column:
