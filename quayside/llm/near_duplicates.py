@@ -3,7 +3,7 @@
 After Wang et al., "Local Similarity Search for Unstructured Text" (2016). A census orders all shingles
 by their frequency. A text is indexed by a prefix of its rarest ones: singly where they are rare, and in
 pairs or triples, from a longer prefix, where even those are frequent. Texts that share a signature are
-compared word for word.
+compared word for word, unless the shingles that each has alone already keep them apart.
 
 The comparing is done in tiles of bounded size, and never between texts that are already connected.
 A first pass seats each text with the most typical holder of its most crowded signature, which joins
@@ -80,13 +80,12 @@ def _groups_of_texts(docs: DataFrame, similarity: Similarity, tile_shingles: int
     """The component of each ``digest`` that has words, and whether that text ``leads`` it."""
     texts = distinct_texts(docs)
     census = Census.sized(texts, similarity.hashes, total_bytes(texts) // _BYTES_PER_WORD)
-    # A text whose prefix holds only shingles of its own cannot be similar to another.
-    may_link = 100 * F.size("shared").cast("long") >= similarity.percent * F.col("n_features")
-    profiles = stored(
-        census.shared_features(texts)
-        .where(F.col("n_features") > 0)
-        .select("text_id", F.col("n_features").alias("n_shingles"), F.when(may_link, F.col("shared")).alias("shared"))
-    )
+    # Only shared shingles can overlap. That bounds the size of a similar text, and can rule out every size.
+    n_shared, n_shingles = F.size("shared").cast("long"), F.col("n_features")
+    reach = F.call_function("div", (100 + similarity.percent) * n_shared, F.lit(similarity.percent)) - n_shingles
+    may_link = 100 * n_shared >= similarity.percent * n_shingles
+    profile = {"n_shingles": n_shingles, "reach": reach, "shared": F.when(may_link, F.col("shared"))}
+    profiles = stored(census.shared_features(texts).where(n_shingles > 0).withColumns(profile).drop("n_features"))
     linkable = profiles.where(F.col("shared").isNotNull())
     candidates = stored(
         texts.select("text_id", "text")
@@ -94,7 +93,7 @@ def _groups_of_texts(docs: DataFrame, similarity: Similarity, tile_shingles: int
         .join(per_partition(linkable, partial(_sign, similarity=similarity), _SIGNED), "text_id")
     )
     members = _with_component(
-        texts.drop("text").join(profiles.drop("shared"), "text_id"),
+        texts.drop("text").join(profiles.select("text_id", "n_shingles"), "text_id"),
         _Linker(candidates, similarity, tile_shingles).components(),
     )
     precedence = F.struct(F.col("first_id").isNull(), "first_id", "digest")
@@ -153,7 +152,8 @@ class _Linker:
     def _seats_with_pivots(self, texts: DataFrame) -> DataFrame:
         members, families = self._in_parts(_with_pivot(_open_postings(texts)).withColumnRenamed("pivot", "family"))
         pivots = families.select(F.col("family").alias("text_id"), "family", _each_part("parts").alias("part"))
-        return members.union(pivots).select("text_id", F.xxhash64("family", "part").alias("tile"), F.lit(0).alias("side"))
+        tile = F.xxhash64("family", "part").alias("tile")
+        return members.union(pivots).select("text_id", tile, F.lit(0).alias("side"))
 
     def _seats_across_families(self, postings: DataFrame) -> DataFrame:
         """A large component is a family of its own, so that its parts need not face each other."""
@@ -199,7 +199,7 @@ class _Linker:
         return lookup_join(texts, families, ["family"], "inner").select("text_id", "family", part), families
 
     def _links(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        seated = seats.join(texts.select("text_id", "component", "typicality", "signatures", "text"), "text_id")
+        seated = seats.join(texts, "text_id")
         return per_group(seated, ["tile"], partial(_link_tile, similarity=self._similarity), "node long, root long")
 
 
@@ -208,18 +208,28 @@ def _each_part(parts: str) -> Column:
 
 
 def _open_postings(texts: DataFrame) -> DataFrame:
-    """Who holds the signatures that span components, with their ``holders`` and most typical ``pivot``."""
-    postings = texts.select("text_id", "component", "n_shingles", "typicality", F.explode("signatures").alias("signature"))
+    """Who holds the signatures that span components, with their ``holders`` and most typical ``pivot``.
+
+    A holder is left out if it is beyond the ``reach`` of all others, or they are beyond its own. Pages of one
+    template, each with too much of its own, thus never meet however many they are.
+    """
+    postings = texts.drop("text").withColumn("signature", F.explode("signatures")).drop("signatures")
     spanning = (
         postings.groupBy("signature")
         .agg(
             (F.min("component") < F.max("component")).alias("spans"),
             F.count("*").alias("holders"),
             F.max(F.struct("typicality", "text_id"))["text_id"].alias("pivot"),
+            F.min("n_shingles").alias("smallest"),
+            F.max("reach").alias("widest_reach"),
         )
-        .where("spans")
+        .where(F.col("spans") & (F.col("smallest") <= F.col("widest_reach")))
+    )
+    return stored(
+        lookup_join(postings, stored(spanning), ["signature"], "inner")
+        .where((F.col("smallest") <= F.col("reach")) & (F.col("n_shingles") <= F.col("widest_reach")))
+        .select("signature", "text_id", "component", "n_shingles", "holders", "pivot")
     )
-    return stored(lookup_join(postings.drop("typicality"), stored(spanning.drop("spans")), ["signature"], "inner"))
 
 
 def _with_pivot(postings: DataFrame) -> DataFrame:
@@ -236,13 +246,12 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
     by_signature = np.argsort(signatures.flatten().to_numpy())
     index = signatures.flatten().to_numpy()[by_signature]
     holders = arrays.row_numbers(signatures.value_lengths().to_numpy())[by_signature]
-    components, sides = tile["component"].to_numpy(), tile["side"].to_numpy()
+    components, sides, reaches = (tile[name].to_numpy() for name in ("component", "side", "reach"))
     roots, to_compare = components.copy(), sides == 0
     probes = np.flatnonzero(sides == sides.max())
     for probe in probes[np.argsort(-tile["typicality"].to_numpy()[probes])]:
         to_compare[probe] = False
-        alike = 100 * np.minimum(sizes, sizes[probe]) >= similarity.percent * np.maximum(sizes, sizes[probe])
-        eligible = to_compare & alike & (roots != roots[probe])
+        eligible = to_compare & (sizes <= reaches[probe]) & (sizes[probe] <= reaches) & (roots != roots[probe])
         if not eligible.any():
             continue
         first, last = (np.searchsorted(index, signatures[probe].values, side) for side in ("left", "right"))

@@ -42,7 +42,8 @@ def drifting_copies(seed, n_docs, n_words):
 
 def test_exactly_eighty_percent_links(spark):
     words = [f"w{n}" for n in range(14)]
-    rows = [(3, " ".join(words)), (2, "\n".join(words[:12]).upper()), (1, " ".join(words[3:])), (4, "É é"), (5, "é é")]
+    rows = [(3, " ".join(words)), (2, "\n".join(words[:12]).upper()), (1, " ".join(words[3:]))]
+    rows += [(4, "É é"), (5, "é é")]
     groups = near_duplicate_groups(documents(spark, rows))
     assert bag(groups) == bag([(3, 10, 2, 2), (2, 8, 2, 2), (1, 7, 1, 1), (4, 1, 4, 1), (5, 1, 5, 1)])
 
@@ -77,6 +78,14 @@ def test_sets_at_the_threshold_share_a_signature_in_every_class(n_common, percen
     assert signatures(set(apart[:cut])) & signatures(set(apart[cut:]))
 
 
+def test_pages_of_one_template_link_exactly_while_little_enough_is_their_own(spark):
+    template = " ".join(f"w{n}" for n in range(84))
+    own_words = [10, 10, 11, 11, 12, 20]
+    rows = [(page, template + "".join(f" p{page}x{n}" for n in range(own))) for page, own in enumerate(own_words)]
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert dict(groups.select("doc_id", "component_id").collect()) == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5}
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(5, text), (5, text), (5, text + " more"), (7, text), (None, text), (None, other), (None, other)]
