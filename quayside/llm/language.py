@@ -24,7 +24,7 @@ from quayside.llm.workers import Columns, per_partition, per_text, text_slices
 
 UNDETERMINED = "und"
 
-# A model takes a megabyte per language, on the driver and in each worker.
+# A model is broadcast, and takes a megabyte per language.
 MOST_LANGUAGES = 256
 
 _FEATURE_BITS = 18

@@ -74,7 +74,7 @@ def redact_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataF
 
 
 def calibrate(docs: DataFrame, false_discovery_rate: float) -> Bars:
-    """Set the bars from all documents. The driver gets one row per encoding, length band and grade."""
+    """Set the bars from all documents. One row per encoding, length band and grade is collected."""
     tallies = per_partition(
         docs.select(whole_text().alias("text")), _tally, "encoding string, band int, grade int, decoy boolean, n long"
     )

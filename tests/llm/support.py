@@ -37,7 +37,8 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
 def odd_documents(first_id: int = 9000) -> Documents:
     """Null and repeated ids; null, empty, blank, non-Latin and very long texts; and repeated rows."""
     twice, anonymous = prose(9001, 30), prose(9002, 30)
-    texts = [None, "", " \t\n", "x", "日本語のテキスト 😀 \0 ΟΔΟΣ İ", prose(9003, 30_000), "a" * 70_000, twice]
+    texts = [None, "", " \t\n", "x", "日本語のテキスト 😀 \0 ΟΔΟΣ İ"]
+    texts += [prose(9003, 30_000), "a" * 70_000, twice]
     repeated_id = first_id + len(texts) - 1
     return [
         *enumerate(texts, first_id),

@@ -47,7 +47,8 @@ def test_excerpts_short_items_and_odd_rows(spark, block_bytes):
 
     rows = [(n, " ".join([excerpt(), prose(100 + n, n, vocabulary=9), excerpt()])) for n in range(80)] + odd_documents()
     found = find_contamination(documents(spark, rows), items(spark, benchmark), block_bytes=block_bytes)
-    assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")) == bag(brute_force(rows, benchmark))
+    findings = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert bag(findings) == bag(brute_force(rows, benchmark))
 
 
 def test_a_twentieth_is_contaminated_and_goes(spark):

@@ -13,7 +13,11 @@ from tests.llm.support import bag, documents, odd_documents
 from tests.support import sample_dir
 
 # Three invented languages.
-SYLLABLES = {"aa": "ka lo mi ne su ta vé ri do pu", "bb": "sch ung ber eit ach ü st en", "cc": "ción ado ño que es os ra"}
+SYLLABLES = {
+    "aa": "ka lo mi ne su ta vé ri do pu",
+    "bb": "sch ung ber eit ach ü st en",
+    "cc": "ción ado ño que es os ra",
+}
 
 
 def speech(lang, seed, n_words):

@@ -61,7 +61,8 @@ def test_recall_over_several_shards(spark, uneven):
         for rank, row in enumerate([row for row in np.argsort(-vectors @ vectors[query])[:21] if row != query][:20], 1)
     )
     assert recall(found, exact) >= 0.9
-    assert all(row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], 1e-12) for row in found.collect())
+    for row in found.collect():
+        assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], 1e-12)
 
 
 def test_ties_repeats_and_unusable_vectors(spark):
