@@ -14,8 +14,7 @@ from quayside.operators.grain import distinct_shipments
 from quayside.operators.summaries import Breakdown, Figures, assemble, one_row, summarise
 from quayside.operators.tariffs import with_hs_code, with_standard_rate
 from quayside.scaling.joins import lookup_join
-from quayside.scaling.ranking import first_per_key, so_far
-from quayside.scaling.sizing import broadcast_if_small
+from quayside.scaling.ranking import so_far
 
 
 def _uncoded_trade(trading: DataFrame, product_hs: DataFrame) -> DataFrame:
@@ -128,12 +127,12 @@ def hs_code_at_shipment(
             F.coalesce(parse_date("bl_date"), parse_date("contract_date")).alias("lookup_date"),
         )
     )
-    covers = (F.col("material_code") == F.col("classified_material")) & F.col("lookup_date").between(
-        F.col("valid_from"), F.coalesce("valid_to", "lookup_date")
-    )
-    windows = broadcast_if_small(windows.withColumnRenamed("material_code", "classified_material"))
-    precedence = [F.desc("valid_from"), F.desc("is_current"), "hs_code"]
-    coded_then = first_per_key(shipments.join(windows, covers, "left"), ["shipment_id"], precedence)
+    precedence = F.struct(-F.unix_date("valid_from"), ~F.col("is_current"), "hs_code", "valid_from", "valid_to")
+    by_material = windows.groupBy("material_code").agg(F.sort_array(F.collect_list(precedence)).alias("windows"))
+    day = F.col("lookup_date")
+    covering = F.filter("windows", lambda one: day.between(one["valid_from"], F.coalesce(one["valid_to"], day)))
+    classified = lookup_join(shipments, by_material, ["material_code"], keys_from=trading)
+    coded_then = classified.withColumn("hs_code", F.get(covering, 0)["hs_code"]).drop("windows")
     rated_then = with_standard_rate(coded_then, mfn_rates).withColumnsRenamed(
         {"hs_code": "hs_code_then", "standard_duty_rate_pct": "rate_then_pct"}
     )
