@@ -54,10 +54,12 @@ def subtotal(value: ColumnOrName, weight: ColumnOrName | None = None) -> Column:
 
     Values too large for any ledger, such as an infinite one, are carried beside it as a double.
     """
-    value, weight = as_column(value), F.lit(1) if weight is None else as_column(weight)
-    fits = F.abs(value) < _LEDGER_LIMIT
-    amount = F.when(weight == 1, ledger_amount(value)).otherwise(ledger_amount(value) * weight)
-    return record(exact=total(F.when(fits, amount)), excess=total(F.when(~fits, value * weight)))
+    value = as_column(value)
+    fits, amount = F.abs(value) < _LEDGER_LIMIT, ledger_amount(value)
+    if weight is not None:
+        weight = as_column(weight)
+        amount, value = F.when(weight == 1, amount).otherwise(amount * weight), value * weight
+    return record(exact=total(F.when(fits, amount)), excess=total(F.when(~fits, value)))
 
 
 def sum_of_subtotals(subtotals: ColumnOrName) -> Column:

@@ -19,6 +19,7 @@ from quayside.operators import (
     rollups,
     scorecards,
     star,
+    versions,
     workflow,
     worklists,
 )
@@ -262,6 +263,39 @@ def test_dwell_times_merge_repeats_and_skip_unknown_stages(either_session):
     ]
 
 
+def test_an_update_is_late_only_after_72_hours(spark):
+    arrivals = [(at(72), "N"), (at(1), "Y"), (at(72.001), "N")]
+    updates = table(spark, "logistics_updates", "received_at k2_flag", *arrivals, changed_at=at(0), stage_gate="SG2")
+    assert tuples(workflow.stage_throughput(updates)) == [(date(2026, 8, 10), "SG2", 2, 1, 1)]
+
+
+def test_an_amendment_follows_a_release_from_its_instant_through_72_hours(either_session):
+    changes = list(enumerate(map(at, (9.999, 10, 82, 82.001))))
+    pairs = amendments.amended_after_release(
+        table(either_session, "trading_updates", "update_id changed_at", *changes, shipment_id="S"),
+        table(either_session, "logistics_updates", "update_id shipment_id", (7, "S"), (8, "s"), changed_at=at(10)),
+    )
+    assert sorted(tuples(pairs, "trading_update_id", "logistics_update_id")) == [(1, 7), (2, 7)]
+
+
+def test_a_week_holds_the_newest_state_that_had_arrived_by_its_end(either_session):
+    updates = table(
+        either_session,
+        "trading_updates",
+        "update_id shipment_id status changed_at received_at is_deleted",
+        (1, "changed", "newer", at(5), at(5), False),
+        (2, "changed", "older", at(4), at(168), False),
+        (3, "new", "born", at(6), at(168), False),
+        (4, "changed", None, at(7), at(336), True),
+    )
+    trading = table(either_session, "trading", "shipment_id", *zip(["changed", "quiet"] * 2), status="as it was")
+    weeks = [date(2026, 8, day) for day in (10, 17, 24)]
+    history = versions.weekly_versions("trading", trading, updates, "shipment_id", weeks[0])
+    states = versions.in_each_week(history, weeks)
+    changing = [(weeks[0], "newer"), (weeks[1], "newer"), (weeks[1], "born"), (weeks[2], "born")]
+    assert sorted(tuples(states, "batch_week", "status")) == sorted(changing + [(w, "as it was") for w in weeks] * 2)
+
+
 def test_a_spell_ends_with_the_next_calm_valuation(either_session):
     rows = [
         {"update_id": hour, "changed_at": at(hour), "limit_utilisation_pct": pct}
