@@ -10,7 +10,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -19,21 +19,24 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import binary_rows, expand, list_rows, offsets_of, scramble
-from quayside.llm.corpus import texts_of
+from quayside.functions.columns import constant
+from quayside.llm.arrays import binary_rows, list_rows, offsets_of, scramble
+from quayside.llm.corpus import stored, texts_of
 from quayside.llm.tokenizer import SLICE_BYTES, Tokenizer
 from quayside.llm.workers import Columns, per_partition, text_slices
 from quayside.sources import files
 
 _FEISTEL_ROUNDS = 8
 _READ_SEQUENCES = 1024
-_FRAGMENTS = "slot long, sequence long, offset long, doc_ids array<long>, ids binary"
+
+# The shards are written in so many passes, so that only that part of the ids lies in shuffle files at a time.
+_WRITING_PASSES = 3
+
+_STREAM = "part int, place long, doc_id long, n_tokens long, ids binary"
 _INDEX = "slot long, shard long, byte_offset long, sequence long, n_tokens long, ids_crc32 long, doc_ids array<long>"
-_UNSTABLE_INPUT = "The documents changed between the two passes; write them to a table first"
 
 
 class FeistelPermutation:
@@ -122,42 +125,29 @@ def write_training_order(
     little-endian, of 16 bits if the vocabulary allows. No id is dropped: the stream's last sequence
     is filled up with ``end_id``, which also follows every document.
 
-    The stream runs through the input's partitions in turn, each by doc_id and text, so the same files,
-    split size and key give the same bytes. The input is read twice, first only to count, which
-    saves storing and shuffling the ids a second time; an input that changes in between is refused.
+    The stream runs by doc_id, nulls first and ties by a hash of the text. The same documents and key thus give
+    the same bytes, however they are stored and whatever the size of the cluster.
 
-    A null or empty text is the end id alone. Every row counts, even if its doc_id is null or repeated.
-    No documents give a manifest without shards. A folder that has a manifest is never written over.
+    A null or empty text is the end id alone, and a long one spans many sequences. Every row counts, even if
+    its doc_id is null or repeated, and other columns are ignored. No documents give a manifest without
+    shards. A folder that has an index or a manifest is never written over.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
-    if files.exists(spark, f"{folder}/manifest.json"):
+    if any(files.exists(spark, f"{folder}/{name}") for name in ("index", "manifest.json")):
         raise FileExistsError(f"{folder} already holds a training order")
     tokenizer = Tokenizer.load(spark, tokenizer_file)
-    texts = texts_of(docs).withColumn("part", F.spark_partition_id())
-    stretches = _stretches(texts, tokenizer)
-    manifest = Manifest(
-        n_tokens=max((end for _, end in stretches.values()), default=0),
-        sequence_length=sequence_length,
-        sequences_per_shard=sequences_per_shard,
-        dtype="<u2" if max(tokenizer.encoder().n_ids - 1, end_id) < 1 << 16 else "<u4",
-        end_id=end_id,
-        key=key,
-        tokenizer_version=tokenizer.version,
-    )
-    cut = partial(_cut, tokenizer=tokenizer, manifest=manifest, stretches=spark.sparkContext.broadcast(stretches))
-    in_slot_order = (
-        per_partition(texts.sortWithinPartitions("doc_id", "text"), cut, _FRAGMENTS)
-        .repartitionById(max(1, manifest.n_shards), F.expr(f"int(slot div {sequences_per_shard})"))
-        .sortWithinPartitions("slot", "offset")
-    )
-    written = per_partition(in_slot_order, partial(_write_shards, folder=folder, manifest=manifest), _INDEX)
-    written.write.parquet(f"{folder}/index")
-    index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
-    if (index.agg(F.sum("n_tokens")).first()[0] or 0) != manifest.n_tokens:
-        raise RuntimeError(_UNSTABLE_INPUT)
+    dtype = "<u2" if max(tokenizer.encoder().n_ids - 1, end_id) < 1 << 16 else "<u4"
+    encode = partial(_encode, tokenizer=tokenizer, end_id=end_id, dtype=dtype)
+    stream, n_tokens = _with_starts(stored(per_partition(_in_stream_order(docs), encode, _STREAM)))
+    manifest = Manifest(n_tokens, sequence_length, sequences_per_shard, dtype, end_id, key, tokenizer.version)
+
+    write = partial(_write_shards, folder=folder, manifest=manifest)
+    passes = _in_slot_ranges(_fragments(stream, manifest), max(1, manifest.n_shards))
+    index = reduce(DataFrame.union, [stored(per_partition(ranges, write, _INDEX)) for ranges in passes])
+    index.write.parquet(f"{folder}/index")
     files.write_bytes(spark, f"{folder}/manifest.json", json.dumps(asdict(manifest), indent=2).encode())
-    return index
+    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
 def iterate_sequences(
@@ -203,49 +193,67 @@ def _shard_path(path: str, shard: int) -> str:
     return f"{path}/shards/{shard:08d}.bin"
 
 
-def _stretches(texts: DataFrame, tokenizer: Tokenizer) -> dict[int, tuple[int, int]]:
-    """Where each partition's ids begin and end in the stream: two numbers per task of the scan."""
+def _in_stream_order(docs: DataFrame) -> DataFrame:
+    """The texts in sorted ranges, numbered by ``part``. Even copies of one row can fall into several."""
+    order = {"doc_id": F.col("doc_id"), "tie": F.xxhash64("text"), "copy": F.spark_partition_id()}
+    ranges = texts_of(docs).withColumns(order).repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranges.select(F.spark_partition_id().alias("part"), "doc_id", "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            n_tokens = tokenizer.encoder().count(batch["text"]).sum() + batch.num_rows
-            yield {"part": batch["part"][:1], "n_tokens": [n_tokens]}
 
-    totals = per_partition(texts, count, "part int, n_tokens long").groupBy("part").sum("n_tokens")
-    stretches, position = {}, 0
-    for part, n_tokens in sorted(totals.collect()):
-        stretches[part] = position, position + n_tokens
-        position += n_tokens
-    return stretches
-
-
-def _cut(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, manifest: Manifest, stretches: Broadcast
-) -> Iterator[Columns]:
-    """Cut a partition's ids at the sequences' ends. A sequence that spans slices comes in fragments."""
-    permutation, length = FeistelPermutation(manifest.n_sequences, manifest.key), manifest.sequence_length
-    position = end = None
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, dtype: str) -> Iterator[Columns]:
+    """Each document's ids, and their ``place`` among the ids of its part."""
+    place = 0
     for batch in text_slices(batches, SLICE_BYTES):
-        if position is None:
-            position, end = stretches.value.get(batch["part"][0].as_py(), (0, 0))
-        ids, doc_tokens = tokenizer.encoder().encode_documents(batch["text"], manifest.end_id)
-        if position + len(ids) > end:
-            raise RuntimeError(_UNSTABLE_INPUT)
-        cuts = np.unique([0, *range(-position % length, len(ids), length), len(ids)])
-        sequences, offsets = np.divmod(position + cuts[:-1], length)
-        doc_starts = offsets_of(doc_tokens)
-        first_docs = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-        n_docs = np.searchsorted(doc_starts, cuts[1:]) - first_docs
+        ids, lengths = tokenizer.encoder().encode_documents(batch["text"], end_id)
         yield {
-            "slot": permutation.slots(sequences),
-            "sequence": sequences,
-            "offset": offsets,
-            "doc_ids": list_rows(batch["doc_id"].take(expand(first_docs, n_docs)), n_docs),
-            "ids": binary_rows(ids.astype(manifest.dtype), cuts * np.dtype(manifest.dtype).itemsize),
+            "part": batch["part"],
+            "place": place + offsets_of(lengths)[:-1],
+            "doc_id": batch["doc_id"],
+            "n_tokens": lengths,
+            "ids": binary_rows(ids.astype(dtype), offsets_of(lengths) * np.dtype(dtype).itemsize),
         }
-        position += len(ids)
-    if position != end:
-        raise RuntimeError(_UNSTABLE_INPUT)
+        place += len(ids)
+
+
+def _with_starts(stream: DataFrame) -> tuple[DataFrame, int]:
+    """Each document's ``start`` in the whole stream, and the stream's length, from one number per part."""
+    totals = dict(stream.groupBy("part").sum("n_tokens").collect())
+    bounds = offsets_of([totals.get(part, 0) for part in range(max(totals, default=0) + 1)]).tolist()
+    return stream.withColumn("start", constant(bounds, "array<long>")[F.col("part")] + F.col("place")), bounds[-1]
+
+
+def _fragments(stream: DataFrame, manifest: Manifest) -> DataFrame:
+    """Cut the documents' ids at the ends of the sequences, and give each cut its ``slot`` and ``shard``."""
+    permutation = FeistelPermutation(manifest.n_sequences, manifest.key)
+    length, width = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
+
+    @F.arrow_udf("long")
+    def slot_of(sequences: pa.Array) -> pa.Array:
+        return pa.array(permutation.slots(sequences.to_numpy()))
+
+    def whole(dividend: Column, divisor: int) -> Column:
+        return F.call_function("div", dividend, F.lit(divisor))
+
+    start, sequence = F.col("start"), F.col("sequence")
+    touched = F.sequence(whole(start, length), whole(start + F.col("n_tokens") - 1, length))
+    skipped, reached = F.greatest(sequence * length - start, F.lit(0)), (sequence + 1) * length - start
+    ids = F.substring("ids", skipped * width + 1, (reached - skipped) * width)
+    return (
+        stream.withColumn("sequence", F.explode(touched))
+        .select("sequence", "start", "doc_id", ids.alias("ids"))
+        .withColumn("slot", slot_of.asNondeterministic()(sequence))
+        .withColumn("shard", whole(F.col("slot"), manifest.sequences_per_shard))
+    )
+
+
+def _in_slot_ranges(fragments: DataFrame, n_shards: int) -> Iterator[DataFrame]:
+    """For each pass, its fragments in the order of the files, with consecutive whole shards to a partition."""
+    per_pass = -(-n_shards // _WRITING_PASSES)
+    tasks = min(per_pass, int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    for first in range(0, n_shards, per_pass):
+        place = F.col("shard") - first
+        own = fragments.where(place.between(0, per_pass - 1))
+        yield own.repartitionById(tasks, (place * tasks / per_pass).cast("int")).sortWithinPartitions("slot", "start")
 
 
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, manifest: Manifest) -> Iterator[Columns]:
@@ -256,7 +264,7 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, manifest: Mani
     file_system, path = _locate(folder)
     filler = np.array(manifest.end_id, manifest.dtype).tobytes()
     fragments = (fragment for batch in batches for fragment in batch.to_pylist())
-    for shard, in_shard in groupby(fragments, lambda fragment: fragment["slot"] // manifest.sequences_per_shard):
+    for shard, in_shard in groupby(fragments, itemgetter("shard")):
         file_system.create_dir(f"{path}/shards")
         draft, index = f"{path}/shards/.{uuid4().hex}.draft", []
         with file_system.open_output_stream(draft, buffer_size=1 << 20) as stream:
@@ -274,7 +282,7 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, manifest: Mani
                         "sequence": parts[0]["sequence"],
                         "n_tokens": n_tokens,
                         "ids_crc32": zlib.crc32(ids),
-                        "doc_ids": [doc_id for part in parts for doc_id in part["doc_ids"]],
+                        "doc_ids": [part["doc_id"] for part in parts],
                     }
                 )
         file_system.move(draft, _shard_path(path, shard))

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quayside.llm import training_order
 from quayside.llm.tokenizer import tokenizer_path
@@ -72,9 +71,9 @@ def test_reading_resumes_in_the_middle_of_a_shard(spark, written):
     assert bag(read_training_order(spark, str(folder), 250)) == bag(enumerate(rest.tolist(), 250))
 
 
-def test_the_key_alone_decides_the_order(spark, written, tmp_path):
+def test_the_key_alone_decides_the_order(crowded, written, tmp_path):
     for key in "ab":
-        write(documents(spark, ROWS), tmp_path / key, key)
+        write(documents(crowded, ROWS[::-1]).repartition(5), tmp_path / key, key)
     first, same, other = (all_slots(folder).tolist() for folder in (written[0], tmp_path / "a", tmp_path / "b"))
     assert first == same != other
     assert sorted(first) == sorted(other)
@@ -85,16 +84,6 @@ def test_a_finished_folder_is_not_written_over(spark, written):
         write(documents(spark, ROWS), written[0])
 
 
-def test_an_input_that_changes_between_the_passes_is_refused(spark, tmp_path, monkeypatch):
-    count = training_order._stretches
-    monkeypatch.setattr(
-        training_order, "_stretches", lambda texts, tokenizer: count(texts.where(F.col("doc_id") != 5), tokenizer)
-    )
-    with pytest.raises(Exception, match="changed between the two passes"):
-        write(documents(spark, ROWS[:20]), tmp_path)
-    assert not (tmp_path / "manifest.json").exists()
-
-
 def test_no_documents(spark, tmp_path):
     assert write(documents(spark, []), tmp_path).isEmpty()
     assert list(iterate_sequences(str(tmp_path))) == []
