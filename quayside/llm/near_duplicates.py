@@ -32,6 +32,9 @@ from quayside.scaling.sizing import broadcast_if_small
 
 TILE_SHINGLES = 1 << 18
 
+# The work in a tile is quadratic, so a part holds about so many texts at most, however short they are.
+_TEXTS_PER_PART = 64
+
 _BYTES_PER_WORD = 6
 _SIGNED = "text_id long, typicality double, signatures array<long>"
 
@@ -47,7 +50,8 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Rows are linked by their texts alone, so
     repeated rows share a component and different texts under one doc_id need not. Rows without a
-    doc_id take part, and the id of a component of only such rows is null.
+    doc_id take part, and the id of a component of only such rows is null. Long texts are compared whole,
+    other columns are ignored, and no documents give no rows.
     """
     rows = texts_of(docs).select("doc_id", digest_of(F.col("text")).alias("digest"))
     groups = _groups_of_texts(docs, similarity, tile_shingles)
@@ -189,9 +193,10 @@ class _Linker:
     def _in_parts(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each text's ``family`` and ``part``; each family's ``parts``, and its ``only_component`` if any."""
         texts = stored(texts.select("text_id", "family", "component", "n_shingles"))
+        weight = F.greatest("n_shingles", F.lit(self._tile_shingles // _TEXTS_PER_PART))
         families = stored(
             texts.groupBy("family").agg(
-                F.ceil(F.sum("n_shingles") / self._tile_shingles).alias("parts"),
+                F.ceil(F.sum(weight) / self._tile_shingles).alias("parts"),
                 F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
             )
         )
