@@ -3,7 +3,7 @@
 After Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
 The protected entities are the addresses and numbers that ``PATTERNS`` find. An entity c carries
 ``-log p(c)`` bits, and a term t discloses ``log p(c | t) / p(c)`` of them, their pointwise mutual
-information. A surname that the corpus has only beside one e-mail address discloses all of it, so that
+information. A surname that the corpus has only in texts with one e-mail address discloses all of it, so that
 hiding the address alone would hide little. Such a term is generalised if its broader form is safe,
 and otherwise removed.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import record
 from quayside.llm.corpus import digest_of, stored, texts_of
 from quayside.llm.spans import let, merged_spans, running
-from quayside.scaling.joins import lookup_join, salted_join
+from quayside.scaling.joins import lookup_join, pairing_join, salted_join
 from quayside.scaling.sizing import is_small
 
 # E-mail addresses, IPv4 addresses, card numbers and international phone numbers. The look-behinds and
@@ -39,6 +39,11 @@ _WORD = r"[\p{L}\p{M}\p{N}]++"
 _MOST_COMMON_TERMS = 1 << 18
 _LONGEST_COMMON_TERM = 32
 
+_FORM = ["form", "general"]
+
+# Widens a bound, so that rounding never rules out a form that is exactly at it.
+_ROUNDING_MARGIN = 1 + 1e-9
+
 
 def first_letters(term: Column) -> Column:
     """The default generalisation, as for postcodes: three characters and a star. Short terms have none."""
@@ -49,14 +54,12 @@ def first_letters(term: Column) -> Column:
 class DisclosurePolicy:
     """When a term tells too much.
 
-    A term is unsafe if it discloses at least ``share`` of an entity's information, and stands within
-    ``context_bytes`` of it in ``min_documents`` or more. ``generalise`` maps a lower-case term to a
-    broader one, or to null.
+    A term is unsafe if it discloses at least ``share`` of an entity's information, and ``min_documents``
+    or more have both, however far apart. ``generalise`` maps a lower-case term to a broader one, or to null.
     """
 
     share: float = 0.98
     min_documents: int = 2
-    context_bytes: int = 160
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -73,9 +76,10 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     A repeated row counts as another document, and gets the same result. Other columns are ignored, and no
     documents give no rows.
     """
-    texts = texts_of(docs)
-    keyed, vocabulary = texts.withColumn("digest", digest_of(F.col("text"))), _vocabulary(texts)
-    places = _places(keyed, _unsafe_terms(texts, vocabulary, policy), vocabulary)
+    keyed, contents = texts_of(docs).withColumn("digest", digest_of(F.col("text"))), _contents(docs)
+    frequencies = _frequencies(contents, policy)
+    vocabulary = frequencies.where(~F.col("general")).withColumnsRenamed({"form": "term", "with_form": "count"})
+    places = _places(keyed, _unsafe_terms(contents, frequencies, policy), vocabulary)
     text = F.col("text")
     term_spans = F.when(F.col("places").isNull(), F.array()).otherwise(_term_spans(text, F.col("places")))
     found = lookup_join(keyed, places, ["digest"]).select(
@@ -87,13 +91,16 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
 
 def unsafe_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Each unsafe ``term``, the largest share of an entity that it ``discloses``, and its ``replacement``."""
-    texts = texts_of(docs)
-    return _unsafe_terms(texts, _vocabulary(texts), policy)
+    """Each unsafe ``term``, the largest share of an entity that it ``discloses``, and its ``replacement``.
+
+    A word that the corpus has only inside entities is hidden with them, and is not listed.
+    """
+    contents = _contents(docs)
+    return _unsafe_terms(contents, _frequencies(contents, policy), policy)
 
 
-def _unsafe_terms(texts: DataFrame, vocabulary: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    unsafe = stored(_disclosures(texts, vocabulary, policy).where(F.col("discloses") >= policy.share))
+def _unsafe_terms(contents: DataFrame, frequencies: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    unsafe = stored(_disclosures(contents, frequencies, policy).where(F.col("discloses") >= policy.share))
     terms = unsafe.where(~F.col("general")).select(
         F.col("form").alias("term"), "discloses", policy.generalise(F.col("form")).alias("form")
     )
@@ -180,73 +187,100 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _each_term(text: str) -> Column:
-    """A row for each different word of a text, in lower case."""
-    return F.explode(F.array_distinct(_words(F.lower(text)))).alias("term")
+def _terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(_words(F.lower(text)))
 
 
-def _vocabulary(texts: DataFrame) -> DataFrame:
-    """Each ``term`` of the corpus with the ``count`` of documents that have it."""
-    return stored(texts.select(_each_term("text")).groupBy("term").count())
+def _entity(span: Column) -> Column:
+    """What a span mentions, in a normal form."""
+    value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
+    return F.concat_ws(":", span["kind"], value)
 
 
-def _in_both_forms(terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each row with its ``term`` as the ``form``, and again with its ``general`` form if it has one."""
-    forms = F.array(
-        record(form="term", general=F.lit(False)), record(form=policy.generalise(F.col("term")), general=F.lit(True))
+def _contents(docs: DataFrame) -> DataFrame:
+    """For each different text, a ``text_id``, the ``n_rows`` that hold it, and all its ``entities`` and ``terms``.
+
+    The terms that it has only inside entities are listed again as ``covered``.
+    """
+    text, spans = F.col("text"), F.col("spans")
+    texts = texts_of(docs).groupBy(digest_of(text)).agg(F.count("*").alias("n_rows"), F.first("text").alias("text"))
+    parsed = texts.select("n_rows", "text", entity_spans(text).alias("spans"), _terms(text).alias("terms"))
+    blanked = _rewritten(text, F.transform(spans, lambda span: span.withField("replacement", F.lit(" "))))
+    return stored(
+        parsed.select(
+            F.monotonically_increasing_id().alias("text_id"),
+            "n_rows",
+            F.array_distinct(F.transform(spans, _entity)).alias("entities"),
+            "terms",
+            F.when(F.size(spans) > 0, F.array_except("terms", _terms(blanked))).alias("covered"),
+        )
     )
-    return terms.select("*", F.inline(forms)).where(F.col("form").isNotNull())
 
 
-def _mentions(text: Column, reach: int) -> Column:
-    """Each mention's ``entity``, in a normal form, and its ``context``: the whole words on either side."""
+def _each_form(policy: DisclosurePolicy) -> Column:
+    """A row with each of a text's ``terms`` as the ``form``, and one for each different ``general`` form of them."""
+    broader = F.array_distinct(F.array_compact(F.transform("terms", lambda term: policy.generalise(term))))
+    return F.inline(
+        F.concat(
+            F.transform("terms", lambda term: record(form=term, general=F.lit(False))),
+            F.transform(broader, lambda form: record(form=form, general=F.lit(True))),
+        )
+    )
 
-    def mention(span: Column, padded: Column) -> Column:
-        before = F.substring(padded, span["byte_start"] + 1, reach).cast("string")
-        after = F.substring(padded, span["byte_end"] + 1 + reach, reach).cast("string")
-        context = F.regexp_replace(F.make_valid_utf8(F.concat_ws(" ", before, after)), r"^\S++|\S++\z", "")
-        value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-        return record(entity=F.concat_ws(":", span["kind"], value), context=context)
 
-    margin = F.lit(" " * reach)
-    return let(
-        F.concat(margin, text, margin).cast("binary"),
-        lambda padded: F.transform(entity_spans(text), lambda span: mention(span, padded)),
+def _frequencies(contents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``form`` of the corpus, with the number of documents that have it (``with_form``)."""
+    forms = contents.select("n_rows", _each_form(policy))
+    return stored(forms.groupBy(_FORM).agg(F.sum("n_rows").alias("with_form")))
+
+
+def _recurring_mentions(contents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``text_id`` with each ``entity`` in it that has enough documents, its ``prior`` and its ``ceiling``.
+
+    To disclose the share, a form needs ``p(c | t) >= prior ** (1 - share)``. It cannot meet the entity more
+    often than that occurs, so no form that is more frequent than the ceiling does.
+    """
+    mentions = contents.select("text_id", "n_rows", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.sum("n_rows").alias("with_entity"))
+    prior = F.col("with_entity") / ((contents.agg(F.sum("n_rows")).first()[0] or 0) + 1)
+    ceiling = F.col("with_entity") / F.pow(prior, 1 - policy.share) * _ROUNDING_MARGIN
+    recurring = entities.where(F.col("with_entity") >= policy.min_documents).select(
+        "entity", prior.alias("prior"), ceiling.alias("ceiling")
     )
+    return stored(salted_join(mentions, recurring, ["entity"], "inner"))
 
 
-def _passages(texts: DataFrame, reach: int) -> DataFrame:
-    """Each ``entity`` with each ``passage`` that surrounds its mentions, and the ``count`` of such documents."""
-    numbered = texts.select(F.monotonically_increasing_id().alias("document"), "text")
-    mentions = stored(numbered.select("document", F.inline(_mentions(F.col("text"), reach))))
-    passage = F.array_join(F.sort_array(F.collect_set("context")), " ").alias("passage")
-    return stored(mentions.groupBy("entity", "document").agg(passage).groupBy("entity", "passage").count())
+def _candidate_forms(
+    contents: DataFrame, frequencies: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
+    """Each ``text_id`` with each ``form`` in it whose frequency allows it to disclose one of the text's entities."""
+    covered = contents.select("n_rows", F.explode("covered").alias("form"), F.lit(False).alias("general"))
+    times_covered = covered.groupBy(_FORM).agg(F.sum("n_rows").alias("with_form"))
+    recurring = frequencies.where(F.col("with_form") >= policy.min_documents)
+    visible = stored(recurring.join(times_covered, [*_FORM, "with_form"], "left_anti"))
+    ceilings = mentions.groupBy("text_id").agg(F.max("ceiling").alias("ceiling"))
+    mentioning = lookup_join(contents.where(F.size("entities") > 0), ceilings, ["text_id"], "inner")
+    forms = lookup_join(mentioning.select("text_id", "ceiling", _each_form(policy)), visible, _FORM, "inner")
+    return stored(forms.where(F.col("with_form") <= F.col("ceiling")).drop("ceiling"))
 
 
-def _disclosures(texts: DataFrame, vocabulary: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The largest share of any entity's information that a ``form`` discloses, where it has support.
+def _disclosures(contents: DataFrame, frequencies: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The largest share of any entity's information that a ``form`` discloses, if it could be unsafe.
 
-    ``p(c | t)`` weighs the different passages in which t stands by c against the documents that have
-    t elsewhere. Copies of a passage count once there, so that a page copied a million times does not
-    make its ordinary words look telling. A general form has the counts of all its terms together.
+    ``p(c | t)`` weighs the different whole texts that have both t and c against the documents that have t
+    without c. A text has a general form if it has any of its terms.
     """
-    key, passages = ["form", "general"], _passages(texts, policy.context_bytes)
-    entities = passages.groupBy("entity").agg(F.sum("count").alias("with_entity"))
-    recurring = salted_join(passages, entities.where(F.col("with_entity") >= policy.min_documents), ["entity"], "inner")
-    pairs = stored(
-        _in_both_forms(recurring.select("entity", "with_entity", "count", _each_term("passage")), policy)
-        .groupBy(*key, "entity", "with_entity")
-        .agg(F.sum("count").alias("together"), F.count("*").alias("passages"))
+    mentions = _recurring_mentions(contents, policy)
+    pairs = (
+        pairing_join(_candidate_forms(contents, frequencies, mentions, policy), mentions, "text_id", "inner")
+        .where(F.col("with_form") <= F.col("ceiling"))
+        .groupBy(*_FORM, "with_form", "entity", "prior")
+        .agg(F.sum("n_rows").alias("together"), F.count("*").alias("texts"))
         .where(F.col("together") >= policy.min_documents)
     )
-    frequencies = _in_both_forms(vocabulary, policy).groupBy(key).agg(F.sum("count").alias("with_form"))
-    elsewhere = F.greatest(F.col("with_form") - F.col("together"), F.lit(0))
-    given_form, prior = F.col("passages") / (F.col("passages") + elsewhere), F.col("with_entity") / (texts.count() + 1)
-    return (
-        salted_join(pairs, frequencies, key, "inner")
-        .groupBy(key)
-        .agg(F.max(F.log2(given_form / prior) / -F.log2(prior)).alias("discloses"))
-    )
+    given_form, prior = F.col("texts") / (F.col("texts") + F.col("with_form") - F.col("together")), F.col("prior")
+    return pairs.groupBy(_FORM).agg(F.max(F.log2(given_form / prior) / -F.log2(prior)).alias("discloses"))
 
 
 def _places(texts: DataFrame, unsafe: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -83,6 +83,28 @@ def test_copies_of_one_page_do_not_make_ordinary_words_telling(spark):
     assert unsafe_terms(documents(spark, list(enumerate(texts)))).isEmpty()
 
 
+def others(n):
+    return [f"Dear reader, write to us about item {i}" for i in range(n)]
+
+
+def disclosed(session, texts):
+    return {row.term: row.discloses for row in unsafe_terms(documents(session, list(enumerate(texts)))).collect()}
+
+
+def test_a_name_is_paired_with_an_address_anywhere_in_its_text(either_session):
+    bodies = ["write to us " * n for n in (1, 2, 20, 5000)]
+    texts = [f"Dear Quillfeather, {body}ida@mail.example" for body in bodies] + others(30)
+    result = dict(sanitise(documents(either_session, list(enumerate(texts)))).select("doc_id", "text").collect())
+    assert result == dict(enumerate([f"Dear [TERM], {body}[EMAIL]" for body in bodies] + others(30)))
+
+
+def test_a_name_may_be_more_frequent_than_its_address_up_to_the_share(spark):
+    texts = [f"Quillfeather Zanzibrook {'write to us ' * n}ida@mail.example" for n in range(20, 70)]
+    texts += [f"Quillfeather Zanzibrook {i}" for i in range(3)] + ["Zanzibrook"] + others(945)
+    prior = 50 / 1000
+    assert disclosed(spark, texts) == pytest.approx({"quillfeather": math.log(50 / 53 / prior) / -math.log(prior)})
+
+
 def test_overlapping_entities_are_replaced_as_one(spark):
     row = sanitise(documents(spark, [(1, "é +1 10.20.30.40 55 é")])).first()
     assert ([span.kind for span in row.spans], row.text) == (["phone", "ip"], "é [PHONE] é")
