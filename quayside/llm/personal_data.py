@@ -6,6 +6,9 @@ The protected entities are the addresses and numbers that ``PATTERNS`` find. An
 information. A surname that the corpus has only in texts with one e-mail address discloses all of it, so that
 hiding the address alone would hide little. Such a term is generalised if its broader form is safe,
 and otherwise removed.
+
+All probabilities are shares of the different whole texts. A page copied a million times thus neither makes
+its ordinary words look telling nor a name look safe, while texts that only share a passage each count.
 """
 
 from collections.abc import Callable
@@ -73,8 +76,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     entity is not listed, and spans that overlap or touch are replaced as one.
 
     A null text is empty and has no spans, and long texts are read whole. The doc_id is only carried along.
-    A repeated row counts as another document, and gets the same result. Other columns are ignored, and no
-    documents give no rows.
+    A repeated row or a copy counts towards ``min_documents``, changes no probability, and gets the same result.
+    Other columns are ignored, and no documents give no rows.
     """
     keyed, contents = texts_of(docs).withColumn("digest", digest_of(F.col("text"))), _contents(docs)
     frequencies = _frequencies(contents, policy)
@@ -230,9 +233,9 @@ def _each_form(policy: DisclosurePolicy) -> Column:
 
 
 def _frequencies(contents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each ``form`` of the corpus, with the number of documents that have it (``with_form``)."""
+    """Each ``form`` of the corpus, with the different texts that have it (``with_form``) and their ``n_rows``."""
     forms = contents.select("n_rows", _each_form(policy))
-    return stored(forms.groupBy(_FORM).agg(F.sum("n_rows").alias("with_form")))
+    return stored(forms.groupBy(_FORM).agg(F.count("*").alias("with_form"), F.sum("n_rows").alias("n_rows")))
 
 
 def _recurring_mentions(contents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -242,10 +245,10 @@ def _recurring_mentions(contents: DataFrame, policy: DisclosurePolicy) -> DataFr
     often than that occurs, so no form that is more frequent than the ceiling does.
     """
     mentions = contents.select("text_id", "n_rows", F.explode("entities").alias("entity"))
-    entities = mentions.groupBy("entity").agg(F.sum("n_rows").alias("with_entity"))
-    prior = F.col("with_entity") / ((contents.agg(F.sum("n_rows")).first()[0] or 0) + 1)
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), F.sum("n_rows").alias("n_rows"))
+    prior = F.col("with_entity") / (contents.count() + 1)
     ceiling = F.col("with_entity") / F.pow(prior, 1 - policy.share) * _ROUNDING_MARGIN
-    recurring = entities.where(F.col("with_entity") >= policy.min_documents).select(
+    recurring = entities.where(F.col("n_rows") >= policy.min_documents).select(
         "entity", prior.alias("prior"), ceiling.alias("ceiling")
     )
     return stored(salted_join(mentions, recurring, ["entity"], "inner"))
@@ -255,10 +258,10 @@ def _candidate_forms(
     contents: DataFrame, frequencies: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
     """Each ``text_id`` with each ``form`` in it whose frequency allows it to disclose one of the text's entities."""
-    covered = contents.select("n_rows", F.explode("covered").alias("form"), F.lit(False).alias("general"))
-    times_covered = covered.groupBy(_FORM).agg(F.sum("n_rows").alias("with_form"))
-    recurring = frequencies.where(F.col("with_form") >= policy.min_documents)
-    visible = stored(recurring.join(times_covered, [*_FORM, "with_form"], "left_anti"))
+    covered = contents.select(F.explode("covered").alias("form"), F.lit(False).alias("general"))
+    times_covered = covered.groupBy(_FORM).agg(F.count("*").alias("with_form"))
+    recurring = frequencies.where(F.col("n_rows") >= policy.min_documents)
+    visible = stored(recurring.join(times_covered, [*_FORM, "with_form"], "left_anti").drop("n_rows"))
     ceilings = mentions.groupBy("text_id").agg(F.max("ceiling").alias("ceiling"))
     mentioning = lookup_join(contents.where(F.size("entities") > 0), ceilings, ["text_id"], "inner")
     forms = lookup_join(mentioning.select("text_id", "ceiling", _each_form(policy)), visible, _FORM, "inner")
@@ -268,18 +271,18 @@ def _candidate_forms(
 def _disclosures(contents: DataFrame, frequencies: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The largest share of any entity's information that a ``form`` discloses, if it could be unsafe.
 
-    ``p(c | t)`` weighs the different whole texts that have both t and c against the documents that have t
-    without c. A text has a general form if it has any of its terms.
+    ``p(c | t)`` is the share of the different texts with t that also have c, anywhere in them. A text has a
+    general form if it has any of its terms.
     """
     mentions = _recurring_mentions(contents, policy)
     pairs = (
         pairing_join(_candidate_forms(contents, frequencies, mentions, policy), mentions, "text_id", "inner")
         .where(F.col("with_form") <= F.col("ceiling"))
         .groupBy(*_FORM, "with_form", "entity", "prior")
-        .agg(F.sum("n_rows").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("together") >= policy.min_documents)
+        .agg(F.count("*").alias("together"), F.sum("n_rows").alias("n_rows"))
+        .where(F.col("n_rows") >= policy.min_documents)
     )
-    given_form, prior = F.col("texts") / (F.col("texts") + F.col("with_form") - F.col("together")), F.col("prior")
+    given_form, prior = F.col("together") / F.col("with_form"), F.col("prior")
     return pairs.groupBy(_FORM).agg(F.max(F.log2(given_form / prior) / -F.log2(prior)).alias("discloses"))
 
 

@@ -30,7 +30,7 @@ LETTERS = [
     "Ask Quillfeather of Zanzibrook at ida@mail.example today",
     "😀 Write to IDA@mail.example, that is quillfeather, in Zanzibrook",
     "Once Nonesuch rang 10.1.2.3 today",
-    *["Ask or write today, that is quite all of it, in or at or to"] * 20,
+    *[f"Ask or write today, that is quite all of it, in or at or to page{n}" for n in range(20)],
 ]
 
 
@@ -105,6 +105,25 @@ def test_a_name_may_be_more_frequent_than_its_address_up_to_the_share(spark):
     assert disclosed(spark, texts) == pytest.approx({"quillfeather": math.log(50 / 53 / prior) / -math.log(prior)})
 
 
+def test_different_texts_that_share_a_passage_each_count(spark):
+    block = "write to us " * 20 + "Quillfeather ida@mail.example"
+    texts = [f"item {i} {block}" for i in range(1000)] + ["Dear Quillfeather"] + others(2998)
+    prior = 1000 / 4000
+    assert disclosed(spark, texts) == pytest.approx({"quillfeather": math.log(1000 / 1001 / prior) / -math.log(prior)})
+
+
+def test_copies_of_another_page_do_not_make_a_name_safe(either_session):
+    texts = [f"item {i} Quillfeather ida@mail.example" for i in range(50)] + ["Dear Quillfeather"] * 1000 + others(448)
+    prior = 50 / 500
+    expected = {"quillfeather": math.log(50 / 51 / prior) / -math.log(prior)}
+    assert disclosed(either_session, texts) == pytest.approx(expected)
+
+
+def test_a_name_that_only_the_copies_of_one_letter_have_is_telling(spark):
+    texts = ["Dear Quillfeather, write to ida@mail.example"] * 2 + others(30)
+    assert disclosed(spark, texts) == pytest.approx({"quillfeather": 1})
+
+
 def test_overlapping_entities_are_replaced_as_one(spark):
     row = sanitise(documents(spark, [(1, "é +1 10.20.30.40 55 é")])).first()
     assert ([span.kind for span in row.spans], row.text) == (["phone", "ip"], "é [PHONE] é")
