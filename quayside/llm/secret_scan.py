@@ -37,6 +37,13 @@ _ASSIGNED_VALUE = re.compile(r"""[^:=]*[:=]\x20*+["']?+.{12}""")
 _SHORTEST_KEY = 16
 _LONG_TOKEN = re.compile(rf"([A-Za-z0-9+/_-]{{{_SHORTEST_KEY},}})={{0,2}}")
 
+# A long token, its long parts between slashes, and theirs between hyphens and underscores, which all fit base64.
+_TOKEN_LEVELS = (
+    _LONG_TOKEN,
+    re.compile(rf"([A-Za-z0-9+_-]{{{_SHORTEST_KEY},}})={{0,2}}"),
+    re.compile(rf"([A-Za-z0-9+]{{{_SHORTEST_KEY},}})={{0,2}}"),
+)
+
 # A change of character class that no plain word, capitalised word or number has.
 _MIXED = re.compile(r"[a-z][A-Z0-9]|[A-Z][0-9]|[0-9][A-Za-z]|[A-Z]{2}[a-z]")
 
@@ -109,9 +116,18 @@ def _texts_with(texts: pa.Array, *patterns: re.Pattern) -> Iterator[tuple[int, s
 
 
 def _candidates(text: str) -> Iterator[tuple[re.Match, str]]:
-    for match in _LONG_TOKEN.finditer(text):
-        if _MIXED.search(match[1]) and (encoding := infer_encoding(match[1])):
-            yield match, encoding
+    """The tokens to grade, with their encodings. One that fits none, such as a URL's path, gives its long parts."""
+
+    def between(start: int, end: int, level: int) -> Iterator[tuple[re.Match, str]]:
+        for match in _TOKEN_LEVELS[level].finditer(text, start, end):
+            if not _MIXED.search(match[1]):
+                continue
+            if encoding := infer_encoding(match[1]):
+                yield match, encoding
+            else:
+                yield from between(*match.span(), level + 1)
+
+    return between(0, len(text), 0)
 
 
 def _band(length: int) -> int:

@@ -55,6 +55,25 @@ def test_unannounced_keys_are_found_and_identifiers_are_left(spark):
     assert not found & set(names[-4:])
 
 
+@pytest.mark.parametrize(
+    ("setting", "encoding"),
+    [
+        ("example.com/web-hook/{}", "base62"),
+        ("example.com/web_hook/{}/send", "base64url"),
+        ("example.com/one+two_{}-old", "base62"),
+    ],
+)
+def test_keys_are_found_inside_tokens_that_fit_no_encoding(spark, setting, encoding):
+    # The keys and addresses are made up for the test.
+    chance = random.Random(2)
+    keys = [random_key(chance, encoding, 32) for _ in range(100)]
+    rows = [(n, f"{prose(n, 60)} {setting.format(key)} {prose(-n, 60)}") for n, key in enumerate(keys)]
+    spans = dict(find_secrets(documents(spark, rows)).collect())
+    found = {text[span.start : span.end] for doc_id, text in rows for span in spans[doc_id]}
+    assert found <= set(keys)
+    assert len(found) >= 0.95 * len(keys)
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base32", "base64"])
 @pytest.mark.parametrize("length", [20, 200])
 def test_random_keys_fail_the_battery_about_as_often_as_they_should(encoding, length):
