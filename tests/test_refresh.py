@@ -1,6 +1,7 @@
 """The whole refresh, from CSV files to what lies on disk afterwards."""
 
 import csv
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,10 @@ import pytest
 
 from quayside.plans import details_sql, gold, reports, reports_sql, silver_sql
 from quayside.plans.refresh import full_refresh
+from quayside.scaling.sizing import SMALL_TABLE_BYTES
 from quayside.sources import schemas
+from quayside.sources.sinks import TEXT_COMPRESSION
+from quayside.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import run_sql, tuples, write_tables
 
@@ -145,6 +149,27 @@ def test_other_programs_can_read_the_csv_outputs(extracts, refreshed):
         assert sorted(csv_rows(refreshed[0] / folder), key=str) == sorted(expected, key=str)
 
 
+def test_large_outputs_are_gzipped_and_hold_the_same_lines(crowded, extracts, refreshed, tmp_path):
+    for extract in Path(extracts[0]).iterdir():
+        (tmp_path / f"{extract.name}.gz").write_bytes(gzip.compress(extract.read_bytes()))
+    out_dir, names = tmp_path / "out", {name: f"{name}.csv.gz" for name in schemas.EXTRACTS}
+    counts = tuples(full_refresh(crowded, str(tmp_path), str(out_dir), file_names=names))
+    assert {(layer, name): count for layer, name, count in counts} == refreshed[1]
+    for folder in {part.parent.relative_to(refreshed[0]) for part in refreshed[0].rglob("part-*")}:
+        plain = b"".join(part.read_bytes() for part in (refreshed[0] / folder).glob("part-*"))
+        unpacked = b"".join(gzip.decompress(part.read_bytes()) for part in (out_dir / folder).glob("part-*"))
+        assert set(unpacked.splitlines()) == set(plain.splitlines())
+
+
+@pytest.mark.parametrize(("codec", "small_bytes", "suffix"), [("none", 0, ".json"), ("gzip", 1 << 30, ".gz")])
+def test_a_setting_fixes_the_codec_at_any_size(spark, awkward_dir, tmp_path, codec, small_bytes, suffix):
+    session = spark.newSession()
+    session.conf.set(TEXT_COMPRESSION, codec)
+    session.conf.set(SMALL_TABLE_BYTES, small_bytes)
+    gold.write_records(read_table(session, awkward_dir, "logistics"), str(tmp_path), "orders")
+    assert {part.suffix for part in tmp_path.rglob("part-*")} == {suffix}
+
+
 @pytest.mark.parametrize("step", [1, -1], ids=["quoted rates first", "scheduled rates first"])
 def test_the_fta_report_keeps_both_its_parts_whichever_job_comes_last(spark, extracts, refreshed, tmp_path, step):
     for job in (reports.fta_opportunity_report, reports.fta_optimization_report)[::step]:
