@@ -18,7 +18,7 @@ from quayside.functions.columns import record
 from quayside.functions.numeric import percent, total
 from quayside.operators import classification, documents, duty, fta, overview, risk, shipments, silver, tariffs
 from quayside.operators.summaries import Figures
-from quayside.operators.versions import in_each_week, validity_columns
+from quayside.operators.versions import distinct_by_week, in_each_week, validity_columns
 from quayside.scaling.joins import pairing_join, partitioned_by_key
 from quayside.sources import schemas
 from quayside.sources.tables import Tables
@@ -42,6 +42,8 @@ class Tile(NamedTuple):
 
 Tiles = dict[Tile, Column]
 
+_CONTRACTS = Tile("trade_overview", "kpi", "total_contracts")
+
 
 def figure_sources(
     tables: Tables,
@@ -97,9 +99,13 @@ def weekly_figures(tables: Tables, weeks: Sequence[date]) -> DataFrame:
         found = calendar.join(rows.groupBy("batch_week").agg(entries.alias("entries")), "batch_week", "left")
         return found.select("batch_week", F.coalesce("entries", rows.limit(0).agg(entries).scalar()).alias("entries"))
 
-    sunday = F.date_add("batch_week", 6)
-    sources = figure_sources(tables, sunday, lambda tile: tile.section != DERIVED, partial(in_each_week, weeks=weeks))
-    return reduce(DataFrame.union, (by_week(*source) for source in sources)).select("batch_week", F.inline("entries"))
+    sunday, spread, parts = F.date_add("batch_week", 6), partial(in_each_week, weeks=weeks), []
+    for rows, tiles in figure_sources(tables, sunday, lambda tile: tile.section != DERIVED, spread):
+        if tiles.pop(_CONTRACTS, None) is not None:
+            # A distinct count beside the other figures would shuffle all of them for every contract and week.
+            parts.append(by_week(distinct_by_week(rows, "contract_ref", weeks), {_CONTRACTS: F.count("contract_ref")}))
+        parts.append(by_week(rows, tiles))
+    return reduce(DataFrame.union, parts).select("batch_week", F.inline("entries"))
 
 
 def tile_entry(tile: Tile, figure: Column, **more: object) -> Column:
@@ -133,11 +139,7 @@ def _shipments_and_bills(tables: Tables, with_rates: bool) -> DataFrame:
     facts |= {f"scheduled_{name}": F.col(name) if with_rates else F.lit(0.0) for name in rates}
     versions = validity_columns(tables.risk_position)
     standing = risk.weighted_standing(trading, tables.product_master, tables.risk_position, versions=versions)
-    trades = standing.groupBy("shipment_id", *validity_columns(standing)).agg(
-        F.count("*").alias("trades"),
-        F.sum("weight").alias("positions"),
-        *[F.max(value).alias(name) for name, value in facts.items()],
-    )
+    trades = _trades(standing.withColumns(facts), list(facts), tables.trading)
     points = trade.missing_count(policy.SCORED_DOCUMENTS)
     paperwork = tables.logistics.groupBy("shipment_id", *validity_columns(tables.logistics)).agg(
         F.array(*[F.count_if(points >= n) for n in range(policy.AMBER_MAX_SCORE + 2)]).alias("with_points"),
@@ -150,6 +152,20 @@ def _shipments_and_bills(tables: Tables, with_rates: bool) -> DataFrame:
     return fta.with_potential(duty.with_costs(rows.select("*", "bill.*").withColumns(own_rates)))
 
 
+def _trades(standing: DataFrame, facts: Sequence[str], trading: DataFrame) -> DataFrame:
+    """One row for each version of a shipment, with its ``trades``, ``positions`` and these facts."""
+    versions, kept = validity_columns(standing), {name: F.max(name) for name in facts}
+    if versions:
+        # Grouping and join share a shuffle, and also a sort, because Spark finds the greatest struct by sorting.
+        standing = partitioned_by_key(standing, "shipment_id", trading)
+        kept = {name: F.max(F.struct(name))[name] for name in facts}
+    return standing.groupBy("shipment_id", *versions).agg(
+        F.count("*").alias("trades"),
+        F.sum("weight").alias("positions"),
+        *[value.alias(name) for name, value in kept.items()],
+    )
+
+
 def _bills(freight_cost: DataFrame) -> DataFrame:
     """Each different ``bill`` with its number of ``bills``, and one row without a bill per billed shipment."""
     amounts = [field.name for field in freight_cost.schema if field.dataType == schemas.NUMBER]

@@ -6,14 +6,16 @@ whether the table ``held`` the key at all during them. All other rows have none
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import any_of, holds, record
+from quayside.functions.columns import any_of, holds, record, single_bit
 from quayside.functions.dates import utc_week
-from quayside.scaling.joins import lookup_join
+from quayside.scaling.joins import is_among, lookup_join, sparse_join
 from quayside.scaling.ranking import so_far
+from quayside.scaling.sizing import hot_keys
 from quayside.scaling.timeline import latest_updates, position
 from quayside.sources.workspace import staged
 
@@ -27,8 +29,13 @@ def weekly_versions(name: str, snapshot: DataFrame, updates: DataFrame, key: str
     """
     week = F.greatest(utc_week("received_at"), F.lit(first_week))
     by_week, validity = Window.partitionBy(key).orderBy("week"), f"{_PREFIX}{name}"
+    arrivals = updates.withColumn("week", week)
+    if hot := hot_keys(updates, key):
+        # Both windows below share one shuffle by key, so a hot key is first brought down to a row a week.
+        is_hot = is_among(key, hot)
+        arrivals = arrivals.where(~is_hot).unionByName(latest_updates(arrivals.where(is_hot), key, "week"))
     deciding = staged(
-        latest_updates(updates.withColumn("week", week), key, "week")
+        latest_updates(arrivals.repartition(key), key, "week")
         .withColumn("newest", F.max(position()).over(so_far(by_week)))
         .where(position() == F.col("newest"))
         .withColumn(validity, record(since="week", until=F.lead("week").over(by_week), held=~F.col("is_deleted")))
@@ -40,7 +47,8 @@ def weekly_versions(name: str, snapshot: DataFrame, updates: DataFrame, key: str
         stretch = record(since=F.lit(first_week), until="until", held=F.lit(held))
         return F.when(F.col("until").isNotNull(), stretch).alias(validity)
 
-    opening = lookup_join(snapshot, replaced, [key]).select(*snapshot.columns, until_replaced(True))
+    look_up = partial(lookup_join, on=[key], keys_from=snapshot)
+    opening = sparse_join(snapshot, replaced, [key], look_up).select(*snapshot.columns, until_replaced(True))
     new_keys = replaced.join(snapshot.select(key).distinct(), key, "left_anti").select(key, until_replaced(False))
     return opening.union(deciding).unionByName(staged(new_keys), allowMissingColumns=True)
 
@@ -50,6 +58,12 @@ def validity_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(_PREFIX)]
 
 
+def final_updates(versions: DataFrame) -> DataFrame:
+    """Each key's latest update, deletions included, from :func:`weekly_versions` that carry ``update_id``."""
+    (validity,) = validity_columns(versions)
+    return versions.where(F.col("update_id").isNotNull() & F.col(validity)["until"].isNull()).drop(validity)
+
+
 def in_each_week(rows: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """Each row once for every ``batch_week`` in which all its versions stand, if its first table holds it."""
     week, validities = F.col("batch_week"), [F.col(name) for name in validity_columns(rows)]
@@ -57,3 +71,15 @@ def in_each_week(rows: DataFrame, weeks: Sequence[date]) -> DataFrame:
     absent = [~validity["held"] for validity in validities[:1]]
     in_weeks = rows.withColumn("batch_week", F.explode(F.lit(list(weeks))))
     return in_weeks.where(~holds(any_of([F.lit(False), *lapsed, *absent])))
+
+
+def distinct_by_week(in_weeks: DataFrame, name: str, weeks: Sequence[date]) -> DataFrame:
+    """The different values of a column in each ``batch_week``, of rows that come from :func:`in_each_week`.
+
+    A value crosses the shuffle with a bit for each of its weeks, instead of once for every week.
+    """
+    number = F.floor(F.unix_date("batch_week") / 7)
+    word, bit = F.shiftright(number, 6), single_bit(number)
+    marked = in_weeks.groupBy(name, word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return in_each_week(marked, weeks).where(is_marked).select("batch_week", name)

@@ -13,7 +13,7 @@ from quayside.functions.columns import constant
 from quayside.functions.dates import utc_week
 from quayside.functions.numeric import rounded
 from quayside.operators import amendments, deliveries, headlines, rescoring, tariffs
-from quayside.operators.versions import weekly_versions
+from quayside.operators.versions import final_updates, weekly_versions
 from quayside.plans import gold
 from quayside.plans.joined import standing_risks
 from quayside.scaling.concurrency import run_together
@@ -71,17 +71,21 @@ def feed_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     def current_figures() -> DataFrame:
         return figures.read().where(F.col("received") == stamp).drop("received", "batch")
 
+    def versioned(name: str, snapshot: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+        return weekly_versions(name, amendments.as_updates(snapshot), updates, key, first_week=due[0])
+
     def merged(name: str, snapshot: DataFrame, updates: DataFrame, key: str) -> DataFrame:
         opening = amendments.as_updates(snapshot)
         table = KeyedTable(spark, f"{folder}/{name}", opening.schema, [key])
         table.start_with(opening)
-        newer = amendments.newer_than_stored(latest_updates(updates, key), table.versions(), key)
+        latest = final_updates(versions[name]) if due else latest_updates(updates, key)
+        newer = amendments.newer_than_stored(latest, table.versions(), key)
         table.upsert(table.last_batch() + 1, newer)
         return staged(table.read().where(~F.col("is_deleted")).select(snapshot.columns))
 
     settled = {week for (week,) in current_figures().select("batch_week").distinct().collect()}
     if due := sorted(received.keys() - settled):
-        versions = _with_fed_extracts(tables, partial(weekly_versions, first_week=due[0]))
+        versions = _with_fed_extracts(tables, versioned)
         figures.write(len(figures.batches()), headlines.weekly_figures(versions, due).withColumn("received", stamp))
     if received:
         gold_dir, sunday = output_folder(spark, out_dir, "gold"), max(received) + timedelta(days=6)

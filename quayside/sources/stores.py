@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
+from quayside.scaling.joins import sparse_join
 from quayside.scaling.ranking import first_per_key
 from quayside.sources import files
 
@@ -32,6 +33,11 @@ def _present_rows(changes: DataFrame) -> DataFrame:
     return changes.where("_present").drop("_present", "batch")
 
 
+def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    same_key = [F.col(f"kept.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in keys.columns]
+    return rows.alias("kept").join(keys.alias("gone"), same_key, "left_anti")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame of this schema, which the optimizer removes from any plan."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -178,8 +184,7 @@ class KeyedTable:
         changes = newest = self._changes.read(batches)
         if len(batches) > 1:
             newest = first_per_key(changes, self._key, [F.desc("batch")])
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self._key]
-        untouched = base.join(changes, same_key, "left_anti")
+        untouched = sparse_join(base, changes.select(self._key), self._key, _without_keys)
         return untouched.unionByName(_present_rows(newest))
 
     def versions(self) -> DataFrame:

@@ -1,15 +1,19 @@
 """The page scorecards and the weekly refresh, against all reports recomputed in SQL."""
 
 import json
-from datetime import timedelta
+import re
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pytest
 
+from quayside.operators import headlines, versions
 from quayside.operators.scorecards import Headline
 from quayside.plans import analyses, incremental, incremental_sql, reports_sql
+from quayside.sources.tables import open_tables
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, by_key, deliver, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, by_key, deliver, run_sql, tuples, write_tables
+from tests.test_plans import explained
 
 FEEDS = ("trading_updates", "logistics_updates", "position_updates")
 
@@ -63,3 +67,16 @@ def test_a_resumed_refresh_restates_the_weeks_from_one_that_gained_updates(spark
 
 def test_without_updates_there_is_no_week(spark, empty_dir):
     assert incremental.feed_refresh(spark, empty_dir).isEmpty()
+
+
+def test_contracts_are_not_shuffled_once_for_every_week(spark, awkward_dir):
+    plan = explained(headlines.weekly_figures(open_tables(spark, awkward_dir), [date(2026, 1, 5), date(2026, 1, 12)]))
+    by_contract = [keys for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan) if "contract_ref" in keys]
+    assert by_contract and not any("batch_week" in keys for keys in by_contract)
+
+
+def test_distinct_values_are_kept_apart_over_more_weeks_than_a_word_has_bits(spark):
+    weeks = [date(1969, 1, 6) + timedelta(weeks=n) for n in range(140)]
+    rows = [(weeks[0], "A"), (weeks[0], "A"), (weeks[64], "B"), (weeks[128], "A"), *[(week, "C") for week in weeks]]
+    in_weeks = spark.createDataFrame(rows, "batch_week date, contract_ref string")
+    assert sorted(tuples(versions.distinct_by_week(in_weeks, "contract_ref", weeks))) == sorted(set(rows))
