@@ -7,7 +7,7 @@ from quayside.functions.dates import is_month, month_label, month_number
 from quayside.functions.numeric import amount_of, exact_sum, ledger_amount, rounded, subtotal, sum_of_subtotals, total
 from quayside.scaling.joins import is_among
 from quayside.scaling.ranking import so_far
-from quayside.scaling.sizing import hot_keys
+from quayside.scaling.sizing import hot_keys, in_small_partitions
 
 # The cube's dimensions, each with the bit it sets in ``rolled_up`` when left out.
 CUBE_BITS = {"shipment_month": 8, "product": 4, "discharge_port_country": 2, "incoterms": 1}
@@ -37,6 +37,7 @@ def trade_cube(trading: DataFrame) -> DataFrame:
     every contract sixteen times. Here each contract is credited to just one cell of each group, which
     makes the counts additive, so only the cells are multiplied and they do not grow with the trade.
     Crediting sorts a contract's cells in one task, so hot contracts are grouped the plain way instead.
+    A task holds its cells once for each of six sorts, so the number of tasks follows the number of rows.
     """
     amounts = ("quantity_mt", "invoice_amount_usd")
     sums = [F.sum("shipments").alias("shipments"), *[sum_of_subtotals(name).alias(name) for name in amounts]]
@@ -47,9 +48,10 @@ def trade_cube(trading: DataFrame) -> DataFrame:
         return cells.agg(F.count("*").alias("shipments"), *[subtotal(name).alias(name) for name in amounts])
 
     hot = hot_keys(trading, "contract_ref")
+    ordinary = in_small_partitions(trading.where(~is_among("contract_ref", hot)), "contract_ref")
     credits = F.array(*[F.count_if(f"first_{rolled_up}") for rolled_up in range(_ALL_ROLLED_UP + 1)])
     groups = (
-        _mark_first_cells(contract_cells(trading.where(~is_among("contract_ref", hot))))
+        _mark_first_cells(contract_cells(ordinary))
         .groupBy(*CUBE_BITS)
         .agg(credits.alias("credits"), *sums)
         .select(*CUBE_BITS, "shipments", *amounts, F.posexplode("credits").alias("rolled_up", "contracts"))

@@ -4,10 +4,12 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.cli import JOBS
 from quayside.operators import deliveries, rollups
 from quayside.plans import analyses, analyses_sql, checks, checks_sql, layout, predictions, sections
+from quayside.scaling.sizing import SMALL_TABLE_BYTES
 from quayside.sources import schemas
 from quayside.sources.csv_extracts import read_extract
 from quayside.sources.tables import read_table
@@ -58,6 +60,16 @@ def test_the_cube_sorts_no_hot_contract_and_spreads_it_by_its_cells(crowded):
     assert "Window" not in hot_part and not re.search(r"hashpartitioning\(contract_ref#\d+, \d+\)", hot_part)
 
 
+@pytest.mark.parametrize("tasks", [300, 900])
+def test_the_cube_sorts_more_rows_in_more_tasks(spark, tasks):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES, "0")
+    names = ["contract_ref", *rollups.CUBE_BITS, "quantity_mt", "invoice_amount_usd"]
+    trading = session.range(tasks * 100_000).select([F.col("id").alias(name) for name in names])
+    shuffles = re.findall(r"hashpartitioning\(contract_ref[^)]*, (\d+)\)", explained(rollups.trade_cube(trading)))
+    assert shuffles == [str(tasks)]
+
+
 def test_a_ranking_reads_two_columns_and_sorts_nothing_whole(large):
     plan = plan_of(sections.top_counterparties, large)
     assert "ReadSchema: struct<counterparty_name:string,invoice_amount_usd:double>" in plan
