@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib import import_module
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from quayside.llm.arrays import binary_rows, flat_bytes, list_rows, offsets_of
+from quayside.llm.arrays import binary_rows, flat_bytes, list_rows, offsets_of, opens_run
 from quayside.llm.workers import text_portions
 
 # The bytes of text to hand to an encoder at once.
@@ -23,6 +24,7 @@ SLICE_BYTES = 8 << 20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _LIBRARY_CALL_BYTES = 1 << 16
+_JOINED_WORDS_BYTES = 1 << 10
 _REMEMBERED_BYTES = 64 << 20
 
 # Steps of a .json tokenizer that never look across the white space that follows a visible character.
@@ -137,7 +139,7 @@ class WordEncoder(Encoder):
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets)
+        cuts = self._cuts(data, offsets)
         words = binary_rows(data, cuts).dictionary_encode()
         recalled = pc.index_in(self._words, value_set=words.dictionary).fill_null(-1).to_numpy()
         entries = np.full(len(words.dictionary), -1)
@@ -146,19 +148,68 @@ class WordEncoder(Encoder):
         entries[entries < 0] = len(self._words) + np.arange(len(new))
         self._words, self._ids = (
             pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, self._call_library(new)]),
+            pa.concat_arrays([self._ids, self._encode_words(new)]),
         )
         return self._ids.take(entries), words.indices, np.searchsorted(cuts, offsets)
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _word_cuts(data, offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return self._call_library(words)
+
+
+class ByteWordEncoder(WordEncoder):
+    """Spends less on rare words, where the tokens spell out the text byte for byte.
+
+    A word is remembered without the punctuation after it. New words go to the library many to a string, and
+    ``token_bytes``, the size of each id, tells where each word's ids end. No cut falls before a ``reserved``
+    character, so that special tokens stay whole.
+    """
+
+    def __init__(
+        self, encode_strings: Callable[[list[str]], list[list[int]]], n_ids: int, token_bytes: np.ndarray, reserved: str
+    ) -> None:
+        super().__init__(encode_strings, n_ids)
+        marks = set(string.punctuation) - {"_", *reserved}
+        self._token_bytes, self._is_mark = token_bytes, bytes(chr(byte) in marks for byte in range(256))
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(self._is_mark), bool)) + 1
+        lowered = data[marks - 1] | 0x20
+        return _word_cuts(data, np.concatenate([offsets, marks[(lowered >= ord("a")) & (lowered <= ord("z"))]]))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        # Words that open with a blank and end visibly do not affect each other, in whatever order they stand.
+        data, offsets = flat_bytes(words)
+        joinable = np.diff(offsets) >= 2
+        joinable[joinable] = _is_blank(data[offsets[:-1][joinable]]) & _follows_visible(data, offsets[1:][joinable])
+        encoded = [self._encode_joined(words.filter(joinable)), self._call_library(words.filter(~joinable))]
+        places = np.where(joinable, np.cumsum(joinable), joinable.sum() + np.cumsum(~joinable)) - 1
+        return pa.concat_arrays(encoded).take(places)
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        bounds = np.append(offsets[opens_run(offsets // _JOINED_WORDS_BYTES)], offsets[-1])
+        ids = self._call_library(binary_rows(data, bounds)).flatten().to_numpy()
+        return list_rows(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+
+
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | (data == 0x0A)
+
+
+def _follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    last, lead = data[places - 1], data[places - 2]
+    # Printable ASCII, or a two-byte character from U+00C0 on: there is no white space among these.
+    return (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead < 0xE0)
+
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and every space or line feed that follows a character known to be visible."""
-    blanks = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
-    last, lead = data[blanks - 1], data[blanks - 2]
-    # Printable ASCII, or a two-byte character from U+00C0 on: there is no white space among these.
-    visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead < 0xE0)
+    blanks = np.flatnonzero(_is_blank(data[2:])) + 2
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[blanks[visible]] = cuts[offsets] = True
+    cuts[blanks[_follows_visible(data, blanks)]] = cuts[offsets] = True
     return np.flatnonzero(cuts)
 
 
@@ -180,6 +231,24 @@ def _works_word_by_word(definition: dict) -> bool:
     )
 
 
+def _token_bytes(definition: dict, vocabulary: dict[str, int]) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless a text's tokens always add up to exactly that text."""
+    model, alphabet = definition["model"], import_module("tokenizers.pre_tokenizers").ByteLevel.alphabet()
+    if (
+        definition.get("normalizer")
+        or definition["pre_tokenizer"]["type"] != "ByteLevel"
+        or model.get("type") != "BPE"
+        or model.get("continuing_subword_prefix")
+        or model.get("end_of_word_suffix")
+        or not model["vocab"].keys() >= set(alphabet)
+        or not all(token["content"].isascii() for token in definition.get("added_tokens", []))
+    ):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
 def _json_encoder(content: bytes) -> Encoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -190,8 +259,13 @@ def _json_encoder(content: bytes) -> Encoder:
     def encode(strings: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    kind = WordEncoder if _works_word_by_word(json.loads(content)) else Encoder
-    return kind(encode, tokenizer.get_vocab_size())
+    definition, n_ids = json.loads(content), tokenizer.get_vocab_size()
+    if not _works_word_by_word(definition):
+        return Encoder(encode, n_ids)
+    if (token_bytes := _token_bytes(definition, tokenizer.get_vocab())) is None:
+        return WordEncoder(encode, n_ids)
+    reserved = "".join(token["content"] for token in definition.get("added_tokens", []))
+    return ByteWordEncoder(encode, n_ids, token_bytes, reserved)
 
 
 def _sentencepiece_encoder(content: bytes) -> Encoder:

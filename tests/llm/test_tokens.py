@@ -1,6 +1,7 @@
 """Encoding and cached token counts against the tokenizers' own libraries."""
 
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -43,6 +44,21 @@ def test_word_by_word_gives_the_ids_of_whole_texts(named_encoder, texts):
     assert lengths.tolist() == encoder.count(pa.array(texts)).tolist() == list(map(len, expected))
 
 
+def test_rare_words_reach_the_library_once_and_many_to_a_string(spark, monkeypatch):
+    # Made-up words, each followed by several kinds of punctuation.
+    words = [" zq" + "".join(letters) + "t" for letters in product("aébcßdKx", repeat=4)]
+    texts = ["".join(word + mark for word in words) for mark in ("", ",", ".", "?!", "'s")]
+    encoder, strings = Tokenizer.load(spark, tokenizer_path(BYTE_BPE)).encoder(), []
+    library = encoder._encode_strings
+    monkeypatch.setattr(encoder, "_encode_strings", lambda given: strings.extend(given) or library(given))
+
+    ids, lengths = encoder.encode(pa.array(texts))
+    expected = list(map(library_encoder(BYTE_BPE), texts))
+    assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
+    assert len(strings) < len(words) / 50
+    assert sum(map(len, strings)) < 1.01 * len(texts[0])
+
+
 @pytest.mark.parametrize("name", [BYTE_BPE, PIECE_BPE])
 def test_counts_of_odd_rows(either_session, name):
     rows = [(1, "one <|endoftext|> two"), *[(n, "a copy") for n in range(2, 30)], *odd_documents()]
