@@ -27,8 +27,13 @@ def _starts_early(item):
     return bool(fixtures & _SESSIONS) and fixtures <= _SHAREABLE and not is_hypothesis_test(item.function)
 
 
+def _needs_quiet(item):
+    """Property tests without Spark may have a deadline, which only an otherwise idle process can keep."""
+    return is_hypothesis_test(item.function) and "spark" not in item.fixturenames
+
+
 def pytest_collection_modifyitems(items):
-    items.sort(key=_starts_early)
+    items.sort(key=lambda item: (_needs_quiet(item), _starts_early(item)))
 
 
 @pytest.fixture(scope="session", autouse=True)
